@@ -93,7 +93,8 @@ REJECTED_LINES = f"""
 """
 
 LOADED_SILVER = f"""
-    SELECT * FROM {with_text_dates(f"(SELECT {SOURCE_LIST}, {DATE_PARTS.format('order_date')} FROM {SILVER_OF_BRONZE})")}
+    WITH partitioned AS (SELECT {SOURCE_LIST}, {DATE_PARTS.format("order_date")} FROM {SILVER_OF_BRONZE})
+    SELECT * FROM {with_text_dates("partitioned")}
 """
 
 MERGED_SILVER = f"""

@@ -233,9 +233,13 @@ COUNTRY_GAPS = f"""
 DUPLICATE_KEYS = f"""
     SELECT order_id, product_id, order_date, count(*) AS row_count, count(DISTINCT [row_id]) AS version_count,
            count(DISTINCT execution_datetime) AS run_count,
-           CASE WHEN max(variants) > 1 THEN 'conflict' WHEN version_count > 1 THEN 'correction' ELSE 'repeat' END AS cause
+           CASE
+               WHEN max(variant) > 1 THEN 'conflict' WHEN version_count > 1 THEN 'correction' ELSE 'repeat'
+           END AS cause
     FROM (
-        SELECT *, dense_rank() OVER (PARTITION BY order_id, product_id, order_date, row_id ORDER BY {SOURCE_LIST}) AS variants
+        SELECT *,
+               dense_rank() OVER (PARTITION BY order_id, product_id, order_date, row_id ORDER BY {SOURCE_LIST})
+                   AS variant
         FROM silver_lines
     )
     GROUP BY order_id, product_id, order_date

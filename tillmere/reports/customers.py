@@ -20,7 +20,7 @@ IMPLAUSIBLE_AMOUNT = 1e15
 
 
 def sales_windows(lines: DataFrame, as_of: Day) -> DataFrame:
-    """Each customer's sales of the 30, 180 and 365 days before ``as_of``, and overall. Refunds count with their sign."""
+    """Each customer's sales of the 30, 180 and 365 days before ``as_of``, and overall, net of refunds."""
     in_window = {name: within_days("order_date", days, date_literal(as_of)) for name, days in SALES_WINDOWS.items()}
     sums = [total(F.when(is_recent, F.col("sales"))).alias(name) for name, is_recent in in_window.items()]
     return lines.groupBy("customer_id").agg(*sums, total("sales").alias("total_sales"))

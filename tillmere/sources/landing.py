@@ -58,7 +58,7 @@ class LandedDeliveries(Deliveries):
 
 
 def read_landing(spark: SparkSession, path: str) -> LandedDeliveries:
-    """All files below a folder, named by their paths within it. Like Spark, it skips names that start with _ or a dot."""
+    """All files below a folder, named by their paths within it. Names that start with _ or a dot are skipped."""
     root = Location(spark, path)
     if not root.exists():
         raise FileNotFoundError(f"there is no landing area at {path}")

@@ -106,7 +106,7 @@ class Table:
         replaced = {day: folder for day, folder in self.partitions().items() if days is None or day in days}
         written = self._write(rows, "overwrite")
         for day in replaced.keys() - written:
-            self._no_rows().drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
+            self.read(days=()).drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
         return written
 
     def rewrite(self, rows: DataFrame, days: Collection[Day] | None = None, change: str | None = None) -> set[Day]:
@@ -147,9 +147,6 @@ class Table:
     def _journal(self) -> Journal:
         return Journal(self._location)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
-
     def _scan(self, reader: DataFrameReader, days: Collection[Day] | None) -> DataFrame:
         if not self._location.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -159,7 +156,7 @@ class Table:
             folders = [folder for day, folder in self.partitions().items() if day in days]
             reader = reader.option("basePath", self.path)
         if not folders:
-            return self._no_rows()
+            reader = reader.schema(self.schema)
         with settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*folders)
 

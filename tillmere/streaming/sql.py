@@ -21,7 +21,10 @@ LOAD_QUALITY = f"""
                AS critical_null_rows,
            count(order_date) - count(order_day) AS bad_date_rows,
            count(*) FILTER (load_day - order_day > 30) AS late_rows
-    FROM (SELECT *, CAST(execution_datetime AS DATE) AS load_day, {source_day("order_date")} AS order_day FROM bronze_lines)
+    FROM (
+        SELECT *, CAST(execution_datetime AS DATE) AS load_day, {source_day("order_date")} AS order_day
+        FROM bronze_lines
+    )
     GROUP BY load_day
 """
 
