@@ -1,53 +1,53 @@
 """The columns and keys that the layers share."""
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from collections.abc import Iterable
+
+from pyspark.sql.types import StructField, StructType
+
+
+def schema_of(*groups: Iterable[StructField], **types: str) -> StructType:
+    """A schema of some groups of fields, followed by columns given as name and type."""
+    schema = StructType([field for group in groups for field in group])
+    for name, type_name in types.items():
+        schema.add(name, type_name)
+    return schema
+
 
 # What every sender delivers. The order also breaks ties between versions of a line.
-SOURCE_SCHEMA = StructType(
-    [
-        StructField("row_id", LongType()),
-        StructField("order_id", StringType()),
-        StructField("order_date", StringType()),
-        StructField("ship_date", StringType()),
-        StructField("ship_mode", StringType()),
-        StructField("customer_id", StringType()),
-        StructField("customer_name", StringType()),
-        StructField("segment", StringType()),
-        StructField("country", StringType()),
-        StructField("city", StringType()),
-        StructField("postal_code", StringType()),
-        StructField("product_id", StringType()),
-        StructField("category", StringType()),
-        StructField("product_name", StringType()),
-        StructField("sales", DoubleType()),
-    ]
+SOURCE_SCHEMA = schema_of(
+    row_id="long",
+    order_id="string",
+    order_date="string",
+    ship_date="string",
+    ship_mode="string",
+    customer_id="string",
+    customer_name="string",
+    segment="string",
+    country="string",
+    city="string",
+    postal_code="string",
+    product_id="string",
+    category="string",
+    product_name="string",
+    sales="double",
 )
-
 # Bronze and silver add where a row was read from and when, in UTC.
-LINE_SCHEMA = StructType(
-    [*SOURCE_SCHEMA, StructField("file_path", StringType()), StructField("execution_datetime", TimestampNTZType())]
-)
+LINE_SCHEMA = schema_of(SOURCE_SCHEMA, file_path="string", execution_datetime="timestamp_ntz")
+# Silver keeps bronze's lineage under the first two names, and notes how a merge brought a row in.
+AUDIT_SCHEMA = schema_of(delivery_path="string", loaded_at="timestamp_ntz", merge_action="string")
+PARTITION_SCHEMA = schema_of(year="integer", month="integer", day="integer")
 
 SOURCE_COLUMNS = tuple(SOURCE_SCHEMA.names)
 LINE_COLUMNS = tuple(LINE_SCHEMA.names)
+AUDIT_COLUMNS = tuple(AUDIT_SCHEMA.names)
+PARTITION_COLUMNS = tuple(PARTITION_SCHEMA.names)
 LINEAGE_COLUMNS = ("file_path", "execution_datetime")
-PARTITION_COLUMNS = ("year", "month", "day")
 DATE_COLUMNS = ("order_date", "ship_date")
 CRITICAL_COLUMNS = ("order_id", "product_id", "order_date", "sales")
 
-# Silver keeps bronze's lineage under the first two names, and notes how a merge brought a row in.
-AUDIT_SCHEMA = StructType(
-    [
-        StructField("delivery_path", StringType()),
-        StructField("loaded_at", TimestampNTZType()),
-        StructField("merge_action", StringType()),
-    ]
-)
-AUDIT_COLUMNS = tuple(AUDIT_SCHEMA.names)
-
 LINE_KEY = ("order_id", "product_id", "order_date")
-SHIPMENT_COLUMNS = ("order_id", "order_date", "ship_date", "ship_mode", "city")
-CUSTOMER_KEY = ("customer_id", "customer_first_name", "customer_last_name", "segment", "country")
+# The highest row_id wins. The other columns only settle ties, so that every run picks the same version of a line.
+VERSION_ORDER = tuple(name for name in SOURCE_COLUMNS if name not in LINE_KEY)
 
 # The gold order counts and how many days before the as-of date each reaches back, both ends included.
 ORDER_WINDOWS = {
@@ -58,3 +58,10 @@ ORDER_WINDOWS = {
 TOTAL_ORDERS = "total_quantity_of_orders"
 ORDER_COUNTS = (*ORDER_WINDOWS, TOTAL_ORDERS)
 WINDOW_DAYS = tuple(ORDER_WINDOWS.values())
+
+SALES_SCHEMA = schema_of(order_id="string", order_date="date", ship_date="string", ship_mode="string", city="string")
+SHIPMENT_COLUMNS = tuple(SALES_SCHEMA.names)
+
+CUSTOMER_KEY = ("customer_id", "customer_first_name", "customer_last_name", "segment", "country")
+CUSTOMER_KEY_SCHEMA = schema_of(**dict.fromkeys(CUSTOMER_KEY, "string"))
+CUSTOMER_SCHEMA = schema_of(CUSTOMER_KEY_SCHEMA, **dict.fromkeys(ORDER_COUNTS, "long"))

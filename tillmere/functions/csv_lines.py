@@ -46,7 +46,7 @@ def all_fields(line: Column | str) -> Column:
 
 
 def leading_fields(line: Column | str, width: int) -> Column:
-    """The first ``width`` fields of a line as an array; empty and absent fields are null.
+    """The first ``width`` fields of a line as a struct; empty and absent fields are null.
 
     This is Spark's CSV parser, which is twice as fast as ``all_fields``. It would take the lone quote that ends a
     line cut off at the very start of a field for text, so that field is closed first.
@@ -54,6 +54,5 @@ def leading_fields(line: Column | str, width: int) -> Column:
     line = column(line)
     cut_off = (line.endswith(',"') | (line == '"')) & line.rlike(_CUT_AT_OPENING_QUOTE)
     closed = F.when(cut_off, F.concat(line, F.lit('"'))).otherwise(line)
-    names = [f"field_{position}" for position in range(width)]
-    parsed = F.from_csv(closed, ", ".join(f"{name} string" for name in names), {"quote": '"', "escape": '"'})
-    return F.transform(F.array(parsed), lambda record: F.array(*[record[name] for name in names]))[0]
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    return F.from_csv(closed, schema, {"quote": '"', "escape": '"'})

@@ -18,6 +18,7 @@ Day = date | None
 SOURCE_DATE_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 YEAR_ZERO = "0000"
+EPOCH = date(1970, 1, 1)
 
 
 def source_date(text: Column | str) -> Column:
@@ -67,7 +68,7 @@ def date_literal(day: Day) -> Column:
 def is_one_of(day: Column | str, days: Collection[Day]) -> Column:
     """Whether a date is among ``days``, where None stands for null. Never null itself."""
     day = column(day)
-    listed = day.isNotNull() & day.isin([date_literal(one) for one in days if one is not None])
+    listed = day.isNotNull() & F.unix_date(day).isin([(one - EPOCH).days for one in days if one is not None])
     return listed | day.isNull() if None in days else listed
 
 

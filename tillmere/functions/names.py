@@ -1,5 +1,7 @@
 """Names of columns, customers and folders."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,15 @@ def standard_name(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Text with A to Z in lower case. Unlike ``lower``, it doesn't cost each executor seconds for Unicode's tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def standard_header(header: Column | str) -> Column:
     """``standard_name`` for header fields held in a column."""
-    return F.replace(F.lower(header), F.lit(" "), F.lit("_"))
+    is_ascii = F.octet_length(header) == F.length(header)
+    return F.replace(F.when(is_ascii, ascii_lower(header)).otherwise(F.lower(header)), F.lit(" "), F.lit("_"))
 
 
 def first_name(name: Column | str) -> Column:

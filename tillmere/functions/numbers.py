@@ -40,8 +40,10 @@ def type_width(text: Column | str) -> Column:
     text = column(text)
     width = INFERRED_TYPES.index
     whole = whole_number(text)
+    # Signs, the point and the digits lie between these two characters, which spares most text the pattern.
+    is_number = text.between("+", ":") & text.rlike(DECIMAL_NUMBER)
     return (
-        F.when(~text.rlike(DECIMAL_NUMBER), width("string"))
+        F.when(~is_number, width("string"))
         .when(whole.between(-(2**31), 2**31 - 1), width("int"))
         .when(whole.isNotNull(), width("bigint"))
         .otherwise(width("double"))

@@ -25,22 +25,19 @@ def forecast_orders(silver: DataFrame, cutoff: Day, horizon_days: int = HORIZON_
     All segments share one demand curve, a Poisson regression of daily orders on weekday, month and trend. Each
     segment scales the curve to its own orders of the last twelve weeks, so a small one borrows the others' seasons.
     """
-    dated = silver.select(
-        "segment", "order_id", F.datediff(iso_date("order_date"), date_literal(cutoff)).alias("offset")
-    )
-    daily = dated.dropna(subset="offset").groupBy("segment", "offset").agg(F.count_distinct("order_id").alias("orders"))
+    days_after_cutoff = F.datediff(iso_date("order_date"), date_literal(cutoff))
+    dated = silver.withColumn("offset", days_after_cutoff).dropna(subset="offset")
+    daily = dated.groupBy("segment", "offset").agg(F.count_distinct("order_id").alias("orders"))
     daily = materialize(daily, "daily")
     past = daily.where(F.col("offset") <= 0)
 
     demand = _demand_curve(past, cutoff, horizon_days)
     recent_demand = sum(value for offset, value in demand.items() if offset <= 0)
     shares = [demand[offset] / recent_demand for offset in range(1, horizon_days + 1)]
-    levels = past.groupBy("segment").agg(
-        total(F.when(F.col("offset") > -LEVEL_DAYS, F.col("orders"))).alias("recent_orders")
-    )
-    ahead = levels.select("*", F.posexplode(F.lit(shares)).alias("position", "share")).withColumn(
-        "offset", F.col("position") + 1
-    )
+    recent_orders = total(F.when(F.col("offset") > -LEVEL_DAYS, F.col("orders")))
+    levels = past.groupBy("segment").agg(recent_orders.alias("recent_orders"))
+    each_day = levels.select("*", F.posexplode(F.lit(shares)).alias("position", "share"))
+    ahead = each_day.withColumn("offset", F.col("position") + 1)
     return join_nulls_equal(ahead, daily, ["segment", "offset"], "left").select(
         "segment",
         F.date_add(date_literal(cutoff), "offset").alias("forecast_date"),

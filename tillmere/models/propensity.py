@@ -33,9 +33,8 @@ def repeat_propensity(orders: DataFrame, cutoff: Day) -> DataFrame:
     current = examples.where(F.col("offset") == 0)
     training = examples.where(F.col("offset") > 0).withColumn("label", F.col("ordered_again").cast("double"))
 
-    if min(
-        training.agg(F.count_if("ordered_again"), F.count_if(~F.col("ordered_again"))).first()
-    ) >= MIN_EXAMPLES_PER_OUTCOME:
+    outcomes = training.agg(F.count_if("ordered_again"), F.count_if(~F.col("ordered_again"))).first()
+    if min(outcomes) >= MIN_EXAMPLES_PER_OUTCOME:
         regression = GeneralizedLinearRegression(
             family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
         )

@@ -17,9 +17,8 @@ PURCHASE = ["customer_id", "product_id"]
 
 def dated_purchases(silver: DataFrame) -> DataFrame:
     """Customer, product, category and ``order_date`` of the silver rows that have both ids and a date."""
-    return silver.select(*PURCHASE, "category", iso_date("order_date").alias("order_date")).dropna(
-        subset=[*PURCHASE, "order_date"]
-    )
+    purchases = silver.select(*PURCHASE, "category", iso_date("order_date").alias("order_date"))
+    return purchases.dropna(subset=[*PURCHASE, "order_date"])
 
 
 def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
@@ -70,8 +69,7 @@ def _positions_to_score(owned: DataFrame, shelved: DataFrame, count: int) -> Dat
         "first",
         F.least("last", F.col("first") + F.col("count") + count - 1).alias("last"),
     )
-    runs = reach.withColumn(
-        "first", F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH)))
-    ).repartition("customer_id", "first")
+    run_starts = F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH)))
+    runs = reach.withColumn("first", run_starts).repartition("customer_id", "first")
     positions = F.sequence("first", F.least("last", F.col("first") + RUN_LENGTH - 1))
     return runs.select("customer_id", "taste", F.explode(positions).alias("position"))

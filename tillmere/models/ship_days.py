@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmere.columns import SHIPMENT_COLUMNS
 from tillmere.functions.dates import Day, date_literal
+from tillmere.functions.names import ascii_lower
 from tillmere.reports.shipping import lead_days
 from tillmere.sources.scratch import materialize
 
@@ -20,9 +21,8 @@ def predict_ship_days(sales: DataFrame, cutoff: Day) -> DataFrame:
     shipments = sales.withColumn("actual_days", lead_days()).where(F.col("actual_days").between(0, MAX_DAYS))
     is_past = F.col("order_date") <= date_literal(cutoff)
     predicted = apply_effects(shipments.where(~is_past), learn_effects(shipments.where(is_past)))
-    return predicted.select(*SHIPMENT_COLUMNS, "actual_days", "predicted_days").withColumn(
-        "ship_date", F.col("ship_date").cast("date")
-    )
+    dated = predicted.withColumn("ship_date", F.col("ship_date").cast("date"))
+    return dated.select(*SHIPMENT_COLUMNS, "actual_days", "predicted_days")
 
 
 def learn_effects(shipments: DataFrame) -> list[DataFrame]:
@@ -55,7 +55,7 @@ def apply_effects(shipments: DataFrame, effects: list[DataFrame]) -> DataFrame:
 def _with_factors(shipments: DataFrame) -> DataFrame:
     """Spellings that differ only in case or surrounding spaces are the same mode or place."""
     spellings = {
-        factor: F.coalesce(F.lower(F.trim(name)), F.lit(""))
+        factor: F.coalesce(ascii_lower(F.trim(name)), F.lit(""))
         for factor, name in (("mode", "ship_mode"), ("place", "city"))
     }
     return shipments.withColumns(spellings | {"weekday": F.weekday("order_date")})

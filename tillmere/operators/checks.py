@@ -4,7 +4,8 @@ A report has one row per ``check_name`` and ``target``, with the number of ``vio
 A failed check never stops the others; ``enforce`` turns a report into an error.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillmere.functions.names import column
 
+log = logging.getLogger(__name__)
+
 # For each check name and target, an aggregate or a constant that counts its violations.
 Checks = Mapping[tuple[str, str], Column]
 
@@ -56,13 +59,14 @@ def combine(*reports: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def failures(report: DataFrame) -> list[str]:
-    """A line of text for each failed check."""
-    failed = sorted(report.where(~F.col("passed")).select("check_name", "target", "violations").collect())
-    return [f"{name} on {target}: {violations} violations" for name, target, violations in failed]
-
-
-def enforce(report: DataFrame) -> None:
-    """Raise ``CheckFailed`` unless every check passed."""
-    if failed := failures(report):
-        raise CheckFailed("; ".join(failed))
+def enforce(report: DataFrame, only: Collection[str] | None = None) -> None:
+    """Raise ``CheckFailed`` if a check failed. Given ``only`` some check names, the others are just logged."""
+    fatal = []
+    for check in sorted(report.where(~F.col("passed")).collect()):
+        finding = f"{check.check_name} on {check.target}: {check.violations} violations"
+        if only is None or check.check_name in only:
+            fatal.append(finding)
+        else:
+            log.warning(finding)
+    if fatal:
+        raise CheckFailed("; ".join(fatal))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmere.sources.scratch import materialize
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, which appear once in the result."""
@@ -13,6 +15,16 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_key), condition, how).drop(*right_key.values())
 
 
+def rows_of_groups(rows: DataFrame, key: Sequence[str], having: Column) -> DataFrame:
+    """All rows of the keys for which the aggregate ``having`` is true.
+
+    Where few keys qualify, this narrow pass spares the others whatever costly work follows. The keys are stored, so
+    Spark knows their size: it broadcasts them if they are few, and otherwise joins by shuffle.
+    """
+    keys = rows.groupBy(*key).agg(having.alias("_qualifies")).where("_qualifies").select(*key)
+    return join_nulls_equal(rows, materialize(keys, "keys"), key, "left_semi")
+
+
 def compare_sets(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows of both sides, with ``in_old`` and ``in_new``. It takes one shuffle."""
     sides = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))

@@ -1,7 +1,7 @@
 """Bronze: the delivered lines as they were sent, with lineage, partitioned by order date."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import datetime
 from functools import partial, reduce
 from operator import or_
 
@@ -25,11 +25,10 @@ from tillmere.operators.joins import join_nulls_equal
 from tillmere.session import logged
 from tillmere.sources.catalog import register
 from tillmere.sources.deliveries import Deliveries
-from tillmere.sources.folders import Location
 from tillmere.sources.landing import read_landing
 from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze
-from tillmere.sources.scratch import materialize
-from tillmere.sources.tables import days_in
+from tillmere.sources.scratch import materialize, materialized
+from tillmere.sources.tables import Table, days_in
 
 # Types are fixed rather than inferred per load: inference strips the zeros off postal codes, and one odd value
 # would give a column a type that Parquet can't merge with the earlier loads. All other columns stay text.
@@ -62,9 +61,7 @@ def append_new_deliveries(deliveries: Deliveries, bronze_path: str) -> set[Day]:
     The append counts fully or not at all, so a run after a stop neither loses nor doubles a delivery.
     """
     table = bronze_table(deliveries.spark, bronze_path).recover()
-    loaded = materialize(table.read().select(F.col("file_path").alias("folder")).distinct(), "loaded")
-    new = deliveries.matching(loaded, folder_of("file_path") == F.col("folder"), "left_anti")
-    return table.append(bronze_rows(new, time_literal(utc_now())))
+    return table.append(bronze_rows(_not_loaded(deliveries, table), time_literal(utc_now())))
 
 
 @logged("bronze reload")
@@ -76,53 +73,49 @@ def reload_deliveries(deliveries: Deliveries, bronze_path: str) -> DataFrame:
     """
     spark = deliveries.spark
     table = bronze_table(spark, bronze_path).recover()
-    stored = table.read().groupBy(F.col("file_path").alias("folder")).agg(F.count("*").alias("rows_before"))
+    stored = materialize(table.read().groupBy("file_path", *PARTITION_COLUMNS).count(), "stored")
+    loaded = stored.groupBy(F.col("file_path").alias("folder")).agg(F.sum("count").alias("rows_before"))
+    still_there = deliveries.matching(loaded, _is_in_folder())
     differs = F.coalesce(F.col("source_rows") != F.col("rows_before"), F.lit(False))
-    folders = materialize(
-        stored.join(deliveries.line_counts(), "folder", "left").withColumn("reloaded", differs), "folders"
-    )
+    compared = loaded.join(still_there.line_counts(), "folder", "left").withColumn("reloaded", differs)
+    folders = materialize(compared, "folders")
 
     faulty = folders.where("reloaded").select("folder")
-    is_faulty = F.col("file_path") == F.col("folder")
-    fresh = bronze_rows(deliveries.matching(faulty, folder_of("file_path") == F.col("folder")), time_literal(utc_now()))
-    outdated = table.read().join(faulty, is_faulty, "left_semi")
-    if days := order_days(outdated.select("order_date").union(fresh.select("order_date"))):
-        others = read_bronze(spark, bronze_path, days).join(faulty.toDF("file_path"), "file_path", "left_anti")
+    faulty_paths = faulty.toDF("file_path")
+    if old_days := days_in(stored.join(faulty_paths, "file_path", "left_semi"), table.layout.stored_day()):
+        fresh = bronze_rows(deliveries.matching(faulty, _is_in_folder()), time_literal(utc_now()))
+        days = old_days | order_days(fresh)
+        others = read_bronze(spark, bronze_path, days).join(faulty_paths, "file_path", "left_anti")
         table.rewrite(fresh.unionByName(others, allowMissingColumns=True), days)
     return folders.select(F.col("folder").alias("file_path"), "reloaded", "rows_before")
 
 
 @logged("strict bronze load")
-def load_strictly(
-    deliveries: Deliveries, bronze_path: str, quarantine_path: str, loaded_at: datetime | None = None
-) -> None:
+def load_strictly(deliveries: Deliveries, bronze_path: str, quarantine_path: str) -> set[Day]:
     """Append the sound lines of new deliveries to bronze, and their broken lines, with the reason, to quarantine.
 
     Each table takes the folders that it has no rows from, so a run after a stop completes whichever is behind.
+    Returns the order days written.
     """
     spark = deliveries.spark
     bronze, quarantine = bronze_table(spark, bronze_path).recover(), quarantine_table(spark, quarantine_path).recover()
-    loaded = materialize(bronze.read().select(F.col("file_path").alias("folder")).distinct(), "loaded")
-    in_folder = folder_of("file_path") == F.col("folder")
-    new = deliveries.matching(loaded, in_folder, "left_anti")
+    new = _not_loaded(deliveries, bronze)
 
     is_sound = F.col("reason").isNull()
-    accepted = F.when(is_sound, F.struct(_bronze_columns(new, time_literal(loaded_at or utc_now()))))
-    rejected = F.when(~is_sound, F.struct(quarantine.schema.names))
+    accepted = F.when(is_sound, F.struct(_bronze_columns(new, time_literal(utc_now())))).alias("accepted")
+    rejected = F.when(~is_sound, F.struct(quarantine.schema.names)).alias("rejected")
     lines = new.lines().withColumn("reason", rejection_reason(new))
-    sorted_out = materialize(lines.select(accepted.alias("accepted"), rejected.alias("rejected")), "sorted-out")
-
-    quarantined = quarantine.read().select(folder_of("file_path").alias("folder")).distinct()
-    quarantine.append(
-        sorted_out.dropna(subset="rejected").select("rejected.*").join(quarantined, in_folder, "left_anti")
-    )
-    bronze.append(sorted_out.dropna(subset="accepted").select("accepted.*"))
+    with materialized(lines.select(accepted, rejected), "sorted-out") as sorted_out:
+        quarantined = quarantine.read().select(folder_of("file_path").alias("folder")).distinct()
+        broken = sorted_out.dropna(subset="rejected").select("rejected.*")
+        quarantine.append(broken.join(quarantined, _is_in_folder(), "left_anti"))
+        return bronze.append(sorted_out.dropna(subset="accepted").select("accepted.*"))
 
 
 def rejection_reason(deliveries: Deliveries) -> Column:
     """The first fault of a row of ``deliveries.lines()``, or null for a sound line."""
 
-    def is_unreadable(parsers: dict) -> Column:
+    def is_unreadable(parsers: Mapping[str, Callable[[Column], Column]]) -> Column:
         texts = {name: deliveries.value(name) for name in parsers}
         return reduce(or_, [texts[name].isNotNull() & parse(texts[name]).isNull() for name, parse in parsers.items()])
 
@@ -144,18 +137,16 @@ def compact_bronze(
     In place, only partitions with too many files are rewritten. Given another ``target_path``, all rows are copied
     there, which also partitions a flat extract. The run fails if the row count changed.
     """
-    target = replace(
-        bronze_table(spark, target_path or bronze_path), arrange=partial(_into_files, rows_per_file)
-    ).recover()
-    if Location(spark, target.path).qualified() == Location(spark, bronze_path).qualified():
-        crowded = partition_summary(target.read()).where(
-            F.col("file_count") > F.ceil(F.col("row_count") / rows_per_file)
-        )
-        days, write = days_in(crowded, target.layout.stored_day()), target.rewrite
+    target = replace(bronze_table(spark, target_path or bronze_path), arrange=partial(_into_files, rows_per_file))
+    target.recover()
+    if target.is_at(bronze_path):
+        too_many_files = F.col("file_count") > F.ceil(F.col("row_count") / rows_per_file)
+        days = days_in(partition_summary(target.read()).where(too_many_files), target.layout.stored_day())
+        if not days:
+            return
+        write = target.rewrite
     else:
         days, write = None, target.replace
-    if days == set():
-        return
     rows = read_bronze(spark, bronze_path, days)
     rows_before = rows.count()
     write(rows, days)
@@ -165,14 +156,31 @@ def compact_bronze(
 
 def partition_summary(stored: DataFrame) -> DataFrame:
     """Rows, loads, sales and data files of each partition, from a direct scan of a stored table."""
-    return stored.groupBy(*PARTITION_COLUMNS).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("execution_datetime").alias("load_count"),
-        total("sales").alias("sales_total"),
-        F.count_distinct("_metadata.file_name").alias("file_count"),
+    parts = stored.groupBy(*PARTITION_COLUMNS, "execution_datetime", F.col("_metadata.file_name").alias("file"))
+    return (
+        parts.agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"))
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("execution_datetime").alias("load_count"),
+            total("sales").alias("sales_total"),
+            F.count_distinct("file").alias("file_count"),
+        )
     )
 
 
+def _is_in_folder() -> Column:
+    return folder_of("file_path") == F.col("folder")
+
+
+def _not_loaded(deliveries: Deliveries, bronze: Table) -> Deliveries:
+    """The files of the folders that bronze has no rows from."""
+    if bronze.is_new():
+        return deliveries
+    loaded = materialize(bronze.read().select(F.col("file_path").alias("folder")).distinct(), "loaded")
+    return deliveries.matching(loaded, _is_in_folder(), "left_anti")
+
+
 def _into_files(rows_per_file: int, rows: DataFrame) -> DataFrame:
     """Send a partition to one task, and deal a large one out to as many as it needs files.
 

@@ -4,15 +4,14 @@
 distinct orders of the last 30, 180 and 365 days and overall. Both take silver as it is: repeated rows change nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from tillmere.columns import CUSTOMER_KEY, ORDER_COUNTS, ORDER_WINDOWS, SHIPMENT_COLUMNS, TOTAL_ORDERS
-from tillmere.functions.dates import Day, date_literal, days_between, is_one_of, iso_date, parse_day, within_days
+from tillmere.columns import CUSTOMER_KEY, CUSTOMER_SCHEMA, ORDER_WINDOWS, SALES_SCHEMA, SHIPMENT_COLUMNS, TOTAL_ORDERS
+from tillmere.functions.dates import Day, date_literal, days_between, is_one_of, iso_date, parse_day
 from tillmere.functions.names import first_name, last_name
 from tillmere.operators.joins import compare_sets, join_nulls_equal
 from tillmere.operators.latest import latest_per_key
@@ -25,15 +24,6 @@ from tillmere.sources.lines import read_silver, silver_table
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import Table, days_in
 
-SALES_SCHEMA = StructType(
-    [StructField(name, DateType() if name == "order_date" else StringType()) for name in SHIPMENT_COLUMNS]
-)
-CUSTOMER_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in CUSTOMER_KEY] + [
-        StructField(name, LongType()) for name in ORDER_COUNTS
-    ]
-)
-
 
 def sales_table(spark: SparkSession, gold_path: str) -> Table:
     """The sales table in a gold folder."""
@@ -67,18 +57,17 @@ def line_customers(silver: DataFrame) -> DataFrame:
     return silver.withColumns(names).select(*CUSTOMER_KEY, "order_id", iso_date("order_date").alias("order_date"))
 
 
-def order_counts(orders: DataFrame, key: Collection[str], as_of: Day) -> DataFrame:
+def order_counts(orders: DataFrame, key: Sequence[str], as_of: Day) -> DataFrame:
     """Per key, the distinct ``order_id`` values with an ``order_date`` in each window before ``as_of``, and overall.
 
-    Four distinct counts in one aggregate would make Spark copy every line four times. Noting for each order which
-    windows it falls into, and then counting orders, shuffles an order once, and spreads a hot customer by order.
+    Four distinct counts in one aggregate would make Spark copy every line four times. Noting how recent each order
+    is, and then counting orders, shuffles an order once, and spreads a hot customer by order.
     """
-    windows = [
-        F.bool_or(within_days("order_date", days, date_literal(as_of))).alias(name)
-        for name, days in ORDER_WINDOWS.items()
+    age = F.datediff(date_literal(as_of), "order_date")
+    per_order = orders.groupBy(*key, "order_id").agg(F.min(F.when(age >= 0, age)).alias("age"))
+    counts = [
+        F.count(F.when(F.col("age") <= days, F.col("order_id"))).alias(name) for name, days in ORDER_WINDOWS.items()
     ]
-    per_order = orders.groupBy(*key, "order_id").agg(*windows)
-    counts = [F.count(F.when(F.col(name), F.col("order_id"))).alias(name) for name in ORDER_WINDOWS]
     return per_order.groupBy(*key).agg(*counts, F.count("order_id").alias(TOTAL_ORDERS))
 
 

@@ -5,13 +5,11 @@ layer. A run finishes the load that the last one left behind before it starts an
 to the order days that it touches; only the customer table is rebuilt whole.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day, time_literal, utc_now
 from tillmere.operators import checks
@@ -25,11 +23,9 @@ from tillmere.sources.deliveries import Deliveries
 from tillmere.sources.folders import Location, join_path
 from tillmere.sources.lines import bronze_table, silver_table
 
-log = logging.getLogger(__name__)
-
 LAYERS = ("bronze", "silver", "gold")
 LOAD_NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
-FILES_SCHEMA = StructType().add("file_path", "string")
+FILES_SCHEMA = "file_path string"
 
 # These fail only if the lake lost or doubled rows. The other checks find faults that the senders made.
 INTEGRITY_CHECKS = ("row_count", "unique_key", "metadata")
@@ -112,14 +108,13 @@ class Lake:
         return load
 
     def check_results(self, load: Load) -> DataFrame:
-        """The reports of the layers that a load has passed, with their ``layer``."""
-        passed = [layer for layer in LAYERS if load.has_passed(layer)]
-        return checks.combine(
-            *[
-                self.spark.read.parquet(load.report_path(layer)).select(F.lit(layer).alias("layer"), "*")
-                for layer in passed
-            ]
-        )
+        """The reports of the layers that a load has been checked in, with their ``layer``."""
+        reports = [
+            self.spark.read.parquet(load.report_path(layer)).select(F.lit(layer).alias("layer"), "*")
+            for layer in LAYERS
+            if Location(self.spark, load.report_path(layer)).exists()
+        ]
+        return checks.combine(*reports)
 
     @property
     def _loads_folder(self) -> Location:
@@ -154,11 +149,10 @@ def _advance(lake: Lake, load: Load, deliveries: Deliveries, layers: tuple[str,
         if load.has_passed(layer):
             continue
         with logged(f"{layer} layer of load {load.name}"):
-            steps[layer]().write.mode("overwrite").parquet(load.report_path(layer))
-            report = lake.spark.read.parquet(load.report_path(layer))
-            for failure in checks.failures(report):
-                log.warning("%s: %s", layer, failure)
-            checks.enforce(report if strict else report.where(F.col("check_name").isin(*INTEGRITY_CHECKS)))
+            report = steps[layer]()
+            report.write.mode("overwrite").parquet(load.report_path(layer))
+            stored_report = lake.spark.read.schema(report.schema).parquet(load.report_path(layer))
+            checks.enforce(stored_report, only=None if strict else INTEGRITY_CHECKS)
             load.mark_passed(layer)
 
 
@@ -171,7 +165,7 @@ def _run_bronze(lake: Lake, load: Load, deliveries: Deliveries) -> DataFrame:
     table, loaded_at = bronze_table(lake.spark, lake.bronze_path).recover(), time_literal(load.loaded_at)
     days = table.append(bronze_rows(own, loaded_at), change=load.name)
     register(table, "bronze", "sales", days)
-    return validate_bronze(table.read(days).where(F.col("execution_datetime") == loaded_at), own)
+    return validate_bronze(table.read(days).where(F.col("execution_datetime") == loaded_at), own, every_delivery=True)
 
 
 def _run_silver(lake: Lake, days: set[Day]) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.columns import LINE_COLUMNS, PARTITION_COLUMNS, SOURCE_COLUMNS, TOTAL_ORDERS
+from tillmere.columns import CUSTOMER_SCHEMA, LINE_COLUMNS, PARTITION_COLUMNS, SOURCE_COLUMNS, TOTAL_ORDERS
 from tillmere.functions.dates import date_literal, parse_day, time_literal, to_instant, unpadded_text
 from tillmere.functions.numbers import total
 from tillmere.operators.joins import join_nulls_equal
@@ -203,7 +203,7 @@ def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table as it reads back from the CSV export of both gold tables."""
     lines, export_path = read_silver(spark, snapshot.silver_path(folder)), scratch_path(spark, "export")
     gold.export_tables(gold.shipments(lines), gold.customer_activity(lines, gold.latest_date(lines)), export_path)
-    return read_export(spark, join_path(export_path, "customer"), gold.CUSTOMER_SCHEMA)
+    return read_export(spark, join_path(export_path, "customer"), CUSTOMER_SCHEMA)
 
 
 def medallion_full_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,13 @@ the order date is part of the key, all versions of a line share a partition in b
 reads and writes only the days that it has to.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS
+from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER
 from tillmere.functions.dates import Day, days_between, is_one_of, iso_date, source_date, time_literal, utc_now
 from tillmere.functions.names import folder_of
 from tillmere.operators import checks
@@ -20,14 +20,10 @@ from tillmere.operators.latest import latest_per_key
 from tillmere.plans.bronze import order_days
 from tillmere.session import logged
 from tillmere.sources.catalog import register
-from tillmere.sources.folders import Location
 from tillmere.sources.lines import read_bronze, read_silver, silver_table
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import days_in
 
-# The highest row_id wins. The other columns only settle ties, so that every run picks the same row.
-VERSION_ORDER = tuple(name for name in SOURCE_COLUMNS if name not in LINE_KEY)
-
 
 def clean(bronze: DataFrame) -> DataFrame:
     """Bronze rows with their dates as ISO text. An unreadable date becomes null, and the row stays."""
@@ -97,7 +93,7 @@ def upsert_silver(bronze: DataFrame, silver_path: str) -> datetime:
 
 
 def merge_into_silver(
-    bronze: DataFrame, silver_path: str, run_at: datetime, outranks_by: Collection[str], change: str | None = None
+    bronze: DataFrame, silver_path: str, run_at: datetime, outranks_by: Sequence[str], change: str | None = None
 ) -> None:
     """Merge rows from ``with_silver_lineage`` into the partitions that they belong to.
 
@@ -130,7 +126,7 @@ def repair_silver(spark: SparkSession, silver_path: str, target_path: str | None
     target = silver_table(spark, target_path or silver_path).recover()
     removed_rows = (F.count("*") - 1).alias("removed_rows")
     repaired = materialize(without_surplus(read_silver(spark, silver_path), removed_rows), "repaired")
-    if Location(spark, target.path).qualified() == Location(spark, silver_path).qualified():
+    if target.is_at(silver_path):
         day = F.col("order_date").cast("date")
         days = days_in(repaired.where(F.col("removed_rows") > 0), day)
         target.rewrite(repaired.where(is_one_of(day, days)).drop("removed_rows"), days)
@@ -157,9 +153,8 @@ def withdraw_load(
 
     days = days_in(withdrawn, F.col("order_date").cast("date"))
     other_loads = read_bronze(spark, bronze_path, days).where(F.col("execution_datetime") != load)
-    restored = materialize(
-        join_nulls_equal(silver_rows(other_loads, utc_now()), withdrawn, LINE_KEY, "left_semi"), "restored"
-    )
+    earlier_versions = join_nulls_equal(silver_rows(other_loads, utc_now()), withdrawn, LINE_KEY, "left_semi")
+    restored = materialize(earlier_versions, "restored")
     if days:
         kept = read_silver(spark, silver_path, days).where(~F.col("loaded_at").eqNullSafe(load))
         table.rewrite(kept.unionByName(restored, allowMissingColumns=True), days)

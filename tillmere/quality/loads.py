@@ -31,11 +31,8 @@ def date_audit(bronze: DataFrame) -> DataFrame:
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Per load and band of delay between order and load: the rows, and how many partitions they write to."""
-    per_day = (
-        bronze.groupBy("execution_datetime", "order_date")
-        .count()
-        .withColumn("order_date", source_date("order_date"))
-    )
+    per_text = bronze.groupBy("execution_datetime", "order_date").count()
+    per_day = per_text.withColumn("order_date", source_date("order_date"))
     delay = F.datediff(F.col("execution_datetime").cast("date"), "order_date")
     band = F.when(delay.isNull(), "undated")
     for name, most_days in DELAY_BANDS.items():

@@ -41,9 +41,8 @@ def heavy_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> Da
         F.struct(F.lit(name).alias("column_name"), frequent_values(name, math.ceil(1 / cut)).alias("top"))
         for name in names
     ]
-    columns = rows.agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches")).select(
-        "all_rows", F.inline("sketches")
-    )
+    summary = rows.agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches"))
+    columns = summary.select("all_rows", F.inline("sketches"))
     values = columns.select("all_rows", "column_name", F.inline("top").alias("key_value", "approx_rows"))
     return values.where(F.col("approx_rows") >= cut * F.col("all_rows")).drop("all_rows")
 
@@ -53,7 +52,5 @@ def sales_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     finite = lines.where(F.abs("sales") < math.inf)
     estimates = F.percentile_approx("sales", [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
     per_category = finite.groupBy("category").agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-    pairs = F.arrays_zip(F.lit(list(percentiles)), "estimates")
-    return per_category.select("category", "value_count", F.inline(pairs).alias("percentile", "approx_sales")).select(
-        "category", "percentile", "value_count", "approx_sales"
-    )
+    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("percentile", "approx_sales")
+    return per_category.select("*", pairs).select("category", "percentile", "value_count", "approx_sales")

@@ -47,8 +47,8 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def schema_merge_read(spark: SparkSession, folder: str) -> DataFrame:
     """How full each column is when batches stored under their own headers are read as one table."""
     table_path = scratch_path(spark, "batches")
-    has_batches = schemas.store_batches(snapshot.deliveries(spark, folder), table_path) > 0
-    return schemas.column_fill(schemas.read_batches(spark, table_path) if has_batches else spark.range(0).select())
+    schemas.store_batches(snapshot.deliveries(spark, folder), table_path)
+    return schemas.column_fill(schemas.read_batches(spark, table_path))
 
 
 def date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Comparisons between neighbouring layers: what went missing, what came twice, and where rows came from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.columns import LINE_KEY, SOURCE_COLUMNS
 from tillmere.functions.dates import iso_date, source_date
 from tillmere.operators.spans import distinct_days
-from tillmere.plans.gold import order_dates
 from tillmere.plans.silver import clean, newest_versions
 from tillmere.sources.deliveries import Deliveries
+from tillmere.sources.scratch import materialize
 
 
 def reconcile_deliveries(deliveries: Deliveries, bronze: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def reconcile_deliveries(deliveries: Deliveries, bronze: DataFrame) -> DataFrame
 
 def reconcile_keys(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per order date, the lines that only one layer has, and those that silver holds in an outdated version."""
-    columns = [*LINE_KEY, "row_id"]
-    from_bronze = bronze.select(columns).withColumns(
-        {"order_date": source_date("order_date"), "is_bronze": F.lit(True)}
-    )
-    from_silver = silver.select(columns).withColumns({"order_date": iso_date("order_date"), "is_bronze": F.lit(False)})
+
+    def keys_of(lines: DataFrame, day: Column, is_bronze: bool) -> DataFrame:
+        return lines.select(*LINE_KEY, "row_id").withColumns({"order_date": day, "is_bronze": F.lit(is_bronze)})
+
+    both = keys_of(bronze, source_date("order_date"), True).union(keys_of(silver, iso_date("order_date"), False))
     is_bronze = F.col("is_bronze")
-    lines = from_bronze.union(from_silver).groupBy(*LINE_KEY).agg(
+    lines = both.groupBy(*LINE_KEY).agg(
         F.count_if(is_bronze).alias("bronze_rows"),
         F.count_if(~is_bronze).alias("silver_rows"),
         F.max(F.when(is_bronze, F.col("row_id"))).alias("bronze_version"),
@@ -56,34 +56,26 @@ def reconcile_keys(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def source_lineage(bronze: DataFrame) -> DataFrame:
     """Per order date and delivery, the rows that it delivered and how many of them silver keeps."""
-    lines = clean(bronze.select(*SOURCE_COLUMNS, "file_path"))
     origin = ["order_date", "file_path"]
-    both = lines.select(*origin, F.lit(False).alias("is_kept")).union(
-        newest_versions(lines).select(*origin, F.lit(True))
-    )
-    return both.groupBy(origin).agg(
-        F.count_if(~F.col("is_kept")).alias("delivered_rows"), F.count_if("is_kept").alias("kept_rows")
-    )
+    delivered = bronze.groupBy(origin).agg(F.count("*").alias("delivered_rows"))
+    delivered = delivered.withColumn("order_date", source_date("order_date").cast("string"))
+    kept = newest_versions(clean(bronze.select(*SOURCE_COLUMNS, "file_path"))).select(*origin, F.lit(1).alias("kept"))
+    both = delivered.unionByName(kept, allowMissingColumns=True)
+    return both.groupBy(origin).agg(F.sum("delivered_rows").alias("delivered_rows"), F.count("kept").alias("kept_rows"))
 
 
 def country_gaps(silver: DataFrame) -> DataFrame:
     """Runs of days without rows from a country. ``all_countries`` marks those in which no country has any."""
-    days = (
-        silver.select("country", "order_date")
-        .distinct()
-        .select("country", iso_date("order_date").alias("day"))
-        .dropna(subset="day")
-    )
+    texts = silver.select("country", "order_date").distinct()
+    days = materialize(texts.select("country", iso_date("order_date").alias("day")).dropna(subset="day"), "days")
     neighbours = days.withColumn("day_before", F.lag("day").over(Window.partitionBy("country").orderBy("day")))
-    gaps = neighbours.where(F.datediff("day", "day_before") > 1).withColumn(
-        "all_days", distinct_days(order_dates(silver), "order_date")
-    )
+    gaps = neighbours.where(F.datediff("day", "day_before") > 1).withColumn("all_days", distinct_days(days, "day"))
+    # Positions count from 1, but ``get`` from 0.
+    next_day_anywhere = F.get("all_days", F.array_position("all_days", F.col("day_before")).cast("int"))
     return gaps.select(
         "country",
         F.date_add("day_before", 1).alias("gap_start"),
         F.date_sub("day", 1).alias("gap_end"),
         (F.datediff("day", "day_before") - 1).alias("missing_days"),
-        (
-            F.get("all_days", F.array_position("all_days", F.col("day_before")).cast("int")) == F.col("day")
-        ).alias("all_countries"),
+        (next_day_anywhere == F.col("day")).alias("all_countries"),
     )

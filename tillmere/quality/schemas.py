@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmere.functions.names import STRICT_SNAKE_CASE, column
 from tillmere.functions.numbers import has_leading_zero, total, type_name, type_width
-from tillmere.sources.deliveries import Deliveries
-from tillmere.sources.folders import join_path
+from tillmere.sources.deliveries import Deliveries, header_id, standard_names
+from tillmere.sources.folders import Location, join_path
+from tillmere.sources.scratch import temporary_path
 
 CONCURRENT_BATCHES = 8
 
@@ -54,25 +55,32 @@ def schema_drift(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def store_batches(deliveries: Deliveries, table_path: str) -> int:
+def store_batches(deliveries: Deliveries, table_path: str) -> None:
     """Store the lines under each distinct header as a Parquet batch of text with only that header's columns.
 
-    Returns the number of batches. A header without lines makes none. Each batch parses only its own lines.
+    A write has just one schema, so each batch needs its own. The lines are parsed and sorted into batches in one
+    pass beforehand, which keeps the work from growing with the number of headers. A header without lines makes none.
     """
-    with_lines = deliveries.headers.join(deliveries.filled_lines().select("file_id").distinct(), "file_id", "left_semi")
-    header_lines = sorted(row.header_line for row in with_lines.select("header_line").distinct().collect())
+    spark = deliveries.spark
+    columns = dict(deliveries.headers.select(header_id(), standard_names()).distinct().collect())
+    with temporary_path(spark, "lines") as sorted_path:
+        deliveries.lines().select("header_id", "fields").write.partitionBy("header_id").parquet(sorted_path)
 
-    def store(number: int, header_line: str) -> None:
-        batch = deliveries.with_header(header_line)
-        values = [batch.value(name).alias(name) for name in batch.column_names]
-        batch.lines().select(values).write.parquet(join_path(table_path, f"batch-{number}"))
+        def store(folder: Location) -> None:
+            batch = folder.name.removeprefix("header_id=")
+            names = columns[batch]
+            values = [F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names)]
+            fields = spark.read.schema("fields array<string>").parquet(folder.path)
+            fields.select(values).write.mode("append").parquet(join_path(table_path, f"batch-{batch}"))
 
-    with ThreadPoolExecutor(CONCURRENT_BATCHES) as pool:
-        return len(list(pool.map(store, range(len(header_lines)), header_lines)))
+        with ThreadPoolExecutor(CONCURRENT_BATCHES) as pool:
+            list(pool.map(store, Location(spark, sorted_path).children()))
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     """All batches as one table, matching columns by name, with nulls where a batch lacks a column."""
+    if not Location(spark, table_path).children():
+        return spark.range(0).select()
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(table_path)
 
 
@@ -89,11 +97,8 @@ def column_fill(rows: DataFrame) -> DataFrame:
 
 def _field_profiles(deliveries: Deliveries) -> DataFrame:
     """The header fields with statistics of their values, which are null for a field without any."""
-    values = (
-        deliveries.lines()
-        .select("file_id", F.posexplode("fields").alias("position", "value"))
-        .dropna(subset="value")
-    )
+    fields = deliveries.lines().select("file_id", F.posexplode("fields").alias("position", "value"))
+    values = fields.dropna(subset="value")
     statistics = values.groupBy("file_id", (F.col("position") + 1).alias("field_no")).agg(
         F.count("*").alias("filled_count"),
         F.max(type_width("value")).alias("type_width"),

@@ -13,23 +13,31 @@ from tillmere.sources.deliveries import Deliveries
 
 
 def validate_bronze(
-    bronze: DataFrame, deliveries: Deliveries, critical_columns: Sequence[str] = CRITICAL_COLUMNS
+    bronze: DataFrame,
+    deliveries: Deliveries,
+    critical_columns: Sequence[str] = CRITICAL_COLUMNS,
+    every_delivery: bool = False,
 ) -> DataFrame:
     """Row counts against the source, nulls in critical columns, rows without a partition, and lineage columns.
 
-    Rows are counted per delivery, so that a doubled one can't hide a short one. Folders that only one side has are
-    left to ``reconciliation.reconcile_deliveries``.
+    Rows are counted per delivery, so that a doubled one can't hide a short one. Folders that have been archived
+    don't count, nor do those that aren't loaded yet, unless ``every_delivery`` is expected in bronze.
     """
     undated = F.count_if(source_date("order_date").isNull())
-    row_checks = (
-        checks.not_null(critical_columns)
-        | {("partition", name): undated for name in PARTITION_COLUMNS}
-        | checks.columns_present(bronze, LINEAGE_COLUMNS, "metadata")
-    )
+    row_checks = checks.not_null(critical_columns) | {("partition", name): undated for name in PARTITION_COLUMNS}
+    faults = {check: f"faults_{index}" for index, check in enumerate(row_checks)}
     folder = F.col("file_path") if "file_path" in bronze.columns else F.lit(None).cast("string")
-    counts = bronze.groupBy(folder.alias("folder")).count().join(deliveries.line_counts(), "folder")
-    count_check = {("row_count", "bronze"): total(F.abs(F.col("count") - F.col("source_rows")))}
-    return checks.combine(checks.run_checks(counts, count_check), checks.run_checks(bronze, row_checks))
+    loaded = bronze.groupBy(folder.alias("folder")).agg(
+        F.count("*").alias("bronze_rows"), *[row_checks[check].alias(name) for check, name in faults.items()]
+    )
+    folders = loaded.join(deliveries.line_counts(), "folder", "full" if every_delivery else "left")
+    miscounted = F.abs(F.coalesce("bronze_rows", F.lit(0)) - F.col("source_rows"))
+    return checks.run_checks(
+        folders,
+        {("row_count", "bronze"): total(miscounted)}
+        | {check: total(name) for check, name in faults.items()}
+        | checks.columns_present(bronze, LINEAGE_COLUMNS, "metadata"),
+    )
 
 
 def validate_silver(silver: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS
+from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER
 from tillmere.functions.dates import source_date
+from tillmere.operators.joins import rows_of_groups
 from tillmere.operators.latest import latest_per_key, with_previous
-from tillmere.plans.silver import VERSION_ORDER
 
 TRACKED_COLUMNS = ("ship_date", "ship_mode", "customer_id", "city", "sales")
 
@@ -17,7 +17,8 @@ def duplicate_keys(silver: DataFrame) -> DataFrame:
     The ``cause`` is a 'conflict' if rows of one version differ, a 'correction' if there are several versions, and
     otherwise a 'repeat'.
     """
-    lines = silver.groupBy(*LINE_KEY).agg(
+    repeated = rows_of_groups(silver, LINE_KEY, F.count("*") > 1)
+    lines = repeated.groupBy(*LINE_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct("row_id")).alias("version_count"),
         F.count_distinct("execution_datetime").alias("run_count"),
@@ -28,12 +29,14 @@ def duplicate_keys(silver: DataFrame) -> DataFrame:
         .when(F.col("version_count") > 1, "correction")
         .otherwise("repeat")
     )
-    return lines.where(F.col("row_count") > 1).withColumn("cause", cause).drop("variant_count")
+    return lines.withColumn("cause", cause).drop("variant_count")
 
 
 def revisions(bronze: DataFrame) -> DataFrame:
     """One row per correction of a line, naming the tracked columns that differ from the version before it."""
-    lines = bronze.select(*SOURCE_COLUMNS).withColumns({name: source_date(name) for name in DATE_COLUMNS})
+    # A day has just one valid spelling, so the corrected lines can be found before any date is parsed.
+    corrected = rows_of_groups(bronze.select(*SOURCE_COLUMNS), LINE_KEY, F.min("row_id") < F.max("row_id"))
+    lines = corrected.withColumns({name: source_date(name) for name in DATE_COLUMNS})
     version_key = [*LINE_KEY, "row_id"]
     versions = latest_per_key(lines.dropna(subset=version_key), version_key, []).select(*version_key, *TRACKED_COLUMNS)
     chained = with_previous(versions, LINE_KEY, "row_id", ["row_id", *TRACKED_COLUMNS])

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tillmere.columns import ORDER_WINDOWS, WINDOW_DAYS
+from tillmere.columns import ORDER_WINDOWS, WINDOW_DAYS, schema_of
 from tillmere.functions.dates import Day, date_literal, iso_date, month_number, month_start, within_days
 from tillmere.functions.sketches import distinct_sketch
 from tillmere.operators.spans import Span, count_covering, distinct_days
@@ -16,17 +15,10 @@ from tillmere.sources.tables import Table
 
 ACTIVE_WINDOWS = {"active_on_day": 0, "active_30_days": 30, "active_180_days": 180, "active_365_days": 365}
 MARKET = ("segment", "country")
-MONTH_END_SCHEMA = StructType(
-    [
-        *StructType().add("as_of_date", "date").add("customer_id", "string"),
-        *[StructField(name, LongType()) for name in (*ORDER_WINDOWS, "orders_to_date")],
-    ]
-)
-SKETCH_SCHEMA = (
-    StructType().add("segment", "string").add("country", "string").add(
-        "order_date", "date"
-    ).add("orders", "binary").add("customers", "binary")
+MONTH_END_SCHEMA = schema_of(
+    as_of_date="date", customer_id="string", **dict.fromkeys(ORDER_WINDOWS, "long"), orders_to_date="long"
 )
+SKETCH_SCHEMA = schema_of(segment="string", country="string", order_date="date", orders="binary", customers="binary")
 
 
 def cohort_retention(silver: DataFrame) -> DataFrame:
@@ -67,13 +59,10 @@ def rolling_customers(silver: DataFrame) -> DataFrame:
 
 def month_end_counts(silver: DataFrame) -> DataFrame:
     """Each customer's order counts as they stood at the end of every month with orders, from one pass over silver."""
-    dated = silver.select("customer_id", "order_id", iso_date("order_date").alias("day")).dropna(
-        subset=["customer_id", "day"]
-    )
+    lines = silver.select("customer_id", "order_id", iso_date("order_date").alias("day"))
     # An order with several dates counts once: each date's span ends where the next one starts.
-    orders = dated.distinct().withColumn(
-        "next_day", F.lead("day").over(Window.partitionBy("customer_id", "order_id").orderBy("day"))
-    )
+    next_day = F.lead("day").over(Window.partitionBy("customer_id", "order_id").orderBy("day"))
+    orders = lines.dropna(subset=["customer_id", "day"]).distinct().withColumn("next_day", next_day)
     ends = {name: _active_until(days) for name, days in ORDER_WINDOWS.items()} | {"orders_to_date": F.col("next_day")}
     spans = {name: Span(F.last_day("day"), F.last_day(end)) for name, end in ends.items()}
     month_ends = distinct_days(order_dates(silver), F.last_day("order_date"))

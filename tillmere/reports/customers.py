@@ -33,9 +33,8 @@ def history(silver: DataFrame) -> DataFrame:
     that day, so the windows here see at most one row per customer and day.
     """
     lines = silver.select("customer_id", iso_date("order_date").alias("valid_from"), "row_id", *ATTRIBUTES)
-    daily = latest_per_key(
-        lines.dropna(subset=["customer_id", "valid_from"]), ["customer_id", "valid_from"], ["row_id"]
-    )
+    customer_day = ["customer_id", "valid_from"]
+    daily = latest_per_key(lines.dropna(subset=customer_day), customer_day, ["row_id"])
     by_day, state = Window.partitionBy("customer_id").orderBy("valid_from"), F.struct(*ATTRIBUTES)
     versions = daily.withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(by_day))).where("is_change")
     return versions.select(
@@ -53,15 +52,10 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     Ids are linked by a shared order, or by a shared name and postal code, through chains of any length. Each id is
     tied only to the least id with the same clue, so a clue shared by many ids makes no more links than ids.
     """
+    # A clue is an order id without a postal code, or a name with one.
     clues = F.array(
-        F.when(
-            F.col("order_id").isNotNull(),
-            F.struct(F.col("order_id").alias("clue"), F.lit(None).cast("string").alias("postal_code")),
-        ),
-        F.when(
-            F.col("customer_name").isNotNull() & F.col("postal_code").isNotNull(),
-            F.struct(F.col("customer_name").alias("clue"), "postal_code"),
-        ),
+        F.struct(F.col("order_id").alias("clue"), F.lit(None).cast("string").alias("postal_code")),
+        F.struct(F.when(F.col("postal_code").isNotNull(), F.col("customer_name")).alias("clue"), "postal_code"),
     )
     known = silver.dropna(subset="customer_id")
     sightings = known.select("customer_id", F.inline(clues)).dropna(subset="clue").distinct()
@@ -90,8 +84,9 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     A score is the fifth of all customers that one falls into, counting only those who are strictly worse, so equal
     values score equally. Amounts are summed as decimals, which makes ties exact.
     """
-    amount = F.when(F.abs("sales") < IMPLAUSIBLE_AMOUNT, F.col("sales").cast("decimal(20,4)"))
-    per_customer = lines.dropna(subset=["customer_id", "order_date"]).groupBy("customer_id").agg(
+    amount = F.when(F.abs("sales") < IMPLAUSIBLE_AMOUNT, F.col("sales").cast("decimal(28,4)"))
+    dated = lines.dropna(subset=["customer_id", "order_date"])
+    per_customer = dated.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count_distinct("order_id").alias("order_count"),
         total(amount).cast(AMOUNT_TYPE).alias("sales_total"),

@@ -13,9 +13,8 @@ def top_products(silver: DataFrame, count: int = 10) -> DataFrame:
 
     Spark applies the rank limit in every task before it shuffles, so a large category isn't sorted in one place.
     """
-    lines = silver.withColumn("order_month", month_start(iso_date("order_date"))).dropna(
-        subset=["order_id", "product_id", "order_month"]
-    )
+    dated = silver.withColumn("order_month", month_start(iso_date("order_date")))
+    lines = dated.dropna(subset=["order_id", "product_id", "order_month"])
     products = lines.groupBy("order_month", "category", "product_id").agg(
         F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")
     )
@@ -29,9 +28,8 @@ def pair_affinity(silver: DataFrame, min_orders: int = 3) -> DataFrame:
 
     ``lift`` is how many times more often they meet than if they were ordered independently.
     """
-    contents = materialize(
-        silver.select("order_id", "product_id").dropna().distinct().toDF("basket", "item"), "baskets"
-    )
+    lines = silver.select("order_id", "product_id").dropna()
+    contents = materialize(lines.distinct().toDF("basket", "item"), "baskets")
     all_orders = contents.agg(F.count_distinct("basket")).scalar()
     orders = contents.groupBy("item").count()
     pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "pair_orders")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmere.columns import WINDOW_DAYS
 from tillmere.functions.dates import month_number, month_start
 from tillmere.functions.numbers import total
+from tillmere.operators.rollups import rollup_with_distinct
 
 ROLLUP_LEVELS = ("segment", "country", "city")
 # Amounts have three decimals, so a smaller total is zero or negative apart from floating-point noise.
@@ -46,15 +47,14 @@ def rollup(lines: DataFrame) -> DataFrame:
 
     ``grain`` names a row's finest level, or is 'all'; it tells a subtotal from a null in the data.
     """
-    grain = F.get(F.lit([*reversed(ROLLUP_LEVELS), "all"]), F.bit_count(F.grouping_id()))
-    totals = lines.rollup(*ROLLUP_LEVELS).agg(
-        grain.alias("grain"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        total("sales").alias("sales_total"),
+    totals = rollup_with_distinct(
+        lines,
+        ROLLUP_LEVELS,
+        distinct={"order_count": "order_id", "customer_count": "customer_id"},
+        sums={"line_count": F.lit(1), "sales_total": F.col("sales")},
     )
-    return totals.select("grain", *ROLLUP_LEVELS, "line_count", "order_count", "customer_count", "sales_total")
+    grain = F.get(F.lit(["all", *ROLLUP_LEVELS]), F.col("depth")).alias("grain")
+    return totals.select(grain, *ROLLUP_LEVELS, "line_count", "order_count", "customer_count", "sales_total")
 
 
 def monthly_growth(lines: DataFrame) -> DataFrame:

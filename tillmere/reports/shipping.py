@@ -21,16 +21,12 @@ def lead_times(sales: DataFrame) -> DataFrame:
     Percentiles are read off a histogram of whole days, so no group's shipments are ever sorted.
     """
     group = ["ship_mode", "order_month"]
-    dated = sales.dropna(subset="order_date").withColumns(
-        {"order_month": month_start("order_date"), "days": lead_days()}
-    )
+    dated = sales.dropna(subset="order_date").withColumn("order_month", month_start("order_date"))
+    counts = dated.groupBy(*group, lead_days().alias("days")).count()
     days, shipments = F.col("days"), F.col("count")
-    plausible = F.sum(F.when(days >= 0, shipments))
-    histogram = dated.groupBy(*group, "days").count().withColumns(
-        {
-            "reached": plausible.over(Window.partitionBy(group).orderBy("days")),
-            "plausible": plausible.over(Window.partitionBy(group)),
-        }
+    plausible, in_group = F.sum(F.when(days >= 0, shipments)), Window.partitionBy(group)
+    histogram = counts.withColumns(
+        {"reached": plausible.over(in_group.orderBy("days")), "plausible": plausible.over(in_group)}
     )
 
     def percentile(percent: int) -> Column:

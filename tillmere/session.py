@@ -9,26 +9,28 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger("tillmere")
 
+# Streaming state goes to disk rather than onto the executors' heap, and only its changes are checkpointed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these; they only make the jobs faster or more robust against hot keys.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_STORE_SETTINGS,
 }
 
 
 def build_session(app_name: str = "tillmere", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
-        .getOrCreate()
-    )
+    chosen = {**RECOMMENDED_SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g", overrides: Mapping[str, str] | None = None) -> SparkSession:

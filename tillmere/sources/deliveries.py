@@ -2,7 +2,7 @@
 
 Senders differ in the order, spelling and number of their columns. Spark's CSV reader would apply one file's header
 to all files, so lines are parsed by position here and matched with the names in their own file's header. All files
-are read in one scan, however many layouts there are.
+are parsed in one scan, however many layouts there are.
 """
 
 from abc import ABC, abstractmethod
@@ -45,6 +45,11 @@ class Deliveries(ABC):
         """The session that the files are read in."""
         return self.files.sparkSession
 
+    @property
+    def column_names(self) -> list[str]:
+        """The standard names of the columns that any of the files has, sorted."""
+        return sorted(self._last_field_nos)
+
     def where(self, condition: Column) -> Self:
         """Only the files that meet a condition."""
         return replace(self, files=self.files.where(condition))
@@ -53,41 +58,32 @@ class Deliveries(ABC):
         """Only the files that have a partner in ``other``, or with ``left_anti`` those that have none."""
         return replace(self, files=self.files.join(other, condition, how))
 
-    def with_header(self, header_line: str) -> Self:
-        """Only the files with exactly this header."""
-        return self.matching(self.headers.where(F.col("header_line") == header_line).select("file_id"), "file_id")
-
-    def filled_lines(self) -> DataFrame:
-        """``raw_lines`` without the blank ones."""
-        return self.raw_lines.where(~is_blank("line_text"))
-
     def header_fields(self) -> DataFrame:
         """One row per file and header field: ``field_no`` from 1, ``header_name`` and its standard ``column_name``."""
         fields = self.headers.select("*", F.posexplode(all_fields("header_line")).alias("position", "header_name"))
         return fields.withColumns({"field_no": F.col("position") + 1, "column_name": standard_header("header_name")})
 
-    @property
-    def column_names(self) -> list[str]:
-        """The standard names of the columns that any of the files has, sorted."""
-        return sorted(self._last_field_nos)
+    def filled_lines(self) -> DataFrame:
+        """``raw_lines`` without the blank ones."""
+        return self.raw_lines.where(~is_blank("line_text"))
 
     def lines(self) -> DataFrame:
-        """The lines that aren't blank, split into ``fields``, with their file's ``file_path`` and ``header_width``.
+        """The lines that aren't blank, split into ``fields``.
 
-        ``value`` picks a column from these rows by name.
+        They carry their file's ``file_path``, ``header_id`` and ``header_width``. ``value`` picks a column by name.
         """
-        names = F.transform(all_fields("header_line"), standard_header)
         known_names = F.lit(self.column_names).cast("array<string>")
-        layouts = self.headers.withColumn("names", names).select(
+        layouts = self.headers.withColumn("names", standard_names()).select(
             "file_id",
             "file_path",
+            header_id().alias("header_id"),
             F.size("names").alias("header_width"),
             F.transform(known_names, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
         )
-        lines = self.filled_lines().join(layouts, "file_id")
-        fields = leading_fields("line_text", max(self._last_field_nos.values(), default=1))
+        record = leading_fields("line_text", max(self._last_field_nos.values(), default=1))
         # Behind a generator, a line is parsed once; a plain column would be copied into every filter on a field.
-        return lines.withColumn("fields", F.explode(F.array(fields)))
+        parsed = self.filled_lines().join(layouts, "file_id").withColumn("record", F.explode(F.array(record)))
+        return parsed.withColumn("fields", F.array("record.*")).drop("record")
 
     def value(self, name: str) -> Column:
         """A column's text in the rows of ``lines``; null if it is empty or the file lacks the column.
@@ -100,9 +96,11 @@ class Deliveries(ABC):
 
     def line_counts(self) -> DataFrame:
         """One row per ``folder`` with ``source_rows``, the number of its lines that aren't blank."""
-        per_file = self.filled_lines().groupBy("file_id").count()
-        files = self.files.join(per_file, "file_id", "left")
-        return files.groupBy(folder_of("file_path").alias("folder")).agg(total("count").alias("source_rows"))
+        files = self.files.join(self._lines_per_file(), "file_id", "left")
+        return files.groupBy(folder_of("file_path").alias("folder")).agg(total("line_count").alias("source_rows"))
+
+    def _lines_per_file(self) -> DataFrame:
+        return self.filled_lines().groupBy("file_id").agg(F.count("*").alias("line_count"))
 
     @cached_property
     def _last_field_nos(self) -> dict[str, int]:
@@ -125,3 +123,13 @@ class ArchivedDeliveries(Deliveries):
     @property
     def raw_lines(self) -> DataFrame:
         return self.archived_lines
+
+
+def standard_names() -> Column:
+    """The standard names of the fields of a ``header_line``, in its order."""
+    return F.transform(all_fields("header_line"), standard_header)
+
+
+def header_id() -> Column:
+    """A short name for a ``header_line`` that is the same in every run."""
+    return F.md5("header_line")

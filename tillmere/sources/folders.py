@@ -1,12 +1,17 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Like Spark, take names that start with an underscore or a dot for bookkeeping rather than data.
+VISIBLE_NAMES = "[^_.]*"
+# Unless told otherwise, a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def join_path(base: str, *parts: str) -> str:
     """A path below ``base``, without doubled slashes, which object stores would keep."""
@@ -30,45 +35,54 @@ class Location:
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""
-        system, path = self._resolve()
-        return system.makeQualified(path).toString()
+        return self._system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        system, path = self._resolve()
-        return system.exists(path)
-
-    def children(self) -> Iterator["Location"]:
-        """A folder's entries by name, without those that Spark hides; none if the folder is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return
-        for name in sorted(status.getPath().getName() for status in system.listStatus(path)):
-            if not name.startswith(("_", ".")):
-                yield self / name
+        return self._system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self._system.isFile(self._hadoop_path)
+
+    def find(self, *patterns: str) -> list[str]:
+        """The sorted paths within a folder that match one wildcard pattern per level; none if the folder is missing."""
+        matches = self._system.globStatus((self / "/".join(patterns))._hadoop_path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        # A table has thousands of partitions, so their paths are fetched as one text.
+        text = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-len(patterns) :]) for path in text.split("\0") if path)
+
+    def children(self) -> list["Location"]:
+        """A folder's visible entries by name."""
+        return [self / name for name in self.find(VISIBLE_NAMES)]
 
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str | None:
         """A small file's content, or None if it is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return None
-        with closing(system.open(path)) as stream:
+        with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Store a small file."""
-        system, path = self._resolve()
-        with closing(system.create(path)) as stream:
+        with closing(self._system.create(self._hadoop_path)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
 
 
 class OwnFolder:
@@ -83,5 +97,4 @@ class OwnFolder:
     def remove(self, first: str | None = None) -> None:
         """Delete the folder, starting with the entry ``first`` if the rest is meaningless without it."""
         for target in ([self.location / first] if first else []) + [self.location]:
-            system, path = target._resolve()
-            system.delete(path, True)
+            target._system.delete(target._hadoop_path, True)

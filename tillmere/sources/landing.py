@@ -2,23 +2,23 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmere.functions.csv_lines import is_blank
 from tillmere.functions.dates import to_lake_time
 from tillmere.session import settings
 from tillmere.sources.deliveries import Deliveries
-from tillmere.sources.folders import Location, join_path
+from tillmere.sources.folders import ANY_FILE_AGE, Location, join_path
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import PARTITIONED_WRITE_SETTINGS, listing_settings
 
 # A restored landing area keeps the original paths and arrival times of its files in this table.
-MANIFEST = "_manifest"
-PIECE_BYTES = 128 * 2**20
+MANIFEST = "_manifest/files"
+LINES_PER_PIECE = 1_000_000
 
-_WHOLE_FILE_BYTES = 2**50
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -31,65 +31,69 @@ class LandedDeliveries(Deliveries):
 
     @cached_property
     def headers(self) -> DataFrame:
-        scan = self._selected_text.select(
-            F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("header_line")
-        )
-        # One task per file that stops after a line. No DataFrame operator would leave the rest of the file unread.
-        with settings(scan.sparkSession, _one_split_per_task(_WHOLE_FILE_BYTES)):
-            first_lines = scan.rdd.mapPartitions(lambda lines: islice(lines, 1))
-        return materialize(self.files.join(self.spark.createDataFrame(first_lines, scan.schema), "file_id"), "headers")
+        """One pass without parsing finds each file's header, and the ``line_count`` that a load is checked against."""
+        is_header = F.col("line_id") == 0
+        # As a key rather than a value, the header's text leaves the large aggregate one that needs no sort.
+        parts = self._numbered_lines.groupBy("file_id", F.when(is_header, F.col("line_text")).alias("header_line"))
+        counts = parts.agg(F.count_if(~is_header & ~is_blank("line_text")).alias("line_count"))
+        per_file = counts.groupBy("file_id").agg(*[F.max(name).alias(name) for name in ("header_line", "line_count")])
+        return materialize(self.files.join(per_file, "file_id"), "headers")
+
+    @property
+    def raw_lines(self) -> DataFrame:
+        return self._numbered_lines.where(F.col("line_id") > 0)
+
+    def _lines_per_file(self) -> DataFrame:
+        return self.headers.select("file_id", "line_count")
 
     @cached_property
-    def raw_lines(self) -> DataFrame:
+    def _numbered_lines(self) -> DataFrame:
+        """All lines of the selected files. Their list is no longer than the one that Spark holds for any scan."""
+        uri = F.col("_metadata.file_path")
+        selected = self.text.where(uri.isin([file.file_id for file in self.files.select("file_id").collect()]))
         # A split has fewer lines than twice its bytes, so these ids rise within a file, and 0 is the header.
         line_id = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
-        numbered = self._selected_text.select(
-            F.col("_metadata.file_path").alias("file_id"), line_id.alias("line_id"), F.col("value").alias("line_text")
-        )
+        numbered = selected.select(uri.alias("file_id"), line_id.alias("line_id"), F.col("value").alias("line_text"))
         # The union hands the scan over to the caller's session; it keeps the split size of its own.
-        own_session = self.spark.range(0).select(F.col("id").alias("line_id"))
-        return own_session.unionByName(numbered.where(F.col("line_id") > 0), allowMissingColumns=True)
+        return self.spark.range(0).toDF("line_id").unionByName(numbered, allowMissingColumns=True)
 
-    @cached_property
-    def _selected_text(self) -> DataFrame:
-        """The text of the selected files. Their list is no longer than the one that Spark holds for the scan."""
-        uris = [row.file_id for row in self.files.select("file_id").collect()]
-        return self.text.where(F.col("_metadata.file_path").isin(uris))
 
+def read_landing(spark: SparkSession, path: str, files: DataFrame | None = None) -> LandedDeliveries:
+    """The files below a folder, named by their paths within it. Names that start with _ or a dot are skipped.
 
-def read_landing(spark: SparkSession, path: str) -> LandedDeliveries:
-    """All files below a folder, named by their paths within it. Names that start with _ or a dot are skipped."""
-    root = Location(spark, path)
-    if not root.exists():
-        raise FileNotFoundError(f"there is no landing area at {path}")
-    with settings(spark, listing_settings(spark)):
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    relative_path = F.substr("path", F.lit(len(root.qualified()) + 2))
-    files = listing.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.coalesce(F.nullif(relative_path, F.lit("")), F.lit(root.name)).alias("file_path"),
-        to_lake_time("modificationTime").alias("arrived_at"),
-    )
-    if (root / MANIFEST).exists():
-        pieces = files.select("file_id", F.substring_index("file_path", "/", 1).alias("folder"))
-        files = pieces.join(spark.read.parquet(join_path(path, MANIFEST, "files")), "folder").drop("folder")
+    ``files`` narrows them down to a batch of ``stream_landing``.
+    """
+    root = _existing(spark, path)
+    if files is None:
+        with settings(spark, listing_settings(spark)):
+            files = _describe(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path), root)
     text = _scanning_session(spark).read.text(path, recursiveFileLookup=True)
+    # Spark takes a listing to be as large as the files in it. Stored, it is known to be small enough to broadcast.
     return LandedDeliveries(materialize(files, "files"), text)
 
 
-def restore_landing(deliveries: Deliveries, path: str, piece_bytes: int = PIECE_BYTES) -> None:
+def stream_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The files below a folder as a stream, each listed once however old it is. Their content isn't read."""
+    root = _existing(spark, path)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    return _describe(reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).load(path), root)
+
+
+def restore_landing(deliveries: Deliveries, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived deliveries out as CSV files, into a new folder that ``read_landing`` can read.
 
     A large file becomes several pieces, each under the file's header, so that no task writes more than its share.
     """
-    sizes = deliveries.raw_lines.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1).alias("bytes"))
-    pieces = F.greatest(F.ceil(F.col("bytes") / piece_bytes), F.lit(1))
-    files = materialize(deliveries.headers.join(sizes, "file_id", "left").withColumn("pieces", pieces), "files")
-    headers = files.select(
-        "file_id", F.explode(
-            F.sequence(F.lit(0), F.col("pieces") - 1)
-        ).alias("piece"), F.col("header_line").alias("line_text")
-    )
+    spark, manifest_path = deliveries.spark, join_path(path, MANIFEST)
+    if Location(spark, path).exists():
+        raise FileExistsError(f"{path} exists already")
+    counted = deliveries.headers.join(deliveries.raw_lines.groupBy("file_id").count(), "file_id", "left")
+    manifest = counted.withColumn("pieces", F.greatest(F.ceil(F.col("count") / lines_per_piece), F.lit(1)))
+    manifest.write.parquet(manifest_path)
+    files = spark.read.schema(manifest.schema).parquet(manifest_path)
+
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    headers = files.select("file_id", every_piece.alias("piece"), F.col("header_line").alias("line_text"))
     lines = deliveries.raw_lines.join(files.select("file_id", "pieces"), "file_id").select(
         "file_id", F.pmod(F.xxhash64("line_id"), "pieces").alias("piece"), "line_text", "line_id"
     )
@@ -99,27 +103,47 @@ def restore_landing(deliveries: Deliveries, path: str, piece_bytes: int = PIECE_
         .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_id"))
         .drop("line_id")
     )
-    with settings(deliveries.spark, PARTITIONED_WRITE_SETTINGS):
-        text.write.partitionBy("file_id", "piece").option("maxRecordsPerFile", 0).text(path)
-    manifest = files.select(F.concat(F.lit("file_id="), "file_id").alias("folder"), "file_path", "arrived_at")
-    manifest.write.parquet(join_path(path, MANIFEST, "files"))
+    with settings(spark, PARTITIONED_WRITE_SETTINGS):
+        text.write.mode("append").partitionBy("file_id", "piece").option("maxRecordsPerFile", 0).text(path)
 
 
-def _one_split_per_task(split_bytes: int | str) -> dict[str, str]:
-    """Settings under which a task reads one split of one file, so that its first row is the split's first line."""
-    return {
-        "spark.sql.files.maxPartitionBytes": str(split_bytes),
-        "spark.sql.files.openCostInBytes": str(split_bytes),
-        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    }
+def _existing(spark: SparkSession, path: str) -> Location:
+    root = Location(spark, path)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no landing area at {path}")
+    return root
+
+
+def _describe(listing: DataFrame, root: Location) -> DataFrame:
+    """``file_id``, ``file_path`` and ``arrived_at`` of listed files; in a restored area, those of their originals."""
+    relative_path = F.substr("path", F.lit(len(root.qualified()) + 2))
+    files = listing.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.coalesce(F.nullif(relative_path, F.lit("")), F.lit(root.name)).alias("file_path"),
+        to_lake_time("modificationTime").alias("arrived_at"),
+    )
+    manifest = root / MANIFEST
+    if root.is_file() or not manifest.exists():
+        return files
+    originals = root.spark.read.parquet(manifest.path).select(
+        F.concat(F.lit("file_id="), "file_id").alias("folder"), "file_path", "arrived_at"
+    )
+    pieces = files.select("file_id", F.substring_index("file_path", "/", 1).alias("folder"))
+    return pieces.join(originals, "folder").drop("folder")
 
 
 def _scanning_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for the text scan alone. Other scans should go on packing small files together."""
+    """A copy of the session in which a task reads one split of one file, so its first row is the split's first line.
+
+    It serves the text scan alone. Other scans should go on packing small files together.
+    """
     session = spark.newSession()
     inherited = session.conf.getAll
     changed = {name: value for name, value in spark.conf.getAll.items() if inherited.get(name) != value}
-    splits = _one_split_per_task(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    for name, value in (changed | splits | listing_settings(spark)).items():
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    for name, value in (changed | one_split_per_task | listing_settings(spark)).items():
         session.conf.set(name, value)
     return session

@@ -8,24 +8,26 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
-
-from tillmere.columns import AUDIT_SCHEMA, LINE_COLUMNS, LINE_KEY, LINE_SCHEMA, PARTITION_COLUMNS
+from pyspark.sql.types import StructField, TimestampType
+
+from tillmere.columns import (
+    AUDIT_SCHEMA,
+    LINE_COLUMNS,
+    LINE_KEY,
+    LINE_SCHEMA,
+    PARTITION_COLUMNS,
+    PARTITION_SCHEMA,
+    schema_of,
+)
 from tillmere.functions.dates import Day, is_one_of, iso_date, source_date, to_lake_time
 from tillmere.functions.names import column, standard_name
+from tillmere.sources.folders import ANY_FILE_AGE
 from tillmere.sources.layouts import YearMonthDay
 from tillmere.sources.tables import Table
 
-PARTITION_FIELDS = [StructField(name, IntegerType()) for name in PARTITION_COLUMNS]
-BRONZE_SCHEMA = StructType([*LINE_SCHEMA, *PARTITION_FIELDS])
-SILVER_SCHEMA = StructType([*LINE_SCHEMA, *AUDIT_SCHEMA, *PARTITION_FIELDS])
-QUARANTINE_SCHEMA = (
-    StructType()
-    .add("line_id", "long")
-    .add("file_path", "string")
-    .add("line_text", "string")
-    .add("reason", "string")
-)
+BRONZE_SCHEMA = schema_of(LINE_SCHEMA, PARTITION_SCHEMA)
+SILVER_SCHEMA = schema_of(LINE_SCHEMA, AUDIT_SCHEMA, PARTITION_SCHEMA)
+QUARANTINE_SCHEMA = schema_of(line_id="long", file_path="string", line_text="string", reason="string")
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
@@ -53,6 +55,15 @@ def read_silver(spark: SparkSession, path: str, days: Collection[Day] | None = N
     return _read_lines(silver_table(spark, path), days)
 
 
+def stream_lines(table: Table) -> DataFrame:
+    """The standard columns of the files that are added to bronze or silver, as a stream.
+
+    A file that a job rewrites arrives again. The streaming jobs that keep silver and gold are indifferent to that.
+    """
+    reader = table.spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(table.path).select(*LINE_COLUMNS)
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Order lines under standard names and types, whatever wrote them.
 

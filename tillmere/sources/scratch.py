@@ -1,15 +1,18 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Intermediate results are written there as Parquet, so they outlive any executor. DataFrames that the library returns
-may still read from them; the folder should be expired by age, like any checkpoint folder.
+Intermediate results are written there as Parquet, so they outlive any executor. A job clears away the large ones
+when it is done. Those that a returned DataFrame still reads from have to stay, so the folder should be expired by
+age, like any checkpoint folder.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmere.sources.folders import join_path
+from tillmere.sources.folders import Location, OwnFolder, join_path
 
 SCRATCH_NAME = "tillmere-scratch"
 
@@ -26,7 +29,27 @@ def is_scratch(path: str) -> bool:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and continue from the stored copy, which cuts lineage and gives Spark their real size."""
-    path = scratch_path(rows.sparkSession, label)
+    return _stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in scratch space. Whatever is written there is removed after the block."""
+    folder = OwnFolder(Location(spark, scratch_path(spark, label)))
+    try:
+        yield (folder.location / "rows").path
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block."""
+    with temporary_path(rows.sparkSession, label) as path:
+        yield _stored_at(rows, path)
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

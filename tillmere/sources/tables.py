@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day
 from tillmere.session import settings
-from tillmere.sources.folders import Location
+from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
 
@@ -68,19 +68,16 @@ class Table:
         """The folder of each stored day."""
         if self.layout is None:
             return {}
-        found = [((), self._location)]
-        for name in self.layout.columns:
-            found = [
-                ((*values, child.name.partition("=")[2]), child)
-                for values, folder in found
-                for child in folder.children()
-                if child.name.startswith(f"{name}=")
-            ]
-        return {
-            None if NULL_PARTITION in values else self.layout.folder_day(
-                values
-            ): folder.path for values, folder in found
-        }
+        folders = self._location.find(*[f"{name}=*" for name in self.layout.columns])
+        return {self._folder_day(folder): join_path(self.path, folder) for folder in folders}
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written here yet."""
+        return not (self._location.is_file() or self._location.children())
+
+    def is_at(self, path: str) -> bool:
+        """Whether a path, however it is spelled, names this table."""
+        return Location(self.spark, path).qualified() == self._location.qualified()
 
     def days_of(self, change: str) -> set[Day] | None:
         """The days that a named change wrote, or None if the table hasn't taken it."""
@@ -90,7 +87,8 @@ class Table:
         """Add rows, all or none, and return their days. A named change is taken only once."""
         if (taken := self._journal.days_of(change)) is not None:
             return taken
-        self._check_fits(rows, partial=True)
+        self._check_layout()
+        self._check_types(rows)
         with self._journal.attempt() as attempt:
             attempt.declare(Intent("append", change))
             written = self._write(rows, "append", attempt.file_prefix)
@@ -98,26 +96,30 @@ class Table:
         return written
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None) -> set[Day]:
-        """Make rows the content of ``days``, or of the whole table, and return the days that have rows.
+        """Replace every day that has rows, empty the rest of ``days`` or of the table, and return the days written.
 
-        The rows must lie within ``days``, and come from other tables: after a stop, the job is simply run again.
+        The rows must come from other tables: after a stop, the job is simply run again. Stored rows stay readable
+        until the new ones have been computed.
         """
-        self._check_fits(rows, partial=days is not None)
-        replaced = {day: folder for day, folder in self.partitions().items() if days is None or day in days}
-        written = self._write(rows, "overwrite")
-        for day in replaced.keys() - written:
-            self.read(days=()).drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
-        return written
+        if self.layout is None and not self.is_new():
+            # Spark clears an unpartitioned folder before it starts on the query.
+            return self.rewrite(rows)
+        self._check_layout()
+        if days is not None:
+            self._check_types(rows)
+        return self._overwrite(rows, days)
 
     def rewrite(self, rows: DataFrame, days: Collection[Day] | None = None, change: str | None = None) -> set[Day]:
         """Like ``replace``, for rows computed from this table. They are staged first, so that a stop loses none."""
         if (taken := self._journal.days_of(change)) is not None:
             return taken
-        self._check_fits(rows, partial=days is not None)
+        self._check_layout()
+        if days is not None:
+            self._check_types(rows)
         with self._journal.attempt() as attempt:
             rows.write.parquet(attempt.staged_path)
             attempt.declare(Intent("rewrite", change, days))
-            written = self.replace(self.spark.read.schema(rows.schema).parquet(attempt.staged_path), days)
+            written = self._overwrite(self.spark.read.schema(rows.schema).parquet(attempt.staged_path), days)
             self._journal.record(change, written)
         return written
 
@@ -134,7 +136,7 @@ class Table:
                 if intent.kind == "append":
                     self._take_back(attempt)
                 else:
-                    written = self.replace(self.spark.read.parquet(attempt.staged_path), intent.days)
+                    written = self._overwrite(self.spark.read.parquet(attempt.staged_path), intent.days)
                     self._journal.record(intent.change, written)
             attempt.settle()
         return self
@@ -147,11 +149,15 @@ class Table:
     def _journal(self) -> Journal:
         return Journal(self._location)
 
+    def _folder_day(self, folder: str) -> Day:
+        values = [name.partition("=")[2] for name in folder.split("/")]
+        return None if NULL_PARTITION in values else self.layout.folder_day(values)
+
     def _scan(self, reader: DataFrameReader, days: Collection[Day] | None) -> DataFrame:
         if not self._location.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
         if days is None:
-            folders = [self.path] if any(self._location.children()) else []
+            folders = [] if self.is_new() else [self.path]
         else:
             folders = [folder for day, folder in self.partitions().items() if day in days]
             reader = reader.option("basePath", self.path)
@@ -160,6 +166,14 @@ class Table:
         with settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*folders)
 
+    def _overwrite(self, rows: DataFrame, days: Collection[Day] | None) -> set[Day]:
+        replaced = {day: folder for day, folder in self.partitions().items() if days is None or day in days}
+        written = self._write(rows, "overwrite")
+        # A dynamic overwrite skips the days that have lost all their rows. Their folders stay known to the catalog.
+        for day in replaced.keys() - written:
+            self.read(days=()).drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
+        return written
+
     def _write(self, rows: DataFrame, mode: str, file_prefix: str = "part") -> set[Day]:
         options = {
             "partitionOverwriteMode": "dynamic",
@@ -180,7 +194,7 @@ class Table:
         return {*written["days"], *([None] if written["undated"] else [])}
 
     def _take_back(self, attempt: Attempt) -> None:
-        if not self.read().inputFiles():
+        if self._any_file() is None:
             return
         appended = F.col("_metadata.file_name").startswith(attempt.file_prefix)
         days = days_in(self.read().where(appended), self.layout.stored_day()) if self.layout else None
@@ -188,27 +202,23 @@ class Table:
             self.rewrite(self.read_merged(days).where(~appended), days)
 
     def _check_layout(self) -> None:
-        """Refuse a folder that holds something else than this table, such as a mistyped path."""
-        for child in self._location.children():
-            fits = child.name.startswith(
-                f"{self.layout.columns[0]}="
-            ) if self.layout else child.name.endswith(".parquet")
-            if not fits or self.path.endswith(f"/{child.name}"):
-                raise ValueError(f"{self.path} holds {child.name}, which doesn't fit the table's layout")
-
-    def _check_fits(self, rows: DataFrame, partial: bool) -> None:
+        """Refuse a path that holds something else than this table, such as a mistyped one."""
+        if self._location.is_file():
+            raise ValueError(f"{self.path} is a file; only a folder can be written as a table")
+        for name in self._location.find(VISIBLE_NAMES):
+            fits = name.startswith(f"{self.layout.columns[0]}=") if self.layout else name.endswith(".parquet")
+            if not fits:
+                raise ValueError(f"{self.path} holds {name}, which doesn't fit the table's layout")
+
+    def _check_types(self, rows: DataFrame) -> None:
         """Refuse to put files beside others that hold a column in another type: Spark couldn't read them together."""
-        self._check_layout()
-        sample = self._first_file() if partial else None
-        if sample is None:
+        if (sample := self._any_file()) is None:
             return
         stored = {name.lower(): kind for name, kind in self.spark.read.parquet(sample).dtypes}
         for name, kind in rows.dtypes:
             if stored.get(name.lower(), kind) != kind:
                 raise ValueError(f"{self.path} stores {name} as {stored[name.lower()]}, not as {kind}")
 
-    def _first_file(self) -> str | None:
-        entry = next(self._location.children(), None)
-        for _ in self.layout.columns if self.layout else ():
-            entry = entry and next(entry.children(), None)
-        return entry and entry.path
+    def _any_file(self) -> str | None:
+        folders = self.partitions().values() if self.layout else [self.path]
+        return next((file.path for folder in folders for file in Location(self.spark, folder).children()), None)

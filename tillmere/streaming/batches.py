@@ -1,6 +1,7 @@
 """Running streams: per-batch writes that count once, and replaying a stored table as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmere.session import settings
-from tillmere.sources.scratch import scratch_path
+from tillmere.sources.folders import join_path
+from tillmere.sources.scratch import temporary_path
 
 
 def for_each_batch(
@@ -22,29 +24,44 @@ def for_each_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off for streams, but the batch queries here rely on it to split hot keys.
+        # Spark may turn adaptive execution off for a stream, but the batch queries here rely on it to split hot keys.
         with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch, f"{query_id}-{batch_id}")
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(run)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that a batch uses several times. If an executor is lost, its share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_available(writer: DataStreamWriter, checkpoint_path: str) -> None:
     """Process whatever has arrived since the checkpoint, then stop."""
     writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start().awaitTermination()
 
 
+def run_continuously(writer: DataStreamWriter, checkpoint_path: str, interval: str) -> None:
+    """Process what has arrived at every ``interval``, such as '5 minutes', until the job fails or is stopped."""
+    writer.option("checkpointLocation", checkpoint_path).trigger(processingTime=interval).start().awaitTermination()
+
+
 def replay(
-    rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3
+    rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 2
 ) -> None:
     """Feed stored rows to a streaming job in order of ``arrival``, a whole number that is never null.
 
     The rows land in an inbox in instalments. The job is started anew from its checkpoint for each.
     """
     spark = rows.sparkSession
-    inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
     first, last = rows.agg(F.coalesce(F.min(arrival), F.lit(0)), F.coalesce(F.max(arrival), F.lit(0))).first()
     borders = sorted({first + (last + 1 - first) * step // instalments for step in range(instalments + 1)})
-    for start, end in pairwise(borders):
-        rows.where(arrival.between(start, end - 1)).write.mode("append").parquet(inbox)
-        run_available(job(spark.readStream.schema(rows.schema).parquet(inbox)), checkpoint)
+    with temporary_path(spark, "replay") as path:
+        inbox, checkpoint = join_path(path, "inbox"), join_path(path, "checkpoint")
+        for start, end in pairwise(borders):
+            rows.where(arrival.between(start, end - 1)).write.mode("append").parquet(inbox)
+            run_available(job(spark.readStream.schema(rows.schema).parquet(inbox)), checkpoint)

@@ -11,61 +11,58 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillmere.columns import CUSTOMER_KEY, ORDER_COUNTS, ORDER_WINDOWS, TOTAL_ORDERS, WINDOW_DAYS
+from tillmere.columns import (
+    CUSTOMER_KEY,
+    CUSTOMER_KEY_SCHEMA,
+    ORDER_COUNTS,
+    ORDER_WINDOWS,
+    TOTAL_ORDERS,
+    WINDOW_DAYS,
+    schema_of,
+)
 from tillmere.functions.dates import Day, date_literal, month_start, within_days
 from tillmere.functions.numbers import total
-from tillmere.plans.gold import CUSTOMER_SCHEMA, customer_table, line_customers
+from tillmere.plans.gold import customer_table, line_customers
 from tillmere.sources.folders import join_path
 from tillmere.sources.layouts import DateColumn
 from tillmere.sources.tables import Table
-from tillmere.streaming.batches import for_each_batch
+from tillmere.streaming.batches import cached, for_each_batch
 
-TALLY_SCHEMA = (
-    StructType(
-        [CUSTOMER_SCHEMA[name] for name in CUSTOMER_KEY]
-    ).add("order_date", "date").add("orders", "long").add("order_month", "date")
-)
+TALLY_SCHEMA = schema_of(CUSTOMER_KEY_SCHEMA, order_date="date", orders="long", order_month="date")
+LONGEST_MONTH = 31
 
 
 def maintain_customers(silver: DataFrame, gold_path: str) -> DataStreamWriter:
     """Keep the customer table equal to one built from all rows of the stream so far.
 
     The state has an entry for every order, since a line may come arbitrarily late and must not be counted twice.
-    Keep it on disk with the RocksDB provider, as ``session.RECOMMENDED_SETTINGS`` does.
+    Start the job under ``session.STATE_STORE_SETTINGS``, which keep it on disk.
     """
 
-    def update(moves: DataFrame, change: str) -> None:
-        steps = _tally_steps(moves).persist()
-        try:
+    def update(orders: DataFrame, change: str) -> None:
+        with cached(_tally_steps(orders)) as steps:
             _update_counts(steps, gold_path, change)
-        finally:
-            steps.unpersist()
 
-    return for_each_batch(_order_moves(silver), update, "update")
+    return for_each_batch(_order_dates(silver), update, "update")
 
 
-def _order_moves(silver: DataFrame) -> DataFrame:
-    """Each order with a date not seen before: all its ``dates``, and the ``earlier_dates`` known before this batch.
+def _order_dates(silver: DataFrame) -> DataFrame:
+    """Each order of a batch with all its ``dates``, and the ``earlier_dates`` that were known before the batch.
 
-    Repeats are dropped first, so an order's list holds a day only once.
+    An order's set has one entry per date and batch, however many lines there are. Tasks build it before the shuffle.
     """
-    sightings = line_customers(silver).dropDuplicates().withColumn("seen_at", F.current_timestamp())
-    orders = sightings.groupBy(*CUSTOMER_KEY, "order_id").agg(
-        F.collect_list(F.struct("order_date", "seen_at")).alias("sightings")
-    )
     # In a stream, the current time is that of the batch. It stays the same when the batch is run again.
-    earlier = F.filter("sightings", lambda sighting: sighting.seen_at != F.current_timestamp())
-    return orders.select(
-        *CUSTOMER_KEY,
-        "order_id",
-        F.col("sightings.order_date").alias("dates"),
-        earlier.order_date.alias("earlier_dates"),
+    lines = line_customers(silver).withColumn("seen_at", F.current_timestamp())
+    orders = lines.groupBy(*CUSTOMER_KEY, "order_id").agg(
+        F.collect_set(F.struct("order_date", "seen_at")).alias("sightings")
     )
+    earlier = F.filter("sightings", lambda sighting: sighting.seen_at != F.current_timestamp())
+    dates = {"dates": F.col("sightings").order_date, "earlier_dates": earlier.order_date}
+    return orders.withColumns(dates).drop("sightings")
 
 
-def _tally_steps(moves: DataFrame) -> DataFrame:
+def _tally_steps(orders: DataFrame) -> DataFrame:
     """The change in the number of ``orders`` per customer and latest date. Rows without an order id add none."""
     arrives = F.col("order_id").isNotNull()
     leaves = arrives & (F.size("earlier_dates") > 0)
@@ -73,12 +70,8 @@ def _tally_steps(moves: DataFrame) -> DataFrame:
         F.struct(F.array_max("dates").alias("order_date"), arrives.cast("int").alias("orders")),
         F.struct(F.array_max("earlier_dates").alias("order_date"), (-leaves.cast("int")).alias("orders")),
     )
-    net = (
-        moves.select(*CUSTOMER_KEY, F.inline(steps))
-        .groupBy(*CUSTOMER_KEY, "order_date")
-        .agg(F.sum("orders").alias("orders"))
-    )
-    return net.withColumn("order_month", month_start("order_date"))
+    per_day = orders.select(*CUSTOMER_KEY, F.inline(steps)).groupBy(*CUSTOMER_KEY, "order_date")
+    return per_day.agg(F.sum("orders").alias("orders")).withColumn("order_month", month_start("order_date"))
 
 
 def _update_counts(steps: DataFrame, gold_path: str, change: str) -> None:
@@ -94,9 +87,8 @@ def _update_counts(steps: DataFrame, gold_path: str, change: str) -> None:
         leaving = tally.read([month for month in months if _loses_days(month, old_as_of, new_as_of)])
         taken_back = _as_counts(leaving.withColumn("orders", -F.col("orders")), old_as_of)
         parts = parts.unionByName(taken_back).unionByName(_as_counts(leaving, new_as_of))
-    customers.rewrite(
-        parts.groupBy(*CUSTOMER_KEY).agg(*[total(name).alias(name) for name in ORDER_COUNTS]), change=change
-    )
+    counts = parts.groupBy(*CUSTOMER_KEY).agg(*[total(name).alias(name) for name in ORDER_COUNTS])
+    customers.rewrite(counts, change=change)
     tally.append(steps.dropna(subset="order_date"), change)
 
 
@@ -112,7 +104,7 @@ def _as_counts(tally: DataFrame, as_of: Day) -> DataFrame:
 
 def _loses_days(month: date, old_as_of: date, new_as_of: date) -> bool:
     """Whether a month may have days that leave some window when the as-of date moves on."""
-    return any((old_as_of - month).days - 31 < days < (new_as_of - month).days for days in WINDOW_DAYS)
+    return any((old_as_of - month).days - LONGEST_MONTH < days < (new_as_of - month).days for days in WINDOW_DAYS)
 
 
 def _latest_date(rows: DataFrame) -> Day:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillmere.columns import SOURCE_COLUMNS, SOURCE_SCHEMA
+from tillmere.columns import SOURCE_COLUMNS, SOURCE_SCHEMA, schema_of
 from tillmere.functions.dates import month_start
 from tillmere.functions.numbers import total
 from tillmere.plans.silver import clean, newest_versions
@@ -14,14 +13,8 @@ from tillmere.sources.layouts import DateColumn
 from tillmere.sources.tables import Table, days_in
 from tillmere.streaming.batches import for_each_batch
 
-TOTALS_SCHEMA = (
-    StructType()
-    .add("order_date", "string")
-    .add("segment", "string")
-    .add("line_count", "long")
-    .add("sales_total", "double")
-)
-VERSIONS_SCHEMA = StructType([*SOURCE_SCHEMA]).add("order_month", "date")
+TOTALS_SCHEMA = schema_of(order_date="string", segment="string", line_count="long", sales_total="double")
+VERSIONS_SCHEMA = schema_of(SOURCE_SCHEMA, order_month="date")
 
 
 def totals_table(spark: SparkSession, path: str) -> Table:

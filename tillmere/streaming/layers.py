@@ -1,16 +1,17 @@
 """Bronze, silver and gold sales, kept current from streams. They write the same tables as the batch jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmere.columns import SHIPMENT_COLUMNS
-from tillmere.functions.dates import to_lake_time, utc_now
+from tillmere.columns import SHIPMENT_COLUMNS, VERSION_ORDER
+from tillmere.functions.dates import time_literal, to_lake_time, utc_now
 from tillmere.operators.joins import compare_sets
 from tillmere.plans.bronze import bronze_rows
 from tillmere.plans.gold import line_shipments, sales_table
-from tillmere.plans.silver import VERSION_ORDER, merge_into_silver, with_silver_lineage
+from tillmere.plans.silver import merge_into_silver, with_silver_lineage
 from tillmere.sources.deliveries import Deliveries
+from tillmere.sources.landing import read_landing, stream_landing
 from tillmere.sources.lines import bronze_table
 from tillmere.sources.tables import days_in
 from tillmere.streaming.batches import for_each_batch
@@ -25,6 +26,20 @@ def ingest_bronze(deliveries: Deliveries, bronze_path: str) -> DataStreamWriter:
     return for_each_batch(bronze_rows(deliveries, to_lake_time(F.current_timestamp())), append)
 
 
+def follow_landing(spark: SparkSession, source_path: str, bronze_path: str) -> DataStreamWriter:
+    """Append each file that appears in a landing area to bronze, exactly once.
+
+    Headers are read batch by batch, so a sender may add a column while the job runs.
+    """
+
+    def append(files: DataFrame, change: str) -> None:
+        deliveries = read_landing(files.sparkSession, source_path, files)
+        table = bronze_table(files.sparkSession, bronze_path).recover()
+        table.append(bronze_rows(deliveries, time_literal(utc_now())), change)
+
+    return for_each_batch(stream_landing(spark, source_path), append)
+
+
 def maintain_silver(bronze: DataFrame, silver_path: str) -> DataStreamWriter:
     """Merge a stream of bronze rows into silver.
 

@@ -6,30 +6,26 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillmere.columns import CRITICAL_COLUMNS, LINE_SCHEMA
+from tillmere.columns import CRITICAL_COLUMNS, LINE_SCHEMA, schema_of
 from tillmere.functions.dates import source_date
-from tillmere.functions.names import column
+from tillmere.functions.numbers import total
 from tillmere.sources.folders import join_path
 from tillmere.sources.tables import Table
-from tillmere.streaming.batches import for_each_batch
+from tillmere.streaming.batches import cached, for_each_batch
 
 LATE_AFTER_DAYS = 30
 
-QUALITY_SCHEMA = (
-    StructType().add("load_day", "date").add("row_count", "long").add(
-        "critical_null_rows", "long"
-    ).add("bad_date_rows", "long").add("late_rows", "long")
+QUALITY_SCHEMA = schema_of(
+    load_day="date", row_count="long", critical_null_rows="long", bad_date_rows="long", late_rows="long"
 )
-DAYS_SCHEMA = (
-    StructType()
-    .add("order_date", "date")
-    .add("on_time_rows", "long")
-    .add("late_rows", "long")
-    .add("first_late_load", "timestamp_ntz")
+DAYS_SCHEMA = schema_of(
+    order_date="date",
+    on_time_rows="long",
+    late_rows="long",
+    first_late_load="timestamp_ntz",
+    first_load="timestamp_ntz",
 )
-LOADS_SCHEMA = StructType().add("execution_datetime", "timestamp_ntz").add("newest_date", "date")
 
 
 def quality_table(spark: SparkSession, path: str) -> Table:
@@ -74,32 +70,42 @@ def close_days(bronze: DataFrame, path: str, open_days: int = LATE_AFTER_DAYS) -
 
     def divert(rows: DataFrame, change: str) -> None:
         spark = rows.sparkSession
-        loads = Table(spark, join_path(path, "loads"), LOADS_SCHEMA).recover()
         days, backfill = days_table(spark, path).recover(), backfill_table(spark, path).recover()
-        day = source_date("order_date")
-
-        seen = loads.read().union(rows.select("execution_datetime", day))
-        loads.rewrite(seen.groupBy("execution_datetime").agg(F.max("newest_date").alias("newest_date")), change=change)
-        is_late = F.coalesce(F.datediff("_newest_before", day) > open_days, F.lit(False))
-        judged = rows.join(_newest_before(loads.read()), "execution_datetime", "left")
-        backfill.append(judged.where(is_late).select(*map(column, rows.columns)), change)
-
-        arrived = judged.select(
-            day, (~is_late).cast("long"), is_late.cast("long"), F.when(is_late, F.col("execution_datetime"))
-        )
-        sums = [F.sum(name).alias(name) for name in ("on_time_rows", "late_rows")]
-        counts = (
-            days.read()
-            .union(arrived)
-            .groupBy("order_date")
-            .agg(*sums, F.min("first_late_load").alias("first_late_load"))
-        )
-        days.rewrite(counts, change=change)
+        per_text = rows.groupBy("order_date", "execution_datetime").count()
+        with cached(per_text.withColumn("order_date", source_date("order_date"))) as arrivals:
+            first_loads = days.read().select("order_date", "first_load").union(arrivals.drop("count"))
+            closings = F.broadcast(_closing_times(first_loads, open_days))
+            is_late = F.col("execution_datetime") > F.col("_closed_at")
+
+            late_rows = rows.join(closings, (source_date("order_date") == F.col("_day")) & is_late, "left_semi")
+            backfill.append(late_rows, change)
+
+            judged = arrivals.join(closings, (F.col("order_date") == F.col("_day")) & is_late, "left")
+            days.rewrite(_add_arrivals(days.read(), judged), change=change)
 
     return for_each_batch(bronze, divert)
 
 
-def _newest_before(loads: DataFrame) -> DataFrame:
-    """For each load, the newest order date of all earlier ones. The window sees one row per run of the bronze job."""
-    earlier = Window.orderBy("execution_datetime").rowsBetween(Window.unboundedPreceding, -1)
-    return loads.select("execution_datetime", F.max("newest_date").over(earlier).alias("_newest_before"))
+def _closing_times(first_loads: DataFrame, open_days: int) -> DataFrame:
+    """Each order ``_day`` with ``_closed_at``, the first load that had a date more than ``open_days`` after it.
+
+    There is one row per calendar day, which is few enough to sort in one task and to broadcast.
+    """
+    days = first_loads.dropna().groupBy(F.col("order_date").alias("_day")).agg(F.min("first_load").alias("first_load"))
+    far_ahead = Window.orderBy(-F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -open_days - 1)
+    return days.select("_day", F.min("first_load").over(far_ahead).alias("_closed_at"))
+
+
+def _add_arrivals(days: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The days table with a batch's ``count`` of rows per day and load; those with a ``_closed_at`` are late."""
+    is_late, load = F.col("_closed_at").isNotNull(), F.col("execution_datetime")
+    added = arrivals.select(
+        "order_date",
+        F.when(~is_late, F.col("count")).alias("on_time_rows"),
+        F.when(is_late, F.col("count")).alias("late_rows"),
+        F.when(is_late, load).alias("first_late_load"),
+        load.alias("first_load"),
+    )
+    sums = [total(name).alias(name) for name in ("on_time_rows", "late_rows")]
+    firsts = [F.min(name).alias(name) for name in ("first_late_load", "first_load")]
+    return days.unionByName(added).groupBy("order_date").agg(*sums, *firsts)

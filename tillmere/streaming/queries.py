@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmere.columns import SOURCE_COLUMNS
 from tillmere.functions.dates import to_instant
 from tillmere.plans import gold
+from tillmere.session import STATE_STORE_SETTINGS, settings
 from tillmere.sources import snapshot
 from tillmere.sources.deliveries import ArchivedDeliveries
 from tillmere.sources.lines import bronze_table, silver_table
@@ -49,7 +50,8 @@ def stream_gold_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after a stream of all silver rows."""
     path = scratch_path(spark, "gold")
-    replay(snapshot.silver(spark, folder), _load_order(), partial(customers.maintain_customers, gold_path=path))
+    with settings(spark, STATE_STORE_SETTINGS):
+        replay(snapshot.silver(spark, folder), _load_order(), partial(customers.maintain_customers, gold_path=path))
     return gold.customer_table(spark, path).read()
 
 
@@ -71,7 +73,7 @@ def stream_day_close(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each order date that came before and after it was closed."""
     path = scratch_path(spark, "day-close")
     replay(snapshot.bronze(spark, folder), _load_order(), partial(monitors.close_days, path=path))
-    return monitors.days_table(spark, path).read()
+    return monitors.days_table(spark, path).read().drop("first_load")
 
 
 def _load_order() -> Column:
