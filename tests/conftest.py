@@ -1,7 +1,9 @@
-"""One Spark session for all tests, and the snapshots that queries are run on."""
+"""One Spark session for all tests, the snapshots that queries are run on, and ways to make a job stop midway."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,14 +12,21 @@ from tests import samples
 from tillmere.session import local_session
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the application."""
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which no result may depend on."""
     overrides = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.sql.shuffle.partitions": "4",
+        # No query here runs long enough for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(overrides=overrides)
+    session = local_session(memory="4g", overrides=overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -29,10 +38,36 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A snapshot of odd rows."""
+    return samples.write_odd_snapshot(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def snapshot(request: pytest.FixtureRequest, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """In turn a realistic snapshot, one of odd rows, and one without any."""
     if request.param == "sample":
         return os.path.join(data_dir, "sf0.001")
-    write = samples.write_odd_snapshot if request.param == "odd" else samples.write_snapshot
-    return write(tmp_path_factory.mktemp(request.param))
+    if request.param == "odd":
+        return request.getfixturevalue("odd_snapshot")
+    return samples.write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at() -> Callable[..., AbstractContextManager[None]]:
+    """A block whose job must stop at some call of a function, before that has any effect."""
+
+    @contextmanager
+    def block(owner: object, name: str, call: int = 1) -> Iterator[None]:
+        original, calls = getattr(owner, name), iter(range(1, 10**6))
+
+        def stopping(*arguments: object, **options: object) -> object:
+            if next(calls) == call:
+                raise Stopped("stopped on purpose")
+            return original(*arguments, **options)
+
+        with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+    return block

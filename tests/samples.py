@@ -31,17 +31,8 @@ ODD_VALUES = {
     "ship_mode": [None, "", "Ground", "Ground", "ground ", "Air"],
     "customer_id": [None, "", "c1", *[f"C{number}" for number in range(9)], "～", "😀"],
     "customer_name": [
-        None,
-        "",
-        " ",
-        "Cher",
-        "Ann Lee",
-        " Ann Lee",
-        "Ann  Lee",
-        "Ann Lee  ",
-        "Ann Lee Roy",
-        'Zoë "Z", Jr',
-        "李 明",
+        *[None, "", " ", "Cher", 'Zoë "Z", Jr', "李 明"],
+        *["Ann Lee", " Ann Lee", "Ann  Lee", "Ann Lee  ", "Ann Lee Roy"],
     ],
     "segment": [None, "", "Home", "Home", "Firm"],
     "country": [None, "Norland", "Norland", "Sudland"],
@@ -53,55 +44,20 @@ ODD_VALUES = {
     "sales": [None, 0.0, -3.5, 0.00005, 0.125, 19.99, 19.99, 250.0, 1e6],
 }
 ODD_SOURCE_DATES = [
-    None,
-    "",
-    "8/11/2024",
-    "31/02/2024",
-    "29/02/2023",
-    "2024-09-05",
-    " 05/09/2024",
-    "01/01/0000",
-    "٠٥/٠٩/٢٠٢٤",
+    *[None, "", "8/11/2024", "2024-09-05", " 05/09/2024", "5.9.2024 10:30"],
+    *["31/02/2024", "29/02/2023", "01/01/0000", "٠٥/٠٩/٢٠٢٤"],
 ]
 ODD_ISO_DATES = [
-    None,
-    "",
-    "2023-6-5",
-    "2023-02-29",
-    "05/06/2023",
-    "2023-06-05 ",
-    "2023-06-05\n",
-    "2023-06-05T00",
-    "0000-01-01",
+    *[None, "", "2023-6-5", "05/06/2023", "2023-06-05 ", "2023-06-05\n", "2023-06-05T00"],
+    *["2023-02-29", "0000-01-01"],
 ]
 ODD_NUMBERS = [
-    "+7",
-    "007",
-    "27.",
-    ".5",
-    "1e3",
-    " 1",
-    "12,50",
-    "NaN",
-    "1d",
-    "0x1F",
-    "9223372036854775808",
-    "2147483648",
-    "-",
-    ".",
+    *["+7", "007", "27.", ".5", "1e3", "2147483648"],
+    *[" 1", "12,50", "NaN", "1d", "0x1F", "9223372036854775808", "-", "."],
 ]
 BROKEN_LINES = [
-    "",
-    "   ",
-    "\t",
-    "END OF EXPORT",
-    ",,,",
-    '"',
-    '7,O1,"',
-    '7,O1,"cut ""off',
-    "1;O1;05/09/2024",
-    "#7,O1",
-    '""',
+    *["", "   ", "\t", "END OF EXPORT", ",,,", "1;O1;05/09/2024", "#7,O1"],
+    *['"', '""', '7,O1,"', '7,O1,"cut ""off'],
 ]
 
 AS_OF = date(2024, 3, 3)
@@ -163,11 +119,17 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
 
 
+def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
+    """Some columns of all rows, sorted with nulls first."""
+    values = [tuple(row) for row in rows.select(*names or rows.columns).collect()]
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
 def write_snapshot(
-    folder: Path, files: Mapping[
-        str,
-        Sequence[str],
-    ] | None = None, bronze: Sequence[Mapping] = (), silver: Sequence[Mapping] = ()
+    folder: Path,
+    files: Mapping[str, Sequence[str]] | None = None,
+    bronze: Sequence[Mapping] = (),
+    silver: Sequence[Mapping] = (),
 ) -> str:
     """Store a snapshot and return its folder."""
     listing, raw_lines = _archive_tables(files or {})
@@ -194,7 +156,11 @@ def write_odd_snapshot(folder: Path, seed: int = 7) -> str:
         line(order_id=f"L{step // 2}", customer_id=f"L{(step + 1) // 2 * 7 % 23}", customer_name=None)
         for step in range(40)
     ]
-    silver = _odd_lines(chance, iso_dates, 900) + extremes + chain
+    one_slip = [
+        line(order_id=f"S{number}", product_id="S", order_date="2023-06-06", sales=1990.0 if number == 0 else 19.9)
+        for number in range(40)
+    ]
+    silver = _odd_lines(chance, iso_dates, 900) + extremes + chain + one_slip
     return write_snapshot(folder, _odd_files(chance, source_dates), _odd_lines(chance, source_dates, 900), silver)
 
 

@@ -42,6 +42,11 @@ EXACT_QUERIES = {
     quality.csv_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.schema_merge_read: quality_sql.MERGED_COLUMN_FILL,
     quality.date_parse_audit: quality_sql.DATE_TEXTS,
+    quality.date_recovery_audit: quality_sql.RECOVERED_DATES,
+    quality.delivery_resend_report: quality_sql.RESENT_ROWS,
+    quality.delivery_volume_report: quality_sql.LOAD_VOLUMES,
+    quality.spelling_variant_audit: quality_sql.SPELLING_VARIANTS,
+    quality.sales_outlier_lines: quality_sql.SALES_OUTLIERS,
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,
     quality.delivery_quality_gate: quality_sql.DELIVERY_VERDICTS,
     quality.delivery_row_reconciliation: quality_sql.DELIVERY_ROW_COUNTS,
@@ -65,6 +70,7 @@ EXACT_QUERIES = {
     reports.customer_month_end_snapshots: reports_sql.MONTH_END_COUNTS,
     reports.shipping_lead_times: reports_sql.LEAD_TIMES,
     reports.open_shipment_backlog: reports_sql.SHIPMENT_BACKLOG,
+    reports.product_catalog: reports_sql.PRODUCT_CATALOG,
     reports.top_products_by_month: reports_sql.TOP_PRODUCTS,
     reports.product_pair_affinity: reports_sql.PAIR_AFFINITY,
     streaming.stream_silver_upsert: streaming_sql.STREAMED_SILVER,

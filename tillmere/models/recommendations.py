@@ -4,72 +4,82 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.dates import Day, date_literal, iso_date
-from tillmere.operators.joins import join_nulls_equal
 from tillmere.operators.ranking import with_weight_before
+from tillmere.reports.products import pair_affinity
 from tillmere.sources.scratch import materialize
 
-# A customer's own taste counts as much as the general one after this many different products.
-PRIOR_PRODUCTS = 12
-# Candidates are listed in runs of this length, so that a customer who owns half the catalogue is spread over tasks.
+# "Who orders A also orders B" is a rule if it holds for this share of A's orders. Weaker ones are mostly chance.
+MIN_CONFIDENCE = 0.1
+# How much the rules count beside a product's popularity.
+RULE_WEIGHT = 0.5
+# Chart positions are listed in runs of this length, so that a customer who owns half the catalogue is spread out.
 RUN_LENGTH = 10_000
 PURCHASE = ["customer_id", "product_id"]
 
 
 def dated_purchases(silver: DataFrame) -> DataFrame:
-    """Customer, product, category and ``order_date`` of the silver rows that have both ids and a date."""
-    purchases = silver.select(*PURCHASE, "category", iso_date("order_date").alias("order_date"))
+    """Customer, product, order and ``order_date`` of the silver rows that have a customer, a product and a date."""
+    purchases = silver.select(*PURCHASE, "order_id", iso_date("order_date").alias("order_date"))
     return purchases.dropna(subset=[*PURCHASE, "order_date"])
 
 
 def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
     """The ``count`` best new products for each customer known at the cutoff, and whether they were ``ordered_later``.
 
-    A product's score is its number of buyers times the customer's taste for its category. Products stand on shelves
-    in order of popularity: one shelf per category, and one for the whole catalogue. A customer's best new products
-    must be among the first ``count`` plus the number already owned on some shelf, so only those are scored. That
-    gives the same result as scoring every customer against every product, in time linear in the purchases.
+    A product's score is the share of all orders that hold it, plus the mean confidence of the association rules that
+    lead to it from the customer's products. Unless a rule leads to it, a product can make the list only from among
+    the ``count`` most popular ones that the customer doesn't own. Scoring just those and the rules' products gives
+    the same result as scoring every customer against every product.
     """
     is_past = F.col("order_date") <= date_literal(cutoff)
-    pairs = purchases.groupBy(PURCHASE).agg(
-        F.bool_or(is_past).alias("owned"), F.max(F.when(is_past, F.col("category"))).alias("category")
-    )
-    pairs = materialize(pairs, "purchases")
-    owned = pairs.where("owned")
-    products = owned.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.coalesce(F.max("category"), F.lit("")).alias("category")
-    )
-    shelved = materialize(_shelve(products), "shelves")
+    known = materialize(purchases.groupBy(PURCHASE).agg(F.bool_or(is_past).alias("owned")), "purchases")
+    owned = known.where("owned").select(PURCHASE)
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned_products"))
+    chart = _chart(purchases.where(is_past))
 
-    owned_categories = owned.select(PURCHASE).join(shelved.select("product_id", "shelf"), "product_id")
-    candidates = _positions_to_score(owned_categories, shelved, count).join(shelved, "position")
-    scored = candidates.groupBy(PURCHASE).agg(F.max(F.col("buyers") * F.col("taste")).alias("score"))
+    popular = _leading_positions(customers, count).join(chart, "position").select(*PURCHASE, "share")
+    rules = _rules(purchases.where(is_past)).join(chart, "product_id")
+    related = (
+        owned.join(customers, "customer_id")
+        .withColumnRenamed("product_id", "source")
+        .join(rules, "source")
+        .select(*PURCHASE, "share", (RULE_WEIGHT * F.col("confidence") / F.col("owned_products")).alias("boost"))
+    )
+    evidence = popular.unionByName(related, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+    # Rounding keeps the order in which boosts are added from deciding ties.
+    score = F.round(F.max("share") + F.coalesce(F.sum("boost"), F.lit(0.0)), 12)
+    scored = evidence.groupBy(PURCHASE).agg(score.alias("score"), F.bool_or("owned").alias("owned"))
 
-    new = scored.join(pairs.select(*PURCHASE, "owned"), PURCHASE, "left").where(~F.col("owned").eqNullSafe(True))
+    new = scored.where(F.col("score").isNotNull() & ~F.col("owned").eqNullSafe(True))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = new.withColumn("product_rank", F.row_number().over(best_first)).where(F.col("product_rank") <= count)
     return ranked.select("customer_id", "product_rank", "product_id", F.col("owned").isNotNull().alias("ordered_later"))
 
 
-def _shelve(products: DataFrame) -> DataFrame:
-    """Each product on its category's ``shelf`` and on the general one, null. Positions run through all shelves."""
-    placed = products.select("product_id", "buyers", F.explode(F.array("category", F.lit(None))).alias("shelf"))
-    return with_weight_before(placed, ["shelf", F.desc("buyers"), "product_id"], F.lit(1), "position")
+def _chart(purchases: DataFrame) -> DataFrame:
+    """Each product's ``share`` of all orders, and its ``position`` from 0, most popular first."""
+    all_orders = purchases.agg(F.count_distinct("order_id")).first()[0]
+    products = purchases.groupBy("product_id").agg((F.count_distinct("order_id") / max(all_orders, 1)).alias("share"))
+    return materialize(with_weight_before(products, [F.desc("share"), "product_id"], F.lit(1), "position"), "chart")
 
 
-def _positions_to_score(owned: DataFrame, shelved: DataFrame, count: int) -> DataFrame:
-    """The leading positions of each shelf that a customer owns something from, with the ``taste`` for that shelf."""
-    shelves = shelved.groupBy("shelf").agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("buyers").alias("sold")
-    )
-    all_sold = shelved.where(F.col("shelf").isNull()).agg(F.sum("buyers")).scalar()
-    own_taste = F.when(F.col("shelf").isNotNull(), F.col("count") / F.col("sold") * all_sold).otherwise(0.0)
-    reach = join_nulls_equal(owned.groupBy("customer_id", "shelf").count(), shelves, ["shelf"]).select(
-        "customer_id",
-        (PRIOR_PRODUCTS + own_taste).alias("taste"),
-        "first",
-        F.least("last", F.col("first") + F.col("count") + count - 1).alias("last"),
-    )
-    run_starts = F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH)))
-    runs = reach.withColumn("first", run_starts).repartition("customer_id", "first")
-    positions = F.sequence("first", F.least("last", F.col("first") + RUN_LENGTH - 1))
-    return runs.select("customer_id", "taste", F.explode(positions).alias("position"))
+def _rules(purchases: DataFrame) -> DataFrame:
+    """The ``confidence`` with which an order that holds a ``source`` product also holds ``product_id``."""
+    both_ways = [
+        F.struct(
+            F.col(f"product_{one}").alias("source"),
+            F.col(f"product_{other}").alias("product_id"),
+            (F.col("pair_orders") / F.col(f"orders_{one}")).alias("confidence"),
+        )
+        for one, other in ("ab", "ba")
+    ]
+    rules = pair_affinity(purchases).select(F.inline(F.array(*both_ways)))
+    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+
+
+def _leading_positions(customers: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough chart positions to hold ``count`` products that the customer doesn't own."""
+    last = F.col("owned_products") + count - 1
+    runs = customers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(RUN_LENGTH))))
+    positions = F.sequence("first", F.least(last, F.col("first") + RUN_LENGTH - 1))
+    return runs.repartition("customer_id", "first").select("customer_id", F.explode(positions).alias("position"))

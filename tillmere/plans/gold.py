@@ -109,13 +109,19 @@ def load_customers(spark: SparkSession, silver_path: str, gold_path: str, as_of:
 
 
 @logged("gold load")
-def load_gold(spark: SparkSession, silver_path: str, gold_path: str, days: Collection[Day] | None = None) -> Day:
+def load_gold(
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    days: Collection[Day] | None = None,
+    as_of: date | str | None = None,
+) -> Day:
     """Publish and register ``gold.sales`` and ``gold.customer``, and return the as-of date.
 
     ``days`` are the order days in which silver changed, if they are known.
     """
     load_sales(spark, silver_path, gold_path, days)
-    as_of = load_customers(spark, silver_path, gold_path)
+    as_of = load_customers(spark, silver_path, gold_path, as_of)
     register(sales_table(spark, gold_path), "gold", "sales", days)
     register(customer_table(spark, gold_path), "gold", "customer")
     return as_of

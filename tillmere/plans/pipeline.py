@@ -21,7 +21,7 @@ from tillmere.session import logged
 from tillmere.sources.catalog import register
 from tillmere.sources.deliveries import Deliveries
 from tillmere.sources.folders import Location, join_path
-from tillmere.sources.lines import bronze_table, silver_table
+from tillmere.sources.lines import BRONZE_FOLDER, SILVER_FOLDER, bronze_table, silver_table
 
 LAYERS = ("bronze", "silver", "gold")
 LOAD_NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
@@ -75,12 +75,12 @@ class Lake:
     @property
     def bronze_path(self) -> str:
         """The bronze table."""
-        return join_path(self.path, "bronze", "sales")
+        return join_path(self.path, BRONZE_FOLDER)
 
     @property
     def silver_path(self) -> str:
         """The silver table."""
-        return join_path(self.path, "silver", "sales")
+        return join_path(self.path, SILVER_FOLDER)
 
     @property
     def gold_path(self) -> str:

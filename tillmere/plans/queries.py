@@ -54,7 +54,7 @@ def bronze_delivery_reload(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, loads, sales and files of each bronze partition after compaction."""
     compacted_path = scratch_path(spark, "bronze")
-    bronze.compact_bronze(spark, snapshot.bronze_path(folder), compacted_path)
+    bronze.compact_bronze(spark, snapshot.bronze_path(spark, folder), compacted_path)
     return bronze.partition_summary(bronze_table(spark, compacted_path).read())
 
 
@@ -68,7 +68,7 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table built from all of bronze."""
     silver_path = scratch_path(spark, "silver")
-    silver.load_silver(spark, snapshot.bronze_path(folder), silver_path)
+    silver.load_silver(spark, snapshot.bronze_path(spark, folder), silver_path)
     stored = silver_table(spark, silver_path).read().select(*LINE_COLUMNS, *PARTITION_COLUMNS)
     return stored.withColumn("execution_datetime", to_instant("execution_datetime"))
 
@@ -79,8 +79,8 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     A merge only visits the days of its input, so silver is stored with one row per line to begin with.
     """
     table = silver_table(spark, scratch_path(spark, "silver"))
-    table.replace(silver.without_surplus(read_silver(spark, snapshot.silver_path(folder))))
-    run_at = silver.upsert_silver(read_bronze(spark, snapshot.bronze_path(folder)), table.path)
+    table.replace(silver.without_surplus(read_silver(spark, snapshot.silver_path(spark, folder))))
+    run_at = silver.upsert_silver(read_bronze(spark, snapshot.bronze_path(spark, folder)), table.path)
     action = F.when(F.col("execution_datetime") == time_literal(run_at), F.col("merge_action")).otherwise("kept")
     return table.read().select(*SOURCE_COLUMNS, action.alias("merge_action"))
 
@@ -93,7 +93,7 @@ def silver_partition_backfill(
     last: date | str = "2024-09-30",
 ) -> DataFrame:
     """Silver as built from the loads before a day, after a range of order dates was rebuilt from all loads."""
-    bronze_path, table = snapshot.bronze_path(folder), silver_table(spark, scratch_path(spark, "silver"))
+    bronze_path, table = snapshot.bronze_path(spark, folder), silver_table(spark, scratch_path(spark, "silver"))
     silver.build_silver(read_bronze(spark, bronze_path).where(_before("execution_datetime", built_before)), table.path)
     silver.backfill_silver(spark, bronze_path, table.path, first, last)
     in_range = table.layout.stored_day().between(date_literal(parse_day(first)), date_literal(parse_day(last)))
@@ -102,13 +102,13 @@ def silver_partition_backfill(
 
 def silver_rerun_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Silver without the duplicates and outdated versions of repeated appends, with the rows removed per line."""
-    repaired = silver.repair_silver(spark, snapshot.silver_path(folder), scratch_path(spark, "silver"))
+    repaired = silver.repair_silver(spark, snapshot.silver_path(spark, folder), scratch_path(spark, "silver"))
     return repaired.select(*LINE_COLUMNS, "removed_rows")
 
 
 def silver_load_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that change when the latest load is withdrawn from a silver table built from all of bronze."""
-    bronze_path, silver_path = snapshot.bronze_path(folder), scratch_path(spark, "silver")
+    bronze_path, silver_path = snapshot.bronze_path(spark, folder), scratch_path(spark, "silver")
     silver.build_silver(read_bronze(spark, bronze_path), silver_path)
     return silver.withdraw_load(spark, bronze_path, silver_path)
 
@@ -120,7 +120,7 @@ def catalog_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
         with settings(spark, listing_settings(spark)):
             return materialize(spark.table(name).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(column)), column)
 
-    earlier_runs, latest_run = _split_off_latest_run(read_silver(spark, snapshot.silver_path(folder)))
+    earlier_runs, latest_run = _split_off_latest_run(read_silver(spark, snapshot.silver_path(spark, folder)))
     table = silver_table(spark, scratch_path(spark, "silver"))
     table.append(earlier_runs)
     name = catalog.register(table, "silver", "sales")
@@ -140,14 +140,14 @@ def latest_order_date(spark: SparkSession, folder: str) -> DataFrame:
 def gold_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table built from silver."""
     gold_path = scratch_path(spark, "gold")
-    gold.load_sales(spark, snapshot.silver_path(folder), gold_path)
+    gold.load_sales(spark, snapshot.silver_path(spark, folder), gold_path)
     return gold.with_text_date(gold.sales_table(spark, gold_path).read())
 
 
 def gold_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table built from silver, as of its latest order date."""
     gold_path = scratch_path(spark, "gold")
-    gold.load_customers(spark, snapshot.silver_path(folder), gold_path)
+    gold.load_customers(spark, snapshot.silver_path(spark, folder), gold_path)
     return gold.customer_table(spark, gold_path).read()
 
 
@@ -159,7 +159,7 @@ def gold_customer_as_of(spark: SparkSession, folder: str, as_of: date | str = "2
 def gold_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, orders and as-of date of both gold tables, once they are published and registered."""
     gold_path = scratch_path(spark, "gold")
-    as_of = gold.load_gold(spark, snapshot.silver_path(folder), gold_path)
+    as_of = gold.load_gold(spark, snapshot.silver_path(spark, folder), gold_path)
 
     def describe(name: str, table: Table, order_count: Column) -> DataFrame:
         counts = table.read().agg(F.count("*").alias("row_count"), order_count.alias("order_count"))
@@ -174,13 +174,13 @@ def gold_sales_date_range(
 ) -> DataFrame:
     """The shipments of a range of order dates, from the stored sales table."""
     gold_path = scratch_path(spark, "gold")
-    gold.load_sales(spark, snapshot.silver_path(folder), gold_path)
+    gold.load_sales(spark, snapshot.silver_path(spark, folder), gold_path)
     return gold.sales_between(spark, gold_path, first, last)
 
 
 def gold_sales_refresh(spark: SparkSession, folder: str, built_before: date | str = "2025-04-01") -> DataFrame:
     """The shipments added and removed when a sales table built from the loads before a day takes in the others."""
-    bronze_path, gold_path = snapshot.bronze_path(folder), scratch_path(spark, "gold")
+    bronze_path, gold_path = snapshot.bronze_path(spark, folder), scratch_path(spark, "gold")
     lines, is_old = read_bronze(spark, bronze_path), _before("execution_datetime", built_before)
 
     def as_silver(rows: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def gold_sales_refresh(spark: SparkSession, folder: str, built_before: date | st
 
 def gold_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the customer table that silver's latest run changes."""
-    silver_path, gold_path = snapshot.silver_path(folder), scratch_path(spark, "gold")
+    silver_path, gold_path = snapshot.silver_path(spark, folder), scratch_path(spark, "gold")
     earlier_runs, _ = _split_off_latest_run(read_silver(spark, silver_path))
     gold.customer_table(spark, gold_path).replace(gold.customer_activity(earlier_runs, gold.latest_date(earlier_runs)))
     return gold.upsert_customers(spark, silver_path, gold_path)
@@ -201,7 +201,7 @@ def gold_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table as it reads back from the CSV export of both gold tables."""
-    lines, export_path = read_silver(spark, snapshot.silver_path(folder)), scratch_path(spark, "export")
+    lines, export_path = read_silver(spark, snapshot.silver_path(spark, folder)), scratch_path(spark, "export")
     gold.export_tables(gold.shipments(lines), gold.customer_activity(lines, gold.latest_date(lines)), export_path)
     return read_export(spark, join_path(export_path, "customer"), CUSTOMER_SCHEMA)
 
@@ -233,7 +233,7 @@ def _restored_landing(spark: SparkSession, folder: str) -> str:
 
 def _stored_bronze(spark: SparkSession, folder: str) -> Table:
     table = bronze_table(spark, scratch_path(spark, "bronze"))
-    table.append(read_bronze(spark, snapshot.bronze_path(folder)))
+    table.append(read_bronze(spark, snapshot.bronze_path(spark, folder)))
     return table
 
 

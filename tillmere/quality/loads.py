@@ -1,10 +1,12 @@
-"""Audits of what was loaded into bronze: dates, lateness, and a gate that holds back faulty deliveries."""
+"""Audits of what was loaded into bronze: dates, lateness, volumes, and a gate that holds back faulty deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmere.columns import CRITICAL_COLUMNS, DATE_COLUMNS, LINEAGE_COLUMNS
+from tillmere.columns import CRITICAL_COLUMNS, DATE_COLUMNS, LINEAGE_COLUMNS, SOURCE_COLUMNS
 from tillmere.functions.dates import SOURCE_DATE_SHAPE, source_date
+from tillmere.functions.names import folder_of
+from tillmere.functions.numbers import total
 from tillmere.session import logged
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import Table
@@ -12,6 +14,19 @@ from tillmere.sources.tables import Table
 # The greatest delay in days of each band. Anything later is 'over_180'.
 DELAY_BANDS = {"future": -1, "0-7": 7, "8-30": 30, "31-180": 180}
 
+# Other ways to write a day, with an optional time after it, and the groups that hold its year, month and day.
+_THEN_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+OTHER_DATE_FORMS = {
+    "slashes": (rf"\A *([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
+    "dots": (rf"\A *([0-9]{{1,2}})\.([0-9]{{1,2}})\.([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
+    "iso": (rf"\A *([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_THEN_TIME} *\z", (1, 2, 3)),
+}
+
+# A load is compared with the median of its sender's last loads, once there are enough of them.
+COMPARED_LOADS = 8
+MIN_COMPARED_LOADS = 3
+LOW_VOLUME, HIGH_VOLUME = 0.6, 1.7
+
 
 def date_audit(bronze: DataFrame) -> DataFrame:
     """Every distinct text in the two date columns with its ISO form, or the reason why it has none."""
@@ -29,6 +44,20 @@ def date_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_dates(bronze: DataFrame) -> DataFrame:
+    """The order date texts that leave rows undated, with the day that a more lenient reading would give.
+
+    ``form`` and ``recovered_date`` are null if there is none. The layers never guess; this shows what is at stake.
+    """
+    texts = bronze.groupBy(F.col("order_date").alias("raw_text")).agg(F.count("*").alias("row_count"))
+    readings = []
+    for form, (pattern, groups) in OTHER_DATE_FORMS.items():
+        day = F.concat_ws("-", *[F.regexp_extract("raw_text", pattern, group) for group in groups]).try_cast("date")
+        readings.append(F.when(F.year(day) > 0, F.struct(F.lit(form).alias("form"), day.alias("recovered_date"))))
+    unreadable = texts.where(F.col("raw_text").isNotNull() & source_date("raw_text").isNull())
+    return unreadable.withColumn("reading", F.coalesce(*readings)).select("raw_text", "reading.*", "row_count")
+
+
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Per load and band of delay between order and load: the rows, and how many partitions they write to."""
     per_text = bronze.groupBy("execution_datetime", "order_date").count()
@@ -45,6 +74,43 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     )
 
 
+def resent_rows(bronze: DataFrame) -> DataFrame:
+    """Per load of a delivery, how many of its rows are new and how many bronze had in every column already.
+
+    A load without new rows ``is_resend``, even if it came under another folder, which loading by folder can't notice.
+    """
+    first_load = F.min(F.struct("execution_datetime", "file_path")).alias("first_load")
+    new = bronze.groupBy(*SOURCE_COLUMNS).agg(first_load).select("first_load.*", F.lit(1).alias("new"))
+    loaded = bronze.groupBy(*LINEAGE_COLUMNS).count()
+    loads = loaded.unionByName(new, allowMissingColumns=True).groupBy(*LINEAGE_COLUMNS)
+    counts = loads.agg(F.sum("count").alias("row_count"), total("new").alias("new_rows"))
+    return counts.withColumns(
+        {"repeated_rows": F.col("row_count") - F.col("new_rows"), "is_resend": F.col("new_rows") == 0}
+    )
+
+
+def load_volumes(bronze: DataFrame) -> DataFrame:
+    """Each load's rows beside the ``usual_rows`` of its sender, with a ``status`` of 'low', 'high' or 'usual'.
+
+    This finds cut-off and doubled deliveries after their files are gone. The sender is the folder above the delivery.
+    Its first loads have the status 'new'. The windows see one row per load.
+    """
+    loads = bronze.groupBy(*LINEAGE_COLUMNS).agg(F.count("*").alias("row_count"))
+    sender = folder_of(F.rtrim("file_path", F.lit("/")))
+    in_order = Window.partitionBy("sender").orderBy("execution_datetime", "file_path")
+    earlier = F.sort_array(F.collect_list("row_count").over(in_order.rowsBetween(-COMPARED_LOADS, -1)))
+    compared = loads.withColumn("sender", sender).withColumn("earlier", earlier)
+    known = F.size("earlier")
+    rows, usual = F.col("row_count"), F.when(known >= MIN_COMPARED_LOADS, F.get("earlier", F.shiftright(known, 1)))
+    status = (
+        F.when(usual.isNull(), "new")
+        .when(rows < LOW_VOLUME * usual, "low")
+        .when(rows > HIGH_VOLUME * usual, "high")
+        .otherwise("usual")
+    )
+    return compared.select("sender", *LINEAGE_COLUMNS, rows, usual.alias("usual_rows"), status.alias("status"))
+
+
 def delivery_faults(bronze: DataFrame) -> DataFrame:
     """Per load of a delivery: its critical nulls and unreadable order dates, and whether it ``passed`` without any."""
     faults = {f"null_{name}": F.col(name).isNull() for name in CRITICAL_COLUMNS}

@@ -6,7 +6,7 @@ from tillmere.columns import SOURCE_COLUMNS
 from tillmere.operators.checks import combine
 from tillmere.plans import gold
 from tillmere.plans.silver import current_lines
-from tillmere.quality import customers, loads, profiles, reconciliation, schemas, validation, versions
+from tillmere.quality import customers, loads, profiles, reconciliation, schemas, validation, values, versions
 from tillmere.sources import snapshot
 from tillmere.sources.scratch import materialize, scratch_path
 
@@ -56,11 +56,26 @@ def date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     return loads.date_audit(snapshot.bronze(spark, folder))
 
 
+def date_recovery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The unreadable order dates in bronze, and which of them a more lenient reading would recover."""
+    return loads.recoverable_dates(snapshot.bronze(spark, folder))
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late the lines of each load were, and how many partitions they reopened."""
     return loads.late_arrivals(snapshot.bronze(spark, folder))
 
 
+def delivery_resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each load were new, and which loads brought nothing new at all."""
+    return loads.resent_rows(snapshot.bronze(spark, folder))
+
+
+def delivery_volume_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each load's size against what its sender usually delivers."""
+    return loads.load_volumes(snapshot.bronze(spark, folder))
+
+
 def delivery_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each loaded delivery, after sorting bronze into an accepted and a quarantine table."""
     return loads.gate_deliveries(
@@ -108,6 +123,16 @@ def customer_name_split_audit(spark: SparkSession, folder: str) -> DataFrame:
     return customers.damaged_names(snapshot.silver(spark, folder))
 
 
+def spelling_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids, cities and ship modes in silver that are another's spelling but for case or white space."""
+    return values.spelling_variants(snapshot.silver(spark, folder), ["customer_id", "product_id", "city", "ship_mode"])
+
+
+def sales_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The current lines whose amount is implausible for their product."""
+    return values.sales_outliers(current_lines(snapshot.silver(spark, folder)))
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks and estimated distinct values of bronze's source columns."""
     return profiles.column_profile(snapshot.bronze(spark, folder), SOURCE_COLUMNS)

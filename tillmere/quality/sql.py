@@ -2,6 +2,7 @@
 
 from tillmere.plans.sql import SILVER_OF_BRONZE, customers, shipments
 from tillmere.sources.sql import (
+    CURRENT_LINES,
     DATED_BRONZE,
     DATED_SILVER,
     DECIMAL_NUMBER,
@@ -10,6 +11,7 @@ from tillmere.sources.sql import (
     SOURCE_LIST,
     SPLIT_LINES,
     WHOLE_NUMBER,
+    folder,
     source_day,
 )
 
@@ -151,6 +153,26 @@ DATE_TEXTS = f"""
     GROUP BY column_name, raw_text
 """
 
+RECOVERED_DATES = f"""
+    SELECT raw_text,
+           CASE
+               WHEN recovered_date IS NULL THEN NULL
+               WHEN contains(raw_text, '/') THEN 'slashes' WHEN contains(raw_text, '.') THEN 'dots' ELSE 'iso'
+           END AS form,
+           recovered_date, count(*) AS row_count
+    FROM (
+        SELECT order_date AS raw_text,
+               regexp_replace(trim(raw_text, ' '), '[ T][0-9][0-9]?:[0-9][0-9](:[0-9][0-9])?$', '') AS day_text,
+               CAST(try_strptime(day_text, ['%d/%m/%Y', '%d.%m.%Y', '%Y-%m-%d']) AS DATE) AS parsed,
+               CASE WHEN year(parsed) > 0 AND regexp_full_match(day_text, '[0-9./-]*[0-9][0-9][0-9][0-9][0-9./-]*')
+                   THEN parsed
+               END AS recovered_date
+        FROM bronze_lines
+        WHERE order_date IS NOT NULL AND {source_day("order_date")} IS NULL
+    )
+    GROUP BY raw_text, recovered_date
+"""
+
 LATE_ARRIVALS = f"""
     SELECT execution_datetime,
            CASE
@@ -163,6 +185,37 @@ LATE_ARRIVALS = f"""
     GROUP BY ALL
 """
 
+RESENT_ROWS = f"""
+    SELECT file_path, execution_datetime, count(*) AS row_count, count(*) FILTER (copy = 1) AS new_rows,
+           count(*) FILTER (copy > 1) AS repeated_rows, min(copy) > 1 AS is_resend
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY {SOURCE_LIST} ORDER BY execution_datetime, file_path) AS copy
+        FROM bronze_lines
+    )
+    GROUP BY file_path, execution_datetime
+"""
+
+LOAD_VOLUMES = f"""
+    WITH loads AS (
+        SELECT {folder("rtrim(file_path, '/')")} AS sender, file_path, execution_datetime, count(*) AS row_count
+        FROM bronze_lines
+        GROUP BY file_path, execution_datetime
+    ),
+    compared AS (
+        SELECT *, list_sort(list(row_count) OVER recent) AS earlier
+        FROM loads
+        WINDOW recent AS (
+            PARTITION BY sender ORDER BY execution_datetime, file_path ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+        )
+    )
+    SELECT * EXCLUDE (earlier), CASE WHEN len(earlier) >= 3 THEN earlier[len(earlier) // 2 + 1] END AS usual_rows,
+           CASE
+               WHEN usual_rows IS NULL THEN 'new' WHEN row_count < 0.6 * usual_rows THEN 'low'
+               WHEN row_count > 1.7 * usual_rows THEN 'high' ELSE 'usual'
+           END AS status
+    FROM compared
+"""
+
 DELIVERY_VERDICTS = f"""
     SELECT file_path, execution_datetime, count(*) AS row_count,
            count(*) - count(order_id) AS null_order_id, count(*) - count(product_id) AS null_product_id,
@@ -295,3 +348,34 @@ DAMAGED_NAMES = """
     )
     WHERE issue IS NOT NULL
 """
+
+SPELLING_VARIANTS = """
+    WITH spellings AS (
+        SELECT column_name, spelling, count(*) AS row_count,
+               lower(trim(regexp_replace(spelling, '[ ' || chr(9) || chr(160) || ']+', ' ', 'g'), ' ')) AS folded
+        FROM (
+            SELECT unnest(['customer_id', 'product_id', 'city', 'ship_mode']) AS column_name,
+                   unnest([customer_id, product_id, city, ship_mode]) AS spelling
+            FROM silver_lines
+        )
+        WHERE spelling IS NOT NULL
+        GROUP BY column_name, spelling
+    )
+    SELECT column_name, spelling,
+           first_value(spelling) OVER (PARTITION BY column_name, folded ORDER BY row_count DESC, spelling)
+               AS usual_spelling,
+           row_count
+    FROM spellings
+    QUALIFY spelling <> usual_spelling
+"""
+
+SALES_OUTLIERS = f"""
+    WITH amounts AS (
+        SELECT * FROM {CURRENT_LINES} WHERE product_id IS NOT NULL AND sales > 0 AND isfinite(sales)
+    )
+    SELECT order_id, product_id, order_date, sales, exp(avg(ln(sales)) OVER product) AS usual_sales,
+           (ln(sales) - avg(ln(sales)) OVER product) / greatest(stddev_pop(ln(sales)) OVER product, 0.1) AS deviation
+    FROM amounts
+    WINDOW product AS (PARTITION BY product_id)
+    QUALIFY count(*) OVER product >= 30 AND abs(deviation) >= 4
+"""

@@ -1,13 +1,36 @@
-"""Which products sell most, and which sell together."""
+"""What the products are, which sell most, and which sell together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.dates import iso_date, month_start
+from tillmere.functions.numbers import total
 from tillmere.operators.pairs import frequent_pairs
 from tillmere.sources.scratch import materialize
 
 
+def catalog(lines: DataFrame) -> DataFrame:
+    """A product dimension: each product's latest known name and category, when it sold, and how much."""
+
+    def latest(name: str) -> Column:
+        sighting = F.when(F.col(name).isNotNull(), F.struct("order_date", "row_id", name))
+        return F.max(sighting)[name].alias(name)
+
+    return (
+        lines.dropna(subset="product_id")
+        .groupBy("product_id")
+        .agg(
+            latest("product_name"),
+            latest("category"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("sales") < 0).alias("refund_count"),
+            total("sales").alias("sales_total"),
+        )
+    )
+
+
 def top_products(silver: DataFrame, count: int = 10) -> DataFrame:
     """The products in most orders, per month and category; ties go to the lesser product id.
 

@@ -86,6 +86,11 @@ def open_shipment_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return shipping.backlog(shipments(snapshot.silver(spark, folder)))
 
 
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's latest name and category, and its sales."""
+    return products.catalog(current_lines(snapshot.silver(spark, folder)))
+
+
 def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most ordered products of each category and month."""
     return products.top_products(snapshot.silver(spark, folder))

@@ -175,6 +175,19 @@ SHIPMENT_BACKLOG = f"""
     GROUP BY ALL
 """
 
+PRODUCT_CATALOG = f"""
+    SELECT product_id,
+           first(product_name ORDER BY order_date DESC NULLS LAST, row_id DESC NULLS LAST, product_name DESC)
+               FILTER (product_name IS NOT NULL) AS product_name,
+           first(category ORDER BY order_date DESC NULLS LAST, row_id DESC NULLS LAST, category DESC)
+               FILTER (category IS NOT NULL) AS category,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date, count(*) AS line_count,
+           count(*) FILTER (sales < 0) AS refund_count, coalesce(sum(sales), 0) AS sales_total
+    FROM {CURRENT_LINES}
+    WHERE product_id IS NOT NULL
+    GROUP BY product_id
+"""
+
 TOP_PRODUCTS = f"""
     SELECT order_month, category,
            CAST(row_number() OVER (PARTITION BY order_month, category ORDER BY order_count DESC, product_id) AS INT)

@@ -139,11 +139,12 @@ def _scanning_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     inherited = session.conf.getAll
-    changed = {name: value for name, value in spark.conf.getAll.items() if inherited.get(name) != value}
-    one_split_per_task = {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
-        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    }
-    for name, value in (changed | one_split_per_task | listing_settings(spark)).items():
+    for name, value in spark.conf.getAll.items():
+        # Names outside Spark's own, such as an object store's, are passed on to Hadoop.
+        if inherited.get(name) != value and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for name, value in listing_settings(spark).items():
         session.conf.set(name, value)
     return session

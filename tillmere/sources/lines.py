@@ -25,6 +25,9 @@ from tillmere.sources.folders import ANY_FILE_AGE
 from tillmere.sources.layouts import YearMonthDay
 from tillmere.sources.tables import Table
 
+# Where a lake keeps the two tables.
+BRONZE_FOLDER, SILVER_FOLDER = "bronze/sales", "silver/sales"
+
 BRONZE_SCHEMA = schema_of(LINE_SCHEMA, PARTITION_SCHEMA)
 SILVER_SCHEMA = schema_of(LINE_SCHEMA, AUDIT_SCHEMA, PARTITION_SCHEMA)
 QUARANTINE_SCHEMA = schema_of(line_id="long", file_path="string", line_text="string", reason="string")
@@ -58,9 +61,10 @@ def read_silver(spark: SparkSession, path: str, days: Collection[Day] | None = N
 def stream_lines(table: Table) -> DataFrame:
     """The standard columns of the files that are added to bronze or silver, as a stream.
 
-    A file that a job rewrites arrives again. The streaming jobs that keep silver and gold are indifferent to that.
+    When a job rewrites a file, the old one may vanish unread, and its rows arrive again in the new one. The streaming
+    jobs that keep silver and gold are indifferent to that.
     """
-    reader = table.spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
+    reader = table.spark.readStream.schema(table.schema).options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
     return reader.parquet(table.path).select(*LINE_COLUMNS)
 
 

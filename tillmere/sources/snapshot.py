@@ -2,33 +2,34 @@
 
 ``source_files.parquet`` and ``source_lines.parquet`` hold the archived CSV deliveries, ``bronze_lines.parquet`` and
 ``silver_lines.parquet`` the two layers. Every package's ``queries`` run its jobs on a snapshot. They only read it;
-what a job stores goes to scratch space.
+what a job stores goes to scratch space. For the queries that need no deliveries, the folder of a lake will do too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.sources.deliveries import ArchivedDeliveries
-from tillmere.sources.folders import join_path
+from tillmere.sources.folders import Location, join_path
+from tillmere.sources.lines import BRONZE_FOLDER, SILVER_FOLDER
 
 
-def bronze_path(folder: str) -> str:
+def bronze_path(spark: SparkSession, folder: str) -> str:
     """Where a snapshot keeps bronze."""
-    return join_path(folder, "bronze_lines.parquet")
+    return _table_path(Location(spark, folder), "bronze_lines.parquet", BRONZE_FOLDER)
 
 
-def silver_path(folder: str) -> str:
+def silver_path(spark: SparkSession, folder: str) -> str:
     """Where a snapshot keeps silver."""
-    return join_path(folder, "silver_lines.parquet")
+    return _table_path(Location(spark, folder), "silver_lines.parquet", SILVER_FOLDER)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze as stored."""
-    return spark.read.parquet(bronze_path(folder))
+    return spark.read.parquet(bronze_path(spark, folder))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as stored."""
-    return spark.read.parquet(silver_path(folder))
+    return spark.read.parquet(silver_path(spark, folder))
 
 
 def deliveries(spark: SparkSession, folder: str) -> ArchivedDeliveries:
@@ -37,3 +38,7 @@ def deliveries(spark: SparkSession, folder: str) -> ArchivedDeliveries:
         spark.read.parquet(join_path(folder, "source_files.parquet")),
         spark.read.parquet(join_path(folder, "source_lines.parquet")),
     )
+
+
+def _table_path(folder: Location, in_snapshot: str, in_lake: str) -> str:
+    return (folder / in_lake if (folder / in_lake).exists() else folder / in_snapshot).path
