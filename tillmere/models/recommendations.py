@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmere.functions.dates import Day, date_literal, iso_date
 from tillmere.operators.ranking import with_weight_before
-from tillmere.reports.products import pair_affinity
+from tillmere.reports.products import order_contents, pair_affinity
 from tillmere.sources.scratch import materialize
 
 # "Who orders A also orders B" is a rule if it holds for this share of A's orders. Weaker ones are mostly chance.
@@ -35,10 +35,11 @@ def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
     known = materialize(purchases.groupBy(PURCHASE).agg(F.bool_or(is_past).alias("owned")), "purchases")
     owned = known.where("owned").select(PURCHASE)
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned_products"))
-    chart = _chart(purchases.where(is_past))
+    contents = order_contents(purchases.where(is_past))
+    chart = _chart(contents, owned)
 
     popular = _leading_positions(customers, count).join(chart, "position").select(*PURCHASE, "share")
-    rules = _rules(purchases.where(is_past)).join(chart, "product_id")
+    rules = _rules(contents).join(chart, "product_id")
     related = (
         owned.join(customers, "customer_id")
         .withColumnRenamed("product_id", "source")
@@ -56,14 +57,16 @@ def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
     return ranked.select("customer_id", "product_rank", "product_id", F.col("owned").isNotNull().alias("ordered_later"))
 
 
-def _chart(purchases: DataFrame) -> DataFrame:
+def _chart(contents: DataFrame, owned: DataFrame) -> DataFrame:
     """Each product's ``share`` of all orders, and its ``position`` from 0, most popular first."""
-    all_orders = purchases.agg(F.count_distinct("order_id")).first()[0]
-    products = purchases.groupBy("product_id").agg((F.count_distinct("order_id") / max(all_orders, 1)).alias("share"))
+    all_orders = contents.agg(F.count_distinct("basket")).first()[0]
+    # A product that was only ever bought without an order id is in no basket, but still has a place.
+    sightings = contents.withColumnRenamed("item", "product_id").unionByName(owned, allowMissingColumns=True)
+    products = sightings.groupBy("product_id").agg((F.count("basket") / max(all_orders, 1)).alias("share"))
     return materialize(with_weight_before(products, [F.desc("share"), "product_id"], F.lit(1), "position"), "chart")
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
+def _rules(contents: DataFrame) -> DataFrame:
     """The ``confidence`` with which an order that holds a ``source`` product also holds ``product_id``."""
     both_ways = [
         F.struct(
@@ -73,7 +76,7 @@ def _rules(purchases: DataFrame) -> DataFrame:
         )
         for one, other in ("ab", "ba")
     ]
-    rules = pair_affinity(purchases).select(F.inline(F.array(*both_ways)))
+    rules = pair_affinity(contents).select(F.inline(F.array(*both_ways)))
     return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
 
 

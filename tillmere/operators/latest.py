@@ -1,8 +1,8 @@
-"""Picking one row per key, and finding a row's predecessor."""
+"""Picking one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.names import column
@@ -21,23 +21,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     kept = [column(name) if name in key else F.col("_greatest")[name].alias(name) for name in rows.columns]
     grouped = rows.groupBy(*map(column, key)).agg(greatest, *totals)
     return grouped.select(*kept, *grouped.columns[len(key) + 1 :])
-
-
-def with_previous(
-    rows: DataFrame, key: Sequence[str], position: str, values: Sequence[str], block_bits: int = 20
-) -> DataFrame:
-    """Add ``previous``, a struct of the ``values`` at the key's next lower ``position`` or null, and ``is_last``.
-
-    ``position`` is a whole number, unique within a key. A plain ``lag`` would put all rows of a key into one task.
-    Here positions are cut into blocks of ``2 ** block_bits``, and only the first and last row of each block meet
-    those of the key's other blocks.
-    """
-    block = Window.partitionBy(*key, "_block").orderBy(position)
-    within_blocks = rows.withColumn("_block", F.shiftright(position, block_bits)).withColumns(
-        {"previous": F.lag(F.struct(*values)).over(block), "_ends_block": F.lead(position).over(block).isNull()}
-    )
-    is_inner = F.col("previous").isNotNull() & ~F.col("_ends_block")
-    borders = Window.partitionBy(*key, F.when(is_inner, F.col("_block"))).orderBy(position)
-    previous = F.coalesce("previous", F.lag(F.struct(*values)).over(borders))
-    is_last = F.col("_ends_block") & F.lead(position).over(borders).isNull()
-    return within_blocks.withColumns({"previous": previous, "is_last": is_last}).drop("_block", "_ends_block")

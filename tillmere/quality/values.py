@@ -26,7 +26,7 @@ def spelling_variants(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     values = rows.unpivot([], list(names), "column_name", "spelling").dropna()
     folded = F.lower(F.trim(F.regexp_replace("spelling", SPACES, " ")))
     counts = values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
-    spellings = counts.withColumn("folded", folded)
+    spellings = materialize(counts.withColumn("folded", folded), "spellings")
     most_common = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
     usual = spellings.groupBy("column_name", "folded").agg(most_common.alias("usual_spelling"), F.count("*").alias("n"))
     variants = spellings.join(usual.where(F.col("n") > 1), ["column_name", "folded"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER
 from tillmere.functions.dates import source_date
 from tillmere.operators.joins import rows_of_groups
-from tillmere.operators.latest import latest_per_key, with_previous
+from tillmere.operators.latest import latest_per_key
+from tillmere.operators.ranking import with_previous
 
 TRACKED_COLUMNS = ("ship_date", "ship_mode", "customer_id", "city", "sales")
 

@@ -46,13 +46,16 @@ def top_products(silver: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("order_month", "category", "product_rank", "product_id", "order_count", "customer_count")
 
 
-def pair_affinity(silver: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` orders.
+def order_contents(silver: DataFrame) -> DataFrame:
+    """The distinct products of each order as ``basket`` and ``item``, stored for repeated reading."""
+    return materialize(silver.select("order_id", "product_id").dropna().distinct().toDF("basket", "item"), "baskets")
+
+
+def pair_affinity(contents: DataFrame, min_orders: int = 3) -> DataFrame:
+    """The pairs of products that share at least ``min_orders`` orders, from ``order_contents``.
 
     ``lift`` is how many times more often they meet than if they were ordered independently.
     """
-    lines = silver.select("order_id", "product_id").dropna()
-    contents = materialize(lines.distinct().toDF("basket", "item"), "baskets")
     all_orders = contents.agg(F.count_distinct("basket")).scalar()
     orders = contents.groupBy("item").count()
     pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "pair_orders")

@@ -98,4 +98,4 @@ def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """The products that are ordered together, with the strength of each pairing."""
-    return products.pair_affinity(snapshot.silver(spark, folder))
+    return products.pair_affinity(products.order_contents(snapshot.silver(spark, folder)))
