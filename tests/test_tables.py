@@ -68,6 +68,19 @@ def test_a_rewrite_that_stopped_is_finished_even_if_a_partition_was_lost(table,
     assert table.days_of("negate") == {MONDAY, TUESDAY, None}
 
 
+def test_the_first_rewrite_of_a_table_counts_once_if_it_stopped(spark, tmp_path, stop_at):
+    new = Table(spark, str(tmp_path / "new"), SCHEMA)
+
+    def add_first_rows():
+        new.recover().rewrite(new.read().unionByName(spark.createDataFrame(FIRST_ROWS, SCHEMA)), change="first")
+
+    with stop_at(Journal, "record"):
+        add_first_rows()
+    add_first_rows()
+    add_first_rows()
+    assert rows_of(new.read()) == FIRST_ROWS
+
+
 def test_a_failed_query_leaves_a_flat_table_as_it_was(spark, tmp_path):
     flat, rows = Table(spark, str(tmp_path / "flat"), SCHEMA), spark.createDataFrame(FIRST_ROWS, SCHEMA)
     flat.replace(rows)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmere.session import CODEGEN_SETTINGS, settings
 from tillmere.sources.folders import Location, OwnFolder, join_path
 
 SCRATCH_NAME = "tillmere-scratch"
@@ -50,7 +51,8 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, CODEGEN_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

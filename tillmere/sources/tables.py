@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day
-from tillmere.session import settings
+from tillmere.session import CODEGEN_SETTINGS, settings
 from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
@@ -28,6 +28,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    **CODEGEN_SETTINGS,
+}
+# On a local or mounted disk, Hadoop would double the number of files by putting a checksum file beside each.
+# Parquet pages have checksums of their own. Other file systems ignore these options.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
@@ -101,7 +108,9 @@ class Table:
         The rows must come from other tables: after a stop, the job is simply run again. Stored rows stay readable
         until the new ones have been computed.
         """
-        if self.layout is None and not self.is_new():
+        if self.is_new():
+            return self._write(rows, "append")
+        if self.layout is None:
             # Spark clears an unpartitioned folder before it starts on the query.
             return self.rewrite(rows)
         self._check_layout()
@@ -113,6 +122,8 @@ class Table:
         """Like ``replace``, for rows computed from this table. They are staged first, so that a stop loses none."""
         if (taken := self._journal.days_of(change)) is not None:
             return taken
+        if self.is_new():
+            return self.append(rows, change)
         self._check_layout()
         if days is not None:
             self._check_types(rows)
@@ -180,6 +191,7 @@ class Table:
             "mapreduce.output.basename": file_prefix,
             # Under a shared attempt number, the committer would also publish the tasks that a killed run left behind.
             "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30)),
+            **WITHOUT_CHECKSUM_FILES,
         }
         if self.layout is None:
             rows.write.mode(mode).options(**options).parquet(self.path)
