@@ -1,6 +1,7 @@
 """From CSV files into bronze. The files, and the faults in them, are made up."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.samples import SHORT_HEADER, archive, data_files, land, line, lines_frame, rows_of
 from tillmere.plans import bronze
 from tillmere.session import settings
+from tillmere.sources import landing as landing_area
 from tillmere.sources.journal import Journal
 from tillmere.sources.landing import read_landing, restore_landing
 from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze
@@ -69,6 +71,24 @@ def test_a_restored_landing_area_equals_its_archive(spark, tmp_path):
         restore_landing(archived, str(tmp_path / "landing"))
 
 
+def test_a_carriage_return_in_an_archived_line_stays_text(spark):
+    restored = read_landing(spark, landing_area.scratch_landing(archive(spark, {"a.csv": ["H,G", "a\rb,c\r"]})))
+    assert rows_of(restored.records(), "h", "g") == [("a\rb", "c\r")]
+
+
+@pytest.mark.parametrize("max_named_files", [1, 100])
+def test_the_files_of_earlier_loads_are_not_opened(spark, tmp_path, path, monkeypatch, max_named_files):
+    monkeypatch.setattr(landing_area, "MAX_NAMED_FILES", max_named_files)
+    landing = land(tmp_path / "landing", FIRST_WEEK)
+    bronze.load_bronze(spark, landing, path)
+    # Opening the file that only claims to be compressed would fail the load.
+    land(tmp_path / "landing", SECOND_WEEK | {"web/3/a.csv": ["Row ID", "5"], "web/1/b.csv.gz": ["not gzip"]})
+    for day, name in enumerate(["web/1/b.csv.gz", "web/2/a.csv", "web/1/a.csv", "web/3/a.csv"], start=1):
+        os.utime(Path(landing, name), (0, day * 86400))
+    bronze.load_bronze(spark, landing, path)
+    assert row_ids(spark, path) == [1, 2, 3, 4, 5]
+
+
 def test_later_runs_append_only_new_deliveries_even_after_a_stop(spark, tmp_path, path, stop_at):
     bronze.load_bronze(spark, land(tmp_path / "landing", FIRST_WEEK), path)
     landing = land(tmp_path / "landing", SECOND_WEEK)

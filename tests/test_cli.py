@@ -26,6 +26,11 @@ def test_a_lake_is_built_checked_queried_and_exported(spark, tmp_path, command):
         command("check ~/landing ~/lake --strict")
     command("query order_totals ~/lake --output ~/totals")
     assert rows_of(spark.read.parquet(str(tmp_path / "totals")), "order_id", "sales_total") == [("O1", 1), ("O2", 0)]
+    statement = "SELECT order_id FROM gold.sales WHERE order_date >= DATE '2024-03-01'"
+    cli.main(["sql", str(tmp_path / "lake"), statement, "--output", str(tmp_path / "recent")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "recent"))) == [("O1",)]
+    command("gate ~/lake/bronze/sales ~/accepted ~/held")
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("accepted", "held")] == [0, 2]
     command("export ~/lake/gold ~/export")
     assert len(list(tmp_path.glob("export/*/_SUCCESS"))) == 2
 
@@ -51,11 +56,35 @@ def test_layers_are_loaded_and_maintained_one_by_one(spark, tmp_path, command):
     assert rows_of(spark.table("gold.customer"), "order_quantity_last_30_days", "total_quantity_of_orders") == [(1, 2)]
 
 
+def test_a_mended_line_reaches_gold_and_the_changes_are_handed_on(spark, tmp_path, command):
+    land(tmp_path / "landing", {"web/1/a.csv": [SHORT_HEADER, "1,O1,P1,04/03/2024,,1", "2;O2;P1;5.3.2024;;2,50"]})
+    command("bronze ~/landing ~/bronze --quarantine ~/quarantine")
+    command("silver ~/bronze ~/silver")
+    command("gold ~/silver ~/gold")
+    command("mend ~/landing ~/bronze ~/quarantine")
+    command("backfill ~/bronze ~/silver 2024-3-5 2024-3-5")
+    command("refresh ~/silver ~/gold 2024-3-5 2024-3-5 ~/changes")
+    assert rows_of(spark.table("gold.sales"), "order_id") == [("O1",), ("O2",)]
+    sales, customers = [spark.read.parquet(str(tmp_path / "changes" / name)) for name in ("sales", "customer")]
+    assert rows_of(sales, "order_id", "change_type") == [("O2", "added")]
+    assert rows_of(customers, "total_quantity_of_orders", "change_type") == [(2, "updated")]
+    with pytest.raises(FileExistsError):
+        command("refresh ~/silver ~/gold 2024-3-5 2024-3-5 ~/changes")
+
+
+def test_any_csv_files_are_converted_with_inferred_types(spark, tmp_path, command):
+    land(tmp_path / "landing", {"a.csv": ["Zip Code,Units", "00501,2"], "b.csv": ["UNITS,Rate", "3,0.5"]})
+    command("convert ~/landing ~/converted")
+    converted = spark.read.parquet(str(tmp_path / "converted"))
+    assert converted.dtypes == [("rate", "double"), ("units", "int"), ("zip_code", "string")]
+    assert rows_of(converted) == [(None, 2, "00501"), (0.5, 3, None)]
+
+
 def test_streams_chain_from_the_landing_area_to_gold(spark, tmp_path, command):
     for files in (FIRST_WEEK, SECOND_WEEK):
         land(tmp_path / "landing", files)
         command("stream bronze ~/landing ~/bronze ~/checkpoints/bronze")
-        command("stream silver ~/bronze ~/silver ~/checkpoints/silver")
+        command("stream silver ~/bronze ~/silver ~/checkpoints/silver --files-per-batch 1")
         command("stream customers ~/silver ~/gold ~/checkpoints/customers")
     silver = read_silver(spark, str(tmp_path / "silver"))
     assert rows_of(silver, "row_id") == [(None,), (2,), (3,)]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.samples import rows_of
 from tillmere.operators import checks
 from tillmere.operators.components import component_roots
+from tillmere.operators.inference import with_inferred_types
 from tillmere.operators.joins import compare_sets, join_nulls_equal, rows_of_groups
-from tillmere.operators.latest import latest_per_key, with_previous
+from tillmere.operators.latest import latest_per_key
 from tillmere.operators.pairs import frequent_pairs
-from tillmere.operators.ranking import with_weight_before
+from tillmere.operators.ranking import with_previous, with_weight_before
 from tillmere.operators.rollups import rollup_with_distinct
 from tillmere.operators.spans import Span, count_covering
 from tillmere.session import settings
@@ -29,6 +30,11 @@ def nulls_lowest(row):
     return [(value is not None, value) for value in row]
 
 
+def shuffling_into(spark, partitions):
+    fixed = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return settings(spark, fixed)
+
+
 def test_latest_per_key_keeps_the_greatest_whole_row(spark, chance):
     pools = [None, "hot", "hot", "a", "b"], [None, "x", "y"], [None, 1, 9, 10]
     rows = [tuple(map(chance.choice, pools)) for _ in range(60)]
@@ -43,8 +49,8 @@ def test_latest_per_key_keeps_the_greatest_whole_row(spark, chance):
     assert rows_of(latest_per_key(kept.drop("copies"), ["key"], ["version"])) == rows_of(kept.drop("copies"))
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, 20])
-def test_predecessors_are_found_across_blocks(spark, chance, block_bits):
+@pytest.mark.parametrize("ranges", [1, 7, 60])
+def test_predecessors_are_found_across_ranges(spark, chance, ranges):
     positions = {"hot": sorted(chance.sample(range(-60, 60), 50)), None: [-(2**63), 5, 2**63 - 1], "single": [7]}
     expected = {
         (key, position, before, position == own[-1])
@@ -52,10 +58,19 @@ def test_predecessors_are_found_across_blocks(spark, chance, block_bits):
         for before, position in zip([None, *own], own)
     }
     table = spark.createDataFrame([row[:2] for row in expected], "key string, position long")
-    chained = with_previous(table, ["key"], "position", ["position"], block_bits)
+    with shuffling_into(spark, ranges):
+        chained = with_previous(table, ["key"], "position", ["position"])
     assert set(rows_of(chained, "key", "position", "previous.position", "is_last")) == expected
 
 
+def test_a_hot_keys_predecessors_are_found_by_many_tasks(spark):
+    table = spark.range(8000).select(F.lit("hot").alias("key"), F.col("id").alias("position"))
+    with shuffling_into(spark, 32):
+        chained = with_previous(table, ["key"], "position", ["position"])
+        per_task = chained.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("rows"))
+        assert per_task.agg(F.sum("rows"), F.max("rows") < 2000).first() == (7999, True)
+
+
 def test_components_follow_long_chains_and_large_stars(spark, chance):
     chain = chance.sample(range(100, 400), 120)
     edges = [*itertools.pairwise(chain), *[(50, leaf) for leaf in range(20, 90)], (1, 2), (2, 1), (3, 3)]
@@ -76,7 +91,7 @@ def test_frequent_pairs_are_exact_however_large_the_baskets(spark, chance, block
 def test_weight_before_adds_up_across_ranges(spark, chance):
     weights = [chance.randrange(9) for _ in range(200)]
     table = spark.createDataFrame(chance.sample(list(enumerate(weights)), 200), "place int, weight int")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with shuffling_into(spark, 4):
         ranked = with_weight_before(table, ["place"], F.col("weight"), "before")
     assert rows_of(ranked, "place", "before") == [(place, sum(weights[:place])) for place in range(200)]
 
@@ -120,6 +135,21 @@ def test_null_is_a_key_like_any_other(spark):
     assert rows_of(compared) == [(None, True, True), ("a", True, False), ("b", False, True)]
 
 
+def test_types_are_inferred_only_where_no_value_is_lost(spark):
+    texts = {
+        "small": (["+7", "-1", None], "int", [7, -1, None]),
+        "large": (["1", "2147483648", "0"], "bigint", [1, 2**31, 0]),
+        "ref. no": (["1", ".5", "1e3"], "double", [1.0, 0.5, 1000.0]),
+        "code": (["12345", "00501", None], "string", ["12345", "00501", None]),
+        "mixed": (["1", "2", " 3"], "string", ["1", "2", " 3"]),
+        "empty": ([None] * 3, "string", [None] * 3),
+    }
+    given, kinds, typed = zip(*texts.values())
+    table = with_inferred_types(spark.createDataFrame(zip(*given), ", ".join(f"`{name}` string" for name in texts)))
+    assert table.dtypes == list(zip(texts, kinds))
+    assert set(map(tuple, table.collect())) == set(zip(*typed))
+
+
 def test_a_failed_check_stops_no_other_and_can_be_enforced(spark, caplog):
     table = spark.createDataFrame([(1, None), (1, None), (2, "x")], "id int, `Ref. No` string")
     row_checks = checks.not_null(table.columns) | checks.snake_case(table, "t")

@@ -18,6 +18,7 @@ EXACT_QUERIES = {
     plans.bronze_delivery_reload: plans_sql.RELOADED_DELIVERIES,
     plans.bronze_compaction: plans_sql.COMPACTED_PARTITIONS,
     plans.csv_quarantine: plans_sql.REJECTED_LINES,
+    plans.quarantine_replay: plans_sql.MENDED_LINES,
     plans.silver_upsert: plans_sql.MERGED_SILVER,
     plans.silver_partition_backfill: plans_sql.BACKFILLED_SILVER,
     plans.silver_rerun_repair: plans_sql.REPAIRED_SILVER,
@@ -73,6 +74,7 @@ EXACT_QUERIES = {
     reports.product_catalog: reports_sql.PRODUCT_CATALOG,
     reports.top_products_by_month: reports_sql.TOP_PRODUCTS,
     reports.product_pair_affinity: reports_sql.PAIR_AFFINITY,
+    streaming.stream_landing_ingest: plans_sql.LOADED_BRONZE,
     streaming.stream_silver_upsert: streaming_sql.STREAMED_SILVER,
     streaming.stream_gold_sales: plans_sql.SALES_TABLE,
     streaming.stream_gold_customer: plans_sql.CUSTOMER_TABLE,

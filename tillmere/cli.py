@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tillmere.functions.dates import days_between, parse_day, time_literal
 from tillmere.operators import checks
-from tillmere.plans import bronze, gold, pipeline, silver
-from tillmere.quality import validation
+from tillmere.operators.inference import with_inferred_types
+from tillmere.plans import bronze, gold, mending, pipeline, silver
+from tillmere.quality import loads, validation
 from tillmere.session import build_session
 from tillmere.sources.catalog import register
+from tillmere.sources.folders import FILES_PER_BATCH, Location, join_path
 from tillmere.sources.landing import read_landing
-from tillmere.sources.lines import bronze_table, read_bronze, silver_table, stream_lines
+from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table, stream_lines
 from tillmere.streaming import batches, customers, daily_sales, layers, monitors
 
 QUERY_PACKAGES = ("plans", "quality", "reports", "models", "streaming")
@@ -64,10 +66,21 @@ def reload(spark: SparkSession, source: str, bronze_path: str) -> None:
     register(bronze_table(spark, bronze_path), "bronze", "sales")
 
 
-def compact(spark: SparkSession, bronze_path: str) -> None:
-    """Merge the small files of each bronze partition."""
-    bronze.compact_bronze(spark, bronze_path)
-    register(bronze_table(spark, bronze_path), "bronze", "sales")
+def mend(spark: SparkSession, source: str, bronze_path: str, quarantine: str) -> None:
+    """Move the quarantined lines to bronze whose separators, numbers or dates are merely written in another way."""
+    days = mending.replay_quarantine(read_landing(spark, source), bronze_path, quarantine)
+    register(bronze_table(spark, bronze_path), "bronze", "sales", days)
+
+
+def gate(spark: SparkSession, bronze_path: str, accepted: str, held: str) -> None:
+    """Sort bronze into two tables: the deliveries without critical nulls or unreadable dates, and the others."""
+    _show(loads.gate_deliveries(read_bronze(spark, bronze_path), accepted, held).where(~F.col("passed")))
+
+
+def compact(spark: SparkSession, bronze_path: str, *, target: str | None = None) -> None:
+    """Merge the small files of each bronze partition, or copy the table to a target under standard names and types."""
+    bronze.compact_bronze(spark, bronze_path, target)
+    register(bronze_table(spark, target or bronze_path), "bronze", "sales")
 
 
 def upsert(spark: SparkSession, bronze_path: str, silver_path: str, loaded_since: datetime) -> None:
@@ -83,10 +96,10 @@ def backfill(spark: SparkSession, bronze_path: str, silver_path: str, first: dat
     register(silver_table(spark, silver_path), "silver", "sales", days_between(first, last))
 
 
-def repair(spark: SparkSession, silver_path: str) -> None:
-    """Remove repeated and outdated rows from silver."""
-    silver.repair_silver(spark, silver_path)
-    register(silver_table(spark, silver_path), "silver", "sales")
+def repair(spark: SparkSession, silver_path: str, *, target: str | None = None) -> None:
+    """Remove repeated and outdated rows from silver, in place or in a copy at a target."""
+    silver.repair_silver(spark, silver_path, target)
+    register(silver_table(spark, target or silver_path), "silver", "sales")
 
 
 def withdraw(spark: SparkSession, bronze_path: str, silver_path: str, *, loaded_at: datetime | None = None) -> None:
@@ -95,6 +108,17 @@ def withdraw(spark: SparkSession, bronze_path: str, silver_path: str, *, loaded_
     register(silver_table(spark, silver_path), "silver", "sales")
 
 
+def refresh(spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date, changes: str) -> None:
+    """Update gold after a range of order dates changed in silver, and store the changed rows in a new folder."""
+    if Location(spark, changes).exists():
+        raise FileExistsError(f"{changes} exists already")
+    days = days_between(first, last)
+    changed_sales = gold.refresh_sales(read_silver(spark, silver_path, days), gold_path, days)
+    changed_sales.write.parquet(join_path(changes, "sales"))
+    gold.upsert_customers(spark, silver_path, gold_path).write.parquet(join_path(changes, "customer"))
+    gold.register_gold(spark, gold_path, days)
+
+
 def check(spark: SparkSession, source: str, lake: str, *, strict: bool = False) -> None:
     """Check all layers of a lake. Lost or doubled rows fail the run; if strict, so do the senders' faults."""
     paths = pipeline.Lake(spark, lake)
@@ -115,15 +139,27 @@ def export(spark: SparkSession, gold_path: str, target: str) -> None:
     gold.export_tables(gold.sales_table(spark, gold_path).read(), gold.customer_table(spark, gold_path).read(), target)
 
 
+def convert(spark: SparkSession, source: str, target: str) -> None:
+    """Store CSV files with any columns in a new Parquet folder, under standard names and with inferred types."""
+    with_inferred_types(read_landing(spark, source).records()).write.parquet(target)
+
+
 def stream(
-    spark: SparkSession, job: str, source: str, target: str, checkpoint: str, *, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    source: str,
+    target: str,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Run a streaming job on what has arrived, or go on at an interval such as '5 minutes'."""
     if job == "bronze":
-        writer = layers.follow_landing(spark, source, target)
+        writer = layers.follow_landing(spark, source, target, files_per_batch)
     else:
         table, maintain = STREAMS[job]
-        writer = maintain(stream_lines(table(spark, source)), target)
+        writer = maintain(stream_lines(table(spark, source), files_per_batch), target)
     if every is None:
         batches.run_available(writer, checkpoint)
     else:
@@ -132,11 +168,13 @@ def stream(
 
 def query(spark: SparkSession, name: str, folder: str, *, output: str | None = None) -> None:
     """Run a query on a lake or a snapshot, and show its first rows or store all in a new Parquet folder."""
-    rows = all_queries()[name](spark, folder)
-    if output is None:
-        _show(rows)
-    else:
-        rows.write.parquet(output)
+    _show_or_store(all_queries()[name](spark, folder), output)
+
+
+def sql(spark: SparkSession, lake: str, statement: str, *, output: str | None = None) -> None:
+    """Run SQL on a lake's bronze.sales, silver.sales, gold.sales and gold.customer, and show or store the result."""
+    pipeline.Lake(spark, lake).register_tables()
+    _show_or_store(spark.sql(statement), output)
 
 
 COMMANDS = {
@@ -145,15 +183,20 @@ COMMANDS = {
     "silver": load_silver,
     "gold": load_gold,
     "reload": reload,
+    "mend": mend,
+    "gate": gate,
     "compact": compact,
     "upsert": upsert,
     "backfill": backfill,
     "repair": repair,
     "withdraw": withdraw,
+    "refresh": refresh,
     "check": check,
     "export": export,
+    "convert": convert,
     "stream": stream,
     "query": query,
+    "sql": sql,
 }
 
 
@@ -173,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     details = {
         "stop_after": {"choices": pipeline.LAYERS},
         "strict": {"action": "store_true"},
+        "files_per_batch": {"type": int},
         "job": {"choices": ["bronze", *STREAMS]},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         **dict.fromkeys(["as_of", "first", "last"], {"type": parse_day}),
@@ -203,3 +247,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
+
+
+def _show_or_store(rows: DataFrame, output: str | None) -> None:
+    if output is None:
+        _show(rows)
+    else:
+        rows.write.parquet(output)

@@ -42,6 +42,8 @@ LINE_COLUMNS = tuple(LINE_SCHEMA.names)
 AUDIT_COLUMNS = tuple(AUDIT_SCHEMA.names)
 PARTITION_COLUMNS = tuple(PARTITION_SCHEMA.names)
 LINEAGE_COLUMNS = ("file_path", "execution_datetime")
+# Only rows that came out of quarantine have this column.
+MENDED_FROM = "mended_from"
 DATE_COLUMNS = ("order_date", "ship_date")
 CRITICAL_COLUMNS = ("order_id", "product_id", "order_date", "sales")
 

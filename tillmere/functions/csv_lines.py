@@ -32,7 +32,15 @@ def has_sound_quoting(line: Column | str) -> Column:
 
 def field_count(line: Column | str) -> Column:
     """The number of fields in a line."""
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return _occurrences(F.regexp_replace(F.concat(F.lit(","), line), f",{_OPENED_FIELD}", ","), ",")
+
+
+def with_commas(line: Column | str) -> Column:
+    """A line without quotes and with more semicolons than commas, as fields separated by commas. Others as they are."""
+    line = column(line)
+    has_semicolons = ~line.contains('"') & (_occurrences(line, ";") > _occurrences(line, ","))
+    quoted = F.concat(F.lit('"'), F.replace(line, F.lit(";"), F.lit('","')), F.lit('"'))
+    return F.when(has_semicolons, quoted).otherwise(line)
 
 
 def all_fields(line: Column | str) -> Column:
@@ -56,3 +64,7 @@ def leading_fields(line: Column | str, width: int) -> Column:
     closed = F.when(cut_off, F.concat(line, F.lit('"'))).otherwise(line)
     schema = ", ".join(f"field_{position} string" for position in range(width))
     return F.from_csv(closed, schema, {"quote": '"', "escape": '"'})
+
+
+def _occurrences(text: Column, separator: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator)))

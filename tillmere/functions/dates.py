@@ -20,6 +20,14 @@ ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 YEAR_ZERO = "0000"
 EPOCH = date(1970, 1, 1)
 
+# Other ways to write a day, with an optional time after it, and the groups that hold its year, month and day.
+_THEN_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+OTHER_DATE_FORMS = {
+    "slashes": (rf"\A *([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
+    "dots": (rf"\A *([0-9]{{1,2}})\.([0-9]{{1,2}})\.([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
+    "iso": (rf"\A *([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_THEN_TIME} *\z", (1, 2, 3)),
+}
+
 
 def source_date(text: Column | str) -> Column:
     """The day that senders write as dd/MM/yyyy."""
@@ -34,6 +42,21 @@ def iso_date(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_SHAPE) & ~text.startswith(YEAR_ZERO), text.try_cast("date"))
 
 
+def lenient_reading(text: Column | str) -> Column:
+    """The ``form`` and ``recovered_date`` of text that names a real day in one of ``OTHER_DATE_FORMS``."""
+    readings = []
+    for form, (pattern, groups) in OTHER_DATE_FORMS.items():
+        day = F.concat_ws("-", *[F.regexp_extract(text, pattern, group) for group in groups]).try_cast("date")
+        readings.append(F.when(F.year(day) > 0, F.struct(F.lit(form).alias("form"), day.alias("recovered_date"))))
+    return F.coalesce(*readings)
+
+
+def in_source_form(text: Column | str) -> Column:
+    """Text with a ``lenient_reading`` as dd/MM/yyyy, and other text as it is."""
+    iso = lenient_reading(text)["recovered_date"].cast("string")
+    return F.coalesce(F.array_join(F.reverse(F.split(iso, "-")), "/"), text)
+
+
 def date_parts(day: Column) -> dict[str, Column]:
     """The year, month and day columns by which bronze and silver are partitioned."""
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}

@@ -12,6 +12,9 @@ from tillmere.functions.names import column
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 LEADING_ZERO = r"\A0[0-9]++\z"
+# 1,204 is neither: it could be read both ways.
+DECIMAL_COMMA = r"\A[+-]?[0-9]++,[0-9]{1,2}\z"
+THOUSANDS_COMMAS = r"\A[+-]?[0-9]{1,3}(?:,[0-9]{3})++\.[0-9]++\z"
 
 # From narrow to wide: each type holds every value of those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -29,6 +32,16 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def with_decimal_point(text: Column | str) -> Column:
+    """Text without surrounding spaces, and amounts such as 12,50 or 1,204.00 as ``decimal_number`` reads them."""
+    text = F.trim(text)
+    return (
+        F.when(text.rlike(DECIMAL_COMMA), F.translate(text, ",", "."))
+        .when(text.rlike(THOUSANDS_COMMAS), F.translate(text, ",", ""))
+        .otherwise(text)
+    )
+
+
 def has_leading_zero(text: Column | str) -> Column:
     """Whether text is a code of digits, such as a postal code, that a numeric type would shorten."""
     text = column(text)

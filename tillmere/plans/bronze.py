@@ -13,6 +13,7 @@ from tillmere.columns import (
     CRITICAL_COLUMNS,
     DATE_COLUMNS,
     LINEAGE_COLUMNS,
+    MENDED_FROM,
     PARTITION_COLUMNS,
     SOURCE_COLUMNS,
 )
@@ -33,13 +34,26 @@ from tillmere.sources.tables import Table, days_in
 # Types are fixed rather than inferred per load: inference strips the zeros off postal codes, and one odd value
 # would give a column a type that Parquet can't merge with the earlier loads. All other columns stay text.
 NUMBER_PARSERS = {"row_id": whole_number, "sales": decimal_number}
-RESERVED_NAMES = {*LINEAGE_COLUMNS, *PARTITION_COLUMNS, *AUDIT_COLUMNS}
+RESERVED_NAMES = {*LINEAGE_COLUMNS, *PARTITION_COLUMNS, *AUDIT_COLUMNS, MENDED_FROM}
 ROWS_PER_FILE = 4_000_000
 
 
 def bronze_rows(deliveries: Deliveries, loaded_at: Column) -> DataFrame:
     """One row per line that isn't blank. Empty or absent fields and unreadable numbers are null."""
-    return deliveries.lines().select(_bronze_columns(deliveries, loaded_at))
+    return deliveries.lines().select(bronze_columns(deliveries, loaded_at))
+
+
+def bronze_columns(deliveries: Deliveries, loaded_at: Column) -> list[Column]:
+    """For ``deliveries.lines()``: the standard source columns, lineage, and any further columns of the files."""
+    standard = []
+    for name in SOURCE_COLUMNS:
+        text = deliveries.value(name)
+        standard.append((NUMBER_PARSERS[name](text) if name in NUMBER_PARSERS else text).alias(name))
+    delivered = deliveries.column_names
+    further = [
+        deliveries.value(name).alias(_free_name(name, delivered)) for name in delivered if name not in SOURCE_COLUMNS
+    ]
+    return [*standard, folder_of("file_path").alias("file_path"), loaded_at.alias("execution_datetime"), *further]
 
 
 def order_days(bronze: DataFrame) -> set[Day]:
@@ -102,7 +116,7 @@ def load_strictly(deliveries: Deliveries, bronze_path: str, quarantine_path: str
     new = _not_loaded(deliveries, bronze)
 
     is_sound = F.col("reason").isNull()
-    accepted = F.when(is_sound, F.struct(_bronze_columns(new, time_literal(utc_now())))).alias("accepted")
+    accepted = F.when(is_sound, F.struct(bronze_columns(new, time_literal(utc_now())))).alias("accepted")
     rejected = F.when(~is_sound, F.struct(quarantine.schema.names)).alias("rejected")
     lines = new.lines().withColumn("reason", rejection_reason(new))
     with materialized(lines.select(accepted, rejected), "sorted-out") as sorted_out:
@@ -194,19 +208,6 @@ def _into_files(rows_per_file: int, rows: DataFrame) -> DataFrame:
     return dealt.repartition(*PARTITION_COLUMNS, "_file").drop("_file", "_files")
 
 
-def _bronze_columns(deliveries: Deliveries, loaded_at: Column) -> list[Column]:
-    """The standard source columns, lineage, and whatever further columns the files have."""
-    standard = []
-    for name in SOURCE_COLUMNS:
-        text = deliveries.value(name)
-        standard.append((NUMBER_PARSERS[name](text) if name in NUMBER_PARSERS else text).alias(name))
-    delivered = deliveries.column_names
-    further = [
-        deliveries.value(name).alias(_free_name(name, delivered)) for name in delivered if name not in SOURCE_COLUMNS
-    ]
-    return [*standard, folder_of("file_path").alias("file_path"), loaded_at.alias("execution_datetime"), *further]
-
-
 def _free_name(name: str, delivered: list[str]) -> str:
     """A delivered column's name, prefixed if the lake has a column of its own by that name."""
     free = name

@@ -24,6 +24,9 @@ from tillmere.sources.lines import read_silver, silver_table
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import Table, days_in
 
+# The silver columns that the customer table is computed from.
+CUSTOMER_SOURCES = ("customer_id", "customer_name", "segment", "country", "order_id", "order_date")
+
 
 def sales_table(spark: SparkSession, gold_path: str) -> Table:
     """The sales table in a gold folder."""
@@ -122,9 +125,14 @@ def load_gold(
     """
     load_sales(spark, silver_path, gold_path, days)
     as_of = load_customers(spark, silver_path, gold_path, as_of)
+    register_gold(spark, gold_path, days)
+    return as_of
+
+
+def register_gold(spark: SparkSession, gold_path: str, days: Collection[Day] | None = None) -> None:
+    """Register ``gold.sales`` and ``gold.customer``. ``days`` are the order days that changed, if they are known."""
     register(sales_table(spark, gold_path), "gold", "sales", days)
     register(customer_table(spark, gold_path), "gold", "customer")
-    return as_of
 
 
 @logged("gold sales refresh")

@@ -87,6 +87,18 @@ class Lake:
         """The folder of both gold tables."""
         return join_path(self.path, "gold")
 
+    def register_tables(self) -> None:
+        """Make the tables that exist known to the session's catalog, as they are now."""
+        tables = {
+            ("bronze", "sales"): bronze_table(self.spark, self.bronze_path),
+            ("silver", "sales"): silver_table(self.spark, self.silver_path),
+            ("gold", "sales"): sales_table(self.spark, self.gold_path),
+            ("gold", "customer"): customer_table(self.spark, self.gold_path),
+        }
+        for (database, name), table in tables.items():
+            if not table.is_new():
+                register(table, database, name)
+
     def loads(self) -> list[Load]:
         """All loads so far, oldest first."""
         return [load for load in map(Load, self._loads_folder.children()) if load.has_passed("files")]

@@ -9,17 +9,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.columns import CUSTOMER_SCHEMA, LINE_COLUMNS, PARTITION_COLUMNS, SOURCE_COLUMNS, TOTAL_ORDERS
+from tillmere.columns import (
+    CUSTOMER_SCHEMA,
+    LINE_COLUMNS,
+    MENDED_FROM,
+    PARTITION_COLUMNS,
+    SHIPMENT_COLUMNS,
+    SOURCE_COLUMNS,
+    TOTAL_ORDERS,
+)
 from tillmere.functions.dates import date_literal, parse_day, time_literal, to_instant, unpadded_text
 from tillmere.functions.numbers import total
 from tillmere.operators.joins import join_nulls_equal
-from tillmere.plans import bronze, gold, silver
+from tillmere.plans import bronze, gold, mending, silver
 from tillmere.plans.pipeline import run_pipeline
 from tillmere.session import settings
 from tillmere.sources import catalog, snapshot
 from tillmere.sources.exports import read_export
 from tillmere.sources.folders import join_path
-from tillmere.sources.landing import read_landing, restore_landing
+from tillmere.sources.landing import read_landing, scratch_landing
 from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze, read_silver, silver_table
 from tillmere.sources.scratch import materialize, scratch_path
 from tillmere.sources.tables import Table, listing_settings
@@ -28,7 +36,7 @@ from tillmere.sources.tables import Table, listing_settings
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze table after loading all deliveries from CSV files into an empty one."""
     bronze_path = scratch_path(spark, "bronze")
-    bronze.load_bronze(spark, _restored_landing(spark, folder), bronze_path)
+    bronze.load_bronze(spark, scratch_landing(snapshot.deliveries(spark, folder)), bronze_path)
     return bronze_table(spark, bronze_path).read().withColumn("execution_datetime", to_instant("execution_datetime"))
 
 
@@ -65,6 +73,16 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_table(spark, quarantine_path).read()
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that bronze gains when the lines that a strict load set aside are mended, with their file and line."""
+    deliveries = snapshot.deliveries(spark, folder)
+    bronze_path, quarantine_path = scratch_path(spark, "bronze"), scratch_path(spark, "quarantine")
+    bronze.load_strictly(deliveries, bronze_path, quarantine_path)
+    days = mending.replay_quarantine(deliveries, bronze_path, quarantine_path)
+    stored = mending.mended_table(spark, bronze_path).read(days)
+    return stored.dropna(subset=MENDED_FROM).select(MENDED_FROM, *SOURCE_COLUMNS)
+
+
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table built from all of bronze."""
     silver_path = scratch_path(spark, "silver")
@@ -184,7 +202,7 @@ def gold_sales_refresh(spark: SparkSession, folder: str, built_before: date | st
     lines, is_old = read_bronze(spark, bronze_path), _before("execution_datetime", built_before)
 
     def as_silver(rows: DataFrame) -> DataFrame:
-        return silver.newest_versions(silver.clean(rows.select(*SOURCE_COLUMNS)))
+        return silver.newest_values(silver.clean(rows), SHIPMENT_COLUMNS)
 
     gold.sales_table(spark, gold_path).replace(gold.shipments(as_silver(lines.where(is_old))))
     days = bronze.order_days(lines.where(~is_old))
@@ -208,7 +226,8 @@ def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def medallion_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after one run of all layers over the CSV files."""
-    lake = run_pipeline(read_landing(spark, _restored_landing(spark, folder)), scratch_path(spark, "lake"))
+    landing_path = scratch_landing(snapshot.deliveries(spark, folder))
+    lake = run_pipeline(read_landing(spark, landing_path), scratch_path(spark, "lake"))
     return gold.customer_table(spark, lake.gold_path).read()
 
 
@@ -225,12 +244,6 @@ def _before(time_column: str, day: date | str) -> Column:
     return F.col(time_column) < date_literal(parse_day(day)).cast("timestamp_ntz")
 
 
-def _restored_landing(spark: SparkSession, folder: str) -> str:
-    path = scratch_path(spark, "landing")
-    restore_landing(snapshot.deliveries(spark, folder), path)
-    return path
-
-
 def _stored_bronze(spark: SparkSession, folder: str) -> Table:
     table = bronze_table(spark, scratch_path(spark, "bronze"))
     table.append(read_bronze(spark, snapshot.bronze_path(spark, folder)))

@@ -35,6 +35,13 @@ def newest_versions(lines: DataFrame, *totals: Column) -> DataFrame:
     return latest_per_key(lines, LINE_KEY, VERSION_ORDER, *totals)
 
 
+def newest_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some source columns of ``newest_versions``. Those later in the version order can't matter, so aren't read."""
+    last = max((VERSION_ORDER.index(name) for name in names if name not in LINE_KEY), default=0)
+    deciding = VERSION_ORDER[: last + 1]
+    return latest_per_key(lines.select(*LINE_KEY, *deciding), LINE_KEY, deciding).select(*names)
+
+
 def without_surplus(silver: DataFrame, *totals: Column) -> DataFrame:
     """Silver rows without repeats and outdated versions. Dates that aren't real ISO days become null first."""
     return newest_versions(_with_iso_dates(silver, iso_date), *totals)

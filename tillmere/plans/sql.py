@@ -10,8 +10,11 @@ from tillmere.sources.sql import (
     NAMED_LINES,
     SOURCE_LIST,
     WHOLE_NUMBER,
+    lenient_day,
+    named_lines,
     newest,
     source_day,
+    with_numbers,
     with_source_dates,
     with_text_dates,
 )
@@ -77,19 +80,49 @@ COMPACTED_PARTITIONS = f"""
     GROUP BY order_date
 """
 
+REJECTION_REASON = f"""
+    CASE
+        WHEN NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",][^,]*|))*') THEN 'bad_quoting'
+        WHEN len(fields) <> len(names) THEN 'field_count'
+        WHEN order_id IS NULL OR product_id IS NULL OR order_date IS NULL OR sales IS NULL THEN 'missing_value'
+        WHEN NOT regexp_full_match(sales, {DECIMAL_NUMBER}) OR NOT regexp_full_match(row_id, {WHOLE_NUMBER})
+             OR row_id IS NOT NULL AND TRY_CAST(row_id AS BIGINT) IS NULL THEN 'bad_number'
+        WHEN {source_day("order_date")} IS NULL
+             OR ship_date IS NOT NULL AND {source_day("ship_date")} IS NULL THEN 'bad_date'
+    END
+"""
+
 REJECTED_LINES = f"""
-    SELECT line_id, file_path, line_text,
-           CASE
-               WHEN NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",][^,]*|))*') THEN 'bad_quoting'
-               WHEN len(fields) <> len(names) THEN 'field_count'
-               WHEN order_id IS NULL OR product_id IS NULL OR order_date IS NULL OR sales IS NULL THEN 'missing_value'
-               WHEN NOT regexp_full_match(sales, {DECIMAL_NUMBER}) OR NOT regexp_full_match(row_id, {WHOLE_NUMBER})
-                    OR row_id IS NOT NULL AND TRY_CAST(row_id AS BIGINT) IS NULL THEN 'bad_number'
-               WHEN {source_day("order_date")} IS NULL
-                    OR ship_date IS NOT NULL AND {source_day("ship_date")} IS NULL THEN 'bad_date'
-           END AS reason
-    FROM {NAMED_LINES}
-    WHERE reason IS NOT NULL
+    SELECT line_id, file_path, line_text, {REJECTION_REASON} AS reason FROM {NAMED_LINES} WHERE reason IS NOT NULL
+"""
+
+MENDED_LINES = f"""
+    WITH separated AS (
+        SELECT line_id, file_id,
+               CASE
+                   WHEN reason = 'field_count' AND NOT contains(line_text, '"')
+                        AND len(string_split(line_text, ';')) > len(string_split(line_text, ','))
+                   THEN '"' || replace(line_text, ';', '","') || '"'
+                   ELSE line_text
+               END AS line_text
+        FROM ({REJECTED_LINES}) JOIN source_files USING (file_path)
+    ), mended AS (
+        SELECT * REPLACE (
+            trim(row_id, ' ') AS row_id,
+            CASE
+                WHEN regexp_full_match(sales, ' *[+-]?[0-9]+,[0-9][0-9]? *') THEN replace(trim(sales, ' '), ',', '.')
+                WHEN regexp_full_match(sales, ' *[+-]?[0-9][0-9]?[0-9]?(,[0-9][0-9][0-9])+[.][0-9]+ *')
+                THEN replace(trim(sales, ' '), ',', '')
+                ELSE trim(sales, ' ')
+            END AS sales,
+            coalesce(strftime({lenient_day("order_date")}, '%d/%m/%Y'), order_date) AS order_date,
+            coalesce(strftime({lenient_day("ship_date")}, '%d/%m/%Y'), ship_date) AS ship_date
+        )
+        FROM {named_lines("separated")}
+    ), sound AS (
+        SELECT * FROM mended WHERE {REJECTION_REASON} IS NULL
+    )
+    SELECT file_path || ':' || line_id AS mended_from, {SOURCE_LIST} FROM {with_numbers("sound")}
 """
 
 LOADED_SILVER = f"""

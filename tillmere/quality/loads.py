@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.columns import CRITICAL_COLUMNS, DATE_COLUMNS, LINEAGE_COLUMNS, SOURCE_COLUMNS
-from tillmere.functions.dates import SOURCE_DATE_SHAPE, source_date
+from tillmere.functions.dates import SOURCE_DATE_SHAPE, lenient_reading, source_date
 from tillmere.functions.names import folder_of
 from tillmere.functions.numbers import total
 from tillmere.session import logged
@@ -14,14 +14,6 @@ from tillmere.sources.tables import Table
 # The greatest delay in days of each band. Anything later is 'over_180'.
 DELAY_BANDS = {"future": -1, "0-7": 7, "8-30": 30, "31-180": 180}
 
-# Other ways to write a day, with an optional time after it, and the groups that hold its year, month and day.
-_THEN_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
-OTHER_DATE_FORMS = {
-    "slashes": (rf"\A *([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
-    "dots": (rf"\A *([0-9]{{1,2}})\.([0-9]{{1,2}})\.([0-9]{{4}}){_THEN_TIME} *\z", (3, 2, 1)),
-    "iso": (rf"\A *([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_THEN_TIME} *\z", (1, 2, 3)),
-}
-
 # A load is compared with the median of its sender's last loads, once there are enough of them.
 COMPARED_LOADS = 8
 MIN_COMPARED_LOADS = 3
@@ -50,12 +42,8 @@ def recoverable_dates(bronze: DataFrame) -> DataFrame:
     ``form`` and ``recovered_date`` are null if there is none. The layers never guess; this shows what is at stake.
     """
     texts = bronze.groupBy(F.col("order_date").alias("raw_text")).agg(F.count("*").alias("row_count"))
-    readings = []
-    for form, (pattern, groups) in OTHER_DATE_FORMS.items():
-        day = F.concat_ws("-", *[F.regexp_extract("raw_text", pattern, group) for group in groups]).try_cast("date")
-        readings.append(F.when(F.year(day) > 0, F.struct(F.lit(form).alias("form"), day.alias("recovered_date"))))
     unreadable = texts.where(F.col("raw_text").isNotNull() & source_date("raw_text").isNull())
-    return unreadable.withColumn("reading", F.coalesce(*readings)).select("raw_text", "reading.*", "row_count")
+    return unreadable.withColumn("reading", lenient_reading("raw_text")).select("raw_text", "reading.*", "row_count")
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:

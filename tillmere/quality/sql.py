@@ -12,6 +12,7 @@ from tillmere.sources.sql import (
     SPLIT_LINES,
     WHOLE_NUMBER,
     folder,
+    lenient_day,
     source_day,
 )
 
@@ -161,12 +162,7 @@ RECOVERED_DATES = f"""
            END AS form,
            recovered_date, count(*) AS row_count
     FROM (
-        SELECT order_date AS raw_text,
-               regexp_replace(trim(raw_text, ' '), '[ T][0-9][0-9]?:[0-9][0-9](:[0-9][0-9])?$', '') AS day_text,
-               CAST(try_strptime(day_text, ['%d/%m/%Y', '%d.%m.%Y', '%Y-%m-%d']) AS DATE) AS parsed,
-               CASE WHEN year(parsed) > 0 AND regexp_full_match(day_text, '[0-9./-]*[0-9][0-9][0-9][0-9][0-9./-]*')
-                   THEN parsed
-               END AS recovered_date
+        SELECT order_date AS raw_text, {lenient_day("order_date")} AS recovered_date
         FROM bronze_lines
         WHERE order_date IS NOT NULL AND {source_day("order_date")} IS NULL
     )

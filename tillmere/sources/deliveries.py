@@ -81,8 +81,7 @@ class Deliveries(ABC):
             F.transform(known_names, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
         )
         record = leading_fields("line_text", max(self._last_field_nos.values(), default=1))
-        # Behind a generator, a line is parsed once; a plain column would be copied into every filter on a field.
-        parsed = self.filled_lines().join(layouts, "file_id").withColumn("record", F.explode(F.array(record)))
+        parsed = self.filled_lines().join(layouts, "file_id").withColumn("record", computed_once(record))
         return parsed.withColumn("fields", F.array("record.*")).drop("record")
 
     def value(self, name: str) -> Column:
@@ -94,6 +93,10 @@ class Deliveries(ABC):
             return F.lit(None).cast("string")
         return F.get("fields", F.get("positions", self.column_names.index(name)))
 
+    def records(self) -> DataFrame:
+        """The lines that aren't blank, with a column of text for each of ``column_names``."""
+        return self.lines().select([self.value(name).alias(name) for name in self.column_names])
+
     def line_counts(self) -> DataFrame:
         """One row per ``folder`` with ``source_rows``, the number of its lines that aren't blank."""
         files = self.files.join(self._lines_per_file(), "file_id", "left")
@@ -125,6 +128,11 @@ class ArchivedDeliveries(Deliveries):
         return self.archived_lines
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row. A plain column's expression is copied into every filter on it."""
+    return F.explode(F.array(value))
+
+
 def standard_names() -> Column:
     """The standard names of the fields of a ``header_line``, in its order."""
     return F.transform(all_fields("header_line"), standard_header)

@@ -6,11 +6,13 @@ from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Like Spark, take names that start with an underscore or a dot for bookkeeping rather than data.
 VISIBLE_NAMES = "[^_.]*"
 # Unless told otherwise, a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+FILES_PER_BATCH = 10_000
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -18,6 +20,11 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, oldest first. A backlog comes in bounded batches, so a stop loses little."""
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""

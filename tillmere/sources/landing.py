@@ -3,20 +3,22 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.functions.csv_lines import is_blank
 from tillmere.functions.dates import to_lake_time
 from tillmere.session import settings
 from tillmere.sources.deliveries import Deliveries
-from tillmere.sources.folders import ANY_FILE_AGE, Location, join_path
-from tillmere.sources.scratch import materialize
+from tillmere.sources.folders import FILES_PER_BATCH, Location, file_stream, join_path
+from tillmere.sources.scratch import materialize, scratch_path
 from tillmere.sources.tables import PARTITIONED_WRITE_SETTINGS, listing_settings
 
 # A restored landing area keeps the original paths and arrival times of its files in this table.
 MANIFEST = "_manifest/files"
 LINES_PER_PIECE = 1_000_000
+# Up to this many files are picked out of a landing area by name, and more by when they were written.
+MAX_NAMED_FILES = 10_000
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
@@ -25,7 +27,7 @@ _ROWS_PER_TASK = 2**33
 
 @dataclass(frozen=True)
 class LandedDeliveries(Deliveries):
-    """Deliveries in a landing area, where a file's id is its URI. Only the selected files are opened."""
+    """Deliveries in a landing area, where a file's id is its URI and ``written_at`` its modification time."""
 
     text: DataFrame
 
@@ -48,15 +50,22 @@ class LandedDeliveries(Deliveries):
 
     @cached_property
     def _numbered_lines(self) -> DataFrame:
-        """All lines of the selected files. Their list is no longer than the one that Spark holds for any scan."""
-        uri = F.col("_metadata.file_path")
-        selected = self.text.where(uri.isin([file.file_id for file in self.files.select("file_id").collect()]))
+        """All lines of the selected files, and possibly of others that were written at about the same time."""
+        uri, selected = F.col("_metadata.file_path"), self.text.where(self._may_be_selected())
         # A split has fewer lines than twice its bytes, so these ids rise within a file, and 0 is the header.
         line_id = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
         numbered = selected.select(uri.alias("file_id"), line_id.alias("line_id"), F.col("value").alias("line_text"))
         # The union hands the scan over to the caller's session; it keeps the split size of its own.
         return self.spark.range(0).toDF("line_id").unionByName(numbered, allowMissingColumns=True)
 
+    def _may_be_selected(self) -> Column:
+        """A condition that Spark applies to the listing, so that the files of earlier loads aren't opened."""
+        names = [file.file_id for file in self.files.select("file_id").take(MAX_NAMED_FILES + 1)]
+        if len(names) <= MAX_NAMED_FILES:
+            return F.col("_metadata.file_path").isin(names)
+        first, last = self.files.agg(F.unix_micros(F.min("written_at")), F.unix_micros(F.max("written_at"))).first()
+        return F.unix_micros("_metadata.file_modification_time").between(first, last)
+
 
 def read_landing(spark: SparkSession, path: str, files: DataFrame | None = None) -> LandedDeliveries:
     """The files below a folder, named by their paths within it. Names that start with _ or a dot are skipped.
@@ -67,16 +76,18 @@ def read_landing(spark: SparkSession, path: str, files: DataFrame | None = None)
     if files is None:
         with settings(spark, listing_settings(spark)):
             files = _describe(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path), root)
-    text = _scanning_session(spark).read.text(path, recursiveFileLookup=True)
+    # Senders end lines in any way. In an archived line, a carriage return is text.
+    line_end = "\n" if _is_restored(root) else None
+    text = _scanning_session(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
     # Spark takes a listing to be as large as the files in it. Stored, it is known to be small enough to broadcast.
     return LandedDeliveries(materialize(files, "files"), text)
 
 
-def stream_landing(spark: SparkSession, path: str) -> DataFrame:
+def stream_landing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files below a folder as a stream, each listed once however old it is. Their content isn't read."""
     root = _existing(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return _describe(reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).load(path), root)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
+    return _describe(reader.option("recursiveFileLookup", True).load(path), root)
 
 
 def restore_landing(deliveries: Deliveries, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -107,6 +118,13 @@ def restore_landing(deliveries: Deliveries, path: str, lines_per_piece: int = LI
         text.write.mode("append").partitionBy("file_id", "piece").option("maxRecordsPerFile", 0).text(path)
 
 
+def scratch_landing(deliveries: Deliveries) -> str:
+    """The path of a landing area in scratch space, restored from archived deliveries."""
+    path = scratch_path(deliveries.spark, "landing")
+    restore_landing(deliveries, path)
+    return path
+
+
 def _existing(spark: SparkSession, path: str) -> Location:
     root = Location(spark, path)
     if not root.exists():
@@ -114,21 +132,25 @@ def _existing(spark: SparkSession, path: str) -> Location:
     return root
 
 
+def _is_restored(root: Location) -> bool:
+    return not root.is_file() and (root / MANIFEST).exists()
+
+
 def _describe(listing: DataFrame, root: Location) -> DataFrame:
-    """``file_id``, ``file_path`` and ``arrived_at`` of listed files; in a restored area, those of their originals."""
+    """Listed files as ``LandedDeliveries`` wants them. Restored ones have their originals' paths and arrival times."""
     relative_path = F.substr("path", F.lit(len(root.qualified()) + 2))
     files = listing.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.coalesce(F.nullif(relative_path, F.lit("")), F.lit(root.name)).alias("file_path"),
         to_lake_time("modificationTime").alias("arrived_at"),
+        F.col("modificationTime").alias("written_at"),
     )
-    manifest = root / MANIFEST
-    if root.is_file() or not manifest.exists():
+    if not _is_restored(root):
         return files
-    originals = root.spark.read.parquet(manifest.path).select(
+    originals = root.spark.read.parquet((root / MANIFEST).path).select(
         F.concat(F.lit("file_id="), "file_id").alias("folder"), "file_path", "arrived_at"
     )
-    pieces = files.select("file_id", F.substring_index("file_path", "/", 1).alias("folder"))
+    pieces = files.select("file_id", "written_at", F.substring_index("file_path", "/", 1).alias("folder"))
     return pieces.join(originals, "folder").drop("folder")
 
 

@@ -21,7 +21,7 @@ from tillmere.columns import (
 )
 from tillmere.functions.dates import Day, is_one_of, iso_date, source_date, to_lake_time
 from tillmere.functions.names import column, standard_name
-from tillmere.sources.folders import ANY_FILE_AGE
+from tillmere.sources.folders import FILES_PER_BATCH, file_stream
 from tillmere.sources.layouts import YearMonthDay
 from tillmere.sources.tables import Table
 
@@ -58,13 +58,13 @@ def read_silver(spark: SparkSession, path: str, days: Collection[Day] | None = N
     return _read_lines(silver_table(spark, path), days)
 
 
-def stream_lines(table: Table) -> DataFrame:
+def stream_lines(table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The standard columns of the files that are added to bronze or silver, as a stream.
 
     When a job rewrites a file, the old one may vanish unread, and its rows arrive again in the new one. The streaming
     jobs that keep silver and gold are indifferent to that.
     """
-    reader = table.spark.readStream.schema(table.schema).options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
+    reader = file_stream(table.spark, files_per_batch).schema(table.schema).option("ignoreMissingFiles", True)
     return reader.parquet(table.path).select(*LINE_COLUMNS)
 
 

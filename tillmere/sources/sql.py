@@ -21,6 +21,14 @@ def iso_day(text: str) -> str:
     return _day_in_form(text, "%Y-%m-%d")
 
 
+def lenient_day(text: str) -> str:
+    """The date in text that may be unpadded, dotted or ISO, and may carry a time and surrounding spaces."""
+    day_text = f"regexp_replace(trim({text}, ' '), '[ T][0-9][0-9]?:[0-9][0-9](:[0-9][0-9])?$', '')"
+    parsed = f"CAST(try_strptime({day_text}, ['%d/%m/%Y', '%d.%m.%Y', '%Y-%m-%d']) AS DATE)"
+    has_full_year = f"regexp_full_match({day_text}, '[0-9./-]*[0-9][0-9][0-9][0-9][0-9./-]*')"
+    return f"CASE WHEN year({parsed}) > 0 AND {has_full_year} THEN {parsed} END"
+
+
 def _day_in_form(text: str, form: str) -> str:
     parsed = f"try_strptime({text}, '{form}')"
     return f"CASE WHEN strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0 THEN CAST({parsed} AS DATE) END"
@@ -64,38 +72,45 @@ def with_source_dates(rows: str) -> str:
     )"""
 
 
-HEADER_FIELDS = f"""(
-    SELECT *, replace(lower(header_name), ' ', '_') AS column_name
-    FROM (
-        SELECT file_id, arrived_at, CAST(generate_subscripts(names, 1) AS INT) AS field_no, unnest(names) AS header_name
-        FROM (SELECT *, {fields("header_line")} AS names FROM source_files)
-    )
-)"""
+def split_lines(lines: str) -> str:
+    """The lines of a relation like source_lines that aren't blank, with their fields and their header's names."""
+    return f"""(
+        SELECT line_id, file_id, file_path, line_text, {fields("line_text")} AS fields,
+               [replace(lower(name), ' ', '_') FOR name IN {fields("header_line")}] AS names
+        FROM {lines} JOIN source_files USING (file_id)
+        WHERE trim(line_text, ' ') <> ''
+    )"""
 
-SPLIT_LINES = f"""(
-    SELECT line_id, file_id, file_path, line_text, {fields("line_text")} AS fields,
-           [replace(lower(name), ' ', '_') FOR name IN {fields("header_line")}] AS names
-    FROM source_lines JOIN source_files USING (file_id)
-    WHERE trim(line_text, ' ') <> ''
-)"""
 
-NAMED_LINES = f"""(
-    SELECT *, {", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in SOURCE_COLUMNS)}
-    FROM {SPLIT_LINES}
-)"""
+def named_lines(lines: str) -> str:
+    """``split_lines`` with the text of each source column."""
+    values = ", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in SOURCE_COLUMNS)
+    return f"(SELECT *, {values} FROM {split_lines(lines)})"
 
-DELIVERED_ROWS = f"""(
-    SELECT {SOURCE_LIST}, file_path
-    FROM (
+
+def with_numbers(rows: str) -> str:
+    """A relation with row_id and sales parsed from text."""
+    return f"""(
         SELECT * REPLACE (
             CASE WHEN regexp_full_match(row_id, {WHOLE_NUMBER}) THEN TRY_CAST(row_id AS BIGINT) END AS row_id,
-            CASE WHEN regexp_full_match(sales, {DECIMAL_NUMBER}) THEN TRY_CAST(sales AS DOUBLE) END AS sales,
-            {folder("file_path")} AS file_path
+            CASE WHEN regexp_full_match(sales, {DECIMAL_NUMBER}) THEN TRY_CAST(sales AS DOUBLE) END AS sales
         )
-        FROM {NAMED_LINES}
+        FROM {rows}
+    )"""
+
+
+HEADER_FIELDS = f"""(
+    SELECT *, replace(lower(header_name), ' ', '_') AS column_name
+    FROM (
+        SELECT file_id, arrived_at, CAST(generate_subscripts(names, 1) AS INT) AS field_no, unnest(names) AS header_name
+        FROM (SELECT *, {fields("header_line")} AS names FROM source_files)
     )
 )"""
 
+SPLIT_LINES = split_lines("source_lines")
+NAMED_LINES = named_lines("source_lines")
+DELIVERED_ROWS = f"(SELECT {SOURCE_LIST}, {folder('file_path')} AS file_path FROM {with_numbers(NAMED_LINES)})"
+
 FOLDER_LINE_COUNTS = f"""(
     SELECT {folder("file_path")} AS folder, count(*) FILTER (trim(line_text, ' ') <> '') AS source_rows
     FROM source_files LEFT JOIN source_lines USING (file_id)

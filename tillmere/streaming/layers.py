@@ -11,6 +11,7 @@ from tillmere.plans.bronze import bronze_rows
 from tillmere.plans.gold import line_shipments, sales_table
 from tillmere.plans.silver import merge_into_silver, with_silver_lineage
 from tillmere.sources.deliveries import Deliveries
+from tillmere.sources.folders import FILES_PER_BATCH
 from tillmere.sources.landing import read_landing, stream_landing
 from tillmere.sources.lines import bronze_table
 from tillmere.sources.tables import days_in
@@ -26,7 +27,9 @@ def ingest_bronze(deliveries: Deliveries, bronze_path: str) -> DataStreamWriter:
     return for_each_batch(bronze_rows(deliveries, to_lake_time(F.current_timestamp())), append)
 
 
-def follow_landing(spark: SparkSession, source_path: str, bronze_path: str) -> DataStreamWriter:
+def follow_landing(
+    spark: SparkSession, source_path: str, bronze_path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamWriter:
     """Append each file that appears in a landing area to bronze, exactly once.
 
     Headers are read batch by batch, so a sender may add a column while the job runs.
@@ -37,7 +40,7 @@ def follow_landing(spark: SparkSession, source_path: str, bronze_path: str) -> D
         table = bronze_table(files.sparkSession, bronze_path).recover()
         table.append(bronze_rows(deliveries, time_literal(utc_now())), change)
 
-    return for_each_batch(stream_landing(spark, source_path), append)
+    return for_each_batch(stream_landing(spark, source_path, files_per_batch), append)
 
 
 def maintain_silver(bronze: DataFrame, silver_path: str) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """The streaming jobs, run on a snapshot.
 
-Each query replays a whole table in the order in which it was loaded, restarting the job between instalments, and
-returns the table that the job has stored by the end.
+Each query streams all of its input and returns the table that the job has stored by the end. Tables are replayed in
+the order in which they were loaded, and the job is restarted between instalments.
 """
 
 from functools import partial
@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmere.columns import SOURCE_COLUMNS
+from tillmere.columns import CRITICAL_COLUMNS, SHIPMENT_COLUMNS, SOURCE_COLUMNS
 from tillmere.functions.dates import to_instant
 from tillmere.plans import gold
 from tillmere.session import STATE_STORE_SETTINGS, settings
 from tillmere.sources import snapshot
 from tillmere.sources.deliveries import ArchivedDeliveries
+from tillmere.sources.landing import scratch_landing
 from tillmere.sources.lines import bronze_table, silver_table
 from tillmere.sources.scratch import scratch_path
 from tillmere.streaming import customers, daily_sales, layers, monitors
-from tillmere.streaming.batches import replay
+from tillmere.streaming.batches import replay, run_available
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +34,15 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_table(spark, path).read().withColumn("execution_datetime", to_instant("execution_datetime"))
 
 
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, without its load times, after following a landing area that holds all deliveries as CSV files."""
+    archive, path = snapshot.deliveries(spark, folder), scratch_path(spark, "bronze")
+    table = bronze_table(spark, path).recover()
+    writer = layers.follow_landing(spark, scratch_landing(archive), path)
+    run_available(writer, scratch_path(spark, "checkpoint"))
+    return table.read().drop("execution_datetime")
+
+
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after merging a stream of all bronze rows."""
     path = scratch_path(spark, "silver")
@@ -43,15 +53,17 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table after a stream of all silver rows."""
     path = scratch_path(spark, "gold")
-    replay(snapshot.silver(spark, folder), _load_order(), partial(layers.maintain_sales, gold_path=path))
+    silver = snapshot.silver(spark, folder).select(*SHIPMENT_COLUMNS, "execution_datetime")
+    replay(silver, _load_order(), partial(layers.maintain_sales, gold_path=path))
     return gold.with_text_date(gold.sales_table(spark, path).read())
 
 
 def stream_gold_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after a stream of all silver rows."""
     path = scratch_path(spark, "gold")
+    silver = snapshot.silver(spark, folder).select(*gold.CUSTOMER_SOURCES, "execution_datetime")
     with settings(spark, STATE_STORE_SETTINGS):
-        replay(snapshot.silver(spark, folder), _load_order(), partial(customers.maintain_customers, gold_path=path))
+        replay(silver, _load_order(), partial(customers.maintain_customers, gold_path=path))
     return gold.customer_table(spark, path).read()
 
 
@@ -65,7 +77,8 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The faults of each day's loads after a stream of all bronze rows."""
     path = scratch_path(spark, "load-quality")
-    replay(snapshot.bronze(spark, folder), _load_order(), partial(monitors.watch_quality, path=path))
+    bronze = snapshot.bronze(spark, folder).select(*CRITICAL_COLUMNS, "execution_datetime")
+    replay(bronze, _load_order(), partial(monitors.watch_quality, path=path))
     return monitors.quality_table(spark, path).read()
 
 
