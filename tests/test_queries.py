@@ -56,12 +56,15 @@ EXACT_QUERIES = {
     quality.partition_gaps: quality_sql.COUNTRY_GAPS,
     quality.duplicate_key_report: quality_sql.DUPLICATE_KEYS,
     quality.line_revision_log: quality_sql.LINE_REVISIONS,
+    quality.incomplete_key_audit: quality_sql.DISPLACED_ROWS,
+    quality.redated_line_audit: quality_sql.REDATED_LINES,
     quality.customer_attribute_conflicts: quality_sql.ATTRIBUTE_CONFLICTS,
     quality.customer_name_split_audit: quality_sql.DAMAGED_NAMES,
     reports.order_totals: reports_sql.ORDER_TOTALS,
     reports.daily_sales_windows: reports_sql.DAILY_SALES_WINDOWS,
     reports.sales_rollup: reports_sql.SALES_ROLLUP,
     reports.monthly_sales_growth: reports_sql.MONTHLY_GROWTH,
+    reports.sales_restatement_report: reports_sql.SALES_RESTATEMENTS,
     reports.customer_sales_windows: reports_sql.CUSTOMER_SALES_WINDOWS,
     reports.customer_history: reports_sql.CUSTOMER_HISTORY,
     reports.customer_identity_groups: reports_sql.IDENTITY_GROUPS,

@@ -34,7 +34,7 @@ def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
     is_past = F.col("order_date") <= date_literal(cutoff)
     known = materialize(purchases.groupBy(PURCHASE).agg(F.bool_or(is_past).alias("owned")), "purchases")
     owned = known.where("owned").select(PURCHASE)
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned_products"))
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_products")), "customers")
     contents = order_contents(purchases.where(is_past))
     chart = _chart(contents, owned)
 

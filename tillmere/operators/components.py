@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Chains shrink geometrically and the
-number of edges never grows. Neighbours are reduced with ``min`` and joined back, never collected, so a node may have
-any number of them.
+number of edges never grows. Neighbours are reduced with ``min``, stored and joined back, never collected, so a node
+may have any number of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmere.operators.joins import with_group_totals
 from tillmere.sources.scratch import materialize
 
 
@@ -27,15 +28,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node in its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(least, F.col("low") == F.col("node"), "left")
+    moved = edges.join(materialize(least, "least"), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its lesser neighbours, to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    with_least = with_group_totals(edges, ["high"], F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -15,6 +15,15 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_key), condition, how).drop(*right_key.values())
 
 
+def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over all rows of a key to each of them. The rows are read twice, so they should be stored.
+
+    A window would bring a hot key into one task. So would a plain join with the aggregate: Spark splits a skewed
+    join only if both sides come straight from a shuffle. Stored first, the totals do, or are known to be small.
+    """
+    return join_nulls_equal(rows, materialize(rows.groupBy(*key).agg(*totals), "totals"), key)
+
+
 def rows_of_groups(rows: DataFrame, key: Sequence[str], having: Column) -> DataFrame:
     """All rows of the keys for which the aggregate ``having`` is true.
 

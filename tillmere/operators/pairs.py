@@ -13,6 +13,7 @@ Listing the pairs of a basket is quadratic, so it is only done for blocks of bou
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmere.operators.joins import rows_of_groups
 from tillmere.sources.scratch import materialize
 
 BLOCK_SIZE = 256
@@ -24,8 +25,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
 
     ``contents`` is read several times, so it should be stored.
     """
-    common_items = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    common = contents.join(common_items, "item", "left_semi")
+    common = rows_of_groups(contents, ["item"], F.count("*") >= min_baskets)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > block_size), "oversized")
     if oversized.isEmpty():
@@ -80,7 +80,7 @@ def _largest_baskets(contents: DataFrame, count: int) -> DataFrame:
 
 def _add_set_aside(met: DataFrame, set_aside: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts of the pairs that met with the baskets in which one of the two was set aside."""
-    per_item = set_aside.groupBy("item").agg(F.collect_list("basket"))
+    per_item = materialize(set_aside.groupBy("item").agg(F.collect_list("basket")), "per-item")
     unchecked = F.array_distinct(F.flatten(F.array_compact(F.array("aside_a", "aside_b"))))
     candidates = materialize(
         met.join(per_item.toDF("item_a", "aside_a"), "item_a", "left")

@@ -120,9 +120,8 @@ def load_strictly(deliveries: Deliveries, bronze_path: str, quarantine_path: str
     rejected = F.when(~is_sound, F.struct(quarantine.schema.names)).alias("rejected")
     lines = new.lines().withColumn("reason", rejection_reason(new))
     with materialized(lines.select(accepted, rejected), "sorted-out") as sorted_out:
-        quarantined = quarantine.read().select(folder_of("file_path").alias("folder")).distinct()
         broken = sorted_out.dropna(subset="rejected").select("rejected.*")
-        quarantine.append(broken.join(quarantined, _is_in_folder(), "left_anti"))
+        quarantine.append(broken.join(_folders_in(quarantine), _is_in_folder(), "left_anti"))
         return bronze.append(sorted_out.dropna(subset="accepted").select("accepted.*"))
 
 
@@ -195,6 +194,10 @@ def _not_loaded(deliveries: Deliveries, bronze: Table) -> Deliveries:
     return deliveries.matching(loaded, _is_in_folder(), "left_anti")
 
 
+def _folders_in(quarantine: Table) -> DataFrame:
+    return materialize(quarantine.read().select(folder_of("file_path").alias("folder")).distinct(), "quarantined")
+
+
 def _into_files(rows_per_file: int, rows: DataFrame) -> DataFrame:
     """Send a partition to one task, and deal a large one out to as many as it needs files.
 

@@ -113,6 +113,16 @@ def line_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     return versions.revisions(snapshot.bronze(spark, folder))
 
 
+def incomplete_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze rows that silver drops because their key has a null and so equals that of another row."""
+    return versions.displaced_rows(snapshot.bronze(spark, folder))
+
+
+def redated_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that an order holds under several order dates in silver, and the sales counted twice for it."""
+    return versions.redated_lines(current_lines(snapshot.silver(spark, folder)))
+
+
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that the customer table splits over several rows."""
     return customers.attribute_conflicts(snapshot.silver(spark, folder))

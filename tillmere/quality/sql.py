@@ -8,11 +8,13 @@ from tillmere.sources.sql import (
     DECIMAL_NUMBER,
     FOLDER_LINE_COUNTS,
     HEADER_FIELDS,
+    LINE_KEY_LIST,
     SOURCE_LIST,
     SPLIT_LINES,
     WHOLE_NUMBER,
     folder,
     lenient_day,
+    newest,
     source_day,
 )
 
@@ -318,6 +320,29 @@ LINE_REVISIONS = f"""
     QUALIFY previous_row_id IS NOT NULL
 """
 
+DISPLACED_ROWS = f"""
+    SELECT {LINE_KEY_LIST}, row_id, customer_id, sales, first_value(row_id) OVER line AS kept_row_id,
+           first_value(customer_id) OVER line IS DISTINCT FROM customer_id AS is_other_customer
+    FROM {newest(DATED_BRONZE, key=f"{LINE_KEY_LIST}, row_id")}
+    WHERE order_id IS NULL OR product_id IS NULL OR order_date IS NULL
+    WINDOW line AS (PARTITION BY {LINE_KEY_LIST} ORDER BY row_id DESC NULLS LAST)
+    QUALIFY row_number() OVER line > 1
+"""
+
+REDATED_LINES = f"""
+    SELECT order_id, product_id, max(order_date) FILTER (age = 1) AS newest_order_date, count(*) AS date_count,
+           coalesce(sum(sales) FILTER (age > 1), 0) AS surplus_sales
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id, product_id ORDER BY row_id DESC NULLS LAST, order_date DESC NULLS LAST
+        ) AS age
+        FROM {CURRENT_LINES}
+    )
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+    GROUP BY order_id, product_id
+    HAVING count(*) > 1
+"""
+
 ATTRIBUTE_CONFLICTS = f"""
     SELECT customer_id, count(*) AS gold_rows,
            count(DISTINCT [customer_first_name, customer_last_name]) AS name_variants,

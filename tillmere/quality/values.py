@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.columns import LINE_KEY
+from tillmere.operators.joins import with_group_totals
 from tillmere.sources.scratch import materialize
 
 # Runs of spaces, tabs and no-break spaces.
@@ -43,12 +44,13 @@ def sales_outliers(lines: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
     """
     is_judged = F.col("product_id").isNotNull() & (F.col("sales") > 0) & (F.col("sales") < float("inf"))
     amounts = materialize(lines.where(is_judged).select(*LINE_KEY, "sales"), "amounts")
-    products = amounts.groupBy("product_id").agg(
+    judged = with_group_totals(
+        amounts,
+        ["product_id"],
         F.count("*").alias("line_count"),
         F.avg(F.ln("sales")).alias("centre"),
         F.greatest(F.stddev_pop(F.ln("sales")), F.lit(MIN_SPREAD)).alias("spread"),
-    )
-    judged = amounts.join(products.where(F.col("line_count") >= MIN_PRODUCT_LINES), "product_id")
+    ).where(F.col("line_count") >= MIN_PRODUCT_LINES)
     deviation = (F.ln("sales") - F.col("centre")) / F.col("spread")
     return judged.where(F.abs(deviation) >= deviations).select(
         *LINE_KEY, "sales", F.exp("centre").alias("usual_sales"), deviation.alias("deviation")

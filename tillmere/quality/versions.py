@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER
 from tillmere.functions.dates import source_date
-from tillmere.operators.joins import rows_of_groups
+from tillmere.functions.numbers import total
+from tillmere.operators.joins import rows_of_groups, with_group_totals
 from tillmere.operators.latest import latest_per_key
 from tillmere.operators.ranking import with_previous
+from tillmere.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("ship_date", "ship_mode", "customer_id", "city", "sales")
+VERSION_KEY = (*LINE_KEY, "row_id")
 
 
 def duplicate_keys(silver: DataFrame) -> DataFrame:
@@ -37,17 +40,56 @@ def revisions(bronze: DataFrame) -> DataFrame:
     """One row per correction of a line, naming the tracked columns that differ from the version before it."""
     # A day has just one valid spelling, so the corrected lines can be found before any date is parsed.
     corrected = rows_of_groups(bronze.select(*SOURCE_COLUMNS), LINE_KEY, F.min("row_id") < F.max("row_id"))
-    lines = corrected.withColumns({name: source_date(name) for name in DATE_COLUMNS})
-    version_key = [*LINE_KEY, "row_id"]
-    versions = latest_per_key(lines.dropna(subset=version_key), version_key, []).select(*version_key, *TRACKED_COLUMNS)
+    versions = _versions(corrected).dropna(subset=VERSION_KEY).select(*VERSION_KEY, *TRACKED_COLUMNS)
     chained = with_previous(versions, LINE_KEY, "row_id", ["row_id", *TRACKED_COLUMNS])
     previous = F.col("previous")
     changed = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in TRACKED_COLUMNS]
     return chained.where(previous.isNotNull()).select(
-        *version_key,
+        *VERSION_KEY,
         previous["row_id"].alias("previous_row_id"),
         F.concat_ws(",", *changed).alias("changed_columns"),
         previous["sales"].alias("previous_sales"),
         "sales",
         F.col("is_last").alias("is_current"),
     )
+
+
+def displaced_rows(bronze: DataFrame) -> DataFrame:
+    """The rows that silver drops for sharing an incomplete key with a row of a higher ``row_id``.
+
+    Nulls in the key count as equal, so a day's lines of one product without an order id pass for versions of one
+    line. Where ``is_other_customer``, it is most likely a sale that was lost rather than corrected.
+    """
+    has_gap = F.col("order_id").isNull() | F.col("product_id").isNull() | F.col("order_date").isNull()
+    versions = materialize(_versions(bronze).where(has_gap).select(*VERSION_KEY, "customer_id", "sales"), "versions")
+    compared = with_group_totals(versions, LINE_KEY, F.max(F.struct("row_id", "customer_id")).alias("kept"))
+    kept = F.col("kept")
+    return compared.where(~kept["row_id"].eqNullSafe(F.col("row_id"))).select(
+        *versions.columns,
+        kept["row_id"].alias("kept_row_id"),
+        (~kept["customer_id"].eqNullSafe(F.col("customer_id"))).alias("is_other_customer"),
+    )
+
+
+def redated_lines(lines: DataFrame) -> DataFrame:
+    """The products that an order holds under several order dates, null being one, from its current ``lines``.
+
+    The date is part of a line's key, so a correction of the date adds a line instead of replacing one.
+    ``surplus_sales`` is what all but the newest of them add to every total.
+    """
+    order_product = ["order_id", "product_id"]
+    named = materialize(lines.dropna(subset=order_product).select(*VERSION_KEY, "sales"), "lines")
+    repeated = materialize(rows_of_groups(named, order_product, F.count("*") > 1), "repeated")
+    newest_date = F.max(F.struct("row_id", "order_date"))["order_date"].alias("newest_order_date")
+    is_surplus = ~F.col("order_date").eqNullSafe(F.col("newest_order_date"))
+    return (
+        with_group_totals(repeated, order_product, newest_date)
+        .groupBy(*order_product, "newest_order_date")
+        .agg(F.count("*").alias("date_count"), total(F.when(is_surplus, F.col("sales"))).alias("surplus_sales"))
+    )
+
+
+def _versions(bronze: DataFrame) -> DataFrame:
+    """One row per line and ``row_id``, with parsed dates."""
+    lines = bronze.select(*SOURCE_COLUMNS).withColumns({name: source_date(name) for name in DATE_COLUMNS})
+    return latest_per_key(lines, VERSION_KEY, [])

@@ -64,7 +64,7 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     )
     links = join_nulls_equal(sightings, holders.where(F.col("ids") > 1), ["clue", "postal_code"])
     roots = component_roots(links.select("customer_id", "least_id")).toDF("customer_id", "group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    sizes = materialize(roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")), "sizes")
     grouped = roots.join(sizes, "group_id").unionByName(sizes.withColumn("customer_id", F.col("group_id")))
     return (
         known.select("customer_id")

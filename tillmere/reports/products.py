@@ -57,7 +57,7 @@ def pair_affinity(contents: DataFrame, min_orders: int = 3) -> DataFrame:
     ``lift`` is how many times more often they meet than if they were ordered independently.
     """
     all_orders = contents.agg(F.count_distinct("basket")).scalar()
-    orders = contents.groupBy("item").count()
+    orders = materialize(contents.groupBy("item").count(), "orders")
     pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "pair_orders")
     lift = F.col("pair_orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (

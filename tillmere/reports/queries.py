@@ -30,6 +30,11 @@ def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_growth(current_lines(snapshot.silver(spark, folder)))
 
 
+def sales_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's sales moved from load to load, through late lines and corrections."""
+    return sales.restatements(snapshot.bronze(spark, folder))
+
+
 def customer_sales_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's sales in the 1, 6 and 12 months up to the latest order date, and overall."""
     silver = snapshot.silver(spark, folder)

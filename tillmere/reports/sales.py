@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmere.columns import WINDOW_DAYS
-from tillmere.functions.dates import month_number, month_start
+from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER, WINDOW_DAYS
+from tillmere.functions.dates import month_number, month_start, source_date
 from tillmere.functions.numbers import total
+from tillmere.operators.latest import latest_per_key
 from tillmere.operators.rollups import rollup_with_distinct
 
 ROLLUP_LEVELS = ("segment", "country", "city")
@@ -69,3 +70,29 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     return months.agg(total("sales").alias("sales_total")).withColumns(
         {"month_ratio": ratio_to(1), "year_ratio": ratio_to(12)}
     )
+
+
+def restatements(bronze: DataFrame) -> DataFrame:
+    """How each load changed the sales of each order month, by new lines and by corrections.
+
+    ``sales_to_date`` is the figure that a report would have shown after the load. As in a merge into silver, a
+    correction needs a strictly higher ``row_id``. The windows see one row per line and load, then per month and load.
+    """
+    load = "execution_datetime"
+    lines = bronze.select(*SOURCE_COLUMNS, load).withColumns({name: source_date(name) for name in DATE_COLUMNS})
+    arrivals = latest_per_key(lines.dropna(subset="order_date"), [*LINE_KEY, load], VERSION_ORDER)
+
+    by_load = Window.partitionBy(*LINE_KEY).orderBy(load)
+    # Inside a struct, a null row_id is a value that ranks lowest.
+    version, known, amount = F.struct("row_id"), F.col("known"), F.coalesce("sales", F.lit(0.0))
+    compared = arrivals.withColumn("known", F.max(version).over(by_load.rowsBetween(Window.unboundedPreceding, -1)))
+    taken = compared.where(known.isNull() | (version > known)).withColumn("replaced", F.lag(amount).over(by_load))
+
+    changes = taken.groupBy(month_start("order_date").alias("order_month"), load).agg(
+        F.count_if(known.isNull()).alias("new_lines"),
+        F.count("known").alias("corrected_lines"),
+        total(F.when(known.isNull(), amount)).alias("new_sales"),
+        total(amount - F.col("replaced")).alias("corrected_sales"),
+    )
+    so_far = Window.partitionBy("order_month").orderBy(load)
+    return changes.withColumn("sales_to_date", F.sum(F.col("new_sales") + F.col("corrected_sales")).over(so_far))

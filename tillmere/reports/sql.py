@@ -1,7 +1,7 @@
 """What the reports return for a snapshot, in DuckDB's SQL."""
 
-from tillmere.plans.sql import shipments
-from tillmere.sources.sql import CURRENT_LINES, DATED_SILVER
+from tillmere.plans.sql import SAME_LINE, shipments
+from tillmere.sources.sql import CURRENT_LINES, DATED_BRONZE, DATED_SILVER, LINE_KEY_LIST, newest
 
 ORDER_TOTALS = f"""
     SELECT order_id, min(order_date) AS order_date, max(ship_date) AS last_ship_date, count(*) AS line_count,
@@ -53,6 +53,28 @@ MONTHLY_GROWTH = f"""
         AND last_year.order_month = this.order_month - INTERVAL 1 YEAR AND last_year.sales_total >= 0.0005
 """
 
+SALES_RESTATEMENTS = f"""
+    WITH arrivals AS (
+        SELECT * FROM {newest(DATED_BRONZE, key=f"{LINE_KEY_LIST}, execution_datetime")} WHERE order_date IS NOT NULL
+    ), taken AS (
+        SELECT order_date, execution_datetime, coalesce(sales, 0) AS amount,
+               lag(amount) OVER (PARTITION BY {LINE_KEY_LIST} ORDER BY execution_datetime) AS replaced
+        FROM arrivals new
+        WHERE NOT EXISTS (
+            SELECT 1 FROM arrivals old
+            WHERE {SAME_LINE} AND old.execution_datetime < new.execution_datetime
+                AND (new.row_id IS NULL OR old.row_id >= new.row_id)
+        )
+    )
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, execution_datetime,
+           count(*) - count(replaced) AS new_lines, count(replaced) AS corrected_lines,
+           coalesce(sum(amount) FILTER (replaced IS NULL), 0) AS new_sales,
+           coalesce(sum(amount - replaced), 0) AS corrected_sales,
+           sum(new_sales + corrected_sales) OVER (PARTITION BY order_month ORDER BY execution_datetime) AS sales_to_date
+    FROM taken
+    GROUP BY order_month, execution_datetime
+"""
+
 CUSTOMER_SALES_WINDOWS = f"""
     SELECT customer_id, coalesce(sum(sales) FILTER (age <= 30), 0) AS sales_last_30_days,
            coalesce(sum(sales) FILTER (age <= 180), 0) AS sales_last_6_months,

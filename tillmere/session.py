@@ -17,17 +17,20 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Parsing a wide CSV line generates a method that is too long for the JVM to compile, which then has to interpret it.
-# With this limit, Spark generates several shorter ones instead.
-CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# The jobs apply these to their large writes in any session.
+EXECUTION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    # A join's hot key is split even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, such as the one generated for parsing a wide CSV line.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # Results never depend on these; they only make the jobs faster or more robust against hot keys.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **CODEGEN_SETTINGS,
+    **EXECUTION_SETTINGS,
     **STATE_STORE_SETTINGS,
 }
 

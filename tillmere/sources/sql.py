@@ -4,9 +4,10 @@ Each package's ``sql`` module builds on these to state what its queries return i
 scale. The tests compare the Spark jobs with them.
 """
 
-from tillmere.columns import SOURCE_COLUMNS
+from tillmere.columns import LINE_KEY, SOURCE_COLUMNS
 
 SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
+LINE_KEY_LIST = ", ".join(LINE_KEY)
 WHOLE_NUMBER = "'[+-]?[0-9]+'"
 DECIMAL_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
@@ -47,13 +48,13 @@ def fields(line: str) -> str:
     ]"""
 
 
-def newest(lines: str, lineage: bool = True) -> str:
-    """The row that silver keeps for each order line of a relation."""
+def newest(lines: str, lineage: bool = True, key: str = LINE_KEY_LIST) -> str:
+    """The row that silver keeps for each order line of a relation, or would keep under another key."""
     columns = [*SOURCE_COLUMNS, "file_path", "execution_datetime"] if lineage else SOURCE_COLUMNS
     order = ", ".join(f"{name} DESC NULLS LAST" for name in columns)
     return f"""(
         SELECT * FROM {lines}
-        QUALIFY row_number() OVER (PARTITION BY order_id, product_id, order_date ORDER BY {order}) = 1
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1
     )"""
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day
-from tillmere.session import CODEGEN_SETTINGS, settings
+from tillmere.session import EXECUTION_SETTINGS, settings
 from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
@@ -25,11 +25,7 @@ log = logging.getLogger(__name__)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Writing costs time per file as well as per byte, so even a small write is spread over all cores.
-PARTITIONED_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    **CODEGEN_SETTINGS,
-}
+PARTITIONED_WRITE_SETTINGS = {**EXECUTION_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # On a local or mounted disk, Hadoop would double the number of files by putting a checksum file beside each.
 # Parquet pages have checksums of their own. Other file systems ignore these options.
 WITHOUT_CHECKSUM_FILES = {

@@ -53,7 +53,8 @@ def _order_dates(silver: DataFrame) -> DataFrame:
     An order's set has one entry per date and batch, however many lines there are. Tasks build it before the shuffle.
     """
     # In a stream, the current time is that of the batch. It stays the same when the batch is run again.
-    lines = line_customers(silver).withColumn("seen_at", F.current_timestamp())
+    # Rows without an order id come in every batch and are never counted, so their set keeps just the dates.
+    lines = line_customers(silver).withColumn("seen_at", F.when(F.col("order_id").isNotNull(), F.current_timestamp()))
     orders = lines.groupBy(*CUSTOMER_KEY, "order_id").agg(
         F.collect_set(F.struct("order_date", "seen_at")).alias("sightings")
     )
