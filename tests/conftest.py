@@ -20,6 +20,8 @@ class Stopped(Exception):
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which no result may depend on."""
     overrides = {
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[8,2]",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.shuffle.partitions": "4",

@@ -12,7 +12,7 @@ from tests.samples import rows_of
 from tillmere.operators import checks
 from tillmere.operators.components import component_roots
 from tillmere.operators.inference import with_inferred_types
-from tillmere.operators.joins import compare_sets, join_nulls_equal, rows_of_groups
+from tillmere.operators.joins import compare_sets, join_nulls_equal, rows_of_groups, with_group_totals
 from tillmere.operators.latest import latest_per_key
 from tillmere.operators.pairs import frequent_pairs
 from tillmere.operators.ranking import with_previous, with_weight_before
@@ -135,6 +135,21 @@ def test_null_is_a_key_like_any_other(spark):
     assert rows_of(compared) == [(None, True, True), ("a", True, False), ("b", False, True)]
 
 
+def test_group_totals_reach_a_hot_key_in_many_tasks(spark):
+    key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
+    table = spark.range(0, 30_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with shuffling_into(spark, 32), settings(spark, as_if_large):
+        counted = with_group_totals(table, ["key"], F.count("*").alias("rows"))
+        rows = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.key is None, row.rows) for row in rows) == {(True, 10_000): 10_000, (False, 1): 20_000}
+    assert max(Counter(row.task for row in rows).values()) < 3000
+
+
 def test_types_are_inferred_only_where_no_value_is_lost(spark):
     texts = {
         "small": (["+7", "-1", None], "int", [7, -1, None]),

@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its SQL does."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,18 @@ EXACT_QUERIES = {
 }
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns the physical plan of some rows as text."""
+
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 def run_times(lines):
     """The distinct run times of some rows, each of which must lie within the last minutes."""
     age = F.unix_micros(F.current_timestamp()) - F.unix_micros("execution_datetime")
@@ -96,8 +110,26 @@ def run_times(lines):
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, snapshot, query):
-    assert_matches_sql(query(spark, snapshot), snapshot, EXACT_QUERIES[query])
+def test_query_matches_its_sql(spark, snapshot, query, plan_of):
+    result = query(spark, snapshot)
+    assert_matches_sql(result, snapshot, EXACT_QUERIES[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (plans.latest_order_date, "order_date"),
+        (plans.gold_customer_as_of, "order_id order_date customer_id customer_name segment country"),
+        (quality.silver_validation, "order_id order_date product_id"),
+        (quality.layer_key_reconciliation, "row_id order_id order_date product_id"),
+        (reports.rolling_active_customers, "order_date customer_id"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_only_the_needed_columns_are_read(spark, odd_snapshot, plan_of, query, columns):
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan_of(query(spark, odd_snapshot)))
+    assert set(re.findall(r"(\w+):", ",".join(schemas))) == set(columns.split())
 
 
 def test_bronze_load_keeps_every_line_and_stamps_one_time(spark, snapshot):

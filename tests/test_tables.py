@@ -1,10 +1,12 @@
 """Tables keep their promises when a job stops midway, is run twice or is pointed at the wrong folder."""
 
 import itertools
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.samples import data_files, rows_of
@@ -81,6 +83,20 @@ def test_the_first_rewrite_of_a_table_counts_once_if_it_stopped(spark, tmp_path,
     assert rows_of(new.read()) == FIRST_ROWS
 
 
+def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, table):
+    @F.udf("boolean")
+    def survives(number):
+        if number == 29_000 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return True
+
+    # Without partitions to sort by, the rows before the fatal one have gone into a file by then.
+    flat = replace(table, path=f"{table.path} flat", layout=None)
+    rows = spark.range(0, 30_000, numPartitions=2).select(F.col("id").alias("number"), F.lit(MONDAY).alias("day"))
+    flat.append(rows.where(survives("number")))
+    assert rows_of(flat.recover().read()) == rows_of(rows)
+
+
 def test_a_failed_query_leaves_a_flat_table_as_it_was(spark, tmp_path):
     flat, rows = Table(spark, str(tmp_path / "flat"), SCHEMA), spark.createDataFrame(FIRST_ROWS, SCHEMA)
     flat.replace(rows)
