@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import samples
 from tillmere.session import local_session
@@ -56,6 +56,18 @@ def snapshot(request: pytest.FixtureRequest, data_dir: str, tmp_path_factory: py
     return samples.write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture[str]) -> Callable[..., str]:
+    """A function that returns the physical plan of some rows as text."""
+
+    def explain(rows: DataFrame, mode: str = "formatted") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def stop_at() -> Callable[..., AbstractContextManager[None]]:
     """A block whose job must stop at some call of a function, before that has any effect."""

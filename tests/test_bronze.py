@@ -101,6 +101,17 @@ def test_later_runs_append_only_new_deliveries_even_after_a_stop(spark, tmp_path
     assert rows_of(spark.table("bronze.sales"), "row_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_file_that_comes_after_its_delivery_is_reported_and_can_be_reloaded(spark, tmp_path, path, caplog):
+    bronze.load_bronze(spark, land(tmp_path / "landing", FIRST_WEEK), path)
+    landing = land(tmp_path / "landing", {"web/1/late.csv": ["Row ID", "3"]})
+    bronze.load_bronze(spark, landing, path)
+    assert row_ids(spark, path) == [1, 2] and "skipping 1 files" in caplog.text
+    bronze.reload_deliveries(read_landing(spark, landing), path)
+    caplog.clear()
+    bronze.load_bronze(spark, landing, path)
+    assert row_ids(spark, path) == [1, 2, 3] and "skipping" not in caplog.text
+
+
 def test_a_missing_landing_area_is_logged_and_fails_the_run(spark, tmp_path, path, caplog):
     with pytest.raises(FileNotFoundError):
         bronze.load_bronze(spark, str(tmp_path / "mistyped"), path)

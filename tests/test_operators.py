@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -47,6 +48,15 @@ def test_latest_per_key_keeps_the_greatest_whole_row(spark, chance):
     kept = latest_per_key(table, ["key"], ["version"], F.count("*").alias("copies"))
     assert set(rows_of(kept)) == expected
     assert rows_of(latest_per_key(kept.drop("copies"), ["key"], ["version"])) == rows_of(kept.drop("copies"))
+    assert rows_of(latest_per_key(table, ["key"], ["version"])) == rows_of(kept.drop("copies"))
+
+
+def test_latest_per_key_shrinks_a_hot_key_before_the_shuffle(spark, plan_of):
+    table = spark.range(100).withColumn("key", F.col("id") % 2)
+    ranked = plan_of(latest_per_key(table, ["key"], ["id"]), "simple")
+    aggregated = plan_of(latest_per_key(table, ["key"], ["id"], F.count("*").alias("copies")), "simple")
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1, Partial", ranked)
+    assert re.search(r"Exchange.*\n.*partial_max", aggregated)
 
 
 @pytest.mark.parametrize("ranges", [1, 7, 60])

@@ -89,18 +89,6 @@ EXACT_QUERIES = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    """A function that returns the physical plan of some rows as text."""
-
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def run_times(lines):
     """The distinct run times of some rows, each of which must lie within the last minutes."""
     age = F.unix_micros(F.current_timestamp()) - F.unix_micros("execution_datetime")
@@ -113,7 +101,9 @@ def run_times(lines):
 def test_query_matches_its_sql(spark, snapshot, query, plan_of):
     result = query(spark, snapshot)
     assert_matches_sql(result, snapshot, EXACT_QUERIES[query])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert "AS _place" not in plan or "row_number(), 1, Partial" in plan
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.names import column
@@ -12,11 +12,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     """One whole row per key, nulls equal: the greatest by ``precedence``, then by the remaining columns in order.
 
     Nulls rank lowest. As every column takes part, the choice doesn't depend on the order of rows. ``totals`` are
-    further aggregates over all rows of a key.
-
-    This is an aggregate rather than a window, so each task reduces a hot key to one row before the shuffle.
+    further aggregates over all rows of a key. Either way, each task reduces a hot key to one row before the shuffle.
     """
     ranked = [*precedence, *[name for name in rows.columns if name not in (*key, *precedence)]]
+    return _greatest_with_totals(rows, key, ranked, totals) if totals else _first_in_rank(rows, key, ranked)
+
+
+def _first_in_rank(rows: DataFrame, key: Sequence[str], ranked: Sequence[str]) -> DataFrame:
+    """The faster way. Spark applies the rank limit before the shuffle, as long as the window does nothing but rank."""
+    greatest_first = Window.partitionBy(*map(column, key)).orderBy(*[column(name).desc() for name in ranked])
+    return rows.withColumn("_place", F.row_number().over(greatest_first)).where(F.col("_place") == 1).drop("_place")
+
+
+def _greatest_with_totals(
+    rows: DataFrame, key: Sequence[str], ranked: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
     greatest = F.max(F.struct(*map(column, ranked))).alias("_greatest")
     kept = [column(name) if name in key else F.col("_greatest")[name].alias(name) for name in rows.columns]
     grouped = rows.groupBy(*map(column, key)).agg(greatest, *totals)

@@ -1,5 +1,6 @@
 """Bronze: the delivered lines as they were sent, with lineage, partitioned by order date."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
@@ -31,6 +32,8 @@ from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze
 from tillmere.sources.scratch import materialize, materialized
 from tillmere.sources.tables import Table, days_in
 
+log = logging.getLogger(__name__)
+
 # Types are fixed rather than inferred per load: inference strips the zeros off postal codes, and one odd value
 # would give a column a type that Parquet can't merge with the earlier loads. All other columns stay text.
 NUMBER_PARSERS = {"row_id": whole_number, "sales": decimal_number}
@@ -187,10 +190,14 @@ def _is_in_folder() -> Column:
 
 
 def _not_loaded(deliveries: Deliveries, bronze: Table) -> Deliveries:
-    """The files of the folders that bronze has no rows from."""
+    """The files of the folders that bronze has no rows from. Stragglers in the other folders are warned about."""
     if bronze.is_new():
         return deliveries
-    loaded = materialize(bronze.read().select(F.col("file_path").alias("folder")).distinct(), "loaded")
+    folders = bronze.read().groupBy(F.col("file_path").alias("folder"))
+    loaded = materialize(folders.agg(F.max("execution_datetime").alias("loaded_at")), "loaded")
+    stragglers = deliveries.matching(loaded, _is_in_folder() & (F.col("arrived_at") > F.col("loaded_at")))
+    if count := stragglers.files.count():
+        log.warning("skipping %d files that came after their folder was loaded; reload those deliveries", count)
     return deliveries.matching(loaded, _is_in_folder(), "left_anti")
 
 
