@@ -1,11 +1,13 @@
 """A lake's life from the command line. The delivered lines are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import SHORT_HEADER, land, rows_of
 from tillmere import cli
 from tillmere.operators.checks import CheckFailed
 from tillmere.plans import gold
+from tillmere.sources.journal import Journal
 from tillmere.sources.lines import read_silver
 
 FIRST_WEEK = {"web/1/a.csv": [SHORT_HEADER, "1,O1,P1,04/03/2024,05/03/2024,1", "2,O2,P1,01/01/2024,,N/A"]}
@@ -72,6 +74,26 @@ def test_a_mended_line_reaches_gold_and_the_changes_are_handed_on(spark, tmp_pat
         command("refresh ~/silver ~/gold 2024-3-5 2024-3-5 ~/changes")
 
 
+def test_tables_that_others_wrote_are_taken_over_and_then_loaded_into(spark, tmp_path, command, stop_at):
+    names = ["Row ID", "Order ID", "Product_ID", "Order Date", "Quantity", "file_path", "year", "month", "day"]
+    for layer, day in (("bronze", "04/03/2024"), ("silver", "2024-03-04")):
+        old = spark.createDataFrame([(1, "O1", "P1", day, 2, "old/", 2024, 3, 4)] * 2, names)
+        stamped = old.withColumn("execution_datetime", F.current_timestamp())
+        stamped.write.partitionBy("year", "month", "day").parquet(str(tmp_path / layer))
+        adopt = f"adopt {layer} ~/{layer} ~/lake/{layer}/sales"
+        with stop_at(Journal, "record"):
+            command(adopt)
+        command(adopt)
+        with pytest.raises(FileExistsError):
+            command(adopt)
+    command("repair ~/lake/silver/sales")
+    command("gold ~/lake/silver/sales ~/lake/gold")
+    land(tmp_path / "landing", {"a.csv": [f"{SHORT_HEADER},Quantity", "2,O2,P1,04/03/2024,,1,many"]})
+    command("run ~/landing ~/lake")
+    assert rows_of(spark.table("silver.sales"), "row_id", "quantity") == [(1, "2"), (2, "many")]
+    assert rows_of(spark.table("gold.sales"), "order_id") == [("O1",), ("O2",)]
+
+
 def test_any_csv_files_are_converted_with_inferred_types(spark, tmp_path, command):
     land(tmp_path / "landing", {"a.csv": ["Zip Code,Units", "00501,2"], "b.csv": ["UNITS,Rate", "3,0.5"]})
     command("convert ~/landing ~/converted")

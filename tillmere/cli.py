@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillmere.functions.dates import days_between, parse_day, time_literal
 from tillmere.operators import checks
 from tillmere.operators.inference import with_inferred_types
-from tillmere.plans import bronze, gold, mending, pipeline, silver
+from tillmere.plans import adoption, bronze, gold, mending, pipeline, silver
 from tillmere.quality import loads, validation
 from tillmere.session import build_session
 from tillmere.sources.catalog import register
@@ -25,6 +25,9 @@ from tillmere.streaming import batches, customers, daily_sales, layers, monitors
 QUERY_PACKAGES = ("plans", "quality", "reports", "models", "streaming")
 SHOWN_ROWS = 50
 
+# How to read and address each layer of order lines.
+LINE_LAYERS = {"bronze": (read_bronze, bronze_table), "silver": (read_silver, silver_table)}
+
 # Each streaming job, with the table that it follows.
 STREAMS = {
     "silver": (bronze_table, layers.maintain_silver),
@@ -78,7 +81,7 @@ def gate(spark: SparkSession, bronze_path: str, accepted: str, held: str) -> Non
 
 
 def compact(spark: SparkSession, bronze_path: str, *, target: str | None = None) -> None:
-    """Merge the small files of each bronze partition, or copy the table to a target under standard names and types."""
+    """Merge the small files of each bronze partition, in place or in a copy at a target."""
     bronze.compact_bronze(spark, bronze_path, target)
     register(bronze_table(spark, target or bronze_path), "bronze", "sales")
 
@@ -108,6 +111,13 @@ def withdraw(spark: SparkSession, bronze_path: str, silver_path: str, *, loaded_
     register(silver_table(spark, silver_path), "silver", "sales")
 
 
+def adopt(spark: SparkSession, layer: str, source: str, target: str) -> None:
+    """Copy a bronze or silver table that other jobs wrote into a new one with standard names and types."""
+    read, table = LINE_LAYERS[layer]
+    adoption.adopt_lines(read(spark, source), table(spark, target))
+    register(table(spark, target), layer, "sales")
+
+
 def refresh(spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date, changes: str) -> None:
     """Update gold after a range of order dates changed in silver, and store the changed rows in a new folder."""
     if Location(spark, changes).exists():
@@ -190,6 +200,7 @@ COMMANDS = {
     "backfill": backfill,
     "repair": repair,
     "withdraw": withdraw,
+    "adopt": adopt,
     "refresh": refresh,
     "check": check,
     "export": export,
@@ -217,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
         "stop_after": {"choices": pipeline.LAYERS},
         "strict": {"action": "store_true"},
         "files_per_batch": {"type": int},
+        "layer": {"choices": list(LINE_LAYERS)},
         "job": {"choices": ["bronze", *STREAMS]},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         **dict.fromkeys(["as_of", "first", "last"], {"type": parse_day}),
