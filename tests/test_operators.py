@@ -59,8 +59,9 @@ def test_latest_per_key_shrinks_a_hot_key_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange.*\n.*partial_max", aggregated)
 
 
+@pytest.mark.parametrize("block_bits", [0, 3, 20])
 @pytest.mark.parametrize("ranges", [1, 7, 60])
-def test_predecessors_are_found_across_ranges(spark, chance, ranges):
+def test_predecessors_are_found_across_ranges_and_blocks(spark, chance, ranges, block_bits):
     positions = {"hot": sorted(chance.sample(range(-60, 60), 50)), None: [-(2**63), 5, 2**63 - 1], "single": [7]}
     expected = {
         (key, position, before, position == own[-1])
@@ -69,7 +70,7 @@ def test_predecessors_are_found_across_ranges(spark, chance, ranges):
     }
     table = spark.createDataFrame([row[:2] for row in expected], "key string, position long")
     with shuffling_into(spark, ranges):
-        chained = with_previous(table, ["key"], "position", ["position"])
+        chained = with_previous(table, ["key"], "position", ["position"], block_bits)
     assert set(rows_of(chained, "key", "position", "previous.position", "is_last")) == expected
 
 

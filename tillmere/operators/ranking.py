@@ -15,7 +15,7 @@ def with_weight_before(rows: DataFrame, order: Sequence[Column | str], weight: C
     The rows are cut into ranges. Each range is summed up in parallel, starting from the total of the ranges before
     it. Only those totals are collected, one number per shuffle partition.
     """
-    ranges = _in_ranges(rows, order)
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     starts = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -23,26 +23,23 @@ def with_weight_before(rows: DataFrame, order: Sequence[Column | str], weight: C
     return ranges.withColumn(name, before).drop("_range")
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], position: str, values: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: Sequence[str], position: str, values: Sequence[str], block_bits: int = 15
+) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` at the key's next lower ``position`` or null, and ``is_last``.
 
     ``position`` is never null, and unique within a key. A plain ``lag`` would put all rows of a key into one task.
-    Here the rows are cut into ranges, and only a key's first and last row in each range meet those of the others.
+    Here the sorted rows are cut into blocks of at most ``2 ** block_bits``, and only a key's first and last row in
+    each block meet those of the others. The blocks are stored, so a retried task finds them as they were.
     """
-    own_range = Window.partitionBy(*key, "_range").orderBy(position)
-    within_ranges = _in_ranges(rows, [*key, position]).withColumns(
-        {"previous": F.lag(F.struct(*values)).over(own_range), "_ends_range": F.lead(position).over(own_range).isNull()}
+    in_order = rows.repartitionByRange(*key, position).sortWithinPartitions(*key, position)
+    numbered = in_order.withColumn("_block", F.shiftright(F.monotonically_increasing_id(), block_bits))
+    block = Window.partitionBy(*key, "_block").orderBy(position)
+    within_blocks = materialize(numbered, "blocks").withColumns(
+        {"previous": F.lag(F.struct(*values)).over(block), "_ends_block": F.lead(position).over(block).isNull()}
     )
-    is_inner = F.col("previous").isNotNull() & ~F.col("_ends_range")
-    borders = Window.partitionBy(*key, F.when(is_inner, F.col("_range"))).orderBy(position)
+    is_inner = F.col("previous").isNotNull() & ~F.col("_ends_block")
+    borders = Window.partitionBy(*key, F.when(is_inner, F.col("_block"))).orderBy(position)
     previous = F.coalesce("previous", F.lag(F.struct(*values)).over(borders))
-    is_last = F.col("_ends_range") & F.lead(position).over(borders).isNull()
-    return within_ranges.withColumns({"previous": previous, "is_last": is_last}).drop("_range", "_ends_range")
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows' ``_range``: one of about equally large, successive slices of ``order``.
-
-    The borders come from a sample. Storing the rows keeps them the same for every reader and every retried task.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    is_last = F.col("_ends_block") & F.lead(position).over(borders).isNull()
+    return within_blocks.withColumns({"previous": previous, "is_last": is_last}).drop("_block", "_ends_block")
