@@ -1,19 +1,26 @@
 """The corpus operators with their production parameters, each taking a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.llm.boilerplate import remove_boilerplate
+from tillmere.llm.bpe import BytePairTokenizer, round_trip
 from tillmere.llm.decontamination import flag_contaminated
 from tillmere.llm.frames import whole_text
+from tillmere.llm.language_model import score_documents
 from tillmere.llm.license_texts import KEY_PHRASES, TEMPLATES
 from tillmere.llm.licenses import scan_licenses
+from tillmere.llm.minhash import near_duplicates
+from tillmere.llm.ngram_counts import train_language_model
+from tillmere.llm.pii import PATTERNS, find_personal_data, fit_tagger
+from tillmere.llm.pii_examples import weakly_labelled
 from tillmere.llm.quality import fit_quality, score_quality
 from tillmere.llm.search import quantized_vectors, top_k
 from tillmere.llm.sharding import assign_shards, text_size
 from tillmere.llm.tables import document_site, read_table
 
 QUERY_ID_STEP = 100
+FOLDS, HELD_OUT_FOLD = 5, 1
 SHARDS = 16
 
 
@@ -24,6 +31,49 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.withColumnRenamed("id", "vec_id")
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and checksums of its token ids and of their decoded text."""
+    return round_trip(read_table(spark, folder, "documents"), BytePairTokenizer.load()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates by pairs of words, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of those that patterns found."""
+    docs = read_table(spark, folder, "documents")
+    return find_personal_data(docs, fit_tagger(weakly_labelled(docs))).select(
+        "doc_id",
+        *[_count_of(kind).alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(_written_out("pattern_spans"), 256).alias("base_sha256"),
+        _written_out("spans").alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability and perplexity under a trigram model of four fifths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sixteen shards of nearly equal bytes that follow the ids, with its checksum."""
     docs = read_table(spark, folder, "documents")
@@ -71,3 +121,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     classifiers = fit_quality(docs, read_table(spark, folder, "labels"))
     return score_quality(docs, classifiers, document_site()).drop("text_hash")
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long")
+
+
+def _written_out(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
