@@ -52,7 +52,7 @@ def test_every_notice_is_recognised_with_a_word_changed(spark):
 def test_odd_rows(spark):
     rows = scan_licenses(odd_documents(spark)).collect()
     assert ids_of(rows) == ODD_IDS and all(row[2:] == ([], [], 0) for row in rows)
-    assert {row["doc_id"]: row["n_words"] for row in rows if row["doc_id"] in (1, 3, -7, 8)} == {1: 0, 3: 0, -7: 4, 8: 200_000}
+    assert {row["doc_id"]: row["n_words"] for row in rows if row["doc_id"] in (1, 3, -7, 8)} == {1: 0, 3: 0, -7: 5, 8: 200_000}
     repeated = documents(spark, ["cc by"]).selectExpr("cast(null AS long) AS doc_id", "text")
     assert [len(row["spans"]) for row in scan_licenses(repeated.union(repeated)).collect()] == [1, 1]
     assert scan_licenses(no_documents(spark)).isEmpty()

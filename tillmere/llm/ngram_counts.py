@@ -132,7 +132,7 @@ def _ngram_parts(shards: int, _: int, ngrams: Tally) -> dict[str, bytes]:
     parts = {"table": HashArray.of(row_hashes(ngrams.keys), ngrams.counts).to_bytes()}
     if len(ngrams.keys) > 1:
         counts = ngrams.counts[0]
-        suffixes = Tally.total([Tally(ngrams.keys[1:], np.ones((1, len(counts)), np.int8))])
+        suffixes = Tally.total([Tally(ngrams.keys[1:], [counts > 0])])
         contexts = Tally.total([Tally(ngrams.keys[:-1], [counts, counts == 1, counts == 2, counts > 2])])
         lower = [
             Tally(suffixes.keys, np.pad(suffixes.counts, ((0, CONTEXT_COLUMNS), (0, 0)))).blocks(shards),
