@@ -64,10 +64,11 @@ def _in_ranges(docs: DataFrame, order: Sequence[Column | str], size: Column) ->
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         F.struct(*carried).alias("row"),
     )
-    # The running number only tells equal rows apart, so that any number of them can be spread over several ranges.
+    # A running number tells equal rows apart, so that any number of them can be spread over several ranges. It is
+    # stored first: a task that is run again must send each row to the same range.
     key = F.struct("order", "size", F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id())
-    ranged = sized.select(key.alias("key"), "size", "row").repartitionByRange("key")
-    return ranged.withColumn("range", F.spark_partition_id())
+    keyed = materialize(sized.select(key.alias("key"), "size", "row"), "keyed")
+    return keyed.repartitionByRange("key").withColumn("range", F.spark_partition_id())
 
 
 def _range_starts(ranged: DataFrame) -> DataFrame:
