@@ -33,6 +33,12 @@ def test_copies_and_consistent_rewordings_are_caught(spark, broadcast_rows):
     assert rows[0]["coverage"] == 1 and all(row["contaminated"] == bool(row["item_ids"]) for row in rows.values())
 
 
+def test_an_item_is_found_whole_at_any_place(spark):
+    docs = documents(spark, [f"{prose(0, before)} {ITEM}" for before in range(300)])
+    matches = benchmark_matches(docs, local_table(spark, [(1, ITEM)], ITEMS)).collect()
+    assert [row["coverage"] for row in matches] == [1] * 300
+
+
 def test_lists_of_numbers_match_only_as_they_stand(spark):
     benchmark = local_table(spark, [(1, "sort " + " ".join(map(str, range(20))))], ITEMS)
     docs = documents(spark, [" ".join(map(str, range(start, start + 20))) for start in (0, 50)])

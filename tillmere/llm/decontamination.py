@@ -22,6 +22,7 @@ WINDOW_WORDS = 8
 MIN_ITEM_WORDS = 4
 MIN_MATCHED_WORDS = 13
 MIN_COVERAGE = 0.6
+STRETCH_WORDS = 128
 
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$%€£¥°]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -136,7 +137,8 @@ def _is_any(code: Column, *placeholders: str) -> Column:
 
 
 def _window_hash(verbatim: Column) -> Column:
-    return F.xxhash64(verbatim, F.slice(F.when(verbatim, F.col("words")).otherwise(F.col("template")), "place", "width"))
+    codes = F.when(verbatim, F.col("words")).otherwise(F.col("template"))
+    return F.xxhash64(verbatim, F.slice(codes, "place", "width"))
 
 
 def _item_windows(items: DataFrame, width: Column) -> DataFrame:
@@ -161,20 +163,33 @@ def _item_windows(items: DataFrame, width: Column) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    last_place = F.size("words") - F.col("width") + 1
-    placed = docs.withColumn("width", F.explode(F.lit(list(widths)))).withColumn(
-        "place", F.explode(F.when(last_place >= 1, F.sequence(F.lit(1), last_place)))
+    """Every window of every text, cut from overlapping stretches so that no window's row carries a whole text."""
+
+    def stretch(skipped: Column) -> Column:
+        length = STRETCH_WORDS + max(widths) - 1
+        parts = (F.slice(name, skipped + 1, length).alias(name) for name in ("words", "template"))
+        return F.struct(skipped.alias("skipped"), *parts)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words"), F.size("template")), F.lit(STRETCH_WORDS))
+    last_place = F.least(F.size("words") - F.col("width") + 1, F.lit(STRETCH_WORDS))
+    placed = (
+        docs.select(*ROW_KEY, F.inline(F.transform(starts, stretch)))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .withColumn("place", F.explode(F.when(last_place >= 1, F.sequence(F.lit(1), last_place))))
+    )
+    return placed.select(
+        *ROW_KEY,
+        (F.col("skipped") + F.col("place")).alias("text_place"),
+        F.slice("words", "place", "width").alias("values"),
+        F.explode(F.array(_window_hash(F.lit(True)), _window_hash(F.lit(False)))).alias("window_hash"),
     )
-    both_hashes = F.explode(F.array(_window_hash(F.lit(True)), _window_hash(F.lit(False))))
-    values = F.slice("words", "place", "width").alias("values")
-    return placed.select(*ROW_KEY, "place", values, both_hashes.alias("window_hash"))
 
 
 def _matched_places(hits: DataFrame) -> DataFrame:
     """The ``item_place`` of each matched word. Windows at one offset from the item must agree on their slots."""
     filled = F.arrays_zip("slot_types", "item_values", "values")
     window = F.struct("item_place", F.size("values").alias("width"), "verbatim", filled.alias("slots"))
-    offset = (F.col("place") - F.col("item_place")).alias("offset")
+    offset = (F.col("text_place") - F.col("item_place")).alias("offset")
     item = ("item_id", "item_hash", "item_words")
     passages = hits.groupBy(*ROW_KEY, *item, offset).agg(F.collect_set(window).alias("windows"))
 
