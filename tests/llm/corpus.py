@@ -1,13 +1,17 @@
 """Small corpora for the tests. All texts, names, numbers and credentials in this package are made up."""
 
+import os
 import random
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.llm.frames import local_table
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = """

@@ -28,9 +28,12 @@ def test_spread_counts_and_frequency_does_not(spark):
 
 def test_lines_near_the_threshold_are_counted_exactly_after_a_merge(spark):
     spreads = [5, *range(590, 611), 3000]
-    rows = [(site, f"site{site}", "\n".join(f"line {n}" for n in spreads if (site + 7 * n) % 3000 < n)) for site in range(3000)]
+    rows = [
+        (site, f"site{site}", "\n".join(f"line {spread}" for spread in spreads if (site + 7 * spread) % 3000 < spread))
+        for site in range(3000)
+    ]
     lines = document_lines(local_table(spark, rows, PAGES))
-    sketches = merge_sketches(site_sketches(lines.where("doc_id < 2000"), 7), site_sketches(lines.where("doc_id > 999"), 7))
+    sketches = merge_sketches(*[site_sketches(lines.where(crawl), 7) for crawl in ("doc_id < 2000", "doc_id > 999")])
     found = widespread_lines(lines, sketches, min_sites=600, bits=7).collect()
     assert sorted(row["sites"] for row in found if row["exact"]) == list(range(600, 611))
     assert [2000 < row["sites"] < 4000 for row in found if not row["exact"]] == [True]

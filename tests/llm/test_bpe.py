@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_IDS, ODD_ROWS, by_id, documents, ids_of, no_documents, odd_documents
+from tests.llm.corpus import ODD_IDS, ODD_ROWS, by_id, documents, ids_of, needs_tokenizers, no_documents, odd_documents
 from tillmere.llm.bpe import BytePairTokenizer, decode, encode, round_trip
 from tillmere.llm.frames import local_table
 from tillmere.llm.merge_trees import MergeTable, merge_pieces
 from tillmere.llm.pretokenizer import SETTLED_TEXT
 from tillmere.llm.words import offsets_of
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+pytestmark = needs_tokenizers
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　aAéİΣ́'1.", "  ", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "the"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join)
@@ -42,13 +42,13 @@ def assert_agree(both, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 1), max_size=40)), st.permutations([(a, b) for a in range(4) for b in range(4)]))
+@given(st.lists(st.lists(st.integers(0, 1), max_size=40)), st.permutations(list(product(range(4), repeat=2))))
 def test_the_leftmost_pair_of_the_lowest_rank_is_merged_first(pieces, pairs):
     merges = {pair: (rank, (3 * rank + 2) % 5) for rank, pair in enumerate(pairs[:10])}
 
     def plainly(piece):
-        while found := [(merges[pair][0], at, merges[pair][1]) for at, pair in enumerate(pairwise(piece)) if pair in merges]:
-            _, at, merged = min(found)
+        while found := [(merges[pair], at) for at, pair in enumerate(pairwise(piece)) if pair in merges]:
+            (_, merged), at = min(found)
             piece = [*piece[:at], merged, *piece[at + 2 :]]
         return piece
 

@@ -22,8 +22,10 @@ class PlainKneserNey:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             n = Counter(counts.values())
-            estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[k] and n[k + 1] and n[1]]
-            self.discounts[length] = [0, *(estimates if len(estimates) == 3 and min(estimates) > 0 else USUAL_DISCOUNTS)]
+            estimates = [0]
+            if n[1] and n[2] and n[3] and n[4]:
+                estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+            self.discounts[length] = [0, *(estimates if min(estimates) > 0 else USUAL_DISCOUNTS)]
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):

@@ -1,6 +1,7 @@
 """License wordings are found where they stand, also after small changes."""
 
 import re
+from operator import attrgetter
 
 import pytest
 
@@ -11,11 +12,13 @@ from tillmere.llm.licenses import WORD, scan_licenses
 
 def spans_in(spark, texts, templates):
     rows = by_id(scan_licenses(documents(spark, texts), templates))
-    return [[(span.label, span.start_word, span.end_word, span.similarity) for span in rows[id].spans] for id in sorted(rows)]
+    describe = attrgetter("label", "start_word", "end_word", "similarity")
+    return [list(map(describe, rows[id]["spans"])) for id in sorted(rows)]
 
 
 def test_phrases_count_at_every_place_and_only_word_for_word(spark):
-    texts = ["CC-BY cc\nby, cc by", "all_Rights.RESERVED", "all the rights reserved; éall rights reserved; general public"]
+    near_misses = "all the rights reserved; éall rights reserved; general public"
+    texts = ["CC-BY cc\nby, cc by", "all_Rights.RESERVED", near_misses]
     assert spans_in(spark, texts, KEY_PHRASES) == [
         [("cc-by", 0, 2, 1), ("cc-by", 2, 4, 1), ("cc-by", 4, 6, 1)],
         [("reserved", 0, 3, 1)],
@@ -52,7 +55,7 @@ def test_every_notice_is_recognised_with_a_word_changed(spark):
 def test_odd_rows(spark):
     rows = scan_licenses(odd_documents(spark)).collect()
     assert ids_of(rows) == ODD_IDS and all(row[2:] == ([], [], 0) for row in rows)
-    assert {row["doc_id"]: row["n_words"] for row in rows if row["doc_id"] in (1, 3, -7, 8)} == {1: 0, 3: 0, -7: 5, 8: 200_000}
+    assert {row[:2] for row in rows} >= {(1, 0), (3, 0), (-7, 5), (8, 200_000)}
     repeated = documents(spark, ["cc by"]).selectExpr("cast(null AS long) AS doc_id", "text")
     assert [len(row["spans"]) for row in scan_licenses(repeated.union(repeated)).collect()] == [1, 1]
     assert scan_licenses(no_documents(spark)).isEmpty()

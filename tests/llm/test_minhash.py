@@ -81,8 +81,9 @@ def test_bridges_hold_every_similar_pair_but_none_that_only_shares_a_passage(spa
     sets = [set(chance.sample(range(24), chance.randint(16, 21))) for _ in range(60)]
     sets += [{*range(100, 160), *range(1000 * node, 1000 * node + 9)} for node in range(60, 260)]
     rows = [(node, 0, 0 if node < 30 else node, sorted(shingles)) for node, shingles in enumerate(sets)]
-    pairs = {tuple(sorted(row)) for row in links.possible_bridges(local_table(spark, rows, SETS), Fraction(4, 5)).collect()}
-    similar = {pair for pair in combinations(range(260), 2) if pair[1] >= 30 and are_similar(*map(sets.__getitem__, pair))}
+    bridges = links.possible_bridges(local_table(spark, rows, SETS), Fraction(4, 5))
+    pairs = {tuple(sorted(row)) for row in bridges.collect()}
+    similar = {(a, b) for a, b in combinations(range(260), 2) if b >= 30 and are_similar(sets[a], sets[b])}
     assert similar and similar <= pairs and all(30 <= high < 60 for _, high in pairs)
 
 
@@ -96,7 +97,7 @@ def test_links_in_several_tasks_form_one_group(spark, monkeypatch):
 def test_odd_rows(spark):
     rows = near_duplicates(odd_documents(spark)).collect()
     assert ids_of(rows) == ODD_IDS and all(row["kept"] and row["component_id"] == row["doc_id"] for row in rows)
-    assert {row["doc_id"]: row["n_shingles"] for row in rows if row["doc_id"] in (1, 2, 3, 4)} == {1: 0, 2: 0, 3: 0, 4: 1}
+    assert {row[:2] for row in rows} >= {(1, 0), (2, 0), (3, 0), (4, 1)}
     assert near_duplicates(no_documents(spark)).isEmpty()
 
 

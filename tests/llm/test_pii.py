@@ -21,6 +21,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"@.-_+ (aé\U0001f600’0", "b.c", "1.2.", "256", "0255", "+49", "4111 1111 ", "11111111"]
 
 
 def sentences(seed):
@@ -33,7 +34,9 @@ def plain_spans(text):
         luhn = sum(int(part) for at, digit in enumerate(digits) for part in str(digit * (1 + at % 2)))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(k, *m.span()) for k, p in PLAIN_PATTERNS.items() for m in re.finditer(p, text) if is_valid(k, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -49,7 +52,7 @@ def found_in(text, tagger):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"@.-_+ (aé\U0001f600’0", "b.c", "1.2.", "256", "0255", "+49", "4111 1111 ", "11111111"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_patterns_match_as_written(tagger, fragments):
     text = "".join(fragments)
     by_pattern, everything = find_spans(pa.array(["x", text, "y"]), tagger)

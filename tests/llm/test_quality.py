@@ -40,7 +40,8 @@ def test_a_doubtful_text_goes_with_its_site_and_a_clear_one_does_not(spark):
         ("good0.example/spam/1?next=/b/", doubtful),
         ("new.example", doubtful),
         *[("good0.example/spam/2", bad)] * 20,
-        *[(f"{name}{n}.example/{path}/2", text) for name, text in (("good", good), ("junk", bad)) for n in range(4) for path in "ab"] * 20,
+        *[(f"good{number}.example/{path}/2", good) for number in range(4) for path in "ab"] * 20,
+        *[(f"junk{number}.example/{path}/2", bad) for number in range(4) for path in "ab"] * 20,
     ]
     docs = local_table(spark, [(id, *page) for id, page in enumerate(pages)], "doc_id long, url string, text string")
     rows = by_id(score_quality(docs, {"quality": by_length}, url_site("url")))

@@ -57,11 +57,10 @@ def test_shards_and_blocks_are_merged(spark):
     vectors = random_vectors(300, terms=12, length=6, weights=(-4, 4))
     rows = local_table(spark, list(vectors.items()), VECTORS)
     found = top_k(rows.where("id < 60"), rows, 5, skip_own_id=True, shard_postings=300, block_postings=30)
-    expected = [
-        (query, rank, *entry)
-        for query in range(0, 60, 3)
-        for rank, entry in enumerate(brute_force(vectors[query], {i: v for i, v in vectors.items() if i != query}, 5), 1)
-    ]
+    expected = []
+    for query in range(0, 60, 3):
+        others = {id: terms for id, terms in vectors.items() if id != query}
+        expected += [(query, rank, *entry) for rank, entry in enumerate(brute_force(vectors[query], others, 5), 1)]
     assert sorted(map(tuple, found.collect())) == expected
 
 

@@ -86,12 +86,11 @@ def fit_classifiers(
     means = [F.avg(F.col(target).cast("double")).alias(target) for target in targets]
     known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(*means)
     chosen = stored_side(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "labels")
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"), *means)
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), *means)
     described = map_texts(texts.groupBy("text").agg(*means), _describe, "statistics array<double>, words array<long>")
     examples = materialize(described, "examples")
-    return {
-        target: _fit(examples.select(F.col(target).alias("label"), "statistics", "words").dropna()) for target in targets
-    }
+    return {name: _fit(examples.select(F.col(name).alias("label"), "statistics", "words").dropna()) for name in targets}
 
 
 def _character_shares(texts: pa.Array) -> list[np.ndarray]:
@@ -160,8 +159,8 @@ def _cue_words(examples: DataFrame, count: int, positives: float) -> np.ndarray:
     hits, trials = F.sum("label"), F.count("*")
     apart = log_likelihood(hits, trials) + log_likelihood(positives - hits, count - trials)
     evidence = words.agg((2 * (apart - log_likelihood(F.lit(positives), F.lit(max(count, 1))))).alias("evidence"))
-    best = evidence.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MAX_CUE_WORDS)
-    return np.array(sorted(row["word"] for row in best.collect()), np.int64)
+    best = evidence.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "word")
+    return np.array(sorted(row["word"] for row in best.take(MAX_CUE_WORDS)), np.int64)
 
 
 def _ridge_logistic(design: np.ndarray, labels: np.ndarray, offset: float) -> np.ndarray:

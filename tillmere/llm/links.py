@@ -74,7 +74,8 @@ def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each set's first shingles that another group has too, with the ``rest``: how many it has from there on."""
     size = F.size("shingles").cast("long").alias("size")
     entries = sets.select("node", "text_hash", "root", size, F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("root") < F.max("root")).alias("crosses"))
+    crosses = (F.min("root") < F.max("root")).alias("crosses")
+    spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), crosses)
     ranked = (
         entries.join(materialize(spread.where("crosses"), "crossing"), "shingle")
         .groupBy("node", "text_hash", "root", "size")

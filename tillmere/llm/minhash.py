@@ -125,4 +125,5 @@ def _divided_members(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = spokes.select("bucket", F.col("spoke").alias("node")).join(roots, "node", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "node"))
     divided = labelled.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_divided")).where("is_divided")
-    return labelled.join(stored_side(divided, "divided-buckets"), "bucket", "left_semi").select("node", "root").distinct()
+    members = labelled.join(stored_side(divided, "divided-buckets"), "bucket", "left_semi")
+    return members.select("node", "root").distinct()

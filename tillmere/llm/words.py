@@ -48,7 +48,8 @@ class Words:
         remaining = self.offsets[1:][self.owners] - places
         hashes = self.hashes.copy()
         for step in range(1, width):
-            hashes[:-step] = np.where(remaining[:-step] > step, mix(hashes[:-step]) ^ self.hashes[step:], hashes[:-step])
+            longer = mix(hashes[:-step]) ^ self.hashes[step:]
+            hashes[:-step] = np.where(remaining[:-step] > step, longer, hashes[:-step])
         whole = (remaining >= width) | (places == self.offsets[self.owners])
         return mix(hashes[whole]), self.owners[whole]
 
