@@ -117,9 +117,11 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     sold, together, owned = Counter(), Counter(), defaultdict(set)
     for customer, basket in baskets:
         sold.update(basket)
-        together.update(itertools.permutations(basket, 2))
         owned[customer] |= basket
-    rules = {pair: count / sold[pair[0]] for pair, count in together.items() if count >= max(3, sold[pair[0]] / 10)}
+    for _, basket in baskets:
+        rarest = max(basket, key=lambda product: (-sold[product], product))
+        together.update(pair for pair in itertools.permutations(basket, 2) if rarest in pair)
+    rules = {pair: count / sold[pair[0]] for pair, count in together.items() if count >= max(2, sold[pair[0]] / 8)}
 
     def worst_last(own, product):
         boost = sum(rules.get((source, product), 0) for source in own) / len(own)
@@ -131,7 +133,8 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
         for rank, product in enumerate(sorted(set(products) - own, key=lambda new: worst_last(own, new))[:5], start=1)
     ]
     purchases = recommendations.dated_purchases(lines_frame(spark, lines))
-    assert rows_of(recommendations.recommend(purchases, CUTOFF, count=5)) == sorted(expected)
+    recommended = recommendations.recommend(purchases, CUTOFF, count=5, min_confidence=1 / 8, min_rule_orders=2)
+    assert rules and rows_of(recommended) == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -157,7 +160,29 @@ def test_ship_days_are_predicted_from_earlier_shipments_only(spark):
     past = [shipment(number, CUTOFF, *kind) for number, kind in enumerate([("Air", 1), ("Sea", 9), ("Sea", 9)] * 10)]
     new = [shipment(0, CUTOFF + timedelta(1), mode, 50) for mode in (" AIR", "Sea", "Mule", None)]
     predicted = ship_days.predict_ship_days(gold.shipments(lines_frame(spark, past + new)), CUTOFF)
-    assert rows_of(predicted, "ship_mode", "predicted_days") == [(None, 9), (" AIR", 1), ("Mule", 9), ("Sea", 9)]
+    # Each of the four stages that know the mode leaves 8 / (10 + 8) of the error of the ten shipments by air.
+    by_air = pytest.approx(1 + 8 * (8 / 18) ** 4)
+    assert rows_of(predicted, "ship_mode", "predicted_days") == [(None, 9), (" AIR", by_air), ("Mule", 9), ("Sea", 9)]
+
+    one_by_air = gold.shipments(lines_frame(spark, past[:3] + new[:2]))
+    assert rows_of(ship_days.predict_ship_days(one_by_air, CUTOFF), "predicted_days") == [
+        (pytest.approx(1 + 8 * (8 / 9) ** 4),),
+        (9,),
+    ]
+
+
+def test_a_single_week_already_shapes_the_forecast(spark):
+    busy = [line(order_id=f"B{number}", order_date=str(CUTOFF)) for number in range(20)]
+    week = [line(order_id=f"O{age}", order_date=str(CUTOFF - timedelta(age))) for age in range(7)]
+    days = forecast.forecast_orders(lines_frame(spark, busy + week), CUTOFF)
+    predicted = dict(rows_of(days, "forecast_date", "predicted_orders"))
+    assert 1 < predicted[CUTOFF + timedelta(6)] < 2 and 15 < predicted[CUTOFF + timedelta(7)] < 21
+
+
+def test_propensity_is_learned_from_a_history_with_just_one_outcome(spark):
+    lapsed = [line(customer_id=f"C{age}", order_date=str(CUTOFF - timedelta(age))) for age in range(40, 70)]
+    scored = propensity.repeat_propensity(propensity.dated_orders(lines_frame(spark, lapsed)), CUTOFF).collect()
+    assert len(scored) == 30 and all(0 < row.probability < 0.05 for row in scored)
 
 
 @pytest.mark.parametrize(

@@ -12,9 +12,8 @@ from tillmere.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 84
-# Weekdays can be told apart after two weeks. Months can be told from growth only once some of them have come twice.
-DAYS_FOR_WEEKDAYS = 14
-DAYS_FOR_MONTHS = 420
+# Every effect is shrunk as if this many further days had shown none, so a short history gives a nearly flat curve.
+PRIOR_DAYS = 1.0
 # The weight of a day in the fit halves with every two years of age.
 HALF_LIFE_DAYS = 730
 
@@ -49,22 +48,22 @@ def forecast_orders(silver: DataFrame, cutoff: Day, horizon_days: int = HORIZON_
 def _demand_curve(past: DataFrame, cutoff: Day, horizon_days: int) -> dict[int, float]:
     """Relative demand by days from the cutoff, for the last twelve weeks of the history and for the horizon."""
     totals = past.groupBy("offset").agg(F.sum("orders").alias("label")).where(F.col("label") > 0)
-    order_days, first_offset = totals.agg(F.count("*"), F.coalesce(F.min("offset"), F.lit(0))).first()
+    weighted = materialize(totals.withColumn("weight", F.pow(2, F.col("offset") / HALF_LIFE_DAYS)), "demand")
+    weight, first_offset = weighted.agg(F.sum("weight"), F.coalesce(F.min("offset"), F.lit(0))).first()
     offsets = range(max(first_offset, 1 - LEVEL_DAYS), horizon_days + 1)
-    if order_days < DAYS_FOR_WEEKDAYS:
+    if not weight:
+        # Without a single order, all levels are 0 whatever the curve.
         return dict.fromkeys(offsets, 1.0)
 
-    features = _calendar_features(cutoff, with_months=order_days >= DAYS_FOR_MONTHS)
-    weighted = totals.withColumns({"features": features, "weight": F.pow(2, F.col("offset") / HALF_LIFE_DAYS)})
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3)
-    model = regression.fit(materialize(weighted, "demand"))
+    features, penalty = _calendar_features(cutoff), PRIOR_DAYS / weight
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=penalty, tol=1e-3)
+    model = regression.fit(weighted.withColumn("features", features))
     days = past.sparkSession.range(offsets.start, offsets.stop).select(F.col("id").cast("int").alias("offset"))
     return dict(model.transform(days.withColumn("features", features)).select("offset", "prediction").collect())
 
 
-def _calendar_features(cutoff: Day, with_months: bool) -> Column:
+def _calendar_features(cutoff: Day) -> Column:
     day = F.date_add(date_literal(cutoff), "offset")
-    features = [F.weekday(day) == weekday for weekday in range(1, 7)]
-    if with_months:
-        features += [F.col("offset") / 365, *[F.month(day) == month for month in range(2, 13)]]
+    weekdays = [F.weekday(day) == weekday for weekday in range(7)]
+    features = [F.col("offset") / 365, *weekdays, *[F.month(day) == month for month in range(1, 13)]]
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.functions.dates import Day, date_literal, iso_date
@@ -13,7 +13,9 @@ RECENT_DAYS = 180
 COUNT_WINDOWS = (30, 90, RECENT_DAYS, 365)
 # The model learns from two earlier cutoffs: the latest one whose outcome is known, and the same season a year ago.
 TRAINING_OFFSETS = (HORIZON_DAYS, 364)
-MIN_EXAMPLES_PER_OUTCOME = 10
+MEASURES = (*[f"orders_{days}" for days in COUNT_WINDOWS], "all_orders", "recency", "tenure")
+# How many customers each of the prior's pseudo-observations stands for.
+PRIOR_WEIGHT = 0.1
 
 
 def dated_orders(silver: DataFrame) -> DataFrame:
@@ -25,28 +27,29 @@ def repeat_propensity(orders: DataFrame, cutoff: Day) -> DataFrame:
     """For each customer known at the cutoff, the ``probability`` of an order in the 30 days after it.
 
     It is a logistic regression on order counts, recency and tenure, fitted in a few passes by reweighted least
-    squares. With too little history to fit it, orders are assumed to go on at the customer's recent rate.
+    squares. Pseudo-observations of both outcomes keep it defined however little history there is.
     """
     examples = materialize(_activity_at(orders, cutoff, (0, *TRAINING_OFFSETS)), "examples")
-    measures = [*[f"orders_{days}" for days in COUNT_WINDOWS], "all_orders", "recency", "tenure"]
-    examples = examples.withColumn("features", array_to_vector(F.array(*map(F.log1p, measures))))
-    current = examples.where(F.col("offset") == 0)
-    training = examples.where(F.col("offset") > 0).withColumn("label", F.col("ordered_again").cast("double"))
-
-    outcomes = training.agg(F.count_if("ordered_again"), F.count_if(~F.col("ordered_again"))).first()
-    if min(outcomes) >= MIN_EXAMPLES_PER_OUTCOME:
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
-        )
-        scored = regression.fit(training).transform(current)
-    else:
-        expected_orders = (F.col(f"orders_{RECENT_DAYS}") + 0.5) * HORIZON_DAYS / RECENT_DAYS
-        scored = current.withColumn("probability", -F.expm1(-expected_orders))
+    examples = examples.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
+    past = examples.where(F.col("offset") > 0).select("features", F.col("ordered_again").cast("double"), F.lit(1.0))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3, predictionCol="probability"
+    )
+    model = regression.fit(_pseudo_observations(orders.sparkSession).union(past))
+    scored = model.transform(examples.where(F.col("offset") == 0))
     return scored.select(
         "customer_id", F.col(f"orders_{RECENT_DAYS}").alias("recent_orders"), "ordered_again", "probability"
     )
 
 
+def _pseudo_observations(spark: SparkSession) -> DataFrame:
+    """Both outcomes, at the origin and one step along each measure."""
+    points = spark.range(-1, len(MEASURES), numPartitions=1)
+    features = array_to_vector(F.array(*[(F.col("id") == axis).cast("double") for axis in range(len(MEASURES))]))
+    label = F.explode(F.lit([0.0, 1.0]))
+    return points.select(features.alias("features"), label.alias("label"), F.lit(PRIOR_WEIGHT).alias("weight"))
+
+
 def _activity_at(orders: DataFrame, cutoff: Day, offsets: tuple[int, ...]) -> DataFrame:
     """Each customer's past activity, and the outcome, as seen from each of some days before the cutoff."""
 

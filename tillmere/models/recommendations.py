@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.dates import Day, date_literal, iso_date
+from tillmere.operators.joins import with_group_totals
 from tillmere.operators.ranking import with_weight_before
-from tillmere.reports.products import order_contents, pair_affinity
+from tillmere.reports.products import order_contents
 from tillmere.sources.scratch import materialize
 
-# "Who orders A also orders B" is a rule if it holds for this share of A's orders. Weaker ones are mostly chance.
+# "Who orders A also orders B" is a rule if it holds for this share of A's orders, and for this many. Weaker ones are
+# mostly chance.
 MIN_CONFIDENCE = 0.1
+MIN_RULE_ORDERS = 3
 # How much the rules count beside a product's popularity.
 RULE_WEIGHT = 0.5
 # Chart positions are listed in runs of this length, so that a customer who owns half the catalogue is spread out.
@@ -23,13 +26,21 @@ def dated_purchases(silver: DataFrame) -> DataFrame:
     return purchases.dropna(subset=[*PURCHASE, "order_date"])
 
 
-def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
+def recommend(
+    purchases: DataFrame,
+    cutoff: Day,
+    count: int = 10,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_rule_orders: int = MIN_RULE_ORDERS,
+    rule_weight: float = RULE_WEIGHT,
+) -> DataFrame:
     """The ``count`` best new products for each customer known at the cutoff, and whether they were ``ordered_later``.
 
-    A product's score is the share of all orders that hold it, plus the mean confidence of the association rules that
-    lead to it from the customer's products. Unless a rule leads to it, a product can make the list only from among
-    the ``count`` most popular ones that the customer doesn't own. Scoring just those and the rules' products gives
-    the same result as scoring every customer against every product.
+    A product's score is the share of all orders that hold it, plus ``rule_weight`` times the mean confidence of the
+    association rules that lead to it from the customer's products. A rule needs ``min_confidence`` and
+    ``min_rule_orders``. Unless a rule leads to it, a product can make the list only from among the ``count`` most
+    popular ones that the customer doesn't own. Scoring just those and the rules' products gives the same result as
+    scoring every customer against every product.
     """
     is_past = F.col("order_date") <= date_literal(cutoff)
     known = materialize(purchases.groupBy(PURCHASE).agg(F.bool_or(is_past).alias("owned")), "purchases")
@@ -39,14 +50,16 @@ def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
     chart = _chart(contents, owned)
 
     popular = _leading_positions(customers, count).join(chart, "position").select(*PURCHASE, "share")
-    rules = _rules(contents).join(chart, "product_id")
+    rules = _rules(contents, chart, min_confidence, min_rule_orders)
     related = (
         owned.join(customers, "customer_id")
         .withColumnRenamed("product_id", "source")
         .join(rules, "source")
-        .select(*PURCHASE, "share", (RULE_WEIGHT * F.col("confidence") / F.col("owned_products")).alias("boost"))
+        .select(*PURCHASE, "share", (rule_weight * F.col("confidence") / F.col("owned_products")).alias("boost"))
     )
-    evidence = popular.unionByName(related, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+    # All customers meet at the top positions and at the best sellers' rules. Storing the joins splits these hot keys.
+    candidates = materialize(popular.unionByName(related, allowMissingColumns=True), "candidates")
+    evidence = candidates.unionByName(known, allowMissingColumns=True)
     # Rounding keeps the order in which boosts are added from deciding ties.
     score = F.round(F.max("share") + F.coalesce(F.sum("boost"), F.lit(0.0)), 12)
     scored = evidence.groupBy(PURCHASE).agg(score.alias("score"), F.bool_or("owned").alias("owned"))
@@ -58,26 +71,33 @@ def recommend(purchases: DataFrame, cutoff: Day, count: int = 10) -> DataFrame:
 
 
 def _chart(contents: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all orders, and its ``position`` from 0, most popular first."""
+    """Each product's ``orders``, their ``share`` of all, and its ``position`` from 0, most popular first."""
     all_orders = contents.agg(F.count_distinct("basket")).first()[0]
     # A product that was only ever bought without an order id is in no basket, but still has a place.
     sightings = contents.withColumnRenamed("item", "product_id").unionByName(owned, allowMissingColumns=True)
-    products = sightings.groupBy("product_id").agg((F.count("basket") / max(all_orders, 1)).alias("share"))
+    products = sightings.groupBy("product_id").agg(F.count("basket").alias("orders"))
+    products = products.withColumn("share", F.col("orders") / max(all_orders, 1))
     return materialize(with_weight_before(products, [F.desc("share"), "product_id"], F.lit(1), "position"), "chart")
 
 
-def _rules(contents: DataFrame) -> DataFrame:
-    """The ``confidence`` with which an order that holds a ``source`` product also holds ``product_id``."""
+def _rules(contents: DataFrame, chart: DataFrame, min_confidence: float, min_orders: int) -> DataFrame:
+    """The ``confidence`` with which an order that holds a ``source`` product is seen to hold ``product_id``.
+
+    An order links its rarest product, which says most about it, with each of its others. So the work grows with the
+    order's lines rather than with their pairs.
+    """
+    placed = contents.join(chart, F.col("item") == F.col("product_id")).select("basket", "position")
+    linked = with_group_totals(materialize(placed, "placed"), ["basket"], F.max("position").alias("rarest"))
+    pairs = linked.where(F.col("position") < F.col("rarest")).groupBy("position", "rarest").count()
     both_ways = [
-        F.struct(
-            F.col(f"product_{one}").alias("source"),
-            F.col(f"product_{other}").alias("product_id"),
-            (F.col("pair_orders") / F.col(f"orders_{one}")).alias("confidence"),
-        )
-        for one, other in ("ab", "ba")
+        F.struct(F.col(one).alias("from"), F.col(other).alias("position"))
+        for one, other in (("position", "rarest"), ("rarest", "position"))
     ]
-    rules = pair_affinity(contents).select(F.inline(F.array(*both_ways)))
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+    directed = pairs.where(F.col("count") >= min_orders).select("count", F.inline(F.array(*both_ways)))
+    sources = chart.select(F.col("position").alias("from"), F.col("product_id").alias("source"), "orders")
+    confidence = (F.col("count") / F.col("orders")).alias("confidence")
+    rules = directed.join(sources, "from").select("source", "position", confidence)
+    return materialize(rules.where(F.col("confidence") >= min_confidence).join(chart, "position"), "rules")
 
 
 def _leading_positions(customers: DataFrame, count: int) -> DataFrame:

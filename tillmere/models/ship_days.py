@@ -13,7 +13,8 @@ from tillmere.sources.scratch import materialize
 MAX_DAYS = 60
 # The groups whose median error corrects the prediction, one after the other.
 STAGES = ((), ("mode",), ("mode", "weekday"), ("place",), ("mode", "place"), ("mode", "weekday"))
-MIN_SHIPMENTS = 8
+# A group's effect is shrunk as if this many further shipments had shown none.
+PRIOR_SHIPMENTS = 8
 
 
 def predict_ship_days(sales: DataFrame, cutoff: Day) -> DataFrame:
@@ -35,11 +36,9 @@ def learn_effects(shipments: DataFrame) -> list[DataFrame]:
     cells = materialize(cells, "cells")
     effects = []
     for group in STAGES:
-        medians = cells.groupBy(*group).agg(
-            F.percentile("error", 0.5, F.col("count")).alias("effect"), F.sum("count").alias("shipments")
-        )
-        trusted = medians.where(F.col("shipments") >= MIN_SHIPMENTS) if group else medians
-        effects.append(materialize(trusted.drop("shipments"), "effects"))
+        trust = F.sum("count") / (F.sum("count") + (PRIOR_SHIPMENTS if group else 0))
+        effect = F.percentile("error", 0.5, F.col("count")) * trust
+        effects.append(materialize(cells.groupBy(*group).agg(effect.alias("effect")), "effects"))
         cells = _add_effect(cells, effects[-1], "error", sign=-1)
     return effects
 
