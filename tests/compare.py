@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("source_files", "source_lines", "bronze_lines", "silver_lines")
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -23,10 +22,10 @@ SPARK_TYPES = {
 def run_sql(folder: str, sql: str) -> list[tuple]:
     """The rows of a query over the tables of a snapshot."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).fetchall()
 
 

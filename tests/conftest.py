@@ -36,7 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """The folder that holds the sample snapshots."""
+    """The folder that holds the sample snapshots. Without one, the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -47,10 +49,10 @@ def odd_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
-def snapshot(request: pytest.FixtureRequest, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+def snapshot(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
     """In turn a realistic snapshot, one of odd rows, and one without any."""
     if request.param == "sample":
-        return os.path.join(data_dir, "sf0.001")
+        return os.path.join(request.getfixturevalue("data_dir"), "sf0.001")
     if request.param == "odd":
         return request.getfixturevalue("odd_snapshot")
     return samples.write_snapshot(tmp_path_factory.mktemp("empty"))

@@ -130,6 +130,7 @@ def write_snapshot(
     files: Mapping[str, Sequence[str]] | None = None,
     bronze: Sequence[Mapping] = (),
     silver: Sequence[Mapping] = (),
+    erased_ids: Sequence[str | None] = (),
 ) -> str:
     """Store a snapshot and return its folder."""
     listing, raw_lines = _archive_tables(files or {})
@@ -137,6 +138,7 @@ def write_snapshot(
     pq.write_table(raw_lines, folder / "source_lines.parquet")
     pq.write_table(pa.Table.from_pylist(list(bronze), LINES), folder / "bronze_lines.parquet")
     pq.write_table(pa.Table.from_pylist(list(silver), LINES), folder / "silver_lines.parquet")
+    pq.write_table(pa.table({"customer_id": pa.array(erased_ids, pa.string())}), folder / "erasure_requests.parquet")
     return str(folder)
 
 
@@ -161,7 +163,8 @@ def write_odd_snapshot(folder: Path, seed: int = 7) -> str:
         for number in range(40)
     ]
     silver = _odd_lines(chance, iso_dates, 900) + extremes + chain + one_slip
-    return write_snapshot(folder, _odd_files(chance, source_dates), _odd_lines(chance, source_dates, 900), silver)
+    files, bronze = _odd_files(chance, source_dates), _odd_lines(chance, source_dates, 900)
+    return write_snapshot(folder, files, bronze, silver, [None, "", " ", "C1", "C1", " c2 ", "C3\t", "😀", "unknown"])
 
 
 def _odd_lines(chance: random.Random, dates: Sequence[str | None], count: int) -> list[dict]:

@@ -14,9 +14,8 @@ from tillmere.sources.tables import Table
 # The greatest delay in days of each band. Anything later is 'over_180'.
 DELAY_BANDS = {"future": -1, "0-7": 7, "8-30": 30, "31-180": 180}
 
-# A load is compared with the median of its sender's last loads, once there are enough of them.
+# A load is compared with the median of its sender's last loads.
 COMPARED_LOADS = 8
-MIN_COMPARED_LOADS = 3
 LOW_VOLUME, HIGH_VOLUME = 0.6, 1.7
 
 
@@ -63,25 +62,31 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
 
 
 def resent_rows(bronze: DataFrame) -> DataFrame:
-    """Per load of a delivery, how many of its rows are new and how many bronze had in every column already.
+    """Per load of a delivery: its ``new_rows``, the ``known_rows`` that bronze had before, and the ``repeated_rows``.
 
-    A load without new rows ``is_resend``, even if it came under another folder, which loading by folder can't notice.
+    Rows are compared in every source column. A repeat is a further copy of a new row within the same run. A load
+    without new rows ``is_resend``, even if it came under another folder, which loading by folder can't notice. The
+    window sees one row per distinct row and load.
     """
-    first_load = F.min(F.struct("execution_datetime", "file_path")).alias("first_load")
-    new = bronze.groupBy(*SOURCE_COLUMNS).agg(first_load).select("first_load.*", F.lit(1).alias("new"))
-    loaded = bronze.groupBy(*LINEAGE_COLUMNS).count()
-    loads = loaded.unionByName(new, allowMissingColumns=True).groupBy(*LINEAGE_COLUMNS)
-    counts = loads.agg(F.sum("count").alias("row_count"), total("new").alias("new_rows"))
-    return counts.withColumns(
-        {"repeated_rows": F.col("row_count") - F.col("new_rows"), "is_resend": F.col("new_rows") == 0}
+    copies = bronze.groupBy(*SOURCE_COLUMNS, *LINEAGE_COLUMNS).count()
+    in_order = Window.partitionBy(*SOURCE_COLUMNS).orderBy("execution_datetime", "file_path")
+    is_known = F.first("execution_datetime").over(in_order) < F.col("execution_datetime")
+    marked = copies.withColumns({"is_first": F.row_number().over(in_order) == 1, "is_known": is_known})
+    counts = marked.groupBy(*LINEAGE_COLUMNS).agg(
+        F.sum("count").alias("row_count"),
+        F.count_if("is_first").alias("new_rows"),
+        total(F.when(F.col("is_known"), F.col("count"))).alias("known_rows"),
     )
+    repeated = F.col("row_count") - F.col("new_rows") - F.col("known_rows")
+    return counts.withColumns({"repeated_rows": repeated, "is_resend": F.col("new_rows") == 0})
 
 
 def load_volumes(bronze: DataFrame) -> DataFrame:
     """Each load's rows beside the ``usual_rows`` of its sender, with a ``status`` of 'low', 'high' or 'usual'.
 
     This finds cut-off and doubled deliveries after their files are gone. The sender is the folder above the delivery.
-    Its first loads have the status 'new'. The windows see one row per load.
+    The usual rows are the median of its last eight loads, or of the ``compared_loads`` that there are; its first load
+    has the status 'new'. The windows see one row per load.
     """
     loads = bronze.groupBy(*LINEAGE_COLUMNS).agg(F.count("*").alias("row_count"))
     sender = folder_of(F.rtrim("file_path", F.lit("/")))
@@ -89,14 +94,16 @@ def load_volumes(bronze: DataFrame) -> DataFrame:
     earlier = F.sort_array(F.collect_list("row_count").over(in_order.rowsBetween(-COMPARED_LOADS, -1)))
     compared = loads.withColumn("sender", sender).withColumn("earlier", earlier)
     known = F.size("earlier")
-    rows, usual = F.col("row_count"), F.when(known >= MIN_COMPARED_LOADS, F.get("earlier", F.shiftright(known, 1)))
+    lower_middle, upper_middle = (F.get("earlier", F.shiftright(place, 1)) for place in (known - 1, known))
+    rows, usual = F.col("row_count"), (lower_middle + upper_middle) / 2
     status = (
         F.when(usual.isNull(), "new")
         .when(rows < LOW_VOLUME * usual, "low")
         .when(rows > HIGH_VOLUME * usual, "high")
         .otherwise("usual")
     )
-    return compared.select("sender", *LINEAGE_COLUMNS, rows, usual.alias("usual_rows"), status.alias("status"))
+    findings = known.alias("compared_loads"), usual.alias("usual_rows"), status.alias("status")
+    return compared.select("sender", *LINEAGE_COLUMNS, rows, *findings)
 
 
 def delivery_faults(bronze: DataFrame) -> DataFrame:

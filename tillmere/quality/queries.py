@@ -67,7 +67,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_resend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of each load were new, and which loads brought nothing new at all."""
+    """How many rows of each load were new, known to bronze or repeated, and which loads brought nothing new."""
     return loads.resent_rows(snapshot.bronze(spark, folder))
 
 
@@ -135,7 +135,8 @@ def customer_name_split_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def spelling_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ids, cities and ship modes in silver that are another's spelling but for case or white space."""
-    return values.spelling_variants(snapshot.silver(spark, folder), ["customer_id", "product_id", "city", "ship_mode"])
+    names = ["order_id", "customer_id", "product_id", "city", "ship_mode"]
+    return values.spelling_variants(snapshot.silver(spark, folder), names)
 
 
 def sales_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """What the delivered files look like: their headers, the types of their values, and how both drift over time."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.names import STRICT_SNAKE_CASE, column
 from tillmere.functions.numbers import has_leading_zero, total, type_name, type_width
 from tillmere.sources.deliveries import Deliveries, header_id, standard_names
 from tillmere.sources.folders import Location, join_path
-from tillmere.sources.scratch import temporary_path
+from tillmere.sources.scratch import materialize, temporary_path
 
-CONCURRENT_BATCHES = 8
+CONCURRENT_WRITES = 8
+# No standard name has a space, so this one can't clash with a delivered column.
+BATCH_COLUMN = "batch id"
 
 
 def header_names(deliveries: Deliveries) -> DataFrame:
@@ -58,23 +61,30 @@ def schema_drift(deliveries: Deliveries) -> DataFrame:
 def store_batches(deliveries: Deliveries, table_path: str) -> None:
     """Store the lines under each distinct header as a Parquet batch of text with only that header's columns.
 
-    A write has just one schema, so each batch needs its own. The lines are parsed and sorted into batches in one
-    pass beforehand, which keeps the work from growing with the number of headers. A header without lines makes none.
+    A write has just one schema, so there is one for each set of column names, however many headers spell or order them
+    differently. The lines are parsed and sorted into these in one pass beforehand, and the sets are fetched a few at
+    a time. A header without lines makes no batch.
     """
     spark = deliveries.spark
-    columns = dict(deliveries.headers.select(header_id(), standard_names()).distinct().collect())
-    with temporary_path(spark, "lines") as sorted_path:
-        deliveries.lines().select("header_id", "fields").write.partitionBy("header_id").parquet(sorted_path)
-
-        def store(folder: Location) -> None:
-            batch = folder.name.removeprefix("header_id=")
-            names = columns[batch]
-            values = [F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names)]
-            fields = spark.read.schema("fields array<string>").parquet(folder.path)
-            fields.select(values).write.mode("append").parquet(join_path(table_path, f"batch-{batch}"))
-
-        with ThreadPoolExecutor(CONCURRENT_BATCHES) as pool:
-            list(pool.map(store, Location(spark, sorted_path).children()))
+    headers = deliveries.headers.select(header_id().alias("header_id"), standard_names().alias("names")).distinct()
+    layouts = headers.withColumn("columns", F.array_sort(F.array_distinct("names")))
+    layouts = materialize(layouts.withColumn("schema_id", F.md5(F.to_json("columns"))), "layouts")
+    places = F.transform("columns", lambda name: (F.array_position("names", name) - 1).cast("int"))
+    lines = deliveries.lines().join(layouts.select("header_id", "schema_id", places.alias("places")), "header_id")
+    values = F.transform("places", lambda place: F.get("fields", place)).alias("values")
+    with temporary_path(spark, "lines") as sorted_path, ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        lines.select("schema_id", "header_id", values).write.partitionBy("schema_id").parquet(sorted_path)
+
+        def store(layout: Row) -> None:
+            folder = Location(spark, sorted_path) / f"schema_id={layout.schema_id}"
+            if folder.exists():
+                rows = spark.read.schema("header_id string, values array<string>").parquet(folder.path)
+                named = [F.get("values", place).alias(name) for place, name in enumerate(layout.columns)]
+                writer = rows.select(F.col("header_id").alias(BATCH_COLUMN), *named).write.partitionBy(BATCH_COLUMN)
+                writer.mode("append").parquet(join_path(table_path, f"columns-{layout.schema_id}"))
+
+        for some in batched(layouts.select("schema_id", "columns").distinct().toLocalIterator(), CONCURRENT_WRITES):
+            list(pool.map(store, some))
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillmere.sources.sql import (
     FOLDER_LINE_COUNTS,
     HEADER_FIELDS,
     LINE_KEY_LIST,
+    NEWEST_FIRST,
     SOURCE_LIST,
     SPLIT_LINES,
     WHOLE_NUMBER,
@@ -185,9 +186,11 @@ LATE_ARRIVALS = f"""
 
 RESENT_ROWS = f"""
     SELECT file_path, execution_datetime, count(*) AS row_count, count(*) FILTER (copy = 1) AS new_rows,
-           count(*) FILTER (copy > 1) AS repeated_rows, min(copy) > 1 AS is_resend
+           count(*) FILTER (run > 1) AS known_rows, count(*) FILTER (run = 1 AND copy > 1) AS repeated_rows,
+           min(copy) > 1 AS is_resend
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY {SOURCE_LIST} ORDER BY execution_datetime, file_path) AS copy
+        SELECT *, row_number() OVER (PARTITION BY {SOURCE_LIST} ORDER BY execution_datetime, file_path) AS copy,
+               dense_rank() OVER (PARTITION BY {SOURCE_LIST} ORDER BY execution_datetime) AS run
         FROM bronze_lines
     )
     GROUP BY file_path, execution_datetime
@@ -200,13 +203,13 @@ LOAD_VOLUMES = f"""
         GROUP BY file_path, execution_datetime
     ),
     compared AS (
-        SELECT *, list_sort(list(row_count) OVER recent) AS earlier
+        SELECT *, CAST(count(*) OVER recent AS INT) AS compared_loads, median(row_count) OVER recent AS usual_rows
         FROM loads
         WINDOW recent AS (
             PARTITION BY sender ORDER BY execution_datetime, file_path ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
         )
     )
-    SELECT * EXCLUDE (earlier), CASE WHEN len(earlier) >= 3 THEN earlier[len(earlier) // 2 + 1] END AS usual_rows,
+    SELECT *,
            CASE
                WHEN usual_rows IS NULL THEN 'new' WHEN row_count < 0.6 * usual_rows THEN 'low'
                WHEN row_count > 1.7 * usual_rows THEN 'high' ELSE 'usual'
@@ -323,9 +326,9 @@ LINE_REVISIONS = f"""
 DISPLACED_ROWS = f"""
     SELECT {LINE_KEY_LIST}, row_id, customer_id, sales, first_value(row_id) OVER line AS kept_row_id,
            first_value(customer_id) OVER line IS DISTINCT FROM customer_id AS is_other_customer
-    FROM {newest(DATED_BRONZE, key=f"{LINE_KEY_LIST}, row_id")}
+    FROM (SELECT DISTINCT {SOURCE_LIST} FROM {DATED_BRONZE})
     WHERE order_id IS NULL OR product_id IS NULL OR order_date IS NULL
-    WINDOW line AS (PARTITION BY {LINE_KEY_LIST} ORDER BY row_id DESC NULLS LAST)
+    WINDOW line AS (PARTITION BY {LINE_KEY_LIST} ORDER BY {NEWEST_FIRST})
     QUALIFY row_number() OVER line > 1
 """
 
@@ -375,8 +378,8 @@ SPELLING_VARIANTS = """
         SELECT column_name, spelling, count(*) AS row_count,
                lower(trim(regexp_replace(spelling, '[ ' || chr(9) || chr(160) || ']+', ' ', 'g'), ' ')) AS folded
         FROM (
-            SELECT unnest(['customer_id', 'product_id', 'city', 'ship_mode']) AS column_name,
-                   unnest([customer_id, product_id, city, ship_mode]) AS spelling
+            SELECT unnest(['order_id', 'customer_id', 'product_id', 'city', 'ship_mode']) AS column_name,
+                   unnest([order_id, customer_id, product_id, city, ship_mode]) AS spelling
             FROM silver_lines
         )
         WHERE spelling IS NOT NULL
@@ -395,8 +398,8 @@ SALES_OUTLIERS = f"""
         SELECT * FROM {CURRENT_LINES} WHERE product_id IS NOT NULL AND sales > 0 AND isfinite(sales)
     )
     SELECT order_id, product_id, order_date, sales, exp(avg(ln(sales)) OVER product) AS usual_sales,
-           (ln(sales) - avg(ln(sales)) OVER product) / greatest(stddev_pop(ln(sales)) OVER product, 0.1) AS deviation
+           (ln(sales) - avg(ln(sales)) OVER product) / stddev_pop(ln(sales)) OVER product AS deviation
     FROM amounts
     WINDOW product AS (PARTITION BY product_id)
-    QUALIFY count(*) OVER product >= 30 AND abs(deviation) >= 4
+    QUALIFY count(DISTINCT sales) OVER product > 1 AND abs(deviation) >= 4
 """

@@ -13,9 +13,6 @@ from tillmere.sources.scratch import materialize
 SPACES = r"[ \t\u00a0]+"
 
 OUTLIER_DEVIATIONS = 4.0
-MIN_PRODUCT_LINES = 30
-# A product that always costs the same would otherwise make an outlier of every other amount.
-MIN_SPREAD = 0.1
 
 
 def spelling_variants(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -40,18 +37,19 @@ def sales_outliers(lines: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
     """The lines whose amount is far from what their product usually brings, such as a slipped decimal point.
 
     Amounts vary by factors, so they are compared as logarithms: ``usual_sales`` is the product's geometric mean, and
-    ``deviation`` counts standard deviations from it. Gifts, refunds and products with few lines aren't judged.
+    ``deviation`` counts standard deviations from it. Every product is judged, but not its gifts and refunds, which
+    have no logarithm.
     """
     is_judged = F.col("product_id").isNotNull() & (F.col("sales") > 0) & (F.col("sales") < float("inf"))
     amounts = materialize(lines.where(is_judged).select(*LINE_KEY, "sales"), "amounts")
     judged = with_group_totals(
         amounts,
         ["product_id"],
-        F.count("*").alias("line_count"),
         F.avg(F.ln("sales")).alias("centre"),
-        F.greatest(F.stddev_pop(F.ln("sales")), F.lit(MIN_SPREAD)).alias("spread"),
-    ).where(F.col("line_count") >= MIN_PRODUCT_LINES)
-    deviation = (F.ln("sales") - F.col("centre")) / F.col("spread")
+        # Where all amounts are equal, any spread would be a rounding error.
+        F.when(F.min("sales") < F.max("sales"), F.stddev_pop(F.ln("sales"))).alias("spread"),
+    )
+    deviation = F.try_divide(F.ln("sales") - F.col("centre"), "spread")
     return judged.where(F.abs(deviation) >= deviations).select(
         *LINE_KEY, "sales", F.exp("centre").alias("usual_sales"), deviation.alias("deviation")
     )

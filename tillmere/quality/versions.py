@@ -40,8 +40,9 @@ def revisions(bronze: DataFrame) -> DataFrame:
     """One row per correction of a line, naming the tracked columns that differ from the version before it."""
     # A day has just one valid spelling, so the corrected lines can be found before any date is parsed.
     corrected = rows_of_groups(bronze.select(*SOURCE_COLUMNS), LINE_KEY, F.min("row_id") < F.max("row_id"))
-    versions = _versions(corrected).dropna(subset=VERSION_KEY).select(*VERSION_KEY, *TRACKED_COLUMNS)
-    chained = with_previous(versions, LINE_KEY, "row_id", ["row_id", *TRACKED_COLUMNS])
+    versions = latest_per_key(_with_dates(corrected), VERSION_KEY, []).dropna(subset=VERSION_KEY)
+    tracked = versions.select(*VERSION_KEY, *TRACKED_COLUMNS)
+    chained = with_previous(tracked, LINE_KEY, "row_id", ["row_id", *TRACKED_COLUMNS])
     previous = F.col("previous")
     changed = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in TRACKED_COLUMNS]
     return chained.where(previous.isNotNull()).select(
@@ -55,17 +56,19 @@ def revisions(bronze: DataFrame) -> DataFrame:
 
 
 def displaced_rows(bronze: DataFrame) -> DataFrame:
-    """The rows that silver drops for sharing an incomplete key with a row of a higher ``row_id``.
+    """The distinct rows that silver drops for sharing an incomplete key with a row that outranks them.
 
     Nulls in the key count as equal, so a day's lines of one product without an order id pass for versions of one
     line. Where ``is_other_customer``, it is most likely a sale that was lost rather than corrected.
     """
     has_gap = F.col("order_id").isNull() | F.col("product_id").isNull() | F.col("order_date").isNull()
-    versions = materialize(_versions(bronze).where(has_gap).select(*VERSION_KEY, "customer_id", "sales"), "versions")
-    compared = with_group_totals(versions, LINE_KEY, F.max(F.struct("row_id", "customer_id")).alias("kept"))
-    kept = F.col("kept")
-    return compared.where(~kept["row_id"].eqNullSafe(F.col("row_id"))).select(
-        *versions.columns,
+    rows = materialize(_with_dates(bronze).where(has_gap).distinct(), "incomplete")
+    version, kept = F.struct(*VERSION_ORDER), F.col("kept")
+    compared = with_group_totals(rows, LINE_KEY, F.max(version).alias("kept"))
+    return compared.where(version < kept).select(
+        *VERSION_KEY,
+        "customer_id",
+        "sales",
         kept["row_id"].alias("kept_row_id"),
         (~kept["customer_id"].eqNullSafe(F.col("customer_id"))).alias("is_other_customer"),
     )
@@ -89,7 +92,5 @@ def redated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _versions(bronze: DataFrame) -> DataFrame:
-    """One row per line and ``row_id``, with parsed dates."""
-    lines = bronze.select(*SOURCE_COLUMNS).withColumns({name: source_date(name) for name in DATE_COLUMNS})
-    return latest_per_key(lines, VERSION_KEY, [])
+def _with_dates(bronze: DataFrame) -> DataFrame:
+    return bronze.select(*SOURCE_COLUMNS).withColumns({name: source_date(name) for name in DATE_COLUMNS})

@@ -8,6 +8,7 @@ from tillmere.columns import LINE_KEY, SOURCE_COLUMNS
 
 SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
 LINE_KEY_LIST = ", ".join(LINE_KEY)
+NEWEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in SOURCE_COLUMNS)
 WHOLE_NUMBER = "'[+-]?[0-9]+'"
 DECIMAL_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
