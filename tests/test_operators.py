@@ -82,12 +82,17 @@ def test_a_hot_keys_predecessors_are_found_by_many_tasks(spark):
         assert per_task.agg(F.sum("rows"), F.max("rows") < 2000).first() == (7999, True)
 
 
-def test_components_follow_long_chains_and_large_stars(spark, chance):
+def test_components_follow_long_chains_and_large_stars(spark, chance, tmp_path):
     chain = chance.sample(range(100, 400), 120)
     edges = [*itertools.pairwise(chain), *[(50, leaf) for leaf in range(20, 90)], (1, 2), (2, 1), (3, 3)]
     groups = [chain, list(range(20, 90)), [1, 2]]
     expected = {(node, min(group)) for group in groups for node in group if node != min(group)}
-    assert set(rows_of(component_roots(spark.createDataFrame(edges, "one int, other int")))) == expected
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
+        assert set(rows_of(component_roots(spark.createDataFrame(edges, "one int, other int")))) == expected
+    assert len(list(tmp_path.glob("*/*"))) == 1
 
 
 @pytest.mark.parametrize("block_size", [4, 1000])

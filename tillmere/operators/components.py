@@ -5,40 +5,51 @@ number of edges never grows. Neighbours are reduced with ``min``, stored and joi
 may have any number of them.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmere.operators.joins import with_group_totals
-from tillmere.sources.scratch import materialize
+from tillmere.sources.scratch import materialize, materialized
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each ``node`` with the least node of its component as ``root``.
 
-    The roots themselves are left out.
+    The roots themselves are left out. The scratch tables of each pass are removed as soon as the next is stored.
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    stars = materialize(downward.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)), "edges")
-    return stars.toDF("node", "root")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    current = downward.where(F.col("high") != F.col("low")).distinct()
+    with ExitStack() as last_pass:
+        while True:
+            with ExitStack() as this_pass:
+                stars = this_pass.enter_context(materialized(current, "edges"))
+                last_pass.close()
+                if _are_stars(stars):
+                    return materialize(stars.toDF("node", "root"), "roots")
+                current = _small_star(_large_star(stars, this_pass), this_pass)
+                last_pass.push(this_pass.pop_all())
+
+
+def _large_star(edges: DataFrame, tables: ExitStack) -> DataFrame:
     """Attach each node's greater neighbours to the least node in its neighbourhood."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(materialize(least, "least"), F.col("low") == F.col("node"), "left")
+    moved = edges.join(_least_neighbours(edges, tables), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tables: ExitStack) -> DataFrame:
     """Attach each node, and its lesser neighbours, to the least of them."""
-    with_least = with_group_totals(edges, ["high"], F.min("low").alias("least"))
+    with_least = edges.join(_least_neighbours(edges, tables), F.col("high") == F.col("node"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
+def _least_neighbours(edges: DataFrame, tables: ExitStack) -> DataFrame:
+    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return tables.enter_context(materialized(least, "least"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour at all."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
