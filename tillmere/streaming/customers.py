@@ -2,8 +2,8 @@
 
 The as-of date is the latest order date, so an order is in a window exactly if its own latest date is. Two things
 change the counts: orders that are new or move to a later date, and days that drop out of a window as the as-of date
-moves on. Spark's state store finds the first. For the second, a tally of orders per customer and latest date is kept
-beside the table.
+moves on. Both follow from a tally beside the table, which has each order under the month of its latest date. Spark's
+state store keeps the span of each order's dates, which tells in which months to look for it.
 """
 
 from datetime import date
@@ -23,74 +23,77 @@ from tillmere.columns import (
 )
 from tillmere.functions.dates import Day, date_literal, month_start, within_days
 from tillmere.functions.numbers import total
+from tillmere.operators.joins import join_nulls_equal
 from tillmere.plans.gold import customer_table, line_customers
 from tillmere.sources.folders import join_path
 from tillmere.sources.layouts import DateColumn
+from tillmere.sources.scratch import materialized
 from tillmere.sources.tables import Table
-from tillmere.streaming.batches import cached, for_each_batch
+from tillmere.streaming.batches import for_each_batch
 
-TALLY_SCHEMA = schema_of(CUSTOMER_KEY_SCHEMA, order_date="date", orders="long", order_month="date")
+ORDER_KEY = (*CUSTOMER_KEY, "order_id")
+TALLY_SCHEMA = schema_of(CUSTOMER_KEY_SCHEMA, order_id="string", order_date="date", orders="long", order_month="date")
 LONGEST_MONTH = 31
 
 
 def maintain_customers(silver: DataFrame, gold_path: str) -> DataStreamWriter:
     """Keep the customer table equal to one built from all rows of the stream so far.
 
-    The state has an entry for every order, since a line may come arbitrarily late and must not be counted twice.
-    Start the job under ``session.STATE_STORE_SETTINGS``, which keep it on disk.
+    The state has two dates and a flag for every order, since a line may come arbitrarily late and must not be counted
+    twice. Start the job under ``session.STATE_STORE_SETTINGS``, which keep it on disk.
     """
 
     def update(orders: DataFrame, change: str) -> None:
-        with cached(_tally_steps(orders)) as steps:
-            _update_counts(steps, gold_path, change)
+        spark = orders.sparkSession
+        customers, tally = customer_table(spark, gold_path).recover(), _tally_table(spark, gold_path).recover()
+        with materialized(orders, "orders") as stored, materialized(_tally_steps(stored, tally), "steps") as steps:
+            # The tally is written last: a batch that comes again must find it as it was the first time.
+            _update_counts(customers, tally, steps, change)
+            tally.append(steps.where(F.col("orders") != 0), change)
 
-    return for_each_batch(_order_dates(silver), update, "update")
+    orders = line_customers(silver).groupBy(*ORDER_KEY)
+    dates = F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")
+    return for_each_batch(orders.agg(*dates, F.bool_or(F.isnull("order_date")).alias("undated")), update, "update")
 
 
-def _order_dates(silver: DataFrame) -> DataFrame:
-    """Each order of a batch with all its ``dates``, and the ``earlier_dates`` that were known before the batch.
+def _tally_steps(orders: DataFrame, tally: Table) -> DataFrame:
+    """Entries that move each order of a batch to its latest date, and one of 0 ``orders`` for rows without an id.
 
-    An order's set has one entry per date and batch, however many lines there are. Tasks build it before the shuffle.
+    An order's earlier entries lie in the months of its dates, so only those are read.
     """
-    # In a stream, the current time is that of the batch. It stays the same when the batch is run again.
-    # Rows without an order id come in every batch and are never counted, so their set keeps just the dates.
-    lines = line_customers(silver).withColumn("seen_at", F.when(F.col("order_id").isNotNull(), F.current_timestamp()))
-    orders = lines.groupBy(*CUSTOMER_KEY, "order_id").agg(
-        F.collect_set(F.struct("order_date", "seen_at")).alias("sightings")
-    )
-    earlier = F.filter("sightings", lambda sighting: sighting.seen_at != F.current_timestamp())
-    dates = {"dates": F.col("sightings").order_date, "earlier_dates": earlier.order_date}
-    return orders.withColumns(dates).drop("sightings")
-
-
-def _tally_steps(orders: DataFrame) -> DataFrame:
-    """The change in the number of ``orders`` per customer and latest date. Rows without an order id add none."""
-    arrives = F.col("order_id").isNotNull()
-    leaves = arrives & (F.size("earlier_dates") > 0)
-    steps = F.array(
-        F.struct(F.array_max("dates").alias("order_date"), arrives.cast("int").alias("orders")),
-        F.struct(F.array_max("earlier_dates").alias("order_date"), (-leaves.cast("int")).alias("orders")),
-    )
-    per_day = orders.select(*CUSTOMER_KEY, F.inline(steps)).groupBy(*CUSTOMER_KEY, "order_date")
-    return per_day.agg(F.sum("orders").alias("orders")).withColumn("order_month", month_start("order_date"))
-
-
-def _update_counts(steps: DataFrame, gold_path: str, change: str) -> None:
-    """The tally is written last: a batch that comes again must find it as it was the first time."""
-    spark = steps.sparkSession
-    customers, tally = customer_table(spark, gold_path).recover(), _tally_table(spark, gold_path).recover()
+    counted = orders.dropna(subset="order_id")
+    dated = F.sequence(month_start("first_date"), month_start("last_date"), F.expr("INTERVAL 1 MONTH"))
+    spanned = F.when(F.col("undated"), F.array_append(dated, F.lit(None).cast("date"))).otherwise(dated)
+    earlier = join_nulls_equal(tally.read(days_in(counted, F.explode_outer(spanned))), counted, ORDER_KEY, "left_semi")
+
+    leaving = earlier.select(*ORDER_KEY, "order_date", (-F.col("orders")).alias("orders"))
+    arriving = orders.select(*ORDER_KEY, "last_date", F.col("order_id").isNotNull().cast("long"))
+    steps = leaving.union(arriving).groupBy(*ORDER_KEY, "order_date").agg(F.sum("orders").alias("orders"))
+    moves = steps.where((F.col("orders") != 0) | F.col("order_id").isNull())
+    return moves.withColumn("order_month", month_start("order_date"))
+
+
+def _update_counts(customers: Table, tally: Table, steps: DataFrame, change: str) -> None:
+    """Add the steps, and what the windows lose as the as-of date moves on. Other customers are just copied."""
     months = tally.partitions().keys() - {None}
-    old_as_of = _latest_date(tally.read([max(months)])) if months else None
+    old_as_of = next(filter(None, (_latest_date(tally.read([month])) for month in sorted(months, reverse=True))), None)
     new_as_of = max(filter(None, [old_as_of, _latest_date(steps)]), default=None)
 
-    parts = customers.read().unionByName(_as_counts(steps, new_as_of))
+    parts = _as_counts(steps, new_as_of)
     if old_as_of and new_as_of > old_as_of:
         leaving = tally.read([month for month in months if _loses_days(month, old_as_of, new_as_of)])
         taken_back = _as_counts(leaving.withColumn("orders", -F.col("orders")), old_as_of)
-        parts = parts.unionByName(taken_back).unionByName(_as_counts(leaving, new_as_of))
-    counts = parts.groupBy(*CUSTOMER_KEY).agg(*[total(name).alias(name) for name in ORDER_COUNTS])
-    customers.rewrite(counts, change=change)
-    tally.append(steps.dropna(subset="order_date"), change)
+        aged = _summed(taken_back.unionByName(_as_counts(leaving, new_as_of)))
+        parts = parts.unionByName(aged.where(F.least(*ORDER_WINDOWS) < 0))
+    with materialized(_summed(parts), "differences") as differences:
+        changed, others = (
+            join_nulls_equal(customers.read(), differences, CUSTOMER_KEY, how) for how in ("left_semi", "left_anti")
+        )
+        customers.rewrite(others.unionByName(_summed(changed.unionByName(differences))), change=change)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*CUSTOMER_KEY).agg(*[total(name).alias(name) for name in ORDER_COUNTS])
 
 
 def _as_counts(tally: DataFrame, as_of: Day) -> DataFrame:
