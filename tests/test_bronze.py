@@ -76,19 +76,37 @@ def test_a_carriage_return_in_an_archived_line_stays_text(spark):
     assert rows_of(restored.records(), "h", "g") == [("a\rb", "c\r")]
 
 
-@pytest.mark.parametrize("max_named_files", [1, 100])
-def test_the_files_of_earlier_loads_are_not_opened(spark, tmp_path, path, monkeypatch, max_named_files):
-    monkeypatch.setattr(landing_area, "MAX_NAMED_FILES", max_named_files)
+def test_the_files_of_earlier_loads_are_not_opened(spark, tmp_path, path):
     landing = land(tmp_path / "landing", FIRST_WEEK)
     bronze.load_bronze(spark, landing, path)
-    # Opening the file that only claims to be compressed would fail the load.
-    land(tmp_path / "landing", SECOND_WEEK | {"web/3/a.csv": ["Row ID", "5"], "web/1/b.csv.gz": ["not gzip"]})
-    for day, name in enumerate(["web/1/b.csv.gz", "web/2/a.csv", "web/1/a.csv", "web/3/a.csv"], start=1):
+    # Opening the file that only claims to be compressed would fail the load, though it is as old as the new ones.
+    land(tmp_path / "landing", SECOND_WEEK | {"web/[1]*/{a}%20.csv": ["Row ID", "5"], "web/1/b.csv.gz": ["not gzip"]})
+    for day, name in enumerate(["web/2/a.csv", "web/1/b.csv.gz", "web/1/a.csv", "web/[1]*/{a}%20.csv"], start=1):
         os.utime(Path(landing, name), (0, day * 86400))
     bronze.load_bronze(spark, landing, path)
     assert row_ids(spark, path) == [1, 2, 3, 4, 5]
 
 
+def test_a_load_reads_no_row_of_earlier_loads(spark, tmp_path, path):
+    old = {"web/0/a.csv": [SHORT_HEADER, "0,O0,P1,01/01/2020,,1"]}
+    bronze.load_bronze(spark, land(tmp_path / "landing", old | FIRST_WEEK), path)
+    for name in data_files(path):
+        # Only the footers of the newest day, which give the stored types, are left readable.
+        content = Path(path, name).read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8 if "day=4" in name else 4
+        Path(path, name).write_bytes(bytes(len(content) - footer) + content[-footer:])
+    bronze.load_bronze(spark, land(tmp_path / "landing", SECOND_WEEK), path)
+    assert rows_of(spark.table("bronze.sales").where("day = 11"), "row_id") == [(4,)]
+    assert len(data_files(path)) == 5
+
+
+def test_folders_that_another_job_appended_are_not_loaded_again(spark, path):
+    bronze.append_new_deliveries(archive(spark, FIRST_WEEK), path)
+    bronze_table(spark, path).append(lines_frame(spark, [line(row_id=7, file_path="web/2/")]))
+    bronze.append_new_deliveries(archive(spark, FIRST_WEEK | SECOND_WEEK), path)
+    assert row_ids(spark, path) == [1, 2, 7]
+
+
 def test_later_runs_append_only_new_deliveries_even_after_a_stop(spark, tmp_path, path, stop_at):
     bronze.load_bronze(spark, land(tmp_path / "landing", FIRST_WEEK), path)
     landing = land(tmp_path / "landing", SECOND_WEEK)

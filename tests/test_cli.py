@@ -36,6 +36,13 @@ def test_a_lake_is_built_checked_queried_and_exported(spark, tmp_path, command):
     command("export ~/lake/gold ~/export")
     assert len(list(tmp_path.glob("export/*/_SUCCESS"))) == 2
 
+    march = tmp_path / "lake/bronze/sales/year=2024/month=3"
+    (march / "day=4").rename(march / "day=3")
+    with pytest.raises(CheckFailed, match="stored_partition on bronze: 1 violations"):
+        command("check ~/landing ~/lake")
+    command("audit ~/lake/bronze/sales --output ~/misfiled")
+    assert rows_of(spark.read.parquet(str(tmp_path / "misfiled"))) == [(2024, 3, 3, 1, 0, 1, False)]
+
 
 def test_layers_are_loaded_and_maintained_one_by_one(spark, tmp_path, command):
     def silver_ids():
@@ -84,8 +91,10 @@ def test_tables_that_others_wrote_are_taken_over_and_then_loaded_into(spark, tmp
         with stop_at(Journal, "record"):
             command(adopt)
         command(adopt)
-        with pytest.raises(FileExistsError):
-            command(adopt)
+        command(adopt)
+        assert spark.table(f"{layer}.sales").count() == 2
+    with pytest.raises(FileExistsError):
+        command("adopt bronze ~/silver ~/lake/bronze/sales")
     command("repair ~/lake/silver/sales")
     command("gold ~/lake/silver/sales ~/lake/gold")
     land(tmp_path / "landing", {"a.csv": [f"{SHORT_HEADER},Quantity", "2,O2,P1,04/03/2024,,1,many"]})
@@ -114,6 +123,18 @@ def test_streams_chain_from_the_landing_area_to_gold(spark, tmp_path, command):
     assert rows_of(stored) == rows_of(gold.customer_activity(silver, "2024-03-04"))
 
 
+def test_a_counting_stream_fails_at_a_compaction_rather_than_count_twice(spark, tmp_path, command):
+    for files in (FIRST_WEEK, SECOND_WEEK):
+        land(tmp_path / "landing", files)
+        command("bronze ~/landing ~/bronze")
+    command("stream quality ~/bronze ~/quality ~/checkpoint")
+    command("compact ~/bronze")
+    with pytest.raises(Exception, match="would count twice"):
+        command("stream quality ~/bronze ~/quality ~/checkpoint")
+    command("stream quality ~/bronze ~/recounted ~/new-checkpoint")
+    assert rows_of(spark.read.parquet(str(tmp_path / "recounted")).agg(F.sum("row_count"))) == [(4,)]
+
+
 @pytest.mark.parametrize("text", ["", "query no_such_query ~", "backfill a b 2024-02-30 2024-03-01", "silver only-one"])
 def test_wrong_arguments_end_the_process(command, text):
     with pytest.raises(SystemExit):

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from tests.samples import SHORT_HEADER, archive, data_files, rows_of
-from tillmere.plans.bronze import load_strictly
-from tillmere.plans.mending import mended_table, replay_quarantine
+from tillmere.plans.bronze import load_strictly, reload_deliveries
+from tillmere.plans.mending import replay_quarantine
 from tillmere.sources.journal import Journal
-from tillmere.sources.lines import quarantine_table
+from tillmere.sources.lines import bronze_table, mended_table, quarantine_table
 from tillmere.sources.tables import Table
 
 SOUND = {"1,O1,P1,04/03/2024,,1": (1, "04/03/2024", None, 1.0)}
@@ -64,3 +64,23 @@ def test_stops_at_either_table_lose_and_double_nothing(spark, loaded, stop_at):
         replay_quarantine(*loaded)
     replay_quarantine(*loaded)
     assert_mended(spark, *loaded[1:])
+
+
+def test_a_reload_leaves_quarantined_lines_where_they_are(spark, loaded):
+    deliveries, bronze_path, _ = loaded
+    assert rows_of(reload_deliveries(deliveries, bronze_path)) == [("web/1/", False, 1)]
+    replay_quarantine(*loaded)
+    assert rows_of(reload_deliveries(*loaded)) == [("web/1/", False, 7)]
+    assert_mended(spark, *loaded[1:])
+
+
+def test_a_strict_reload_that_stops_between_the_tables_leaves_each_line_once(spark, loaded, stop_at):
+    replay_quarantine(*loaded)
+    bronze = bronze_table(spark, loaded[1])
+    # One mended row is left, so the counts add up again as soon as all broken lines are back in quarantine.
+    bronze.rewrite(bronze.read_merged().where("mended_from = 'web/1/a.csv:3'"))
+    with stop_at(Table, "rewrite", call=2):
+        reload_deliveries(*loaded)
+    reload_deliveries(*loaded)
+    replay_quarantine(*loaded)
+    assert_mended(spark, *loaded[1:])

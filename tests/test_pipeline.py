@@ -2,12 +2,12 @@
 
 import pytest
 
-from tests.samples import SHORT_HEADER, archive, data_files, rows_of
+from tests.samples import SHORT_HEADER, archive, data_files, line, lines_frame, rows_of
 from tillmere.operators.checks import CheckFailed
 from tillmere.plans import gold, pipeline
 from tillmere.plans.pipeline import Lake, Load, run_pipeline
 from tillmere.sources.journal import Journal
-from tillmere.sources.lines import read_bronze, read_silver
+from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table
 
 FIRST = {"web/1/a.csv": [SHORT_HEADER, "1,O1,P1,04/03/2024,05/03/2024,1", "2,O2,P1,01/01/2020,,1"]}
 BOTH = FIRST | {"web/1/late.csv": [SHORT_HEADER, "3,O1,P1,04/03/2024,09/03/2024,2", "4,O3,P1,soon,,1"]}
@@ -56,3 +56,33 @@ def test_a_delivery_that_got_lost_fails_the_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pipeline, "bronze_rows", lambda *arguments: parse(*arguments).limit(0))
     with pytest.raises(CheckFailed, match="row_count on bronze: 2 violations"):
         run_pipeline(archive(spark, FIRST), str(tmp_path))
+
+
+@pytest.fixture
+def old_lake(spark, tmp_path):
+    """A lake whose silver has orders that bronze lacks, and whose bronze has a delivery that silver lacks."""
+    lake = Lake(spark, str(tmp_path))
+    history = [line(order_id=order, order_date="2024-03-04") for order in ("H1", "H2", "H2")]
+    silver_table(spark, lake.silver_path).append(lines_frame(spark, history))
+    bronze_table(spark, lake.bronze_path).append(lines_frame(spark, [line(order_id="B1", order_date="01/02/2024")]))
+    return lake
+
+
+def test_late_lines_leave_the_other_orders_of_their_day(spark, old_lake):
+    files = dict(FIRST)
+    for week in (2, 3):
+        files[f"web/{week}/a.csv"] = [SHORT_HEADER, f"9,L{week},P1,04/03/2024,,1"]
+        run_pipeline(archive(spark, files), old_lake.path)
+    for name in ("silver.sales", "gold.sales"):
+        assert rows_of(spark.table(name), "order_id") == [("B1",), ("H1",), ("H2",), ("L2",), ("L3",)]
+
+
+def test_a_lost_silver_key_fails_the_run_until_it_is_back(spark, old_lake, monkeypatch):
+    table = silver_table(spark, old_lake.silver_path)
+    with monkeypatch.context() as patch, pytest.raises(CheckFailed, match="kept_keys on silver: 1 violations"):
+        patch.setattr(pipeline, "merge_into_silver", lambda *_: table.rewrite(table.read().where("order_id = 'H1'")))
+        run_pipeline(archive(spark, FIRST), old_lake.path)
+    with pytest.raises(CheckFailed, match="kept_keys"):
+        run_pipeline(archive(spark, FIRST), old_lake.path)
+    table.append(lines_frame(spark, [line(order_id="H2", order_date="2024-03-04")]))
+    run_pipeline(archive(spark, FIRST), old_lake.path, stop_after="silver")

@@ -19,6 +19,7 @@ EXACT_QUERIES = {
     plans.bronze_incremental_load: plans_sql.BRONZE_WITH_NEW_DELIVERIES,
     plans.bronze_delivery_reload: plans_sql.RELOADED_DELIVERIES,
     plans.bronze_compaction: plans_sql.COMPACTED_PARTITIONS,
+    plans.bronze_retention: plans_sql.RETAINED_DELIVERIES,
     plans.csv_quarantine: plans_sql.REJECTED_LINES,
     plans.quarantine_replay: plans_sql.MENDED_LINES,
     plans.silver_upsert: plans_sql.MERGED_SILVER,
@@ -37,6 +38,8 @@ EXACT_QUERIES = {
     plans.gold_csv_export: plans_sql.CUSTOMER_TABLE,
     plans.medallion_full_run: plans_sql.CUSTOMERS_OF_DELIVERIES,
     plans.medallion_restart: plans_sql.SALES_OF_DELIVERIES,
+    plans.medallion_incremental_run: plans_sql.DAYS_OF_GROWN_LAKE,
+    plans.customer_erasure: plans_sql.ERASED_LAYERS,
     quality.bronze_validation: quality_sql.BRONZE_CHECKS,
     quality.silver_validation: quality_sql.SILVER_CHECKS,
     quality.gold_validation: quality_sql.GOLD_CHECKS,

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import data_files, line, lines_frame, rows_of
+from tillmere.columns import LINE_KEY
+from tillmere.operators.checks import CheckFailed
 from tillmere.plans import silver
+from tillmere.sources import snapshot as snapshots
 from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table
 from tillmere.sources.tables import Table
 
@@ -77,9 +80,10 @@ def test_an_upsert_survives_a_stop_and_changes_nothing_the_second_time(spark, pa
     with stop_at(Table, "_overwrite"):
         silver.upsert_silver(new, silver_path)
     silver.upsert_silver(new, silver_path)
-    merged = rows_of(read_silver(spark, silver_path))
+    files = data_files(silver_path)
     silver.upsert_silver(new, silver_path)
-    assert rows_of(read_silver(spark, silver_path)) == merged
+    silver.load_silver(spark, *paths)
+    assert data_files(silver_path) == files
     assert rows_of(read_silver(spark, silver_path), "row_id", "merge_action") == [
         (1, None),
         (5, None),
@@ -89,6 +93,50 @@ def test_an_upsert_survives_a_stop_and_changes_nothing_the_second_time(spark, pa
     assert oldest_files(silver_path) == untouched
 
 
+def test_loading_bronze_keeps_every_stored_key_once(spark, odd_snapshot, tmp_path):
+    table = silver_table(spark, str(tmp_path / "silver"))
+    table.append(snapshots.silver(spark, odd_snapshot))
+    stored = rows_of(silver.without_surplus(table.read()), *LINE_KEY)
+    loaded = rows_of(silver.clean(snapshots.bronze(spark, odd_snapshot)), *LINE_KEY)
+    silver.load_silver(spark, snapshots.bronze_path(spark, odd_snapshot), table.path)
+    keys = rows_of(table.read(), *LINE_KEY)
+    assert set(keys) == {*stored, *loaded} and len(keys) == len(set(keys))
+
+
+def test_a_day_that_only_gains_lines_keeps_its_files(spark, paths):
+    files = data_files(paths[1])
+    new = [line(order_id="O2", order_date="04/03/2024"), line(row_id=2, order_date="04/03/2024")]
+    silver.upsert_silver(lines_frame(spark, new), paths[1])
+    assert files < data_files(paths[1]) and versions(spark, paths[1]) == sorted([*AFTER_FIRST, ("2024-03-04", 1)])
+
+
+def test_a_tie_goes_to_the_greater_row_unless_the_stored_one_came_from_elsewhere(spark, paths):
+    silver_table(spark, paths[1]).append(lines_frame(spark, [line(order_date="2021-01-01")]))
+    greater = [line(order_date=day, sales=2.0) for day in ("01/01/2020", "01/01/2021")]
+    bronze_table(spark, paths[0]).append(lines_frame(spark, greater))
+    silver.load_silver(spark, *paths)
+    assert rows_of(read_silver(spark, paths[1]), "order_date", "sales")[:2] == [("2020-01-01", 2), ("2021-01-01", 1)]
+
+
+def test_withdrawing_a_load_restores_a_row_that_bronze_never_had(spark, tmp_path):
+    bronze, table = bronze_table(spark, str(tmp_path / "bronze")), silver_table(spark, str(tmp_path / "silver"))
+    table.append(lines_frame(spark, [line(order_date="2024-03-04"), line()]).withColumn("note", F.lit("kept")))
+    before = rows_of(table.read())
+    bronze.append(lines_frame(spark, [line(row_id=2, order_date="04/03/2024"), line(row_id=2)]))
+    silver.upsert_silver(read_bronze(spark, bronze.path), table.path)
+    changes = silver.withdraw_load(spark, bronze.path, table.path)
+    assert rows_of(changes, "change_type", "restored_row_id") == [("restored", 1)] * 2
+    assert rows_of(table.read()) == before and rows_of(table.read_merged(), "note") == [("kept",)] * 2
+
+
+def test_a_backfill_drops_history_only_if_told_to(spark, paths):
+    silver_table(spark, paths[1]).append(lines_frame(spark, [line(order_id="old", order_date="2024-03-05")]))
+    with pytest.raises(CheckFailed, match="would drop 1 lines"):
+        silver.backfill_silver(spark, *paths, "2024-03-05", "2024-03-05")
+    silver.backfill_silver(spark, *paths, "2024-03-05", "2024-03-05", drop_missing=True)
+    assert versions(spark, paths[1]) == AFTER_FIRST
+
+
 def test_a_backfill_replaces_only_its_range(spark, paths):
     outside = {file for file in data_files(paths[1]) if "day=5" not in file}
     silver.backfill_silver(spark, *paths, "2024-03-05", "2024-03-06")

@@ -44,6 +44,13 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
     assert tuesday < data_files(table.path)
 
 
+def test_a_rewrite_refuses_a_row_of_another_day(table):
+    with pytest.raises(Exception, match="outside the days"):
+        table.rewrite(table.read([MONDAY]).withColumn("day", F.lit(TUESDAY)), [MONDAY])
+    assert rows_of(table.recover().read()) == FIRST_ROWS
+    assert list(table.newest_days()) == [TUESDAY, MONDAY, None]
+
+
 def test_reading_days_lists_no_other_partition(table):
     assert [Path(path).parent.name for path in table.read([TUESDAY, date.min]).inputFiles()] == [f"day={TUESDAY}"]
 
@@ -138,6 +145,14 @@ def test_the_catalog_follows_new_partitions_files_and_columns(spark, table):
         assert dict(rows_of(spark.table(name), "number", "`ref. no`")) == {1: None, 2: None, 3: None, 4: "x", 5: "x"}
 
 
+def test_the_catalog_takes_in_only_the_changed_days(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "some days"), SCHEMA, DateColumn("day"))
+    name = catalog.register(table, "trials", "some", table.append(spark.createDataFrame(FIRST_ROWS[:1], SCHEMA)))
+    table.append(spark.createDataFrame([*FIRST_ROWS[1:], (4, date(2020, 1, 1))], SCHEMA))
+    catalog.register(table, "trials", "some", [MONDAY, TUESDAY, None, date(2021, 1, 1)])
+    assert rows_of(spark.table(name)) == FIRST_ROWS
+
+
 def test_a_trial_never_takes_the_name_of_a_lasting_table(spark, table):
     name = catalog.register(table, "trials", "lasting")
     trial = Table(spark, scratch.scratch_path(spark, "trial"), SCHEMA).recover()

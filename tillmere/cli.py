@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,20 @@ from pyspark.sql import functions as F
 from tillmere.functions.dates import days_between, parse_day, time_literal
 from tillmere.operators import checks
 from tillmere.operators.inference import with_inferred_types
-from tillmere.plans import adoption, bronze, gold, mending, pipeline, silver
+from tillmere.plans import adoption, bronze, erasure, gold, mending, pipeline, retention, silver
 from tillmere.quality import loads, validation
 from tillmere.session import build_session
 from tillmere.sources.catalog import register
 from tillmere.sources.folders import FILES_PER_BATCH, Location, join_path
+from tillmere.sources.foreign import scans_by_schema, standard_lines
 from tillmere.sources.landing import read_landing
-from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table, stream_lines
+from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table, stream_lines, stream_lines_once
 from tillmere.streaming import batches, customers, daily_sales, layers, monitors
 
 QUERY_PACKAGES = ("plans", "quality", "reports", "models", "streaming")
 SHOWN_ROWS = 50
 
-# How to read and address each layer of order lines.
-LINE_LAYERS = {"bronze": (read_bronze, bronze_table), "silver": (read_silver, silver_table)}
+LINE_LAYERS = {"bronze": bronze_table, "silver": silver_table}
 
 # Each streaming job, with the table that it follows.
 STREAMS = {
@@ -37,6 +38,8 @@ STREAMS = {
     "quality": (bronze_table, monitors.watch_quality),
     "day-close": (bronze_table, monitors.close_days),
 }
+# These would miscount if a rewrite made rows arrive again.
+COUNTING_STREAMS = ("quality", "day-close")
 
 
 def run(spark: SparkSession, source: str, lake: str, *, stop_after: str = "gold", strict: bool = False) -> None:
@@ -54,7 +57,7 @@ def load_bronze(spark: SparkSession, source: str, bronze_path: str, *, quarantin
 
 
 def load_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
-    """Build silver from all of bronze."""
+    """Merge all of bronze into silver, which keeps the lines that bronze no longer has."""
     silver.load_silver(spark, bronze_path, silver_path)
 
 
@@ -63,9 +66,9 @@ def load_gold(spark: SparkSession, silver_path: str, gold_path: str, *, as_of: d
     gold.load_gold(spark, silver_path, gold_path, as_of=as_of)
 
 
-def reload(spark: SparkSession, source: str, bronze_path: str) -> None:
-    """Load the deliveries anew that are in bronze twice or only in part."""
-    _show(bronze.reload_deliveries(read_landing(spark, source), bronze_path).where("reloaded"))
+def reload(spark: SparkSession, source: str, bronze_path: str, *, quarantine: str | None = None) -> None:
+    """Load the deliveries anew that are in bronze twice or only in part; strictly, if bronze has a quarantine."""
+    _show(bronze.reload_deliveries(read_landing(spark, source), bronze_path, quarantine).where("reloaded"))
     register(bronze_table(spark, bronze_path), "bronze", "sales")
 
 
@@ -86,6 +89,19 @@ def compact(spark: SparkSession, bronze_path: str, *, target: str | None = None)
     register(bronze_table(spark, target or bronze_path), "bronze", "sales")
 
 
+def expire(spark: SparkSession, bronze_path: str, silver_path: str, *, keep_days: int = retention.KEEP_DAYS) -> None:
+    """Remove the old deliveries from bronze whose lines silver all holds."""
+    _show(retention.expire_deliveries(spark, bronze_path, silver_path, keep_days).groupBy("status").count())
+    register(bronze_table(spark, bronze_path), "bronze", "sales", ())
+
+
+def erase(spark: SparkSession, requests: str, lake: str) -> None:
+    """Blank the names and postal codes of the customers that a Parquet table lists by customer_id, in all layers."""
+    paths = pipeline.Lake(spark, lake)
+    _show(erasure.erase_customers(spark.read.parquet(requests), paths.bronze_path, paths.silver_path, paths.gold_path))
+    paths.register_tables()
+
+
 def upsert(spark: SparkSession, bronze_path: str, silver_path: str, loaded_since: datetime) -> None:
     """Merge the bronze loads from a time on, in UTC, into silver."""
     is_new = F.col("execution_datetime") >= time_literal(loaded_since)
@@ -93,9 +109,11 @@ def upsert(spark: SparkSession, bronze_path: str, silver_path: str, loaded_since
     register(silver_table(spark, silver_path), "silver", "sales")
 
 
-def backfill(spark: SparkSession, bronze_path: str, silver_path: str, first: date, last: date) -> None:
-    """Rebuild a range of order dates in silver, both ends included."""
-    silver.backfill_silver(spark, bronze_path, silver_path, first, last)
+def backfill(
+    spark: SparkSession, bronze_path: str, silver_path: str, first: date, last: date, *, drop_missing: bool = False
+) -> None:
+    """Rebuild a range of order dates in silver, both ends included. Lines that bronze lacks go only if so told."""
+    silver.backfill_silver(spark, bronze_path, silver_path, first, last, drop_missing)
     register(silver_table(spark, silver_path), "silver", "sales", days_between(first, last))
 
 
@@ -113,9 +131,13 @@ def withdraw(spark: SparkSession, bronze_path: str, silver_path: str, *, loaded_
 
 def adopt(spark: SparkSession, layer: str, source: str, target: str) -> None:
     """Copy a bronze or silver table that other jobs wrote into a new one with standard names and types."""
-    read, table = LINE_LAYERS[layer]
-    adoption.adopt_lines(read(spark, source), table(spark, target))
-    register(table(spark, target), layer, "sales")
+    adoption.adopt_table(source, LINE_LAYERS[layer](spark, target), layer)
+
+
+def audit(spark: SparkSession, bronze_path: str, *, output: str | None = None) -> None:
+    """List the partitions of a bronze table, whatever wrote it, that hold undated rows or rows of another day."""
+    partitions = validation.audit_partitions(standard_lines(spark, scans_by_schema(spark, bronze_path)))
+    _show_or_store(partitions.where(~F.col("passed")), output)
 
 
 def refresh(spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date, changes: str) -> None:
@@ -130,12 +152,13 @@ def refresh(spark: SparkSession, silver_path: str, gold_path: str, first: date,
 
 
 def check(spark: SparkSession, source: str, lake: str, *, strict: bool = False) -> None:
-    """Check all layers of a lake. Lost or doubled rows fail the run; if strict, so do the senders' faults."""
+    """Check all layers of a lake. Lost, doubled or misfiled rows fail the run; if strict, so do senders' faults."""
     paths = pipeline.Lake(spark, lake)
+    loaded = bronze_table(spark, paths.bronze_path).read_merged()
     lines = silver_table(spark, paths.silver_path).read_merged()
     report = checks.combine(
-        validation.validate_bronze(bronze_table(spark, paths.bronze_path).read_merged(), read_landing(spark, source)),
-        validation.validate_silver(lines),
+        validation.validate_bronze(loaded, read_landing(spark, source), partitioned=True),
+        validation.validate_silver(lines, partitioned=True),
         validation.validate_sales(gold.sales_table(spark, paths.gold_path).read(), lines),
         validation.validate_customers(gold.customer_table(spark, paths.gold_path).read(), lines),
     )
@@ -169,7 +192,8 @@ def stream(
         writer = layers.follow_landing(spark, source, target, files_per_batch)
     else:
         table, maintain = STREAMS[job]
-        writer = maintain(stream_lines(table(spark, source), files_per_batch), target)
+        follow = partial(stream_lines_once, checkpoint_path=checkpoint) if job in COUNTING_STREAMS else stream_lines
+        writer = maintain(follow(table(spark, source), files_per_batch=files_per_batch), target)
     if every is None:
         batches.run_available(writer, checkpoint)
     else:
@@ -196,11 +220,14 @@ COMMANDS = {
     "mend": mend,
     "gate": gate,
     "compact": compact,
+    "expire": expire,
+    "erase": erase,
     "upsert": upsert,
     "backfill": backfill,
     "repair": repair,
     "withdraw": withdraw,
     "adopt": adopt,
+    "audit": audit,
     "refresh": refresh,
     "check": check,
     "export": export,
@@ -226,11 +253,11 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function in ``COMMANDS``. Its keyword-only parameters become options."""
     details = {
         "stop_after": {"choices": pipeline.LAYERS},
-        "strict": {"action": "store_true"},
-        "files_per_batch": {"type": int},
         "layer": {"choices": list(LINE_LAYERS)},
         "job": {"choices": ["bronze", *STREAMS]},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        **dict.fromkeys(["strict", "drop_missing"], {"action": "store_true"}),
+        **dict.fromkeys(["files_per_batch", "keep_days"], {"type": int}),
         **dict.fromkeys(["as_of", "first", "last"], {"type": parse_day}),
         **dict.fromkeys(["loaded_since", "loaded_at"], {"type": datetime.fromisoformat}),
     }

@@ -32,6 +32,21 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def exact_whole(number: Column) -> Column:
+    """A floating-point number as a bigint; null if it is fractional or beyond 64 bits."""
+    return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
+
+
+def plain_text(number: Column) -> Column:
+    """A floating-point number as its shortest decimal text without an exponent, such as 12 for 12.0."""
+    # The smallest double has its digits within 330 places, and the formatter pads the shortest digits with zeros.
+    padded = F.format_string("%.330f", number.cast("string").cast("double"))
+    is_small_whole = (number == F.rint(number)) & (F.abs(number) < 2.0**24)
+    return F.when(is_small_whole, number.cast("bigint").cast("string")).when(
+        number.isNotNull(), F.rtrim(F.rtrim(padded, F.lit("0")), F.lit("."))
+    )
+
+
 def with_decimal_point(text: Column | str) -> Column:
     """Text without surrounding spaces, and amounts such as 12,50 or 1,204.00 as ``decimal_number`` reads them."""
     text = F.trim(text)

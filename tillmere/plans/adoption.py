@@ -1,22 +1,35 @@
 """Taking over a bronze or silver table that other jobs wrote, so that these jobs can go on writing to it."""
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from tillmere.functions.names import column
+from tillmere.columns import PARTITION_COLUMNS
 from tillmere.operators.checks import CheckFailed
 from tillmere.session import logged
+from tillmere.sources.catalog import register
+from tillmere.sources.folders import Location
+from tillmere.sources.foreign import scans_by_schema, standard_lines
 from tillmere.sources.tables import Table
 
 
 @logged("table adoption")
-def adopt_lines(lines: DataFrame, table: Table) -> None:
-    """Copy rows from ``read_bronze`` or ``read_silver`` into a new table. The run fails if the row count changed.
+def adopt_table(source_path: str, table: Table, layer: str) -> None:
+    """Copy a table into a new one with standard names, types and partitions, and register it as ``<layer>.sales``.
 
-    The senders' further columns become text, as in every later load, whatever types had been inferred for them.
+    The old table isn't changed. The run fails if the row counts differ, or if the new table has rows from elsewhere.
+    Adopting the same table again adds nothing.
     """
-    if not table.recover().read().isEmpty():
-        raise FileExistsError(f"{table.path} has rows already")
-    further = [name for name in lines.columns if name not in table.schema.names]
-    table.append(lines.withColumns({name: column(name).cast("string") for name in further}))
-    if (rows_before := lines.count()) != (rows_after := table.read().count()):
-        raise CheckFailed(f"adoption read {rows_before} rows, but wrote {rows_after}")
+    spark = table.spark
+    change = "adoption-" + hashlib.sha256(Location(spark, source_path).qualified().encode()).hexdigest()[:16]
+    if not table.recover().journal.noted(change):
+        if table.days_of(change) is None and not table.read().isEmpty():
+            raise FileExistsError(f"{table.path} has rows already")
+        scans = scans_by_schema(spark, source_path)
+        table.append(standard_lines(spark, scans).drop(*PARTITION_COLUMNS), change)
+        rows_before = reduce(DataFrame.union, [scan.select() for scan in scans], spark.range(0).select()).count()
+        if rows_before != (rows_after := table.read().count()):
+            raise CheckFailed(f"adoption read {rows_before} rows, but wrote {rows_after}")
+        table.journal.note(change, "checked")
+    register(table, layer, "sales")

@@ -1,7 +1,8 @@
 """Bronze: the delivered lines as they were sent, with lineage, partitioned by order date."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
@@ -21,24 +22,32 @@ from tillmere.columns import (
 from tillmere.functions.csv_lines import field_count, has_sound_quoting
 from tillmere.functions.dates import Day, source_date, time_literal, utc_now
 from tillmere.functions.names import folder_of
-from tillmere.functions.numbers import decimal_number, total, whole_number
+from tillmere.functions.numbers import total
 from tillmere.operators.checks import CheckFailed
 from tillmere.operators.joins import join_nulls_equal
 from tillmere.session import logged
 from tillmere.sources.catalog import register
 from tillmere.sources.deliveries import Deliveries
 from tillmere.sources.landing import read_landing
-from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze
+from tillmere.sources.ledger import loaded_folders, noting_folders
+from tillmere.sources.lines import (
+    NUMBER_PARSERS,
+    QUARANTINE_SCHEMA,
+    bronze_table,
+    line_origin,
+    mended_table,
+    quarantine_table,
+    read_bronze,
+)
 from tillmere.sources.scratch import materialize, materialized
 from tillmere.sources.tables import Table, days_in
 
 log = logging.getLogger(__name__)
 
-# Types are fixed rather than inferred per load: inference strips the zeros off postal codes, and one odd value
-# would give a column a type that Parquet can't merge with the earlier loads. All other columns stay text.
-NUMBER_PARSERS = {"row_id": whole_number, "sales": decimal_number}
 RESERVED_NAMES = {*LINEAGE_COLUMNS, *PARTITION_COLUMNS, *AUDIT_COLUMNS, MENDED_FROM}
 ROWS_PER_FILE = 4_000_000
+# The note in the journal of bronze that says where its strict loads put the broken lines.
+QUARANTINE_NOTE = "quarantine"
 
 
 def bronze_rows(deliveries: Deliveries, loaded_at: Column) -> DataFrame:
@@ -64,6 +73,17 @@ def order_days(bronze: DataFrame) -> set[Day]:
     return days_in(bronze.select("order_date").distinct(), source_date("order_date"))
 
 
+def not_loaded(deliveries: Deliveries, bronze: Table) -> Deliveries:
+    """The files of the folders that bronze has never taken. Stragglers in the other folders are warned about."""
+    if bronze.is_new():
+        return deliveries
+    loaded = loaded_folders(bronze)
+    stragglers = deliveries.matching(loaded, _is_in_folder() & (F.col("arrived_at") > F.col("loaded_at")))
+    if count := stragglers.files.count():
+        log.warning("skipping %d files that came after their folder was loaded; reload those deliveries", count)
+    return deliveries.matching(loaded, _is_in_folder(), "left_anti")
+
+
 @logged("bronze load")
 def load_bronze(spark: SparkSession, source_path: str, bronze_path: str) -> None:
     """Append the new deliveries of a landing area to bronze, and register it as ``bronze.sales``."""
@@ -73,37 +93,43 @@ def load_bronze(spark: SparkSession, source_path: str, bronze_path: str) -> None
 
 @logged("bronze append")
 def append_new_deliveries(deliveries: Deliveries, bronze_path: str) -> set[Day]:
-    """Append the files of the folders that bronze has no rows from, and return the order days written.
+    """Append the files of the folders that bronze has never taken, and return the order days written.
 
     The append counts fully or not at all, so a run after a stop neither loses nor doubles a delivery.
     """
     table = bronze_table(deliveries.spark, bronze_path).recover()
-    return table.append(bronze_rows(_not_loaded(deliveries, table), time_literal(utc_now())))
+    new, loaded_at = not_loaded(deliveries, table), time_literal(utc_now())
+    with noting_folders(table, new, loaded_at):
+        return table.append(bronze_rows(new, loaded_at))
 
 
 @logged("bronze reload")
-def reload_deliveries(deliveries: Deliveries, bronze_path: str) -> DataFrame:
+def reload_deliveries(deliveries: Deliveries, bronze_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Replace the rows of every loaded delivery whose row count differs from that of its files.
 
-    Only partitions with old or new rows of those deliveries are rewritten. Returns each stored ``file_path`` with
-    its ``rows_before`` and whether it was ``reloaded``.
+    Only partitions with old or new rows of those deliveries are rewritten. Where there is a quarantine, by default
+    that of the last strict load, its lines count as loaded, and the reload is strict: lines that had been mended
+    return to it. Returns each stored ``file_path`` with its ``rows_before`` and whether it was ``reloaded``.
     """
     spark = deliveries.spark
     table = bronze_table(spark, bronze_path).recover()
+    quarantine_path = quarantine_path or table.journal.noted(QUARANTINE_NOTE)
+    quarantine = quarantine_table(spark, quarantine_path).recover() if quarantine_path else None
     stored = materialize(table.read().groupBy("file_path", *PARTITION_COLUMNS).count(), "stored")
-    loaded = stored.groupBy(F.col("file_path").alias("folder")).agg(F.sum("count").alias("rows_before"))
-    still_there = deliveries.matching(loaded, _is_in_folder())
-    differs = F.coalesce(F.col("source_rows") != F.col("rows_before"), F.lit(False))
-    compared = loaded.join(still_there.line_counts(), "folder", "left").withColumn("reloaded", differs)
-    folders = materialize(compared, "folders")
+    folders = materialize(_compared_with_source(stored, deliveries, table, quarantine), "folders")
 
     faulty = folders.where("reloaded").select("folder")
-    faulty_paths = faulty.toDF("file_path")
-    if old_days := days_in(stored.join(faulty_paths, "file_path", "left_semi"), table.layout.stored_day()):
-        fresh = bronze_rows(deliveries.matching(faulty, _is_in_folder()), time_literal(utc_now()))
-        days = old_days | order_days(fresh)
-        others = read_bronze(spark, bronze_path, days).join(faulty_paths, "file_path", "left_anti")
-        table.rewrite(fresh.unionByName(others, allowMissingColumns=True), days)
+    if not faulty.isEmpty():
+        faulty_paths = faulty.toDF("file_path")
+        old_days = days_in(stored.join(faulty_paths, "file_path", "left_semi"), table.layout.stored_day())
+        again, loaded_at = deliveries.matching(faulty, _is_in_folder()), time_literal(utc_now())
+        sorted_out = _sorted_out(again, loaded_at, strictly=quarantine is not None)
+        with noting_folders(table, again, loaded_at), sorted_out as (fresh, broken):
+            if quarantine:
+                quarantine.rewrite(quarantine.read().join(faulty, _is_in_folder(), "left_anti").unionByName(broken))
+            days = old_days | order_days(fresh)
+            others = read_bronze(spark, bronze_path, days).join(faulty_paths, "file_path", "left_anti")
+            table.rewrite(fresh.unionByName(others, allowMissingColumns=True), days)
     return folders.select(F.col("folder").alias("file_path"), "reloaded", "rows_before")
 
 
@@ -116,16 +142,11 @@ def load_strictly(deliveries: Deliveries, bronze_path: str, quarantine_path: str
     """
     spark = deliveries.spark
     bronze, quarantine = bronze_table(spark, bronze_path).recover(), quarantine_table(spark, quarantine_path).recover()
-    new = _not_loaded(deliveries, bronze)
-
-    is_sound = F.col("reason").isNull()
-    accepted = F.when(is_sound, F.struct(bronze_columns(new, time_literal(utc_now())))).alias("accepted")
-    rejected = F.when(~is_sound, F.struct(quarantine.schema.names)).alias("rejected")
-    lines = new.lines().withColumn("reason", rejection_reason(new))
-    with materialized(lines.select(accepted, rejected), "sorted-out") as sorted_out:
-        broken = sorted_out.dropna(subset="rejected").select("rejected.*")
+    bronze.journal.note(QUARANTINE_NOTE, Location(spark, quarantine_path).qualified())
+    new, loaded_at = not_loaded(deliveries, bronze), time_literal(utc_now())
+    with noting_folders(bronze, new, loaded_at), _sorted_out(new, loaded_at) as (sound, broken):
         quarantine.append(broken.join(_folders_in(quarantine), _is_in_folder(), "left_anti"))
-        return bronze.append(sorted_out.dropna(subset="accepted").select("accepted.*"))
+        return bronze.append(sound)
 
 
 def rejection_reason(deliveries: Deliveries) -> Column:
@@ -189,16 +210,36 @@ def _is_in_folder() -> Column:
     return folder_of("file_path") == F.col("folder")
 
 
-def _not_loaded(deliveries: Deliveries, bronze: Table) -> Deliveries:
-    """The files of the folders that bronze has no rows from. Stragglers in the other folders are warned about."""
-    if bronze.is_new():
-        return deliveries
-    folders = bronze.read().groupBy(F.col("file_path").alias("folder"))
-    loaded = materialize(folders.agg(F.max("execution_datetime").alias("loaded_at")), "loaded")
-    stragglers = deliveries.matching(loaded, _is_in_folder() & (F.col("arrived_at") > F.col("loaded_at")))
-    if count := stragglers.files.count():
-        log.warning("skipping %d files that came after their folder was loaded; reload those deliveries", count)
-    return deliveries.matching(loaded, _is_in_folder(), "left_anti")
+@contextmanager
+def _sorted_out(
+    deliveries: Deliveries, loaded_at: Column, strictly: bool = True
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows for bronze and those for quarantine, from one pass over the lines."""
+    is_sound = F.col("reason").isNull()
+    accepted = F.when(is_sound, F.struct(bronze_columns(deliveries, loaded_at))).alias("accepted")
+    rejected = F.when(~is_sound, F.struct(QUARANTINE_SCHEMA.names)).alias("rejected")
+    lines = deliveries.lines().withColumn("reason", F.when(F.lit(strictly), rejection_reason(deliveries)))
+    with materialized(lines.select(accepted, rejected), "sorted-out") as both:
+        yield tuple(both.dropna(subset=name).select(f"{name}.*") for name in both.columns)
+
+
+def _compared_with_source(
+    stored: DataFrame, deliveries: Deliveries, bronze: Table, quarantine: Table | None
+) -> DataFrame:
+    """Each loaded ``folder`` with its ``rows_before``, and whether it has to be ``reloaded``."""
+    counts = stored.select(
+        F.col("file_path").alias("folder"), "count", F.lit(0).alias("set_aside"), F.lit(False).alias("in_both")
+    )
+    if quarantine:
+        mended = mended_table(bronze.spark, bronze.path).read().select(MENDED_FROM)
+        lines = quarantine.read().join(mended, line_origin() == F.col(MENDED_FROM), "left")
+        counts = counts.union(lines.select(folder_of("file_path"), F.lit(0), F.lit(1), F.col(MENDED_FROM).isNotNull()))
+    loaded = counts.groupBy("folder").agg(
+        F.sum("count").alias("rows_before"), F.sum("set_aside").alias("set_aside"), F.max("in_both").alias("in_both")
+    )
+    differs = (F.col("source_rows") != F.col("rows_before") + F.col("set_aside")) | F.col("in_both")
+    compared = loaded.join(deliveries.matching(loaded, _is_in_folder()).line_counts(), "folder", "left")
+    return compared.withColumn("reloaded", F.col("source_rows").isNotNull() & differs)
 
 
 def _folders_in(quarantine: Table) -> DataFrame:

@@ -92,9 +92,9 @@ def latest_date(silver: DataFrame) -> Day:
 def latest_stored_date(spark: SparkSession, silver_path: str) -> Day:
     """Silver's latest order date. In a partitioned table that is the newest folder with rows, so nothing is scanned."""
     table = silver_table(spark, silver_path)
-    if not (days := table.partitions()):
+    if not table.is_partitioned():
         return latest_date(read_silver(spark, silver_path))
-    return next((day for day in sorted(days.keys() - {None}, reverse=True) if not table.read([day]).isEmpty()), None)
+    return next((day for day in table.newest_days() if day and not table.read([day]).isEmpty()), None)
 
 
 @logged("gold sales load")

@@ -5,21 +5,20 @@ unpadded, dotted, ISO or carry a time. Nothing is guessed: a line that is cut of
 ways stays in quarantine.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmere.columns import DATE_COLUMNS, MENDED_FROM, schema_of
+from tillmere.columns import DATE_COLUMNS, MENDED_FROM
 from tillmere.functions.csv_lines import with_commas
 from tillmere.functions.dates import Day, in_source_form, time_literal, utc_now
 from tillmere.functions.numbers import with_decimal_point
 from tillmere.plans.bronze import bronze_columns, order_days, rejection_reason
 from tillmere.session import logged
 from tillmere.sources.deliveries import ArchivedDeliveries, Deliveries, computed_once
-from tillmere.sources.lines import BRONZE_SCHEMA, bronze_table, quarantine_table
+from tillmere.sources.lines import line_origin, mended_table, quarantine_table
 from tillmere.sources.scratch import materialized
-from tillmere.sources.tables import Table
 
 MENDERS = {"row_id": F.trim, "sales": with_decimal_point, **dict.fromkeys(DATE_COLUMNS, in_source_form)}
 
@@ -49,7 +48,7 @@ def mended_rows(deliveries: Deliveries, quarantined: DataFrame, loaded_at: Colum
         headers, quarantined.select(F.col("file_path").alias("file_id"), "line_id", text.alias("line_text"))
     )
     sound = mended.lines().where(rejection_reason(mended).isNull())
-    return sound.select(*bronze_columns(mended, loaded_at), _origin().alias(MENDED_FROM))
+    return sound.select(*bronze_columns(mended, loaded_at), line_origin().alias(MENDED_FROM))
 
 
 @logged("quarantine replay")
@@ -64,15 +63,6 @@ def replay_quarantine(deliveries: Deliveries, bronze_path: str, quarantine_path:
         if days := order_days(rows):
             taken = bronze.read(days).dropna(subset=MENDED_FROM)
             bronze.append(rows.join(taken, MENDED_FROM, "left_anti").to(rows.schema))
-            is_moved = _origin() == F.col(MENDED_FROM)
+            is_moved = line_origin() == F.col(MENDED_FROM)
             quarantine.rewrite(quarantine.read().join(rows.select(MENDED_FROM), is_moved, "left_anti"))
     return days
-
-
-def mended_table(spark: SparkSession, bronze_path: str) -> Table:
-    """The bronze table with ``mended_from``, which is null in the rows that were loaded as delivered."""
-    return replace(bronze_table(spark, bronze_path), schema=schema_of(BRONZE_SCHEMA, **{MENDED_FROM: "string"}))
-
-
-def _origin() -> Column:
-    return F.concat_ws(":", "file_path", "line_id")

@@ -3,32 +3,41 @@
 The files that a run finds new are one *load*. Its list of files is stored first, and a mark is set as it passes each
 layer. A run finishes the load that the last one left behind before it starts another. A load costs work in proportion
 to the order days that it touches; only the customer table is rebuilt whole.
+
+The lake may hold data before its first load. That load then leaves out the folders that bronze has, merges all of
+bronze into silver and removes silver's duplicates. Silver and gold keep the history that bronze no longer has.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmere.columns import LINE_KEY, schema_of
 from tillmere.functions.dates import Day, time_literal, utc_now
 from tillmere.operators import checks
-from tillmere.plans.bronze import bronze_rows
+from tillmere.plans.bronze import bronze_rows, not_loaded
 from tillmere.plans.gold import customer_table, load_gold, sales_table
-from tillmere.plans.silver import load_silver
+from tillmere.plans.silver import merge_into_silver, missing_keys, with_silver_lineage
 from tillmere.quality.validation import validate_bronze, validate_customers, validate_sales, validate_silver
 from tillmere.session import logged
 from tillmere.sources.catalog import register
 from tillmere.sources.deliveries import Deliveries
 from tillmere.sources.folders import Location, join_path
-from tillmere.sources.lines import BRONZE_FOLDER, SILVER_FOLDER, bronze_table, silver_table
+from tillmere.sources.lines import BRONZE_FOLDER, SILVER_FOLDER, bronze_table, read_bronze, silver_table
+from tillmere.sources.scratch import materialized
+from tillmere.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 LOAD_NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
 FILES_SCHEMA = "file_path string"
+KEY_SCHEMA = schema_of(**dict.fromkeys(LINE_KEY, "string"))
 
-# These fail only if the lake lost or doubled rows. The other checks find faults that the senders made.
-INTEGRITY_CHECKS = ("row_count", "unique_key", "metadata")
+# These fail only if the lake lost, doubled or misfiled rows. The other checks find faults that the senders made.
+INTEGRITY_CHECKS = ("row_count", "unique_key", "kept_keys", "stored_partition", "metadata")
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,15 @@ class Load:
         """Where the paths of its files are stored."""
         return (self.folder / "files").path
 
+    @property
+    def skipped_path(self) -> str:
+        """Where the first load stores the paths of the files that bronze had before it, if there are any."""
+        return (self.folder / "skipped").path
+
+    def is_first(self) -> bool:
+        """Whether the lake had no load before this one."""
+        return (self.folder / "first").exists()
+
     def report_path(self, layer: str) -> str:
         """Where the results of a layer's checks are stored."""
         return (self.folder / f"{layer}-checks").path
@@ -109,12 +127,21 @@ class Lake:
         new_files = deliveries.files.select("file_path").distinct()
         loaded_at = utc_now()
         if earlier:
-            taken = self.spark.read.schema(FILES_SCHEMA).parquet(*[load.files_path for load in earlier])
+            paths = [load.files_path for load in earlier]
+            if Location(self.spark, earlier[0].skipped_path).exists():
+                paths.append(earlier[0].skipped_path)
+            taken = self.spark.read.schema(FILES_SCHEMA).parquet(*paths)
             new_files = new_files.join(taken, "file_path", "left_anti")
             if new_files.isEmpty():
                 return None
             loaded_at = max(loaded_at, earlier[-1].loaded_at + timedelta(microseconds=1))
         load = Load(self._loads_folder / loaded_at.strftime(LOAD_NAME_FORMAT))
+        if not earlier:
+            (load.folder / "first").write_text("")
+            bronze = bronze_table(self.spark, self.bronze_path).recover()
+            if not bronze.is_new():
+                offered, new_files = new_files, not_loaded(deliveries, bronze).files.select("file_path").distinct()
+                offered.subtract(new_files).write.parquet(load.skipped_path)
         new_files.write.parquet(load.files_path)
         load.mark_passed("files")
         return load
@@ -154,7 +181,7 @@ def run_pipeline(deliveries: Deliveries, lake_path: str, stop_after: str = "gold
 def _advance(lake: Lake, load: Load, deliveries: Deliveries, layers: tuple[str, ...], strict: bool) -> None:
     steps = {
         "bronze": lambda: _run_bronze(lake, load, deliveries),
-        "silver": lambda: _run_silver(lake, _days_of(lake, load)),
+        "silver": lambda: _run_silver(lake, load),
         "gold": lambda: _run_gold(lake, _days_of(lake, load)),
     }
     for layer in layers:
@@ -169,7 +196,9 @@ def _advance(lake: Lake, load: Load, deliveries: Deliveries, layers: tuple[str,
 
 
 def _days_of(lake: Lake, load: Load) -> set[Day]:
-    return bronze_table(lake.spark, lake.bronze_path).days_of(load.name)
+    """The order days of a load's rows. The first load also answers for those that the lake held before it."""
+    bronze, silver = bronze_table(lake.spark, lake.bronze_path), silver_table(lake.spark, lake.silver_path)
+    return {*bronze.partitions(), *silver.partitions()} if load.is_first() else bronze.days_of(load.name)
 
 
 def _run_bronze(lake: Lake, load: Load, deliveries: Deliveries) -> DataFrame:
@@ -177,18 +206,40 @@ def _run_bronze(lake: Lake, load: Load, deliveries: Deliveries) -> DataFrame:
     table, loaded_at = bronze_table(lake.spark, lake.bronze_path).recover(), time_literal(load.loaded_at)
     days = table.append(bronze_rows(own, loaded_at), change=load.name)
     register(table, "bronze", "sales", days)
-    return validate_bronze(table.read(days).where(F.col("execution_datetime") == loaded_at), own, every_delivery=True)
+    stored = table.read(days).where(F.col("execution_datetime") == loaded_at)
+    return validate_bronze(stored, own, every_delivery=True, partitioned=True)
+
+
+def _run_silver(lake: Lake, load: Load) -> DataFrame:
+    table, days = silver_table(lake.spark, lake.silver_path).recover(), _days_of(lake, load)
+    bronze = read_bronze(lake.spark, lake.bronze_path, days)
+    if not load.is_first():
+        bronze = bronze.where(F.col("execution_datetime") == time_literal(load.loaded_at))
+    lost = Table(lake.spark, (load.folder / "lost-lines").path, KEY_SCHEMA).recover()
+    with _noting_lost_lines(table, days, lost):
+        merge_into_silver(with_silver_lineage(bronze), table.path, utc_now(), days)
+    register(table, "silver", "sales", days)
+    return checks.combine(
+        validate_silver(table.read_merged(days), partitioned=True),
+        checks.run_checks(lost.read(), {("kept_keys", "silver"): F.count("*")}),
+    )
 
 
-def _run_silver(lake: Lake, days: set[Day]) -> DataFrame:
-    load_silver(lake.spark, lake.bronze_path, lake.silver_path, days)
-    return validate_silver(silver_table(lake.spark, lake.silver_path).read_merged(days))
+@contextmanager
+def _noting_lost_lines(silver: Table, days: set[Day], lost: Table) -> Iterator[None]:
+    """Store the keys that vanish during a block. Those that an earlier try lost count until they are back."""
+    if not silver.partitions(days):
+        yield
+        return
+    with materialized(silver.read(days).select(*LINE_KEY).unionByName(lost.read()), "keys") as expected:
+        yield
+        lost.replace(missing_keys(expected, silver.read(days)))
 
 
 def _run_gold(lake: Lake, days: set[Day]) -> DataFrame:
     load_gold(lake.spark, lake.silver_path, lake.gold_path, days)
-    silver = silver_table(lake.spark, lake.silver_path)
+    touched = silver_table(lake.spark, lake.silver_path).read(days)
     return checks.combine(
-        validate_sales(sales_table(lake.spark, lake.gold_path).read(days), silver.read(days)),
-        validate_customers(customer_table(lake.spark, lake.gold_path).read(), silver.read()),
+        validate_sales(sales_table(lake.spark, lake.gold_path).read(days), touched),
+        validate_customers(customer_table(lake.spark, lake.gold_path).read(), touched),
     )

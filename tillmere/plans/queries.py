@@ -4,7 +4,9 @@ Each query lays out the state that its job starts from in scratch space, runs th
 what was stored. They show what a job would do to the data without touching it.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,14 @@ from tillmere.columns import (
 from tillmere.functions.dates import date_literal, parse_day, time_literal, to_instant, unpadded_text
 from tillmere.functions.numbers import total
 from tillmere.operators.joins import join_nulls_equal
-from tillmere.plans import bronze, gold, mending, silver
-from tillmere.plans.pipeline import run_pipeline
+from tillmere.plans import bronze, erasure, gold, mending, retention, silver
+from tillmere.plans.pipeline import Lake, run_pipeline
 from tillmere.session import settings
 from tillmere.sources import catalog, snapshot
 from tillmere.sources.exports import read_export
 from tillmere.sources.folders import join_path
 from tillmere.sources.landing import read_landing, scratch_landing
-from tillmere.sources.lines import bronze_table, quarantine_table, read_bronze, read_silver, silver_table
+from tillmere.sources.lines import bronze_table, mended_table, quarantine_table, read_bronze, read_silver, silver_table
 from tillmere.sources.scratch import materialize, scratch_path
 from tillmere.sources.tables import Table, listing_settings
 
@@ -66,6 +68,16 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.partition_summary(bronze_table(spark, compacted_path).read())
 
 
+def bronze_retention(spark: SparkSession, folder: str, silver_built_before: date | str = "2024-10-01") -> DataFrame:
+    """Each delivery before and after the old ones are removed that a silver table of the earlier loads has taken."""
+    table, silver_path = _stored_bronze(spark, folder), scratch_path(spark, "silver")
+    lines = read_bronze(spark, snapshot.bronze_path(spark, folder))
+    silver.build_silver(lines.where(_before("execution_datetime", silver_built_before)), silver_path)
+    before = retention.expire_deliveries(spark, table.path, silver_path)
+    after = table.read().groupBy("file_path").agg(F.count("*").alias("rows_after"))
+    return before.join(after, "file_path", "left").fillna({"rows_after": 0})
+
+
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that a strict load of all deliveries sets aside, with their raw text and the reason."""
     quarantine_path = scratch_path(spark, "quarantine")
@@ -79,7 +91,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     bronze_path, quarantine_path = scratch_path(spark, "bronze"), scratch_path(spark, "quarantine")
     bronze.load_strictly(deliveries, bronze_path, quarantine_path)
     days = mending.replay_quarantine(deliveries, bronze_path, quarantine_path)
-    stored = mending.mended_table(spark, bronze_path).read(days)
+    stored = mended_table(spark, bronze_path).read(days)
     return stored.dropna(subset=MENDED_FROM).select(MENDED_FROM, *SOURCE_COLUMNS)
 
 
@@ -240,6 +252,62 @@ def medallion_restart(spark: SparkSession, folder: str, first_run_before: date |
     return gold.with_text_date(gold.sales_table(spark, lake.gold_path).read())
 
 
+def medallion_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of each order date in all layers, after the new deliveries went through a lake that held data already.
+
+    ``history_rows`` are the silver lines that bronze doesn't hold.
+    """
+    lake = _stored_lake(spark, folder)
+    gold.load_sales(spark, snapshot.silver_path(spark, folder), lake.gold_path)
+    run_pipeline(snapshot.deliveries(spark, folder), lake.path)
+
+    loaded = silver.clean(bronze_table(spark, lake.bronze_path).read())
+    lines, shipments = silver_table(spark, lake.silver_path).read(), gold.sales_table(spark, lake.gold_path).read()
+    counted = {
+        "bronze_rows": loaded.select("order_date"),
+        "silver_rows": lines.select("order_date", "sales"),
+        "history_rows": silver.missing_keys(lines, loaded).select("order_date"),
+        "shipment_rows": gold.with_text_date(shipments).select("order_date"),
+    }
+    rows = _stacked(counted, "counted_as").groupBy(F.col("order_date").cast("date").alias("order_date"))
+    counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in counted]
+    return rows.agg(*counts, total("sales").alias("sales_total"))
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What each layer and order day lost, and still holds, once the customers who asked for it are erased."""
+    lake = _stored_lake(spark, folder)
+    erased = erasure.erase_customers(
+        snapshot.erasure_requests(spark, folder), lake.bronze_path, lake.silver_path, lake.gold_path
+    )
+    tables = {"bronze": bronze_table(spark, lake.bronze_path), "silver": silver_table(spark, lake.silver_path)}
+    layers = {
+        layer: table.read().select(table.layout.stored_day().alias("order_day"), *erasure.LINE_VALUES)
+        for layer, table in tables.items()
+    }
+    customers = gold.customer_table(spark, lake.gold_path).read()
+    layers["gold"] = customers.select(F.coalesce(*erasure.CUSTOMER_VALUES).alias("customer_name"))
+    key = ["layer", "order_day"]
+    left = {"row_count": "*", "named_rows": "customer_name", "postal_rows": "postal_code"}
+    after = _stacked(layers, "layer").groupBy(key).agg(*[F.count(value).alias(name) for name, value in left.items()])
+    report = join_nulls_equal(after, erased, key, "left").fillna({"erased_rows": 0})
+    return report.select(*key, "erased_rows", (F.col("erased_rows") > 0).alias("rewritten"), *left)
+
+
+def _stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    labelled = [rows.withColumn(label, F.lit(name)) for name, rows in parts.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _stored_lake(spark: SparkSession, folder: str) -> Lake:
+    """A lake with the snapshot's bronze and silver, and the customer table of that silver."""
+    lake, silver_path = Lake(spark, scratch_path(spark, "lake")), snapshot.silver_path(spark, folder)
+    bronze_table(spark, lake.bronze_path).append(read_bronze(spark, snapshot.bronze_path(spark, folder)))
+    silver_table(spark, lake.silver_path).append(read_silver(spark, silver_path))
+    gold.load_customers(spark, silver_path, lake.gold_path)
+    return lake
+
+
 def _before(time_column: str, day: date | str) -> Column:
     return F.col(time_column) < date_literal(parse_day(day)).cast("timestamp_ntz")
 

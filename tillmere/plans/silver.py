@@ -5,6 +5,7 @@ the order date is part of the key, all versions of a line share a partition in b
 reads and writes only the days that it has to.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
@@ -12,17 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.columns import DATE_COLUMNS, LINE_KEY, SOURCE_COLUMNS, VERSION_ORDER
-from tillmere.functions.dates import Day, days_between, is_one_of, iso_date, source_date, time_literal, utc_now
+from tillmere.functions.dates import (
+    Day,
+    days_between,
+    is_one_of,
+    iso_date,
+    month_start,
+    source_date,
+    time_literal,
+    utc_now,
+)
 from tillmere.functions.names import folder_of
 from tillmere.operators import checks
-from tillmere.operators.joins import join_nulls_equal
+from tillmere.operators.joins import compare_sets, join_nulls_equal
 from tillmere.operators.latest import latest_per_key
 from tillmere.plans.bronze import order_days
 from tillmere.session import logged
 from tillmere.sources.catalog import register
-from tillmere.sources.lines import read_bronze, read_silver, silver_table
-from tillmere.sources.scratch import materialize
-from tillmere.sources.tables import days_in
+from tillmere.sources.lines import displaced_table, read_bronze, read_silver, silver_table
+from tillmere.sources.scratch import materialize, materialized
+from tillmere.sources.tables import Table, days_in
+
+TIE_BREAKERS = VERSION_ORDER[1:]
 
 
 def clean(bronze: DataFrame) -> DataFrame:
@@ -64,28 +76,49 @@ def with_silver_lineage(bronze: DataFrame) -> DataFrame:
 
 
 @logged("silver load")
-def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, days: Collection[Day] | None = None) -> None:
-    """Build silver from bronze, all of it or some order days, and register it as ``silver.sales``."""
-    build_silver(read_bronze(spark, bronze_path, days), silver_path, days)
-    register(silver_table(spark, silver_path), "silver", "sales", days)
-
+def load_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
+    """Give silver one row for each line that it or bronze holds, and register it as ``silver.sales``."""
+    bronze, table = read_bronze(spark, bronze_path), silver_table(spark, silver_path).recover()
+    days = None if table.is_new() else order_days(bronze) | table.partitions().keys()
+    merge_into_silver(with_silver_lineage(bronze), silver_path, utc_now(), days)
+    register(table, "silver", "sales")
 
-def build_silver(bronze: DataFrame, silver_path: str, days: Collection[Day] | None = None) -> None:
-    """Replace ``days`` of silver, given all their bronze rows.
 
-    Without ``days``, the days that have bronze rows are replaced. Older ones that bronze no longer keeps stay.
-    """
+def build_silver(bronze: DataFrame, silver_path: str) -> None:
+    """Store the silver rows of some bronze rows in a new table."""
     table = silver_table(bronze.sparkSession, silver_path).recover()
-    table.replace(silver_rows(bronze, utc_now()), days or ())
+    if not table.is_new():
+        raise FileExistsError(f"{silver_path} isn't empty; merge into it instead")
+    table.replace(silver_rows(bronze, utc_now()))
 
 
 @logged("silver backfill")
 def backfill_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, first: date | str, last: date | str
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    first: date | str,
+    last: date | str,
+    drop_missing: bool = False,
 ) -> None:
-    """Rebuild a range of order dates, both ends included, to take in late lines and corrections."""
-    days = days_between(first, last)
-    build_silver(read_bronze(spark, bronze_path, days), silver_path, days)
+    """Rebuild a range of order dates from bronze, both ends included, to take in late lines and corrections.
+
+    If silver has lines there that bronze lacks, the run fails before it writes, unless told to ``drop_missing`` ones.
+    """
+    days, table = days_between(first, last), silver_table(spark, silver_path).recover()
+    bronze = read_bronze(spark, bronze_path, days)
+    if not drop_missing and (missing := missing_keys(table.read(days), clean(bronze)).count()):
+        raise checks.CheckFailed(f"the backfill would drop {missing} lines that bronze doesn't hold")
+    table.replace(silver_rows(bronze, utc_now()), days)
+
+
+def missing_keys(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The distinct keys of some silver rows that others lack."""
+    expected, actual = (
+        rows.select(*LINE_KEY).withColumn("order_date", iso_date("order_date").cast("string"))
+        for rows in (expected, actual)
+    )
+    return compare_sets(expected, actual).where(~F.col("in_new")).select(*LINE_KEY)
 
 
 @logged("silver upsert")
@@ -95,32 +128,50 @@ def upsert_silver(bronze: DataFrame, silver_path: str) -> datetime:
     Returns the run's time: the rows that it inserted or updated have it as their ``execution_datetime``.
     """
     run_at = utc_now()
-    merge_into_silver(with_silver_lineage(bronze), silver_path, run_at, outranks_by=["row_id"])
+    merge_into_silver(with_silver_lineage(bronze), silver_path, run_at, stored_wins_ties=True)
     return run_at
 
 
 def merge_into_silver(
-    bronze: DataFrame, silver_path: str, run_at: datetime, outranks_by: Sequence[str], change: str | None = None
+    bronze: DataFrame,
+    silver_path: str,
+    run_at: datetime,
+    days: Collection[Day] | None = None,
+    stored_wins_ties: bool = False,
 ) -> None:
-    """Merge rows from ``with_silver_lineage`` into the partitions that they belong to.
+    """Merge rows from ``with_silver_lineage`` into silver, which loses no line by it.
 
-    A row replaces the stored one if it is greater in ``outranks_by``, the leading columns of the version order.
-    Otherwise the stored row stays whole, so merging the same input again changes nothing. ``merge_action`` notes
-    whether a row came in as 'inserted' or 'updated'.
+    The days of these rows, or the given ``days`` that include them, end with one row per line. A day is rewritten only
+    if a stored row has to go; new lines of other days are appended. So merging the same input again writes nothing,
+    and a merge that was stopped is simply run again. ``merge_action`` notes how a row came in.
+
+    Versions with the same ``row_id`` are compared by their other columns, so that the order of loads doesn't matter.
+    A stored row that came from elsewhere wins such a tie, and with ``stored_wins_ties`` any stored row does.
     """
-    spark = bronze.sparkSession
-    table = silver_table(spark, silver_path).recover()
-    if not (days := order_days(bronze)):
+    table = silver_table(bronze.sparkSession, silver_path).recover()
+    stamps = {"execution_datetime": time_literal(run_at), "merge_action": F.lit("inserted")}
+    if table.is_new():
+        table.append(newest_versions(clean(bronze)).withColumns(stamps))
         return
-    stored = _with_iso_dates(read_silver(spark, silver_path, days), iso_date).withColumn("_is_stored", F.lit(True))
-    incoming = clean(bronze).withColumns(
-        {"execution_datetime": time_literal(run_at), "merge_action": F.lit("inserted"), "_is_stored": F.lit(False)}
-    )
-    precedence = [*outranks_by, "_is_stored", *[name for name in VERSION_ORDER if name not in outranks_by]]
-    both = incoming.unionByName(stored, allowMissingColumns=True)
-    merged = latest_per_key(both, LINE_KEY, precedence, F.bool_or("_is_stored").alias("_was_stored"))
-    action = F.when(F.col("_was_stored") & ~F.col("_is_stored"), "updated").otherwise(F.col("merge_action"))
-    table.rewrite(merged.withColumn("merge_action", action).drop("_is_stored", "_was_stored"), days, change)
+
+    stored = table.read(order_days(bronze) if days is None else days)
+    with materialized(_challengers(clean(bronze).withColumns(stamps), stored), "challengers") as challengers:
+        days_with = defaultdict(set)
+        for day, *findings in challengers.select(_order_day(), "_outcome", "_surplus").distinct().collect():
+            for finding in findings:
+                days_with[finding].add(day)
+        incoming = challengers.where(F.col("_outcome") != "stale")
+
+        rewritten = days_with["newer"] | days_with["surplus"]
+        if not stored_wins_ties and (tied_days := days_with["tied"] - rewritten):
+            tied = incoming.where((F.col("_outcome") == "tied") & is_one_of(_order_day(), tied_days))
+            rivals = join_nulls_equal(_stored_lines(table, tied_days), tied, LINE_KEY, "left_semi")
+            rewritten |= days_in(_winners(rivals, tied).where(~F.col("_is_stored")), _order_day())
+        if rewritten:
+            _rewrite_days(table, incoming.where(is_one_of(_order_day(), rewritten)), rewritten, stored_wins_ties)
+        if appended := days_with["new"] - rewritten:
+            new = incoming.where((F.col("_outcome") == "new") & is_one_of(_order_day(), appended))
+            table.append(new.drop("_outcome", "_surplus"))
 
 
 @logged("silver repair")
@@ -134,9 +185,8 @@ def repair_silver(spark: SparkSession, silver_path: str, target_path: str | None
     removed_rows = (F.count("*") - 1).alias("removed_rows")
     repaired = materialize(without_surplus(read_silver(spark, silver_path), removed_rows), "repaired")
     if target.is_at(silver_path):
-        day = F.col("order_date").cast("date")
-        days = days_in(repaired.where(F.col("removed_rows") > 0), day)
-        target.rewrite(repaired.where(is_one_of(day, days)).drop("removed_rows"), days)
+        days = days_in(repaired.where(F.col("removed_rows") > 0), _order_day())
+        target.rewrite(repaired.where(is_one_of(_order_day(), days)).drop("removed_rows"), days)
     else:
         target.replace(repaired.drop("removed_rows"))
     checks.enforce(checks.unique(target.read(), LINE_KEY, "unique_key", "silver"))
@@ -149,8 +199,9 @@ def withdraw_load(
 ) -> DataFrame:
     """Take one bronze load, by default the latest, out of silver, and bring back the versions that it replaced.
 
-    Returns one row per withdrawn line: 'restored' with the row now kept, or 'deleted'. Only days with such lines are
-    rewritten. Bronze keeps the load, so rebuilding these days later takes it in again.
+    These are sought in bronze and among the rows that merges displaced. Returns one row per withdrawn line: 'restored'
+    with the row now kept, or 'deleted'. Only days with such lines are rewritten. Bronze keeps the load, so rebuilding
+    these days later takes it in again.
     """
     table = silver_table(spark, silver_path).recover()
     loads = read_bronze(spark, bronze_path).select("execution_datetime", "order_date")
@@ -158,10 +209,12 @@ def withdraw_load(
     touched = table.read(order_days(loads.where(F.col("execution_datetime") == load)))
     withdrawn = materialize(touched.where(F.col("loaded_at") == load).select(*LINE_KEY, "row_id", "sales"), "withdrawn")
 
-    days = days_in(withdrawn, F.col("order_date").cast("date"))
+    days = days_in(withdrawn, _order_day())
     other_loads = read_bronze(spark, bronze_path, days).where(F.col("execution_datetime") != load)
-    earlier_versions = join_nulls_equal(silver_rows(other_loads, utc_now()), withdrawn, LINE_KEY, "left_semi")
-    restored = materialize(earlier_versions, "restored")
+    displaced = _displaced_lines(table, days).where(~F.col("loaded_at").eqNullSafe(load))
+    sources = displaced, silver_rows(other_loads, utc_now())
+    earlier_versions = [join_nulls_equal(rows, withdrawn, LINE_KEY, "left_semi") for rows in sources]
+    restored = materialize(_winners(*earlier_versions).drop("_is_stored"), "restored")
     if days:
         kept = read_silver(spark, silver_path, days).where(~F.col("loaded_at").eqNullSafe(load))
         table.rewrite(kept.unionByName(restored, allowMissingColumns=True), days)
@@ -178,5 +231,62 @@ def withdraw_load(
     )
 
 
+def _challengers(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that a merge may change, judged by the stored keys and row ids alone.
+
+    ``_outcome`` tells if a line's newest incoming row is 'new', 'newer' or 'tied'. A line that is stored more than
+    once is marked as ``_surplus``, and listed as 'stale' if it has no such row.
+    """
+    stubs = _with_iso_dates(stored, iso_date).select(*LINE_KEY, "row_id", F.lit(False).alias("_is_incoming"))
+    both = incoming.withColumn("_is_incoming", F.lit(True)).unionByName(stubs, allowMissingColumns=True)
+    is_stub, stored_rows = ~F.col("_is_incoming"), F.col("_stored_rows")
+    totals = F.count_if(is_stub).alias("_stored_rows"), F.max(F.when(is_stub, F.col("row_id"))).alias("_stored_id")
+    best = latest_per_key(both, LINE_KEY, ["row_id", "_is_incoming", *TIE_BREAKERS], *totals)
+    findings = {
+        "merge_action": F.when(stored_rows > 0, "updated").otherwise("inserted"),
+        "_outcome": F.when(is_stub, "stale")
+        .when(stored_rows == 0, "new")
+        .when(F.col("row_id").eqNullSafe(F.col("_stored_id")), "tied")
+        .otherwise("newer"),
+        "_surplus": F.when(stored_rows > 1, "surplus"),
+    }
+    open_lines = best.where(~is_stub | (stored_rows > 1))
+    return open_lines.withColumns(findings).drop("_is_incoming", "_stored_rows", "_stored_id")
+
+
+def _winners(stored: DataFrame, incoming: DataFrame, stored_wins_ties: bool = False) -> DataFrame:
+    """The row to keep for each line, and whether it ``_is_stored``."""
+    wins_ties = F.lit(stored_wins_ties) | F.col("loaded_at").isNull()
+    both = stored.withColumn("_is_stored", F.lit(True)).unionByName(
+        incoming.drop("_outcome", "_surplus").withColumn("_is_stored", F.lit(False)), allowMissingColumns=True
+    )
+    ranked = both.withColumn("_wins_ties", F.col("_is_stored") & wins_ties)
+    return latest_per_key(ranked, LINE_KEY, ["row_id", "_wins_ties", *TIE_BREAKERS, "_is_stored"]).drop("_wins_ties")
+
+
+def _rewrite_days(table: Table, incoming: DataFrame, days: Collection[Day], stored_wins_ties: bool) -> None:
+    """Keep a copy of the stored rows that are about to be replaced, and then store the winners."""
+    stored = _stored_lines(table, days)
+    threats = incoming.where((F.col("_outcome") == "newer") | F.lit(not stored_wins_ties))
+    rivals = join_nulls_equal(stored, threats, LINE_KEY, "left_semi")
+    displaced = join_nulls_equal(rivals, threats.select(*SOURCE_COLUMNS), SOURCE_COLUMNS, "left_anti")
+    displaced_table(table).recover().append(displaced.withColumn("order_month", month_start(_order_day())))
+    table.rewrite(_winners(stored, incoming, stored_wins_ties).drop("_is_stored"), days)
+
+
+def _stored_lines(table: Table, days: Collection[Day]) -> DataFrame:
+    return _with_iso_dates(read_silver(table.spark, table.path, days), iso_date)
+
+
+def _displaced_lines(silver: Table, days: Collection[Day]) -> DataFrame:
+    table = displaced_table(silver).recover()
+    rows = table.read_merged({day and day.replace(day=1) for day in days})
+    return table.read(days=()).unionByName(rows.drop("order_month"), allowMissingColumns=True).drop("order_month")
+
+
+def _order_day() -> Column:
+    return F.col("order_date").cast("date")
+
+
 def _with_iso_dates(lines: DataFrame, parse: Callable[[str], Column]) -> DataFrame:
     return lines.withColumns({name: parse(name).cast("string") for name in DATE_COLUMNS})

@@ -1,5 +1,7 @@
 """What the layer jobs return for a snapshot, in DuckDB's SQL. Run times and scratch paths are left out."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tillmere.sources.sql import (
     CURRENT_LINES,
     DATED_BRONZE,
@@ -8,6 +10,7 @@ from tillmere.sources.sql import (
     DELIVERED_ROWS,
     FOLDER_LINE_COUNTS,
     NAMED_LINES,
+    NEWEST_FIRST,
     SOURCE_LIST,
     WHOLE_NUMBER,
     lenient_day,
@@ -46,6 +49,11 @@ def customers(lines: str, as_of: str = "max(order_date) OVER ()") -> str:
     )"""
 
 
+def folded(text: str) -> str:
+    """Text without surrounding spaces, and with A to Z in lower case."""
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 SILVER_OF_BRONZE = newest(DATED_BRONZE)
 SILVER_OF_DELIVERIES = newest(with_source_dates(DELIVERED_ROWS), lineage=False)
 
@@ -235,3 +243,81 @@ CUSTOMER_CHANGES = f"""
 CUSTOMERS_OF_DELIVERIES = f"SELECT * FROM {customers(SILVER_OF_DELIVERIES)}"
 
 SALES_OF_DELIVERIES = f"SELECT * FROM {with_text_dates(shipments(SILVER_OF_DELIVERIES))}"
+
+RETAINED_DELIVERIES = f"""
+    WITH held AS (
+        SELECT order_id, product_id, order_date, max(row_id) AS row_id, true AS present
+        FROM {DATED_BRONZE}
+        WHERE execution_datetime < TIMESTAMP '2024-10-01'
+        GROUP BY ALL
+    ),
+    deliveries AS (
+        SELECT file_path, max(execution_datetime) AS last_load, count(*) AS rows_before,
+               count(*) FILTER (
+                   old.present IS NULL OR new.row_id > old.row_id OR old.row_id IS NULL AND new.row_id IS NOT NULL
+               ) AS pending_rows
+        FROM {DATED_BRONZE} AS new LEFT JOIN held AS old ON {SAME_LINE}
+        GROUP BY file_path
+    )
+    SELECT *,
+           CASE
+               WHEN CAST(max(last_load) OVER () AS DATE) - CAST(last_load AS DATE) <= 180 THEN 'recent'
+               WHEN pending_rows > 0 THEN 'held' ELSE 'expired'
+           END AS status,
+           CASE WHEN status = 'expired' THEN 0 ELSE rows_before END AS rows_after
+    FROM deliveries
+"""
+
+DAYS_OF_GROWN_LAKE = f"""
+    WITH loaded AS (
+        SELECT {SOURCE_LIST} FROM bronze_lines
+        UNION ALL
+        SELECT {SOURCE_LIST} FROM {DELIVERED_ROWS} WHERE file_path NOT IN (SELECT file_path FROM bronze_lines)
+    ),
+    lines AS (
+        SELECT *, count(*) FILTER (NOT stored) OVER (PARTITION BY order_id, product_id, order_date) AS in_bronze
+        FROM (
+            SELECT *, false AS stored FROM {with_source_dates("loaded")}
+            UNION ALL
+            SELECT {SOURCE_LIST}, true FROM {DATED_SILVER}
+        )
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id, product_id, order_date
+            ORDER BY row_id DESC NULLS LAST, stored DESC, {NEWEST_FIRST}
+        ) = 1
+    )
+    SELECT order_date, CAST(sum(in_bronze) AS BIGINT) AS bronze_rows, count(*) AS silver_rows,
+           count(*) FILTER (in_bronze = 0) AS history_rows,
+           count(DISTINCT (order_id, ship_date, ship_mode, city)) AS shipment_rows,
+           coalesce(sum(sales), 0) AS sales_total
+    FROM lines
+    GROUP BY order_date
+"""
+
+ERASED_LAYERS = f"""
+    WITH lines AS (
+        SELECT layer, order_date AS order_day, customer_id, segment, country, customer_name, postal_code,
+               EXISTS (
+                   SELECT 1 FROM erasure_requests AS request
+                   WHERE {folded("request.customer_id")} = nullif({folded("line.customer_id")}, '')
+               ) AS matches
+        FROM (SELECT 'bronze' AS layer, * FROM {DATED_BRONZE} UNION ALL SELECT 'silver', * FROM {DATED_SILVER}) AS line
+    ),
+    gold AS (
+        SELECT DISTINCT customer_id, segment, country, string_split(customer_name || ' ', ' ')[:2] AS names, matches
+        FROM lines
+        WHERE layer = 'silver'
+    )
+    SELECT layer, order_day,
+           count(coalesce(customer_name, postal_code)) FILTER (matches) AS erased_rows, erased_rows > 0 AS rewritten,
+           count(*) AS row_count, count(customer_name) FILTER (NOT matches) AS named_rows,
+           count(postal_code) FILTER (NOT matches) AS postal_rows
+    FROM lines
+    GROUP BY layer, order_day
+    UNION ALL
+    SELECT 'gold', NULL, count(names) FILTER (matches) AS erased_rows, erased_rows > 0,
+           count(DISTINCT (customer_id, segment, country, CASE WHEN NOT matches THEN names END)),
+           count(names) FILTER (NOT matches), 0
+    FROM gold
+    HAVING count(*) > 0
+"""

@@ -1,12 +1,12 @@
 """The checks that follow the load of each layer. All return a report as described in ``operators.checks``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.columns import CRITICAL_COLUMNS, LINE_KEY, LINEAGE_COLUMNS, PARTITION_COLUMNS, SHIPMENT_COLUMNS
-from tillmere.functions.dates import source_date
+from tillmere.functions.dates import date_parts, iso_date, source_date
 from tillmere.functions.numbers import total
 from tillmere.operators import checks
 from tillmere.sources.deliveries import Deliveries
@@ -17,14 +17,18 @@ def validate_bronze(
     deliveries: Deliveries,
     critical_columns: Sequence[str] = CRITICAL_COLUMNS,
     every_delivery: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Row counts against the source, nulls in critical columns, rows without a partition, and lineage columns.
 
     Rows are counted per delivery, so that a doubled one can't hide a short one. Folders that have been archived
-    don't count, nor do those that aren't loaded yet, unless ``every_delivery`` is expected in bronze.
+    don't count, nor do those that aren't loaded yet, unless ``every_delivery`` is expected in bronze. A table that
+    should be ``partitioned`` is also checked for dated rows that aren't stored under their day.
     """
     undated = F.count_if(source_date("order_date").isNull())
     row_checks = checks.not_null(critical_columns) | {("partition", name): undated for name in PARTITION_COLUMNS}
+    if partitioned:
+        row_checks["stored_partition", "bronze"] = F.count_if(_is_misplaced(bronze, source_date))
     faults = {check: f"faults_{index}" for index, check in enumerate(row_checks)}
     folder = F.col("file_path") if "file_path" in bronze.columns else F.lit(None).cast("string")
     loaded = bronze.groupBy(folder.alias("folder")).agg(
@@ -40,14 +44,31 @@ def validate_bronze(
     )
 
 
-def validate_silver(silver: DataFrame) -> DataFrame:
-    """Column naming, lineage columns, and one row per order line."""
-    schema_checks = checks.snake_case(silver, "silver") | checks.columns_present(silver, LINEAGE_COLUMNS, "metadata")
+def validate_silver(silver: DataFrame, partitioned: bool = False) -> DataFrame:
+    """Column naming, lineage columns, one row per order line and, if ``partitioned``, every row under its day."""
+    row_checks = checks.snake_case(silver, "silver") | checks.columns_present(silver, LINEAGE_COLUMNS, "metadata")
+    if partitioned:
+        row_checks["stored_partition", "silver"] = F.count_if(_is_misplaced(silver, iso_date))
     return checks.combine(
-        checks.run_checks(silver.limit(0), schema_checks), checks.unique(silver, LINE_KEY, "unique_key", "silver")
+        checks.run_checks(silver if partitioned else silver.limit(0), row_checks),
+        checks.unique(silver, LINE_KEY, "unique_key", "silver"),
     )
 
 
+def audit_partitions(bronze: DataFrame) -> DataFrame:
+    """Each stored year, month and day with its rows, those without a readable order date, and those of another day.
+
+    A table that lacks one of the three columns fails.
+    """
+    checks.enforce(checks.run_checks(bronze.limit(0), checks.columns_present(bronze, PARTITION_COLUMNS, "partition")))
+    counts = bronze.groupBy(*PARTITION_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(source_date("order_date").isNull()).alias("undated_rows"),
+        F.count_if(_is_misplaced(bronze, source_date)).alias("misplaced_rows"),
+    )
+    return counts.withColumn("passed", F.col("undated_rows") + F.col("misplaced_rows") == 0)
+
+
 def validate_sales(sales: DataFrame, silver: DataFrame) -> DataFrame:
     """Orders of silver that the sales table lacks, its rows without an order id or date, and rows stored twice."""
     copies = sales.groupBy(*SHIPMENT_COLUMNS).count()
@@ -72,6 +93,13 @@ def validate_customers(customers: DataFrame, silver: DataFrame) -> DataFrame:
     return checks.run_checks(_gold_rows_per_id(customers, silver, "customer_id"), id_checks)
 
 
+def _is_misplaced(lines: DataFrame, parse: Callable[[str], Column]) -> Column:
+    """Whether a row has a readable order date, but is stored under another day or none."""
+    day = parse("order_date")
+    stored = [F.col(name) if name in lines.columns else F.lit(None) for name in PARTITION_COLUMNS]
+    return day.isNotNull() & (F.array(*date_parts(day).values()) != F.array(*stored).cast("array<int>"))
+
+
 def _gold_rows_per_id(gold: DataFrame, silver: DataFrame, id_column: str) -> DataFrame:
     both = gold.select(id_column, F.lit(1).alias("in_gold")).union(silver.select(id_column, F.lit(0)))
     return both.groupBy(id_column).agg(F.sum("in_gold").alias("gold_rows"))

@@ -1,5 +1,6 @@
 """Spark sessions, scoped settings and job logging."""
 
+import json
 import logging
 import time
 from collections.abc import Iterator, Mapping
@@ -34,6 +35,18 @@ RECOMMENDED_SETTINGS = {
     **STATE_STORE_SETTINGS,
 }
 
+# The setting that holds further options for the library's Parquet writes, as a JSON object.
+WRITE_OPTIONS = "spark.tillmere.writeOptions"
+
+# On one machine's disk, writing costs time per file rather than per byte.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Hadoop would put a checksum file beside each file, though Parquet pages have checksums of their own.
+    WRITE_OPTIONS: json.dumps(
+        {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    ),
+}
+
 
 def build_session(app_name: str = "tillmere", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -49,10 +62,16 @@ def local_session(cores: int = 8, memory: str = "8g", overrides: Mapping[str, st
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **LOCAL_DISK_SETTINGS,
     }
     return build_session(overrides={**local, **(overrides or {})})
 
 
+def write_options(spark: SparkSession) -> dict[str, str]:
+    """The session's ``WRITE_OPTIONS``."""
+    return json.loads(spark.conf.get(WRITE_OPTIONS, "{}"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""

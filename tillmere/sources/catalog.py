@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillmere.functions.dates import Day
 from tillmere.functions.names import quoted
 from tillmere.session import logged, settings
-from tillmere.sources.folders import Location
+from tillmere.sources.folders import Location, join_path
 from tillmere.sources.scratch import is_scratch
-from tillmere.sources.tables import Table
+from tillmere.sources.tables import NULL_PARTITION, Table
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 def register(table: Table, database: str, name: str, changed_days: Collection[Day] | None = None) -> str:
     """Make ``database.name`` an external table that shows the folder as it is now; return the name to query.
 
-    New columns are looked for in ``changed_days`` only, if the table is known already. Registering again changes
-    nothing. A table in scratch space never takes over the name of a lasting one; it gets the prefix ``trial_``.
+    If the table is known already, only ``changed_days`` are searched for new partitions and columns. Registering again
+    changes nothing. A table in scratch space never takes over the name of a lasting one; it gets the prefix ``trial_``.
     """
     spark = table.spark
     full_name = f"{quoted(database)}.{quoted(name)}"
@@ -41,7 +41,10 @@ def register(table: Table, database: str, name: str, changed_days: Collection[Da
         columns = _stored_columns(table, None)
     if columns != known_columns:
         _define(table, full_name, columns, location)
-    refresh(spark, full_name, partitioned=table.layout is not None)
+    if columns == known_columns and changed_days is not None:
+        _add_partitions(table, full_name, changed_days)
+    else:
+        refresh(spark, full_name, partitioned=table.layout is not None)
     return full_name
 
 
@@ -54,6 +57,23 @@ def refresh(spark: SparkSession, name: str, partitioned: bool = True) -> None:
     spark.catalog.refreshTable(name)
 
 
+@logged("catalog refresh")
+def _add_partitions(table: Table, name: str, days: Collection[Day]) -> None:
+    def clause(folder: str) -> str:
+        levels = [level.split("=") for level in folder.split("/")[-len(table.layout.columns) :]]
+        values = ", ".join(f"{key} = {'NULL' if value == NULL_PARTITION else _literal(value)}" for key, value in levels)
+        return f"PARTITION ({values}) LOCATION {_literal(join_path(root, *map('='.join, levels)))}"
+
+    root = Location(table.spark, table.path).qualified()
+    if folders := table.partitions(days).values():
+        table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, folders))}")
+    table.spark.catalog.refreshTable(name)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _stored_columns(table: Table, days: Collection[Day] | None) -> dict[str, str]:
     partition_columns = table.layout.columns if table.layout else ()
     declared = {name: table.schema[name].dataType.simpleString() for name in partition_columns}
@@ -77,5 +97,4 @@ def _define(table: Table, name: str, columns: dict[str, str], location: str) ->
         spark.sql(f"DROP TABLE {name}")
     definition = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns.items())
     partitioning = f"PARTITIONED BY ({', '.join(table.layout.columns)})" if table.layout else ""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} ({definition}) USING parquet {partitioning} LOCATION '{escaped}'")
+    spark.sql(f"CREATE TABLE {name} ({definition}) USING parquet {partitioning} LOCATION {_literal(location)}")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 # Like Spark, take names that start with an underscore or a dot for bookkeeping rather than data.
@@ -25,6 +25,11 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
 
 
+def named_files(spark: SparkSession) -> DataFrameReader:
+    """A reader for paths that are the names of files, in which no character is a wildcard."""
+    return spark.read.option("__globPaths__", False)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -44,6 +49,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
+    def beside(self, suffix: str) -> "Location":
+        """A hidden neighbour that belongs to this file or folder, such as ``_sales.journal`` for ``sales``."""
+        parent, _, name = self.qualified().rpartition("/")
+        return Location(self.spark, parent) / f"_{name}.{suffix}"
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._hadoop_path)

@@ -5,9 +5,11 @@ left with part of the change. A write therefore first notes what it is about to
 
     _<table>.journal/open/<attempt>/intent.json   an attempt under way, with any rows it staged beside it
     _<table>.journal/done/<change>                a named change that the table has taken, and its days
+    _<table>.journal/<note>                       the serial of the last addition and rewrite, and the like
 """
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -66,9 +68,8 @@ class Journal:
     """The notes of one table."""
 
     def __init__(self, table: Location):
-        parent, _, name = table.qualified().rpartition("/")
-        root = Location(table.spark, parent) / f"_{name}.journal"
-        self._open, self._done = root / "open", root / "done"
+        self._root = table.beside("journal")
+        self._open, self._done = self._root / "open", self._root / "done"
 
     @contextmanager
     def attempt(self) -> Iterator[Attempt]:
@@ -77,9 +78,27 @@ class Journal:
         yield Attempt(folder.location)
         folder.remove(first=INTENT_FILE)
 
-    def unsettled(self) -> list[Attempt]:
+    def interrupted(self) -> list[Attempt]:
         """The attempts that never came to their end."""
-        return [Attempt(folder) for folder in self._open.children() if not (folder / SETTLED_FILE).exists()]
+        return [Attempt(folder) for folder in self._open.children()]
+
+    def unsettled(self) -> list[Attempt]:
+        """Those of them that no later run has dealt with."""
+        return [attempt for attempt in self.interrupted() if not (attempt.folder / SETTLED_FILE).exists()]
+
+    def note(self, name: str, value: str | int) -> None:
+        """Keep a fact about the table."""
+        (self._root / name).write_text(json.dumps({"value": value}))
+
+    def noted(self, name: str) -> str | int | None:
+        """A fact that was kept, if any."""
+        return (_read_note(self._root / name) or {}).get("value")
+
+    def next_serial(self, name: str) -> int:
+        """Note a number above the last one of this name. Starting from the clock keeps it so if a note was cut off."""
+        serial = max((self.noted(name) or 0) + 1, time.time_ns() // 1000)
+        self.note(name, serial)
+        return serial
 
     def record(self, change: str | None, days: Collection[Day]) -> None:
         """Note that a change is complete, if it has a name."""

@@ -3,22 +3,20 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillmere.functions.csv_lines import is_blank
 from tillmere.functions.dates import to_lake_time
-from tillmere.session import settings
+from tillmere.session import EXECUTION_SETTINGS, settings
 from tillmere.sources.deliveries import Deliveries
-from tillmere.sources.folders import FILES_PER_BATCH, Location, file_stream, join_path
+from tillmere.sources.folders import FILES_PER_BATCH, Location, file_stream, join_path, named_files
 from tillmere.sources.scratch import materialize, scratch_path
-from tillmere.sources.tables import PARTITIONED_WRITE_SETTINGS, listing_settings
+from tillmere.sources.tables import listing_settings
 
 # A restored landing area keeps the original paths and arrival times of its files in this table.
 MANIFEST = "_manifest/files"
 LINES_PER_PIECE = 1_000_000
-# Up to this many files are picked out of a landing area by name, and more by when they were written.
-MAX_NAMED_FILES = 10_000
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
@@ -27,9 +25,9 @@ _ROWS_PER_TASK = 2**33
 
 @dataclass(frozen=True)
 class LandedDeliveries(Deliveries):
-    """Deliveries in a landing area, where a file's id is its URI and ``written_at`` its modification time."""
+    """Deliveries in a landing area, where a file's id is its URI and ``location`` the path to open it by."""
 
-    text: DataFrame
+    reader: DataFrameReader
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -50,22 +48,15 @@ class LandedDeliveries(Deliveries):
 
     @cached_property
     def _numbered_lines(self) -> DataFrame:
-        """All lines of the selected files, and possibly of others that were written at about the same time."""
-        uri, selected = F.col("_metadata.file_path"), self.text.where(self._may_be_selected())
+        """All lines of just the selected files. Like any file scan, it keeps their names in the application."""
+        uri = F.col("_metadata.file_path")
+        selected = self.reader.text([file.location for file in self.files.select("location").collect()])
         # A split has fewer lines than twice its bytes, so these ids rise within a file, and 0 is the header.
         line_id = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
         numbered = selected.select(uri.alias("file_id"), line_id.alias("line_id"), F.col("value").alias("line_text"))
         # The union hands the scan over to the caller's session; it keeps the split size of its own.
         return self.spark.range(0).toDF("line_id").unionByName(numbered, allowMissingColumns=True)
 
-    def _may_be_selected(self) -> Column:
-        """A condition that Spark applies to the listing, so that the files of earlier loads aren't opened."""
-        names = [file.file_id for file in self.files.select("file_id").take(MAX_NAMED_FILES + 1)]
-        if len(names) <= MAX_NAMED_FILES:
-            return F.col("_metadata.file_path").isin(names)
-        first, last = self.files.agg(F.unix_micros(F.min("written_at")), F.unix_micros(F.max("written_at"))).first()
-        return F.unix_micros("_metadata.file_modification_time").between(first, last)
-
 
 def read_landing(spark: SparkSession, path: str, files: DataFrame | None = None) -> LandedDeliveries:
     """The files below a folder, named by their paths within it. Names that start with _ or a dot are skipped.
@@ -77,10 +68,10 @@ def read_landing(spark: SparkSession, path: str, files: DataFrame | None = None)
         with settings(spark, listing_settings(spark)):
             files = _describe(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path), root)
     # Senders end lines in any way. In an archived line, a carriage return is text.
-    line_end = "\n" if _is_restored(root) else None
-    text = _scanning_session(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    line_end = {"lineSep": "\n"} if _is_restored(root) else {}
+    reader = named_files(_scanning_session(spark)).options(recursiveFileLookup=True, **line_end)
     # Spark takes a listing to be as large as the files in it. Stored, it is known to be small enough to broadcast.
-    return LandedDeliveries(materialize(files, "files"), text)
+    return LandedDeliveries(materialize(files, "files"), reader)
 
 
 def stream_landing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -114,7 +105,7 @@ def restore_landing(deliveries: Deliveries, path: str, lines_per_piece: int = LI
         .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_id"))
         .drop("line_id")
     )
-    with settings(spark, PARTITIONED_WRITE_SETTINGS):
+    with settings(spark, EXECUTION_SETTINGS):
         text.write.mode("append").partitionBy("file_id", "piece").option("maxRecordsPerFile", 0).text(path)
 
 
@@ -143,14 +134,14 @@ def _describe(listing: DataFrame, root: Location) -> DataFrame:
         F.col("_metadata.file_path").alias("file_id"),
         F.coalesce(F.nullif(relative_path, F.lit("")), F.lit(root.name)).alias("file_path"),
         to_lake_time("modificationTime").alias("arrived_at"),
-        F.col("modificationTime").alias("written_at"),
+        F.col("path").alias("location"),
     )
     if not _is_restored(root):
         return files
     originals = root.spark.read.parquet((root / MANIFEST).path).select(
         F.concat(F.lit("file_id="), "file_id").alias("folder"), "file_path", "arrived_at"
     )
-    pieces = files.select("file_id", "written_at", F.substring_index("file_path", "/", 1).alias("folder"))
+    pieces = files.select("file_id", "location", F.substring_index("file_path", "/", 1).alias("folder"))
     return pieces.join(originals, "folder").drop("folder")
 
 

@@ -20,7 +20,11 @@ class YearMonthDay:
 
     def add_columns(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition columns."""
-        return rows.withColumns(date_parts(self.parse("order_date")))
+        return rows.withColumns(date_parts(self.row_day()))
+
+    def row_day(self) -> Column:
+        """The day that a row belongs to."""
+        return self.parse("order_date")
 
     def stored_day(self) -> Column:
         """A row's day, from the partition columns alone."""
@@ -30,6 +34,10 @@ class YearMonthDay:
         """The day that the values in a partition's folder names stand for."""
         return date(*map(int, values))
 
+    def folder_values(self, day: date) -> list[set[str]]:
+        """For each level of folders, the ways in which a day's value may be written."""
+        return [{str(part), f"{part:02}"} for part in (day.year, day.month, day.day)]
+
 
 @dataclass(frozen=True)
 class DateColumn:
@@ -44,7 +52,11 @@ class DateColumn:
 
     def add_columns(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column as a date."""
-        return rows.withColumn(self.name, F.col(self.name).cast("date"))
+        return rows.withColumn(self.name, self.row_day())
+
+    def row_day(self) -> Column:
+        """The day that a row belongs to."""
+        return F.col(self.name).cast("date")
 
     def stored_day(self) -> Column:
         """A row's day, from the partition column alone."""
@@ -54,5 +66,9 @@ class DateColumn:
         """The day that the value in a partition's folder name stands for."""
         return date.fromisoformat(values[0])
 
+    def folder_values(self, day: date) -> list[set[str]]:
+        """For each level of folders, the ways in which a day's value may be written."""
+        return [{day.isoformat()}]
+
 
 Layout = YearMonthDay | DateColumn

@@ -5,25 +5,28 @@ Both have the same columns and partitions. Bronze keeps dates as the senders wro
 
 from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, FractionalType, NumericType, StringType, StructField, TimestampType
 
 from tillmere.columns import (
     AUDIT_SCHEMA,
     LINE_COLUMNS,
     LINE_KEY,
     LINE_SCHEMA,
+    MENDED_FROM,
     PARTITION_COLUMNS,
     PARTITION_SCHEMA,
     schema_of,
 )
 from tillmere.functions.dates import Day, is_one_of, iso_date, source_date, to_lake_time
 from tillmere.functions.names import column, standard_name
-from tillmere.sources.folders import FILES_PER_BATCH, file_stream
-from tillmere.sources.layouts import YearMonthDay
-from tillmere.sources.tables import Table
+from tillmere.functions.numbers import decimal_number, exact_whole, plain_text, whole_number
+from tillmere.sources.folders import FILES_PER_BATCH, Location, file_stream
+from tillmere.sources.layouts import DateColumn, YearMonthDay
+from tillmere.sources.tables import REWRITE, REWRITTEN_PREFIX, Table
 
 # Where a lake keeps the two tables.
 BRONZE_FOLDER, SILVER_FOLDER = "bronze/sales", "silver/sales"
@@ -31,6 +34,13 @@ BRONZE_FOLDER, SILVER_FOLDER = "bronze/sales", "silver/sales"
 BRONZE_SCHEMA = schema_of(LINE_SCHEMA, PARTITION_SCHEMA)
 SILVER_SCHEMA = schema_of(LINE_SCHEMA, AUDIT_SCHEMA, PARTITION_SCHEMA)
 QUARANTINE_SCHEMA = schema_of(line_id="long", file_path="string", line_text="string", reason="string")
+DISPLACED_SCHEMA = schema_of(LINE_SCHEMA, AUDIT_SCHEMA, order_month="date")
+
+# Types are fixed rather than inferred per load: inference strips the zeros off postal codes, and one odd value
+# would give a column a type that Parquet can't merge with the earlier loads. All other columns stay text.
+NUMBER_PARSERS = {"row_id": whole_number, "sales": decimal_number}
+POSTAL_DIGITS = 5
+SHORTENED_CODE = r"\A[0-9]{1,4}\z"
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
@@ -48,6 +58,21 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, QUARANTINE_SCHEMA)
 
 
+def mended_table(spark: SparkSession, bronze_path: str) -> Table:
+    """The bronze table with ``mended_from``, which is null in the rows that were loaded as delivered."""
+    return replace(bronze_table(spark, bronze_path), schema=schema_of(BRONZE_SCHEMA, **{MENDED_FROM: "string"}))
+
+
+def line_origin() -> Column:
+    """A quarantined line's file and place, as ``mended_from`` names them."""
+    return F.concat_ws(":", "file_path", "line_id")
+
+
+def displaced_table(silver: Table) -> Table:
+    """The rows that merges replaced in a silver table. Bronze may no longer have them when a load is withdrawn."""
+    return silver.companion("displaced", DISPLACED_SCHEMA, DateColumn("order_month"))
+
+
 def read_bronze(spark: SparkSession, path: str, days: Collection[Day] | None = None) -> DataFrame:
     """The bronze rows of some order days, or all, with the columns of all files."""
     return _read_lines(bronze_table(spark, path), days)
@@ -68,6 +93,18 @@ def stream_lines(table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFr
     return reader.parquet(table.path).select(*LINE_COLUMNS)
 
 
+def stream_lines_once(table: Table, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Like ``stream_lines``, for jobs that count rows: it fails at a rewrite since the checkpoint was first used."""
+    start = Location(table.spark, checkpoint_path) / "last-rewrite"
+    if not start.read_text():
+        start.write_text(str(table.journal.noted(REWRITE) or 0))
+    serial = F.regexp_extract("_metadata.file_name", f"^{REWRITTEN_PREFIX}([0-9]+)-", 1).try_cast("long")
+    message = f"{table.path} was rewritten, so its rows would count twice; start with a new checkpoint and target"
+    is_new = F.when(serial > int(start.read_text()), F.raise_error(F.lit(message))).otherwise(True)
+    rows = file_stream(table.spark, files_per_batch).schema(table.schema).parquet(table.path)
+    return rows.where(is_new).select(*LINE_COLUMNS)
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Order lines under standard names and types, whatever wrote them.
 
@@ -77,27 +114,48 @@ def conform(rows: DataFrame) -> DataFrame:
     """
     sources = defaultdict(list)
     for field in rows.schema:
-        sources[standard_name(field.name)].append(_in_standard_type(field))
-    missing = [name for name in (*LINE_KEY, "row_id") if name not in sources]
-    if missing:
-        raise ValueError(f"these aren't order lines: they lack {', '.join(missing)}")
+        sources[standard_name(field.name)].append(in_standard_type(field))
+    require_line_key(sources)
     for field in LINE_SCHEMA:
         sources.setdefault(field.name, [F.lit(None).cast(field.dataType)])
     further = sorted(sources.keys() - {*LINE_COLUMNS, *PARTITION_COLUMNS})
     return rows.select([F.coalesce(*sources[name]).alias(name) for name in (*LINE_COLUMNS, *further)])
 
 
-def _in_standard_type(field: StructField) -> Column:
+def require_line_key(names: Collection[str]) -> None:
+    """Refuse a table that, by its standard column names, can't hold order lines."""
+    if missing := [name for name in (*LINE_KEY, "row_id") if name not in names]:
+        raise ValueError(f"these aren't order lines: they lack {', '.join(missing)}")
+
+
+def as_text(field: StructField) -> Column:
+    """A stored column as text; numbers in their shortest plain form."""
+    values = column(field.name)
+    return plain_text(values) if isinstance(field.dataType, FloatType | DoubleType) else values.cast("string")
+
+
+def in_standard_type(field: StructField) -> Column:
+    """A stored standard column in its type. Text is read as strictly as in CSV, and postal codes regain their zeros."""
     name, values = standard_name(field.name), column(field.name)
     if name not in LINE_COLUMNS or field.dataType == LINE_SCHEMA[name].dataType:
         return values
-    if field.dataType == TimestampType():
-        values = to_lake_time(values)
+    match name, field.dataType:
+        case ("row_id" | "sales", StringType()):
+            return NUMBER_PARSERS[name](values)
+        case ("row_id", FractionalType()):
+            return exact_whole(values)
+        case ("postal_code", NumericType()):
+            text = as_text(field)
+            return F.when(text.rlike(SHORTENED_CODE), F.lpad(text, POSTAL_DIGITS, "0")).otherwise(text)
+        case (_, TimestampType()):
+            values = to_lake_time(values)
+        case _ if LINE_SCHEMA[name].dataType == StringType():
+            return as_text(field)
     return values.try_cast(LINE_SCHEMA[name].dataType)
 
 
 def _read_lines(table: Table, days: Collection[Day] | None) -> DataFrame:
-    if days is None or table.partitions():
+    if days is None or table.is_partitioned():
         return conform(table.read_merged(days))
     # An extract without partition folders can only be filtered.
     return conform(table.read_merged()).where(is_one_of(table.layout.parse("order_date"), days))

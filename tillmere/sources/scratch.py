@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmere.session import EXECUTION_SETTINGS, settings
+from tillmere.session import EXECUTION_SETTINGS, settings, write_options
 from tillmere.sources.folders import Location, OwnFolder, join_path
 
 SCRATCH_NAME = "tillmere-scratch"
@@ -52,7 +52,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     with settings(rows.sparkSession, EXECUTION_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.options(**write_options(rows.sparkSession)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -40,5 +40,10 @@ def deliveries(spark: SparkSession, folder: str) -> ArchivedDeliveries:
     )
 
 
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``customer_id`` of each request to remove personal data."""
+    return spark.read.parquet(join_path(folder, "erasure_requests.parquet"))
+
+
 def _table_path(folder: Location, in_snapshot: str, in_lake: str) -> str:
     return (folder / in_lake if (folder / in_lake).exists() else folder / in_snapshot).path

@@ -6,7 +6,7 @@ modes. It has one writer at a time, which calls ``recover`` before anything else
 
 import logging
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmere.functions.dates import Day
-from tillmere.session import EXECUTION_SETTINGS, settings
+from tillmere.functions.dates import Day, is_one_of
+from tillmere.session import EXECUTION_SETTINGS, settings, write_options
 from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
@@ -24,14 +24,10 @@ log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Writing costs time per file as well as per byte, so even a small write is spread over all cores.
-PARTITIONED_WRITE_SETTINGS = {**EXECUTION_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# On a local or mounted disk, Hadoop would double the number of files by putting a checksum file beside each.
-# Parquet pages have checksums of their own. Other file systems ignore these options.
-WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# The journal's serials of the writes that may bring new rows, and of those that put files in place of others.
+ADDITION, REWRITE = "addition", "rewrite"
+# The files of the latter carry its serial in their names.
+REWRITTEN_PREFIX = "part-r"
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -65,14 +61,40 @@ class Table:
 
     def read_merged(self, days: Collection[Day] | None = None) -> DataFrame:
         """Like ``read``, but with the columns of all files, null where a file lacks one."""
-        return self._scan(self.spark.read.option("mergeSchema", True), days)
+        rows = self._scan(self.spark.read.option("mergeSchema", True), days)
+        # From the null partition alone, Spark can't tell the type of a partition column.
+        untyped = [name for name, kind in rows.dtypes if kind == "void" and name in self.schema.names]
+        return rows.withColumns({name: F.col(name).cast(self.schema[name].dataType) for name in untyped})
 
-    def partitions(self) -> dict[Day, str]:
-        """The folder of each stored day."""
+    def partitions(self, days: Collection[Day] | None = None) -> dict[Day, str]:
+        """The folder of each stored day. Given ``days``, only the folders that can lead to them are listed."""
         if self.layout is None:
             return {}
-        folders = self._location.find(*[f"{name}=*" for name in self.layout.columns])
-        return {self._folder_day(folder): join_path(self.path, folder) for folder in folders}
+        values = ["*"] * len(self.layout.columns) if days is None else self._value_patterns(days)
+        folders = self._location.find(*[f"{name}={value}" for name, value in zip(self.layout.columns, values)])
+        found = {self._folder_day(folder): join_path(self.path, folder) for folder in folders}
+        return {day: folder for day, folder in found.items() if days is None or day in days}
+
+    def newest_days(self) -> Iterator[Day]:
+        """The stored days from the latest back, listed only as far as they are asked for."""
+        return map(self._folder_day, self._newest_folders(self._location, self.layout.columns))
+
+    def is_partitioned(self) -> bool:
+        """Whether there are partition folders here."""
+        return bool(self.layout and self._location.find(f"{self.layout.columns[0]}=*"))
+
+    def companion(self, suffix: str, schema: StructType, layout: Layout | None = None) -> "Table":
+        """A table of bookkeeping that is kept beside this one."""
+        return Table(self.spark, self._location.beside(suffix).path, schema, layout)
+
+    def leftovers(self) -> list["Table"]:
+        """The copies of rows that interrupted rewrites had staged."""
+        staged = [Table(self.spark, attempt.staged_path, self.schema) for attempt in self.journal.interrupted()]
+        return [table for table in staged if not table.is_new()]
+
+    def exists(self) -> bool:
+        """Whether the table's path exists, if only as an empty folder."""
+        return self._location.exists()
 
     def is_new(self) -> bool:
         """Whether nothing has been written here yet."""
@@ -84,18 +106,19 @@ class Table:
 
     def days_of(self, change: str) -> set[Day] | None:
         """The days that a named change wrote, or None if the table hasn't taken it."""
-        return self._journal.days_of(change)
+        return self.journal.days_of(change)
 
     def append(self, rows: DataFrame, change: str | None = None) -> set[Day]:
         """Add rows, all or none, and return their days. A named change is taken only once."""
-        if (taken := self._journal.days_of(change)) is not None:
+        if (taken := self.journal.days_of(change)) is not None:
             return taken
         self._check_layout()
         self._check_types(rows)
-        with self._journal.attempt() as attempt:
+        self.journal.next_serial(ADDITION)
+        with self.journal.attempt() as attempt:
             attempt.declare(Intent("append", change))
             written = self._write(rows, "append", attempt.file_prefix)
-            self._journal.record(change, written)
+            self.journal.record(change, written)
         return written
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None) -> set[Day]:
@@ -104,6 +127,7 @@ class Table:
         The rows must come from other tables: after a stop, the job is simply run again. Stored rows stay readable
         until the new ones have been computed.
         """
+        self.journal.next_serial(ADDITION)
         if self.is_new():
             return self._write(rows, "append")
         if self.layout is None:
@@ -115,67 +139,92 @@ class Table:
         return self._overwrite(rows, days)
 
     def rewrite(self, rows: DataFrame, days: Collection[Day] | None = None, change: str | None = None) -> set[Day]:
-        """Like ``replace``, for rows computed from this table. They are staged first, so that a stop loses none."""
-        if (taken := self._journal.days_of(change)) is not None:
+        """Like ``replace``, for rows computed from this table. They are staged first, so that a stop loses none.
+
+        A row outside ``days``, such as one that had been misfiled, fails the run: it would wipe out its own day.
+        """
+        if (taken := self.journal.days_of(change)) is not None:
             return taken
         if self.is_new():
             return self.append(rows, change)
         self._check_layout()
         if days is not None:
             self._check_types(rows)
-        with self._journal.attempt() as attempt:
-            rows.write.parquet(attempt.staged_path)
+            rows = self._confined(rows, days)
+        with self.journal.attempt() as attempt:
+            rows.write.options(**write_options(self.spark)).parquet(attempt.staged_path)
             attempt.declare(Intent("rewrite", change, days))
             written = self._overwrite(self.spark.read.schema(rows.schema).parquet(attempt.staged_path), days)
-            self._journal.record(change, written)
+            self.journal.record(change, written)
         return written
 
     def recover(self) -> "Table":
         """Get ready for writing: create the folder, finish an interrupted rewrite, take back an interrupted append."""
         self._check_layout()
         self._location.make_folder()
-        interrupted = [(attempt, attempt.intent()) for attempt in self._journal.unsettled()]
+        interrupted = [(attempt, attempt.intent()) for attempt in self.journal.unsettled()]
         # Taking back an append is a rewrite. If that was interrupted as well, it has to be finished first.
         interrupted.sort(key=lambda entry: entry[1] is not None and entry[1].kind == "append")
         for attempt, intent in interrupted:
-            if intent and self._journal.days_of(intent.change) is None:
+            if intent and self.journal.days_of(intent.change) is None:
                 log.warning("%s: recovering from an interrupted %s", self.path, intent.kind)
                 if intent.kind == "append":
                     self._take_back(attempt)
                 else:
                     written = self._overwrite(self.spark.read.parquet(attempt.staged_path), intent.days)
-                    self._journal.record(intent.change, written)
+                    self.journal.record(intent.change, written)
             attempt.settle()
         return self
 
+    @cached_property
+    def journal(self) -> Journal:
+        """The notes that are kept beside the table."""
+        return Journal(self._location)
+
     @cached_property
     def _location(self) -> Location:
         return Location(self.spark, self.path)
 
-    @cached_property
-    def _journal(self) -> Journal:
-        return Journal(self._location)
+    def _value_patterns(self, days: Collection[Day]) -> list[str]:
+        undated = [{NULL_PARTITION}] * len(self.layout.columns)
+        levels = zip(undated, *[self.layout.folder_values(day) for day in days if day])
+        return ["{" + ",".join(set().union(*level)) + "}" for level in levels]
+
+    def _newest_folders(self, parent: Location, levels: tuple[str, ...]) -> Iterator[str]:
+        def age(name: str) -> int:
+            value = name.partition("=")[2]
+            return 0 if value == NULL_PARTITION else -int(value.replace("-", ""))
+
+        for name in sorted(parent.find(f"{levels[0]}=*"), key=age):
+            below = self._newest_folders(parent / name, levels[1:]) if levels[1:] else [""]
+            yield from (f"{name}/{folder}".rstrip("/") for folder in below)
 
     def _folder_day(self, folder: str) -> Day:
         values = [name.partition("=")[2] for name in folder.split("/")]
         return None if NULL_PARTITION in values else self.layout.folder_day(values)
 
     def _scan(self, reader: DataFrameReader, days: Collection[Day] | None) -> DataFrame:
-        if not self._location.exists():
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
         if days is None:
             folders = [] if self.is_new() else [self.path]
         else:
-            folders = [folder for day, folder in self.partitions().items() if day in days]
+            folders = list(self.partitions(days).values())
             reader = reader.option("basePath", self.path)
         if not folders:
             reader = reader.schema(self.schema)
         with settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*folders)
 
+    def _confined(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
+        stray = F.raise_error(F.lit(f"a row for {self.path} lies outside the days that are being rewritten"))
+        within = F.when(is_one_of(self.layout.row_day(), days), True).otherwise(stray)
+        # A filter could be moved below the joins and filters that still drop such rows; this one stays on top.
+        return rows.where(within | (F.spark_partition_id() < 0))
+
     def _overwrite(self, rows: DataFrame, days: Collection[Day] | None) -> set[Day]:
-        replaced = {day: folder for day, folder in self.partitions().items() if days is None or day in days}
-        written = self._write(rows, "overwrite")
+        replaced = self.partitions(days)
+        written = self._write(rows, "overwrite", f"{REWRITTEN_PREFIX}{self.journal.next_serial(REWRITE)}")
         # A dynamic overwrite skips the days that have lost all their rows. Their folders stay known to the catalog.
         for day in replaced.keys() - written:
             self.read(days=()).drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
@@ -187,7 +236,7 @@ class Table:
             "mapreduce.output.basename": file_prefix,
             # Under a shared attempt number, the committer would also publish the tasks that a killed run left behind.
             "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30)),
-            **WITHOUT_CHECKSUM_FILES,
+            **write_options(self.spark),
         }
         if self.layout is None:
             rows.write.mode(mode).options(**options).parquet(self.path)
@@ -196,7 +245,7 @@ class Table:
         rows = self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.layout.columns)
         day, seen = self.layout.stored_day(), Observation()
         rows = rows.observe(seen, F.collect_set(day).alias("days"), F.count_if(day.isNull()).alias("undated"))
-        with settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+        with settings(rows.sparkSession, EXECUTION_SETTINGS):
             rows.write.mode(mode).options(**options).partitionBy(*self.layout.columns).parquet(self.path)
         written = seen.get
         return {*written["days"], *([None] if written["undated"] else [])}
@@ -228,5 +277,5 @@ class Table:
                 raise ValueError(f"{self.path} stores {name} as {stored[name.lower()]}, not as {kind}")
 
     def _any_file(self) -> str | None:
-        folders = self.partitions().values() if self.layout else [self.path]
-        return next((file.path for folder in folders for file in Location(self.spark, folder).children()), None)
+        folders = self._newest_folders(self._location, self.layout.columns) if self.layout else [""]
+        return next((file.path for folder in folders for file in (self._location / folder).children()), None)

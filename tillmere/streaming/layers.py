@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmere.columns import SHIPMENT_COLUMNS, VERSION_ORDER
+from tillmere.columns import SHIPMENT_COLUMNS
 from tillmere.functions.dates import time_literal, to_lake_time, utc_now
 from tillmere.operators.joins import compare_sets
 from tillmere.plans.bronze import bronze_rows
@@ -51,7 +51,7 @@ def maintain_silver(bronze: DataFrame, silver_path: str) -> DataStreamWriter:
     """
 
     def merge(rows: DataFrame, change: str) -> None:
-        merge_into_silver(rows, silver_path, utc_now(), outranks_by=VERSION_ORDER, change=change)
+        merge_into_silver(rows, silver_path, utc_now())
 
     return for_each_batch(with_silver_lineage(bronze), merge)
 
