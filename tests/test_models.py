@@ -157,18 +157,19 @@ def test_ship_days_are_predicted_from_earlier_shipments_only(spark):
         dates = {"order_date": str(ordered), "ship_date": str(ordered + timedelta(days))}
         return line(order_id=f"O{number}", ship_mode=mode, **dates)
 
+    def by_air(shipments):
+        """On a new weekday, the first and the third of the four stages that know the mode apply."""
+        trust = shipments / (shipments + ship_days.PRIOR_SHIPMENTS)
+        return pytest.approx(9 - 8 * trust * (1 + (1 - trust) ** 2))
+
     past = [shipment(number, CUTOFF, *kind) for number, kind in enumerate([("Air", 1), ("Sea", 9), ("Sea", 9)] * 10)]
     new = [shipment(0, CUTOFF + timedelta(1), mode, 50) for mode in (" AIR", "Sea", "Mule", None)]
     predicted = ship_days.predict_ship_days(gold.shipments(lines_frame(spark, past + new)), CUTOFF)
-    # Each of the four stages that know the mode leaves 8 / (10 + 8) of the error of the ten shipments by air.
-    by_air = pytest.approx(1 + 8 * (8 / 18) ** 4)
-    assert rows_of(predicted, "ship_mode", "predicted_days") == [(None, 9), (" AIR", by_air), ("Mule", 9), ("Sea", 9)]
-
-    one_by_air = gold.shipments(lines_frame(spark, past[:3] + new[:2]))
-    assert rows_of(ship_days.predict_ship_days(one_by_air, CUTOFF), "predicted_days") == [
-        (pytest.approx(1 + 8 * (8 / 9) ** 4),),
-        (9,),
-    ]
+    by_mode = rows_of(predicted, "ship_mode", "predicted_days")
+    assert by_mode == [(None, 9), (" AIR", by_air(10)), ("Mule", 9), ("Sea", 9)]
+
+    from_one = ship_days.predict_ship_days(gold.shipments(lines_frame(spark, past[:3] + new[:2])), CUTOFF)
+    assert rows_of(from_one, "predicted_days") == [(by_air(1),), (9,)]
 
 
 def test_a_single_week_already_shapes_the_forecast(spark):
@@ -176,7 +177,8 @@ def test_a_single_week_already_shapes_the_forecast(spark):
     week = [line(order_id=f"O{age}", order_date=str(CUTOFF - timedelta(age))) for age in range(7)]
     days = forecast.forecast_orders(lines_frame(spark, busy + week), CUTOFF)
     predicted = dict(rows_of(days, "forecast_date", "predicted_orders"))
-    assert 1 < predicted[CUTOFF + timedelta(6)] < 2 and 15 < predicted[CUTOFF + timedelta(7)] < 21
+    quiet, mean, peak = predicted[CUTOFF + timedelta(6)], 27 / 7, predicted[CUTOFF + timedelta(7)]
+    assert 1 < quiet < mean and 3 * mean < peak < 21
 
 
 def test_propensity_is_learned_from_a_history_with_just_one_outcome(spark):

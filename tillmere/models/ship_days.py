@@ -14,7 +14,7 @@ MAX_DAYS = 60
 # The groups whose median error corrects the prediction, one after the other.
 STAGES = ((), ("mode",), ("mode", "weekday"), ("place",), ("mode", "place"), ("mode", "weekday"))
 # A group's effect is shrunk as if this many further shipments had shown none.
-PRIOR_SHIPMENTS = 8
+PRIOR_SHIPMENTS = 4
 
 
 def predict_ship_days(sales: DataFrame, cutoff: Day) -> DataFrame:

@@ -15,7 +15,6 @@ from tillmere.sources.sql import (
     WHOLE_NUMBER,
     folder,
     lenient_day,
-    newest,
     source_day,
 )
 

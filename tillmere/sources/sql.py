@@ -49,13 +49,13 @@ def fields(line: str) -> str:
     ]"""
 
 
-def newest(lines: str, lineage: bool = True, key: str = LINE_KEY_LIST) -> str:
-    """The row that silver keeps for each order line of a relation, or would keep under another key."""
+def newest(lines: str, lineage: bool = True) -> str:
+    """The row that silver keeps for each order line of a relation."""
     columns = [*SOURCE_COLUMNS, "file_path", "execution_datetime"] if lineage else SOURCE_COLUMNS
     order = ", ".join(f"{name} DESC NULLS LAST" for name in columns)
     return f"""(
         SELECT * FROM {lines}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1
+        QUALIFY row_number() OVER (PARTITION BY {LINE_KEY_LIST} ORDER BY {order}) = 1
     )"""
 
 
