@@ -11,8 +11,8 @@ QUESTION = "{} walks {} {} to the shop of {} and then {} {} back home. How far h
 ITEM = QUESTION.format("Ann", 3, "miles", "Bob", "two", "miles", "Ann", "Bob")
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_copies_and_consistent_rewordings_are_caught(spark, broadcast_rows):
+@pytest.mark.parametrize("filter_rows", [1, 1000])
+def test_copies_and_consistent_rewordings_are_caught(spark, filter_rows):
     cases = {
         ITEM: ([1], False),
         ITEM.upper().replace(" ", "!! "): ([1], False),
@@ -28,7 +28,7 @@ def test_copies_and_consistent_rewordings_are_caught(spark, broadcast_rows):
     }
     benchmark = local_table(spark, [(1, ITEM), (2, "Name the largest moon of Saturn."), (3, "Yes")], ITEMS)
     docs = documents(spark, [f"{prose(number)} {text} {prose(99)}" for number, text in enumerate(cases)])
-    rows = by_id(flag_contaminated(docs, benchmark, broadcast_rows=broadcast_rows))
+    rows = by_id(flag_contaminated(docs, benchmark, filter_rows=filter_rows))
     assert [(rows[id]["item_ids"], rows[id]["reworded"]) for id in sorted(rows)] == list(cases.values())
     assert rows[0]["coverage"] == 1 and all(row["contaminated"] == bool(row["item_ids"]) for row in rows.values())
 

@@ -10,11 +10,12 @@ sentence. Everything here is Spark's own functions.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmere.llm.frames import BROADCAST_ROWS, ROW_KEY, row_key, stored_side, whole_text, without_rows
+from tillmere.llm.frames import ROW_KEY, row_key, whole_text, without_rows
 from tillmere.operators.joins import join_nulls_equal
 from tillmere.sources.scratch import materialize
 
@@ -23,6 +24,8 @@ MIN_ITEM_WORDS = 4
 MIN_MATCHED_WORDS = 13
 MIN_COVERAGE = 0.6
 STRETCH_WORDS = 128
+# At 64 bits a row, a benchmark of ten million windows lets about one in 300 of the corpus's other windows through.
+FILTER_ROWS = 1 << 22
 
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$%€£¥°]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -51,22 +54,25 @@ def benchmark_matches(
     min_matched_words: int = MIN_MATCHED_WORDS,
     min_coverage: float = MIN_COVERAGE,
     min_item_words: int = MIN_ITEM_WORDS,
-    broadcast_rows: int = BROADCAST_ROWS,
+    filter_rows: int = FILTER_ROWS,
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it gives away.
 
     That takes ``min_matched_words`` of the item's words, or ``min_coverage`` of them. The rows have the document's
     key, ``item_id``, ``matched_words``, ``coverage`` and whether the item was ``reworded`` in its slots. An item that
-    is shorter than a window must match whole; one under ``min_item_words`` would match by chance and never does. The
-    benchmark's windows are broadcast up to ``broadcast_rows``, and joined by a shuffle beyond.
+    is shorter than a window must match whole; one under ``min_item_words`` would match by chance and never does.
+
+    The corpus isn't shuffled: its windows first pass a Bloom filter, which has at most ``filter_rows`` however large
+    the benchmark is.
     """
     items = materialize(_with_tokens(benchmark.select("item_id", "text").distinct()), "items")
     items = items.where(F.size("words") >= min_item_words)
     width = F.least(F.size("words"), F.lit(window_words))
     widths = sorted(row[0] for row in items.select(width).distinct().collect()) or [window_words]
 
-    index = stored_side(_item_windows(items, width), "item-windows", broadcast_rows)
-    hits = _document_windows(_with_tokens(docs.select(*row_key(), "text")), widths).join(index, "window_hash")
+    index = materialize(_item_windows(items, width), "item-windows")
+    windows = _document_windows(_with_tokens(docs.select(*row_key(), "text")), widths)
+    hits = _possibly_indexed(windows, index, filter_rows).join(index, "window_hash")
     matched = (
         _matched_places(hits)
         .groupBy(*ROW_KEY, "item_id", "item_hash", "item_words")
@@ -185,6 +191,16 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _possibly_indexed(windows: DataFrame, index: DataFrame, filter_rows: int) -> DataFrame:
+    """The windows that pass a blocked Bloom filter of the index, in which a hash picks one row and three bits of it."""
+    block = F.pmod("window_hash", F.lit(filter_rows)).alias("block")
+    places = (F.shiftright("window_hash", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    blocks = index.groupBy(block).agg(F.bit_or(bits).alias("set_bits"))
+    probed = windows.select("*", block).join(F.broadcast(blocks), "block")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).drop("block", "set_bits")
+
+
 def _matched_places(hits: DataFrame) -> DataFrame:
     """The ``item_place`` of each matched word. Windows at one offset from the item must agree on their slots."""
     filled = F.arrays_zip("slot_types", "item_values", "values")
