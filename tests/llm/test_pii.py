@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_IDS, by_id, documents, ids_of, no_documents, odd_documents, prose
 from tillmere.llm.pii import find_personal_data, find_spans, fit_tagger, redact
 from tillmere.llm.pii_examples import weakly_labelled
-from tillmere.llm.skip_chain import Graph, RandomField
+from tillmere.llm.skip_chain import DEFAULT_LABEL_ODDS, Graph, RandomField
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,7 +66,8 @@ def test_beliefs_are_exact_on_a_chain_and_close_on_a_loop(skip_edges, tolerance)
     exact = np.zeros((3, 4))
     for labels in map(np.array, product(range(3), repeat=4)):
         pairs = sum(coupling[labels[ends[0]], labels[ends[1]]].sum() for coupling, ends in zip(couplings, edges))
-        exact[labels, range(4)] += np.exp(weights[labels, range(4)].sum() + pairs)
+        nodes = weights[labels, range(4)].sum() + DEFAULT_LABEL_ODDS * sum(labels == 0)
+        exact[labels, range(4)] += np.exp(nodes + pairs)
     beliefs = RandomField(pa.array(range(4)), weights, couplings).marginals(Graph(np.arange(4)[None], edges))
     assert beliefs == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 

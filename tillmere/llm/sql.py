@@ -10,11 +10,11 @@ _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)::BIGINT) AS weights FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS weights FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT q.vec_id AS query_id, d.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.weights, d.weights), p -> p[1] * p[2])), 0)::BIGINT AS score
+        coalesce(list_sum(list_transform(list_zip(q.weights, d.weights), lambda p: p[1] * p[2])), 0)::BIGINT AS score
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % 100 = 0
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
