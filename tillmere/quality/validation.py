@@ -46,13 +46,12 @@ def validate_bronze(
 
 def validate_silver(silver: DataFrame, partitioned: bool = False) -> DataFrame:
     """Column naming, lineage columns, one row per order line and, if ``partitioned``, every row under its day."""
-    row_checks = checks.snake_case(silver, "silver") | checks.columns_present(silver, LINEAGE_COLUMNS, "metadata")
+    line_checks = checks.snake_case(silver, "silver") | checks.columns_present(silver, LINEAGE_COLUMNS, "metadata")
+    line_checks["unique_key", "silver"] = F.count_if(F.col("copies") > 1)
     if partitioned:
-        row_checks["stored_partition", "silver"] = F.count_if(_is_misplaced(silver, iso_date))
-    return checks.combine(
-        checks.run_checks(silver if partitioned else silver.limit(0), row_checks),
-        checks.unique(silver, LINE_KEY, "unique_key", "silver"),
-    )
+        line_checks["stored_partition", "silver"] = total("misplaced")
+    misplaced = F.count_if(_is_misplaced(silver, iso_date)).alias("misplaced")
+    return checks.run_checks(silver.groupBy(*LINE_KEY).agg(F.count("*").alias("copies"), misplaced), line_checks)
 
 
 def audit_partitions(bronze: DataFrame) -> DataFrame:

@@ -30,15 +30,16 @@ def loaded_folders(bronze: Table) -> DataFrame:
 @contextmanager
 def noting_folders(bronze: Table, deliveries: Deliveries, loaded_at: Column) -> Iterator[None]:
     """Note the folders with any lines once a block has put them into bronze."""
-    ledger, was_new = _ledger(bronze), bronze.is_new()
-    was_complete = ledger.days_of(_last_addition(bronze)) is not None
+    ledger = _ledger(bronze)
+    if bronze.is_new() and not ledger.is_new():
+        # These entries are those of an earlier table at the same path.
+        ledger.rewrite(ledger.read().limit(0))
+    was_complete = bronze.is_new() or ledger.days_of(_last_addition(bronze)) is not None
     bronze.journal.next_serial(ADDITION)
     yield
-    entries = deliveries.line_counts().where(F.col("source_rows") > 0).select("folder", loaded_at.alias("loaded_at"))
-    if was_new:
-        ledger.rewrite(entries, change=_last_addition(bronze))
-    elif was_complete:
-        ledger.append(entries, _last_addition(bronze))
+    if was_complete:
+        filled = deliveries.line_counts().where(F.col("source_rows") > 0)
+        ledger.append(filled.select("folder", loaded_at.alias("loaded_at")), _last_addition(bronze))
 
 
 def _ledger(bronze: Table) -> Table:
