@@ -79,7 +79,7 @@ def test_context_reveals_what_patterns_miss(tagger):
     )
     assert found_in(text, tagger) == [
         ("name", "Imre Quolf"),
-        ("phone", "555-013-4477"),
+        ("local_phone", "555-013-4477"),
         ("secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
         ("account", "000-12-3456"),
         ("address", "12 Wexo Street"),

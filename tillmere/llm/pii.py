@@ -27,7 +27,7 @@ PATTERNS = {
     "card": re.compile(r"[0-9]((?:[ -]?[0-9])++)"),
     "phone": re.compile(r"\+([0-9][ ().0-9-]+[0-9])"),
 }
-KINDS = tuple(dict.fromkeys([*PATTERNS, *ENTITIES]))
+KINDS = (*PATTERNS, *ENTITIES)
 # What a text must hold to be worth searching for each pattern.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": "([0-9][ -]?){12}", "phone": r"\+[0-9]"}
 # What may stand between two tokens of one entity.

@@ -22,9 +22,9 @@ PASSAGE_CHARACTERS = 400
 ANNOUNCEMENTS = (
     *(f"{title} {{name}}" for title in ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Dr", "Frau", "Mme", "Sra.")),
     *("Dear {name},", "my name is {name}", "My name is {name}.", "Name: {name}\n", "Regards,\n{name}\n"),
-    *("Sincerely, {name}\n", "Contact {name} at {phone}", "please contact {name}", "signed by {name}"),
+    *("Sincerely, {name}\n", "Contact {name} at {local_phone}", "please contact {name}", "signed by {name}"),
     *("written by {name}", "Patient: {name},", "Author: {name}\n", "{name} lives at {address}"),
-    *("call {phone}", "Call me at {phone}", "Phone: {phone}", "Tel. {phone}", "mobile {phone}", "fax: {phone}"),
+    *(f"{cue} {{local_phone}}" for cue in ("call", "Call me at", "Phone:", "Tel.", "mobile", "fax:")),
     *("account number {account}", "Account: {account}", "SSN {account}", "SSN: {account}", "IBAN {account}"),
     *("passport no. {account}", "card number {account}", "customer id: {account}"),
     *('token = "{secret}"', "api_key={secret}", "password: {secret}", "secret = '{secret}'", "Bearer {secret}"),
@@ -130,7 +130,9 @@ def _random_text(alphabets: list[str], lengths: list[int]) -> Callable[[random.R
 
 ENTITIES = {
     "name": _name,
-    "phone": _digits("###-###-####", "###-####", "(###) ###-####", "0## #### ####", "###.###.####", "0### #######"),
+    "local_phone": _digits(
+        "###-###-####", "###-####", "(###) ###-####", "0## #### ####", "###.###.####", "0### #######"
+    ),
     "account": _digits("###-##-####", "#########", "############", "################", "DE####################"),
     "secret": _random_text([string.hexdigits[:16], string.ascii_letters + string.digits], [8, 12, 20, 32, 40, 64]),
     "address": _address,
