@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillmere.llm.frames import map_texts
+from tillmere.llm.frames import map_batches, map_texts
 from tillmere.llm.merge_trees import MergeTable, merge_pieces
 from tillmere.llm.pretokenizer import SPECIAL_MARK, PreTokenizer, letter_bytes
 from tillmere.llm.words import SPACE, text_bytes, texts_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# The larger a chunk, the more of its words are repeats that needn't be merged again.
-CHUNK_BYTES = 4 << 20
 ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -117,7 +115,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     or has no id. Other columns are ignored. No rows give no rows.
     """
     texts = docs.select("doc_id", "text")
-    return map_texts(texts, lambda chunk: {"token_ids": tokenizer.encode(chunk)}, "token_ids array<int>", CHUNK_BYTES)
+    return map_texts(texts, lambda chunk: {"token_ids": tokenizer.encode(chunk)}, "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -132,7 +130,7 @@ def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
             yield batch.select(["doc_id"]).append_column("text", texts)
 
     ids = encoded.select("doc_id", F.col("token_ids").cast("array<long>"))
-    return ids.mapInArrow(apply, StructType([ids.schema["doc_id"]]).add("text", StringType()))
+    return map_batches(ids, apply, StructType([ids.schema["doc_id"]]).add("text", StringType()))
 
 
 def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -142,7 +140,7 @@ def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         ids = tokenizer.encode(texts)
         return {"token_ids": ids, "decoded": tokenizer.decode(ids)}
 
-    return map_texts(docs.select("doc_id", "text"), both, "token_ids array<int>, decoded string", CHUNK_BYTES)
+    return map_texts(docs.select("doc_id", "text"), both, "token_ids array<int>, decoded string")
 
 
 def _joined(lists: pa.Array, offsets: Iterable[int]) -> pa.Array:

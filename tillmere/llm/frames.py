@@ -17,6 +17,7 @@ from tillmere.sources.scratch import materialize
 ROW_KEY = ("doc_id", "text_hash")
 BROADCAST_ROWS = 1_000_000
 CHUNK_BYTES = 2 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -48,29 +49,46 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_nulls_equal(keyed, keys, ROW_KEY, "left_anti").select("row.*")
 
 
-def chunks(batches: Iterable[pa.RecordBatch], *texts: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of text, which bounds a task's working memory."""
-    for batch in batches:
-        if batch.num_rows:
-            lengths = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in texts)
-            cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
-            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-                yield batch.slice(start, end - start)
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` of ``text``, which bounds a task's memory."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends * round(ends[-1] / CHUNK_BYTES) // (ends[-1] + 1))) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+    release_memory()
 
 
-def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], Mapping[str, object]], added: str, size: int = CHUNK_BYTES
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(
+    rows: DataFrame, apply: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
+    """``mapInArrow`` with small batches, as both the executor and its worker hold several copies of each.
+
+    Spark reads the limit when the job runs, so it is set for the session, unless that has chosen its own.
+    """
+    if rows.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(BATCH_LIMIT, CHUNK_BYTES)
+    return rows.mapInArrow(apply, schema)
+
+
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Mapping[str, object]], added: str) -> DataFrame:
     """Replace ``text`` by the columns declared in ``added``, which ``compute`` makes for a chunk of texts."""
     carried = rows.drop("text").schema
     schema = StructType([*carried, *StructType.fromDDL(added)])
     added_fields = list(to_arrow_schema(schema))[len(carried) :]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", size=size):
+        for chunk in chunks(batches):
             columns, result = compute(chunk["text"]), chunk
             for field in added_fields:
                 result = result.append_column(field, pa.array(columns[field.name], field.type))
             yield result.drop_columns("text")
 
-    return rows.withColumn("text", whole_text()).mapInArrow(apply, schema)
+    return map_batches(rows.withColumn("text", whole_text()), apply, schema)

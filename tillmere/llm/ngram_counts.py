@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmere.llm.frames import chunks, whole_text
+from tillmere.llm.frames import chunks, map_batches, release_memory, whole_text
 from tillmere.llm.hash_arrays import HashArray, ShardedTable, row_hashes, stream_bytes
 from tillmere.llm.language_model import (
     CONTEXT_COLUMNS,
@@ -53,30 +53,30 @@ def train_language_model(
     texts = docs.select(whole_text().alias("text"))
     shards = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_text_bytes)
 
-    blocks = texts.mapInArrow(lambda batches: shuffle_blocks(_token_tallies(batches), shards), BLOCK_SCHEMA)
+    blocks = map_batches(texts, lambda batches: shuffle_blocks(_token_tallies(batches), shards), BLOCK_SCHEMA)
     _store_level(blocks, level_folder(folder, VOCABULARY), shards, 1, 1, partial(_vocabulary_parts, shards))
     vocabulary = load_level(folder, VOCABULARY)[0].table(columns=2)
 
-    blocks = texts.mapInArrow(
-        lambda batches: shuffle_blocks(_ngram_tallies(batches, vocabulary, order), shards), BLOCK_SCHEMA
+    blocks = map_batches(
+        texts, lambda batches: shuffle_blocks(_ngram_tallies(batches, vocabulary, order), shards), BLOCK_SCHEMA
     )
     for length in range(order, 0, -1):
         level, count_columns = level_folder(folder, length), 1 + CONTEXT_COLUMNS * (length < order)
         _store_level(blocks, level, shards, length, count_columns, partial(_ngram_parts, shards))
         if length > 1:
             handed_down = spark.read.format("binaryFile").load((level / "part=lower").path)
-            blocks = handed_down.select("content").mapInArrow(_stored_blocks, BLOCK_SCHEMA)
+            blocks = map_batches(handed_down.select("content"), _stored_blocks, BLOCK_SCHEMA)
     return LanguageModel.load(spark, folder.path)
 
 
 def _token_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
-    for chunk in chunks(batches, "text"):
+    for chunk in chunks(batches):
         tokens = Tokens.of(chunk["text"], marks=0)
         yield Tally(tokens.hashes.view(np.int64)[None], np.bincount(tokens.codes)[None])
 
 
 def _ngram_tallies(batches: Iterable[pa.RecordBatch], vocabulary: ShardedTable, order: int) -> Iterator[Tally]:
-    for chunk in chunks(batches, "text"):
+    for chunk in chunks(batches):
         tokens = Tokens.of(chunk["text"], marks=order - 1)
         ids = np.append(vocabulary.look_up(row_hashes(tokens.hashes[None]))[0], START_ID)[tokens.codes]
         ends = np.flatnonzero(tokens.codes >= 0)
@@ -103,6 +103,7 @@ def _store_level(
     nothing = Tally(np.empty((key_columns, 0), np.int64), np.empty((count_columns, 0), np.int64))
 
     def complete(rows: pa.Table) -> pa.Table:
+        release_memory()
         shard = rows["shard"][0].as_py()
         total = Tally.total([nothing, *map(Tally.unpack, rows["block"].drop_null().to_pylist())])
         counts = total.counts[0]
