@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, by_id, documents, ids_of, no_documents, odd_documents
 from tillmere.llm.hash_arrays import HashArray, ShardedTable, shard_of
-from tillmere.llm.language_model import USUAL_DISCOUNTS, LanguageModel, score_documents
+from tillmere.llm.language_model import USUAL_DISCOUNTS, load_language_model, score_documents
 from tillmere.llm.ngram_counts import train_language_model
 from tillmere.llm.tallies import Tally
 
@@ -71,7 +71,7 @@ def test_scores_equal_the_plain_model(spark, order):
 def test_counts_by_hand_on_a_file_system_that_workers_cannot_open(spark, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     train_language_model(documents(spark, ["A b a", None]), "viewfs://models/all/small", order=2, shard_text_bytes=1)
-    model = LanguageModel.load(spark, "viewfs://models/all/small")
+    model = load_language_model(spark, "viewfs://models/all/small")
     (row,) = score_documents(documents(spark, ["a É"]), model).collect()
     assert (model.order, model.train_tokens, row["n_tokens"], row["n_known"]) == (2, 5, 3, 2)
     assert row["unigram_score"] == pytest.approx(math.log10(2.5 / 7 * 0.5 / 7 * 2.5 / 7))

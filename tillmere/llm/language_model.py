@@ -62,15 +62,6 @@ class ModelFiles:
     name: str
     shards: int
 
-    @classmethod
-    def shared(cls, folder: Location, shards: int) -> "ModelFiles":
-        """Make a finished folder available to all tasks."""
-        scheme, _, path = folder.qualified().partition(":")
-        if scheme == "file":
-            return cls(path, folder.name, shards)
-        folder.spark.sparkContext.addFile(folder.qualified(), recursive=True)
-        return cls(None, folder.name, shards)
-
     def table(self, columns: int) -> ShardedTable:
         """The table in the folder."""
         return ShardedTable(self._shard_file, self.shards, columns)
@@ -87,13 +78,6 @@ class LanguageModel:
     files: Sequence[ModelFiles]
     summaries: Sequence[Row]
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
-        """The model that was trained into a folder."""
-        folder = Location(spark, path)
-        levels = [load_level(folder, order) for order in range(len(folder.children()))]
-        return cls(*zip(*levels))
-
     @property
     def order(self) -> int:
         """The length of the longest n-grams."""
@@ -120,6 +104,14 @@ class LanguageModel:
         return np.array([0, *USUAL_DISCOUNTS])
 
 
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that was trained into a folder."""
+    folder = Location(spark, path)
+    if not (levels := len(folder.children())):
+        raise FileNotFoundError(f"there is no language model at {path}")
+    return LanguageModel(*zip(*[load_level(folder, order) for order in range(levels)]))
+
+
 def level_folder(model_folder: Location, order: int) -> Location:
     """The folder of one order, or of the ``VOCABULARY``."""
     return model_folder / f"order-{order}"
@@ -132,7 +124,7 @@ def load_level(model_folder: Location, order: int) -> tuple[ModelFiles, Row]:
     summaries = folder.spark.read.csv((folder / "part=summary").path, schema)
     shards, *sums = summaries.agg(F.count("*"), *map(F.sum, SUMMARY_COLUMNS)).first()
     (table,) = folder.find("part=table-*")
-    return ModelFiles.shared(folder / table, shards), Row(*SUMMARY_COLUMNS)(*sums)
+    return _shared_files(folder / table, shards), Row(*SUMMARY_COLUMNS)(*sums)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -149,6 +141,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
+def _shared_files(folder: Location, shards: int) -> ModelFiles:
+    """Make a finished folder available to all tasks."""
+    scheme, _, path = folder.qualified().partition(":")
+    if scheme == "file":
+        return ModelFiles(path, folder.name, shards)
+    folder.spark.sparkContext.addFile(folder.qualified(), recursive=True)
+    return ModelFiles(None, folder.name, shards)
+
+
 def _score(model: LanguageModel, tables: Sequence[ShardedTable], texts: pa.Array) -> dict[str, np.ndarray]:
     tokens = Tokens.of(texts, model.order - 1)
     distinct_ids, seen = tables[VOCABULARY].look_up(mix(tokens.hashes))

@@ -25,6 +25,7 @@ from tillmere.llm.language_model import (
     LanguageModel,
     Tokens,
     level_folder,
+    load_language_model,
     load_level,
 )
 from tillmere.llm.tallies import BLOCK_SCHEMA, Tally, shuffle_blocks
@@ -44,7 +45,8 @@ def train_language_model(
     """Count all n-grams of all texts into a new folder, by default in scratch space.
 
     There is one shard for every ``shard_text_bytes`` of text, which bounds a task's memory. Every row counts, also a
-    repeated one; a null or empty text is just the end token. No rows give a model that knows no token.
+    repeated one; a null or empty text is just the end token. No rows give a model that knows no token. The folders
+    ``part=lower`` only hand counts from one order to the next, and needn't be kept.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -66,7 +68,7 @@ def train_language_model(
         if length > 1:
             handed_down = spark.read.format("binaryFile").load((level / "part=lower").path)
             blocks = map_batches(handed_down.select("content"), _stored_blocks, BLOCK_SCHEMA)
-    return LanguageModel.load(spark, folder.path)
+    return load_language_model(spark, folder.path)
 
 
 def _token_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
