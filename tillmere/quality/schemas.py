@@ -11,8 +11,8 @@ from tillmere.functions.numbers import has_leading_zero, total, type_name, type_
 from tillmere.sources.deliveries import Deliveries, header_id, standard_names
 from tillmere.sources.folders import Location, join_path
 from tillmere.sources.scratch import materialize, temporary_path
+from tillmere.sources.tables import CONCURRENT_WRITES
 
-CONCURRENT_WRITES = 8
 # No standard name has a space, so this one can't clash with a delivered column.
 BATCH_COLUMN = "batch id"
 

@@ -7,6 +7,7 @@ modes. It has one writer at a time, which calls ``recover`` before anything else
 import logging
 import secrets
 from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +24,7 @@ from tillmere.sources.layouts import Layout
 log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CONCURRENT_WRITES = 8
 
 # The journal's serials of the writes that may bring new rows, and of those that put files in place of others.
 ADDITION, REWRITE = "addition", "rewrite"
@@ -226,8 +228,10 @@ class Table:
         replaced = self.partitions(days)
         written = self._write(rows, "overwrite", f"{REWRITTEN_PREFIX}{self.journal.next_serial(REWRITE)}")
         # A dynamic overwrite skips the days that have lost all their rows. Their folders stay known to the catalog.
-        for day in replaced.keys() - written:
-            self.read(days=()).drop(*self.layout.columns).write.mode("overwrite").parquet(replaced[day])
+        if emptied := [replaced[day] for day in replaced.keys() - written]:
+            nothing = self.read(days=()).drop(*self.layout.columns)
+            with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+                list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), emptied))
         return written
 
     def _write(self, rows: DataFrame, mode: str, file_prefix: str = "part") -> set[Day]:
