@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from unittest import mock
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_LIBRARY = """
@@ -23,8 +24,11 @@ def self_contained_tasks() -> Iterator[None]:
     tasks, dumps = [], CloudPickleSerializer.dumps
 
     def keeping(serializer: CloudPickleSerializer, command: object) -> bytes:
-        tasks.append(dumps(serializer, command))
-        return tasks[-1]
+        pickled = dumps(serializer, command)
+        # Large code is pickled as usual, and then once more as a handle to its broadcast.
+        if not isinstance(command, Broadcast):
+            tasks.append(pickled)
+        return pickled
 
     with mock.patch.object(CloudPickleSerializer, "dumps", keeping):
         yield
