@@ -30,7 +30,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
 def linked_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the least of its group, with that one as ``root``.
 
-    Tasks first turn a bounded share of the links each into stars, which saves the global rounds most of their work.
+    Tasks first turn a bounded share of the links each into stars, which saves the global passes most of their work.
     """
     stored = materialize(links.select("hub", "spoke"), "links")
     shares = stored.repartition(math.ceil((stored.count() or 1) / TASK_LINKS))
