@@ -1,8 +1,10 @@
 """Lines go by the number of sites that have them."""
 
 from tests.llm.corpus import ODD_IDS, by_id, ids_of, no_documents, odd_documents
+from tillmere.llm import frames
 from tillmere.llm.boilerplate import document_lines, merge_sketches, remove_boilerplate, site_sketches, widespread_lines
 from tillmere.llm.frames import local_table
+from tillmere.session import settings
 
 PAGES = "doc_id long, source string, text string"
 
@@ -48,3 +50,11 @@ def test_odd_rows(spark):
     rows = remove_boilerplate(docs, min_sites=1).collect()
     assert ids_of(rows) == ODD_IDS and {row["text"] for row in rows if row["source"]} == {None, ""}
     assert remove_boilerplate(no_documents(spark)).isEmpty()
+
+
+def test_tables_beyond_the_bound_are_shuffled_with_the_same_result(spark, monkeypatch, plan_of):
+    pages = local_table(spark, [(id, f"site{id}", f"menu\nown {id}") for id in range(9)], PAGES)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(pages.join(frames.stored_side(pages.select("doc_id"), "ids"), "doc_id"))
+        assert sorted(row["text"] for row in remove_boilerplate(pages).collect()) == [f"own {id}" for id in range(9)]

@@ -36,10 +36,10 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
-def stored_side(rows: DataFrame, label: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def stored_side(rows: DataFrame, label: str) -> DataFrame:
     """Store narrow rows for a join. They are broadcast if they are counted to be few, and shuffled otherwise."""
     stored = materialize(rows, label)
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
