@@ -116,8 +116,8 @@ def _store_level(
         return pa.table({"part": list(parts), "shard": numbers, "content": list(parts.values())})
 
     every_shard = folder.spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    grouped = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-    files = grouped.applyInArrow(complete, "part string, shard int, content binary")
+    one_per_task = blocks.unionByName(every_shard, allowMissingColumns=True).repartitionById(shards, "shard")
+    files = one_per_task.groupBy("shard").applyInArrow(complete, "part string, shard int, content binary")
     # The text writer stores a value's bytes as they are, under Spark's commit protocol and on any file system.
     with settings(folder.spark, SHUFFLE_CLEANUP):
         writer = files.withColumn("content", F.col("content").cast("string")).write.partitionBy("part", "shard")
