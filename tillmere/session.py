@@ -38,10 +38,8 @@ RECOMMENDED_SETTINGS = {
 # The setting that holds further options for the library's Parquet writes, as a JSON object.
 WRITE_OPTIONS = "spark.tillmere.writeOptions"
 
-# On one machine's disk, writing costs time per file rather than per byte.
+# On a local disk, Hadoop would put a checksum file beside each file, though Parquet pages have checksums of their own.
 LOCAL_DISK_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Hadoop would put a checksum file beside each file, though Parquet pages have checksums of their own.
     WRITE_OPTIONS: json.dumps(
         {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     ),

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CONCURRENT_WRITES = 8
+# On any file system, writing costs time per file as well as per byte. So unless the session has a value of its own
+# for this setting, even a small write into many partitions is spread over all cores.
+LEAST_TASK_SIZE, LEAST_WRITE_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"
 
 # The journal's serials of the writes that may bring new rows, and of those that put files in place of others.
 ADDITION, REWRITE = "addition", "rewrite"
@@ -249,7 +252,8 @@ class Table:
         rows = self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.layout.columns)
         day, seen = self.layout.stored_day(), Observation()
         rows = rows.observe(seen, F.collect_set(day).alias("days"), F.count_if(day.isNull()).alias("undated"))
-        with settings(rows.sparkSession, EXECUTION_SETTINGS):
+        least_size = rows.sparkSession.conf.get(LEAST_TASK_SIZE, LEAST_WRITE_SIZE)
+        with settings(rows.sparkSession, {**EXECUTION_SETTINGS, LEAST_TASK_SIZE: least_size}):
             rows.write.mode(mode).options(**options).partitionBy(*self.layout.columns).parquet(self.path)
         written = seen.get
         return {*written["days"], *([None] if written["undated"] else [])}
