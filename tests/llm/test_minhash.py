@@ -10,11 +10,13 @@ import pytest
 
 from tests.llm.corpus import ODD_IDS, documents, ids_of, no_documents, odd_documents, prose
 from tillmere.llm import links
+from tillmere.llm.bridges import possible_bridges
 from tillmere.llm.frames import local_table
 from tillmere.llm.minhash import drop_near_duplicates, near_duplicates
 from tillmere.llm.signatures import shingle_sets, signatures
 
-SETS = "node long, text_hash long, root long, shingles array<long>"
+SETS = "node long, text_hash long, shingles array<long>"
+STARS = "hub long, spoke long, root long"
 
 
 def shingles_of(text, width):
@@ -42,6 +44,12 @@ def edited(text, edits, chance):
     return " ".join(words)
 
 
+def bridges_of(spark, sets, hubs, roots):
+    stars = local_table(spark, [(hub, node, roots[node]) for node, hub in enumerate(hubs) if hub != node], STARS)
+    table = local_table(spark, [(node, node, sorted(shingles)) for node, shingles in enumerate(sets)], SETS)
+    return {tuple(sorted(row)) for row in possible_bridges(stars, table, Fraction(4, 5)).collect()}
+
+
 @pytest.mark.parametrize("words", [6, 60, 3000])
 def test_bins_agree_as_often_as_the_sets_are_similar(words):
     agreement = []
@@ -80,13 +88,34 @@ def test_bridges_hold_every_similar_pair_but_none_that_only_shares_a_passage(spa
     chance = random.Random(0)
     sets = [set(chance.sample(range(24), chance.randint(16, 21))) for _ in range(60)]
     sets += [{*range(100, 160), *range(1000 * node, 1000 * node + 9)} for node in range(60, 260)]
-    rows = [(node, 0, 0 if node < 30 else node, sorted(shingles)) for node, shingles in enumerate(sets)]
-    bridges = links.possible_bridges(local_table(spark, rows, SETS), Fraction(4, 5))
-    pairs = {tuple(sorted(row)) for row in bridges.collect()}
+    hubs = [set(range(8)), {*range(100, 160), *range(200, 209)}]
+    pairs = bridges_of(spark, sets + hubs, [260] * 60 + [261] * 200, [0 if node < 30 else node for node in range(260)])
     similar = {(a, b) for a, b in combinations(range(260), 2) if b >= 30 and are_similar(sets[a], sets[b])}
     assert similar and similar <= pairs and all(30 <= high < 60 for _, high in pairs)
 
 
+def test_two_large_groups_just_under_the_threshold_are_not_paired(spark):
+    sets = [{*range(100), 1000 + node} for node in range(500)]
+    sets += [{*range(11, 111), 2000 + node} - {11 + node % 89} for node in range(500)]
+    assert not any(are_similar(sets[0], other) for other in sets[500:])
+    assert not bridges_of(spark, sets, [0] * 1000, [0] * 500 + [500] * 500)
+
+
+def test_spokes_with_the_same_changes_are_linked_by_a_star(spark):
+    sets = [set(range(100)), *[{*range(20, 120), 1000 + node} for node in range(1, 1000)]]
+    assert bridges_of(spark, sets, [0] * 1000, range(1000)) == {(1, node) for node in range(2, 1000)}
+
+
+def test_a_family_of_edited_copies_without_its_original_equals_brute_force(spark):
+    chance, words = random.Random(0), prose(3, 100).split()
+    texts = []
+    for number in range(700):
+        places = chance.sample(range(100), chance.randint(1, 4))
+        changed = {place: chance.choice(["", f"new{number}", f"{words[place]} new{number}"]) for place in places}
+        texts.append(" ".join(changed.get(place, word) for place, word in enumerate(words)))
+    assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == brute_force(texts, 5)
+
+
 def test_links_in_several_tasks_form_one_group(spark, monkeypatch):
     monkeypatch.setattr(links, "TASK_LINKS", 10)
     nodes = random.Random(0).sample(range(30), 30)

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.operators.components import component_roots
@@ -22,9 +22,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     """The pairs whose whole sets have at least this Jaccard similarity."""
     for end in ("spoke", "hub"):
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_shingles")), end)
-    shared = F.size(F.array_intersect("hub_shingles", "spoke_shingles"))
+    shared = F.size(F.array_intersect("hub_shingles", "spoke_shingles")).cast("long")
     sizes = F.size("hub_shingles").cast("long") + F.size("spoke_shingles")
-    return pairs.where(_is_enough(shared, sizes, similarity)).select("hub", "spoke")
+    is_similar = shared * (similarity.denominator + similarity.numerator) >= sizes * similarity.numerator
+    return pairs.where(is_similar).select("hub", "spoke")
 
 
 def linked_roots(links: DataFrame) -> DataFrame:
@@ -37,56 +38,6 @@ def linked_roots(links: DataFrame) -> DataFrame:
     return component_roots(shares.mapInArrow(_local_stars, "hub long, spoke long"))
 
 
-def possible_bridges(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of stored sets with different ``root`` columns, among which is every such pair that is similar enough.
-
-    This is prefix filtering (Xiao et al., 2008): in an order of rarity, two similar sets share one of their first
-    shingles. Shingles that only one group has come first and join nothing, so texts that merely share a passage drop
-    out unpaired. The largest group at each shingle is never compared with itself.
-    """
-    entries = materialize(_prefix_entries(sets, similarity), "prefixes")
-    by_group = entries.groupBy("shingle", "root").agg(F.count("*").alias("members"))
-    largest = F.max(F.struct("members", "root"))["root"].alias("largest")
-    contested = by_group.groupBy("shingle").agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1)
-    entries = entries.join(materialize(contested, "contested"), "shingle")
-    entries = entries.withColumn("in_largest", F.col("root") == F.col("largest"))
-
-    def end(rows: DataFrame, name: str, side: Column) -> DataFrame:
-        return rows.select("shingle", side.alias("side"), F.struct("size", "node", "root", "rest").alias(name))
-
-    # The smaller set of a pair is its hub, and must at least be able to match one of its own size.
-    hubs = end(entries.where(_is_enough(F.col("rest"), 2 * F.col("size"), similarity)), "hub", F.col("in_largest"))
-    sides = F.explode(F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True])))
-    pairs = hubs.join(end(entries, "spoke", sides), ["shingle", "side"]).where(
-        (F.col("hub.root") != F.col("spoke.root"))
-        & (F.col("hub") < F.col("spoke"))
-        & _is_enough(F.least("hub.rest", "spoke.rest"), F.col("hub.size") + F.col("spoke.size"), similarity)
-    )
-    return pairs.select(F.col("hub.node").alias("hub"), F.col("spoke.node").alias("spoke")).distinct()
-
-
-def _is_enough(shared: Column, sizes: Column, similarity: Fraction) -> Column:
-    """Whether two sets, with so many shingles in common and such a sum of sizes, are similar; in whole numbers."""
-    return shared.cast("long") * similarity.denominator >= (sizes - shared) * similarity.numerator
-
-
-def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each set's first shingles that another group has too, with the ``rest``: how many it has from there on."""
-    size = F.size("shingles").cast("long").alias("size")
-    entries = sets.select("node", "text_hash", "root", size, F.explode("shingles").alias("shingle"))
-    crosses = (F.min("root") < F.max("root")).alias("crosses")
-    spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), crosses)
-    ranked = (
-        entries.join(materialize(spread.where("crosses"), "crossing"), "shingle")
-        .groupBy("node", "text_hash", "root", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"].alias("ranked"))
-    )
-    needed = F.ceil(F.col("size") * similarity.numerator / similarity.denominator)
-    prefix = F.slice("ranked", 1, F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int"))
-    placed = ranked.select("*", F.size("ranked").alias("crossing"), F.posexplode(prefix).alias("place", "shingle"))
-    return placed.select("node", "root", "size", "shingle", (F.col("crossing") - F.col("place")).alias("rest"))
-
-
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node to the least one that it reaches within these links."""
     ends = [np.stack([batch["hub"].to_numpy(), batch["spoke"].to_numpy()]) for batch in batches]

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmere.llm.bridges import possible_bridges
 from tillmere.llm.frames import map_texts, row_key, stored_side
-from tillmere.llm.links import confirmed, linked_roots, possible_bridges
+from tillmere.llm.links import confirmed, linked_roots
 from tillmere.llm.signatures import band_buckets, set_fingerprints, shingle_sets, signatures
 from tillmere.sources.scratch import materialize
 
@@ -50,8 +51,10 @@ def near_duplicates(
     spokes = materialize(_spokes(members), "spokes")
     star_roots = linked_roots(confirmed(spokes.select("hub", "spoke").distinct(), sets, similarity))
 
-    divided = materialize(sets.join(_divided_members(spokes, star_roots), "node"), "divided")
-    bridges = confirmed(possible_bridges(divided, similarity), divided, similarity)
+    divided = materialize(_divided_stars(spokes, star_roots), "divided")
+    ends = divided.select(F.explode(F.array("hub", "spoke")).alias("node")).distinct()
+    open_sets = materialize(sets.join(stored_side(ends, "divided-ids"), "node", "left_semi"), "open-sets")
+    bridges = confirmed(possible_bridges(divided, open_sets, similarity), open_sets, similarity)
     roots = linked_roots(bridges.union(star_roots).union(copies.select("hub", "spoke")))
 
     component = F.coalesce("root", "doc_id")
@@ -120,10 +123,10 @@ def _spokes(members: DataFrame) -> DataFrame:
     return stars.select("bucket", "hub", F.col("node").alias("spoke"))
 
 
-def _divided_members(spokes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``root``, that shares a bucket with one of another group and wasn't compared with it."""
-    labelled = spokes.select("bucket", F.col("spoke").alias("node")).join(roots, "node", "left")
-    labelled = labelled.withColumn("root", F.coalesce("root", "node"))
+def _divided_stars(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``hub`` and ``spoke``, with the spoke's ``root``, of the buckets whose spokes lie in several groups."""
+    labelled = spokes.join(roots.withColumnRenamed("node", "spoke"), "spoke", "left")
+    labelled = labelled.withColumn("root", F.coalesce("root", "spoke"))
     divided = labelled.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_divided")).where("is_divided")
     members = labelled.join(stored_side(divided, "divided-buckets"), "bucket", "left_semi")
-    return members.select("node", "root").distinct()
+    return members.select("hub", "spoke", "root").distinct()
