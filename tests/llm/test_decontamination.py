@@ -33,6 +33,27 @@ def test_copies_and_consistent_rewordings_are_caught(spark, filter_rows):
     assert rows[0]["coverage"] == 1 and all(row["contaminated"] == bool(row["item_ids"]) for row in rows.values())
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    longer = QUESTION.format("Mary Lou", "twenty-five", "km", "Jean-Luc", "3 million", "km", "Mary Lou", "Jean-Luc")
+    stranger = longer.replace("has Mary Lou", "has Mary Sue")
+    docs = documents(spark, [ITEM, longer, stranger.replace("km", "yards")])
+    matches = benchmark_matches(docs, local_table(spark, [(1, ITEM), (2, longer)], ITEMS))
+    found = sorted(map(tuple, matches.select("doc_id", "item_id", "matched_words", "reworded").collect()))
+    assert found == [(0, 1, 25, False), (0, 2, 25, True), (1, 1, 25, True), (1, 2, 31, False)]
+
+
+def test_an_item_of_little_but_names_matches_only_as_worded(spark):
+    docs = documents(spark, ["she works at the Bank of the West now", "she read the keeper of the tides twice"])
+    benchmark = local_table(spark, [(1, "Keeper of the Tides")], ITEMS)
+    assert [row["doc_id"] for row in decontaminate(docs, benchmark).collect()] == [0]
+
+
+def test_very_long_items_names_and_numbers(spark):
+    texts = [prose(1, 30_000), "Name " * 100_000, "one " * 100_000]
+    rows = by_id(flag_contaminated(documents(spark, texts), local_table(spark, [(1, texts[0])], ITEMS)))
+    assert [rows[id]["coverage"] for id in range(3)] == [1, 0, 0]
+
+
 def test_an_item_is_found_whole_at_any_place(spark):
     docs = documents(spark, [f"{prose(0, before)} {ITEM}" for before in range(300)])
     matches = benchmark_matches(docs, local_table(spark, [(1, ITEM)], ITEMS)).collect()

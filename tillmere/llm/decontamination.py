@@ -6,10 +6,10 @@ its slots are filled consistently: a question about Ann who gives to Bob may bec
 but not one in which a third person turns up halfway.
 
 Case and punctuation don't matter to the wording. Any capitalised word counts as a name, since a name may open a
-sentence. Everything here is Spark's own functions.
+sentence. A name or number of several words, such as Mary Lou or twenty-five, fills one slot. Everything here is
+Spark's own functions.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,6 @@ STRETCH_WORDS = 128
 # At 64 bits a row, a benchmark of ten million windows lets about one in 300 of the corpus's other windows through.
 FILTER_ROWS = 1 << 22
 
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$%€£¥°]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words.
@@ -46,6 +45,13 @@ UNIT_WORDS = """
     $ € £ ¥ cent cents dollar dollars euro euros yen % percent ° degree degrees
 """.split()
 
+LETTER, DIGITS = r"[\p{L}\p{M}]", r"[0-9]++(?:[.,][0-9]++)*+"
+WORD = rf"\p{{L}}{LETTER}*+|{DIGITS}|[$%€£¥°]"
+NUMBER_WORD, NAME_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{LETTER})", rf"\p{{Lu}}{LETTER}*+"
+# A term is a whole number, a whole name, or any other word.
+TERM = f"(?:{DIGITS}|{NUMBER_WORD})(?:[ -]{NUMBER_WORD})*+|{NAME_WORD}(?:[ -]{NAME_WORD})*+|{WORD}"
+ITEM_KEY = ("item_id", "item_hash", "item_words")
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -58,27 +64,25 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it gives away.
 
-    That takes ``min_matched_words`` of the item's words, or ``min_coverage`` of them. The rows have the document's
-    key, ``item_id``, ``matched_words``, ``coverage`` and whether the item was ``reworded`` in its slots. An item that
-    is shorter than a window must match whole; one under ``min_item_words`` would match by chance and never does.
+    That takes ``min_matched_words`` of the item's words, or ``min_coverage`` of them; an exchanged slot counts as one
+    word. The rows have the document's key, ``item_id``, ``matched_words``, ``coverage`` and whether the item was
+    ``reworded`` in its slots. An item that is shorter than a window must match whole. One under ``min_item_words``
+    would match by chance and never does; one with so few beside its slots matches only as worded.
 
     The corpus isn't shuffled: its windows first pass a Bloom filter, which has at most ``filter_rows`` however large
     the benchmark is.
     """
-    items = materialize(_with_tokens(benchmark.select("item_id", "text").distinct()), "items")
-    items = items.where(F.size("words") >= min_item_words)
-    width = F.least(F.size("words"), F.lit(window_words))
-    widths = sorted(row[0] for row in items.select(width).distinct().collect()) or [window_words]
-
-    index = materialize(_item_windows(items, width), "item-windows")
-    windows = _document_windows(_with_tokens(docs.select(*row_key(), "text")), widths)
-    hits = _possibly_indexed(windows, index, filter_rows).join(index, "window_hash")
+    index = materialize(_item_windows(benchmark, window_words, min_item_words), "item-windows")
+    widths = sorted(row[0] for row in index.select(F.size("places")).distinct().collect()) or [window_words]
+
+    readings = _readings(docs.select(*row_key(), "text")).withColumn("width", F.explode(F.lit(widths)))
+    hits = _possibly_indexed(_windows(readings, "terms"), index, filter_rows).join(index, ["window_hash", "verbatim"])
     matched = (
-        _matched_places(hits)
-        .groupBy(*ROW_KEY, "item_id", "item_hash", "item_words")
+        _matched_words(hits)
+        .groupBy(*ROW_KEY, *ITEM_KEY)
         .agg(
-            F.size(F.collect_set("item_place")).alias("matched_words"),
-            F.size(F.collect_set(F.when(F.col("verbatim"), F.col("item_place")))).alias("verbatim_words"),
+            F.size(F.collect_set("word")).alias("matched_words"),
+            F.size(F.collect_set(F.when(F.col("verbatim"), F.col("word")))).alias("verbatim_words"),
         )
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     )
@@ -117,78 +121,74 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     return without_rows(docs, benchmark_matches(docs, benchmark, **options))
 
 
-def template_word(token: Column) -> Column:
-    """A token's placeholder, or else the token in lower case."""
-    word, initial = F.lower(token), F.ascii(token)
+def template_word(term: Column) -> Column:
+    """A term's placeholder, or else the term in lower case."""
+    word, initial = F.lower(term), F.ascii(term)
+    first_word = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
     return (
-        F.when(initial.between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
+        F.when(initial.between(ord("0"), ord("9")) | first_word.isin(NUMBER_WORDS), NUMBER)
         .when(word.isin(UNIT_WORDS), UNIT)
         .when(initial != F.ascii(word), NAME)
         .otherwise(word)
     )
 
 
-def _with_tokens(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its ``words`` and of their ``template``."""
-    split = rows.withColumn("tokens", F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0))
-    hashed = {
-        "words": F.transform("tokens", lambda token: F.xxhash64(F.lower(token))),
-        "template": F.transform("tokens", lambda token: F.xxhash64(template_word(token))),
-    }
-    return split.withColumns(hashed).drop("text", "tokens")
-
+def _readings(rows: DataFrame) -> DataFrame:
+    """Two rows for each ``text``, with the ``codes`` of its ``verbatim`` words and of the template of its ``terms``."""
+    words, terms = (F.regexp_extract_all(whole_text(), F.lit(pattern), 0) for pattern in (WORD, TERM))
+    as_worded = F.struct(
+        F.lit(True).alias("verbatim"),
+        F.transform(words, lambda word: F.xxhash64(F.lower(word))).alias("codes"),
+        F.array().cast("array<string>").alias("terms"),
+    )
+    as_template = F.struct(
+        F.lit(False).alias("verbatim"),
+        F.transform("split", lambda term: F.xxhash64(template_word(term))).alias("codes"),
+        F.col("split").alias("terms"),
+    )
+    return rows.withColumn("split", terms).select(*rows.drop("text").columns, F.inline(F.array(as_worded, as_template)))
 
-def _is_any(code: Column, *placeholders: str) -> Column:
-    return code.isin(*[F.xxhash64(F.lit(placeholder)) for placeholder in placeholders])
 
+def _windows(readings: DataFrame, *lists: str) -> DataFrame:
+    """Every window of ``width`` codes, with its ``place`` from 1, its ``window_hash`` and its part of the ``lists``.
 
-def _window_hash(verbatim: Column) -> Column:
-    codes = F.when(verbatim, F.col("words")).otherwise(F.col("template"))
-    return F.xxhash64(verbatim, F.slice(codes, "place", "width"))
+    Windows are cut from overlapping stretches, so that no window's row carries a whole text.
+    """
+    cut, width = ("codes", *lists), F.col("width")
+    carried = readings.drop(*cut).columns
 
+    def stretch(skipped: Column) -> Column:
+        parts = (F.slice(name, skipped + 1, STRETCH_WORDS + width - 1).alias(name) for name in cut)
+        return F.struct(skipped.alias("skipped"), *parts)
 
-def _item_windows(items: DataFrame, width: Column) -> DataFrame:
-    """Every window of every item as worded, and as a template unless that is mostly placeholders."""
-    placed = (
-        items.withColumns({"width": width, "item_hash": F.xxhash64("words", "template")})
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)))
-        .withColumn("verbatim", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("slot_types", F.slice("template", "place", "width"))
-    )
-    slots = F.size(F.filter("slot_types", lambda code: _is_any(code, NUMBER, NAME, UNIT)))
-    return placed.where(F.col("verbatim") | (3 * slots <= 2 * F.col("width"))).select(
-        _window_hash(F.col("verbatim")).alias("window_hash"),
-        "verbatim",
-        "item_id",
-        "item_hash",
-        F.size("words").alias("item_words"),
-        F.col("place").alias("item_place"),
-        "slot_types",
-        F.slice("words", "place", "width").alias("item_values"),
+    starts = F.sequence(F.lit(0), F.size("codes"), F.lit(STRETCH_WORDS))
+    stretches = readings.select(*carried, F.inline(F.transform(starts, stretch)))
+    last_step = F.size("codes") - width + 1
+    return stretches.withColumn("step", F.explode(F.when(last_step >= 1, F.sequence(F.lit(1), last_step)))).select(
+        *carried,
+        (F.col("skipped") + F.col("step")).alias("place"),
+        F.xxhash64("verbatim", F.slice("codes", "step", "width")).alias("window_hash"),
+        *[F.slice(name, "step", "width").alias(name) for name in cut],
     )
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every window of every text, cut from overlapping stretches so that no window's row carries a whole text."""
+def _is_any(code: Column, *placeholders: str) -> Column:
+    return code.isin(*[F.xxhash64(F.lit(placeholder)) for placeholder in placeholders])
 
-    def stretch(skipped: Column) -> Column:
-        length = STRETCH_WORDS + max(widths) - 1
-        parts = (F.slice(name, skipped + 1, length).alias(name) for name in ("words", "template"))
-        return F.struct(skipped.alias("skipped"), *parts)
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words"), F.size("template")), F.lit(STRETCH_WORDS))
-    last_place = F.least(F.size("words") - F.col("width") + 1, F.lit(STRETCH_WORDS))
-    placed = (
-        docs.select(*ROW_KEY, F.inline(F.transform(starts, stretch)))
-        .withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("place", F.explode(F.when(last_place >= 1, F.sequence(F.lit(1), last_place))))
-    )
-    return placed.select(
-        *ROW_KEY,
-        (F.col("skipped") + F.col("place")).alias("text_place"),
-        F.slice("words", "place", "width").alias("values"),
-        F.explode(F.array(_window_hash(F.lit(True)), _window_hash(F.lit(False)))).alias("window_hash"),
-    )
+def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
+    """Every window of every item, but for those that are mostly placeholders, with the ``places`` of its words."""
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = items.withColumns({"item_hash": F.xxhash64("text"), "item_words": F.regexp_count("text", F.lit(WORD))})
+    within_term = F.flatten(F.transform("terms", lambda term: F.sequence(F.lit(1), F.regexp_count(term, F.lit(WORD)))))
+    term_starts = F.array_compact(F.transform(within_term, lambda number, before: F.when(number == 1, before + 1)))
+    places = F.when(F.col("verbatim"), F.sequence(F.lit(1), F.size("codes"))).otherwise(term_starts)
+
+    fixed_words = F.size(F.filter("codes", lambda code: ~_is_any(code, NUMBER, NAME, UNIT)))
+    readings = _readings(items).where(fixed_words >= max(min_item_words, 1))
+    readings = readings.withColumns({"width": F.least(F.size("codes"), F.lit(window_words)), "places": places})
+    windows = _windows(readings, "terms", "places").where(3 * fixed_words >= F.col("width")).drop("width")
+    return windows.withColumnsRenamed({"place": "item_place", "codes": "slot_types", "terms": "item_terms"})
 
 
 def _possibly_indexed(windows: DataFrame, index: DataFrame, filter_rows: int) -> DataFrame:
@@ -201,26 +201,25 @@ def _possibly_indexed(windows: DataFrame, index: DataFrame, filter_rows: int) ->
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).drop("block", "set_bits")
 
 
-def _matched_places(hits: DataFrame) -> DataFrame:
-    """The ``item_place`` of each matched word. Windows at one offset from the item must agree on their slots."""
-    filled = F.arrays_zip("slot_types", "item_values", "values")
-    window = F.struct("item_place", F.size("values").alias("width"), "verbatim", filled.alias("slots"))
-    offset = (F.col("text_place") - F.col("item_place")).alias("offset")
-    item = ("item_id", "item_hash", "item_words")
-    passages = hits.groupBy(*ROW_KEY, *item, offset).agg(F.collect_set(window).alias("windows"))
-
-    consistent = _is_consistent(F.array_distinct(F.flatten("windows.slots")))
-    counted = F.when(consistent, F.col("windows")).otherwise(F.filter("windows", lambda each: each["verbatim"]))
-    windows = passages.select(*ROW_KEY, *item, F.inline(counted))
-    places = F.explode(F.sequence("item_place", F.col("item_place") + F.col("width") - 1))
-    return windows.select(*ROW_KEY, *item, "verbatim", places.alias("item_place"))
+def _matched_words(hits: DataFrame) -> DataFrame:
+    """The place in its item of each matched ``word``. Windows at one offset from the item must agree on their slots."""
+    folded = hits.withColumns({name: F.transform(name, F.lower) for name in ("item_terms", "terms")})
+    filled = F.arrays_zip("slot_types", "item_terms", "terms")
+    slots = F.filter(filled, lambda slot: _is_any(slot["slot_types"], NAME, UNIT))
+    offset = (F.col("place") - F.col("item_place")).alias("offset")
+    passages = folded.groupBy(*ROW_KEY, *ITEM_KEY, "verbatim", offset).agg(
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
+    )
+    consistent = passages.where(_is_consistent(F.col("slots")))
+    return consistent.select(*ROW_KEY, *ITEM_KEY, "verbatim", F.explode("places").alias("word"))
 
 
 def _is_consistent(slots: Column) -> Column:
     """Whether names were exchanged one for one and each unit for one unit. Equal numbers may be mere coincidence."""
 
-    def are_distinct(field: str, *types: str) -> Column:
-        values = F.filter(slots, lambda slot: _is_any(slot["slot_types"], *types))[field]
-        return F.size(F.array_distinct(values)) == F.size(values)
+    def are_distinct(terms: Column) -> Column:
+        return F.size(F.array_distinct(terms)) == F.size(terms)
 
-    return are_distinct("item_values", NAME, UNIT) & are_distinct("values", NAME)
+    names = F.filter(slots, lambda slot: _is_any(slot["slot_types"], NAME))
+    return are_distinct(slots["item_terms"]) & are_distinct(names["terms"])
