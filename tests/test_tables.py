@@ -176,6 +176,22 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert not data_files(tmp_path)
 
 
+def test_a_job_leaves_only_its_result_in_scratch_space(spark, tmp_path):
+    def doubled():
+        inner = scratch.result_only(spark, lambda: scratch.materialize(spark.range(3), "step"), "inner")
+        return scratch.materialize(inner.union(inner), "step")
+
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
+        with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+            scratch.result_only(spark, lambda: doubled().select("missing"), "failed")
+        rows = scratch.result_only(spark, doubled, "outer")
+    assert rows.count() == 6
+    assert [path.name.partition("-")[0] for path in (tmp_path / scratch.SCRATCH_NAME).iterdir()] == ["outer"]
+
+
 def test_an_export_reads_back_without_loss(spark, tmp_path):
     texts = [None, "", " ", '"', '""', 'a "b", c', "back\\slash\\", " padded\t", "two\nlines", "a\r\nb", "#1", "😀"]
     rows = spark.createDataFrame(list(itertools.product(texts, repeat=2)), "one string, other string")

@@ -7,8 +7,9 @@ age, like any checkpoint folder.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,13 @@ from tillmere.sources.folders import Location, OwnFolder, join_path
 
 SCRATCH_NAME = "tillmere-scratch"
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet."""
-    return join_path(_shared_folder(spark), SCRATCH_NAME, f"{label}-{uuid.uuid4().hex}")
+    folder = _work_folder.get() or join_path(_shared_folder(spark), SCRATCH_NAME)
+    return join_path(folder, f"{label}-{uuid.uuid4().hex}")
 
 
 def is_scratch(path: str) -> bool:
@@ -50,6 +54,17 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _stored_at(rows, path)
 
 
+def result_only(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Run a job and ``materialize`` its rows. Whatever else it puts into scratch space is removed, also if it fails."""
+    result_path = scratch_path(spark, label)
+    with temporary_path(spark, f"{label}-work") as folder:
+        outer = _work_folder.set(folder)
+        try:
+            return _stored_at(job(), result_path)
+        finally:
+            _work_folder.reset(outer)
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     with settings(rows.sparkSession, EXECUTION_SETTINGS):
         rows.write.options(**write_options(rows.sparkSession)).parquet(path)
