@@ -1,11 +1,10 @@
 """From raw documents to token ids: filter, strip boilerplate, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the last one kept, and the corpus folder. Its result is stored as
-Parquet in the shared scratch space and read again, so a lost executor costs no earlier stage.
+Parquet in the shared scratch space and read again, so a lost executor costs no earlier stage. Once it is stored, the
+stage's input and working tables are removed.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from tillmere.llm.decontamination import decontaminate
 from tillmere.llm.minhash import drop_near_duplicates
 from tillmere.llm.quality import filter_quality, fit_quality
 from tillmere.llm.tables import document_site, read_table
-from tillmere.sources.scratch import materialize, materialized
+from tillmere.sources.scratch import result_only
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with ExitStack() as between_stages:
-        for name, stage in earlier:
-            docs = between_stages.enter_context(materialized(stage(spark, docs, sf_dir), name))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    if not count:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    return result_only(spark, lambda: stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir), name)

@@ -17,7 +17,7 @@ from tillmere.llm.bridges import possible_bridges
 from tillmere.llm.frames import map_texts, row_key, stored_side
 from tillmere.llm.links import confirmed, linked_roots
 from tillmere.llm.signatures import band_buckets, set_fingerprints, shingle_sets, signatures
-from tillmere.sources.scratch import materialize
+from tillmere.sources.scratch import materialize, result_only
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -42,6 +42,25 @@ def near_duplicates(
     """
     similarity = Fraction(min_similarity).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return result_only(docs.sparkSession, lambda: _groups(docs, shingle_words, similarity, bands, band_bins), "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
+    """One row of each group of ``near_duplicates``, with all its columns.
+
+    It is that with the least id; where several rows have that id, the greatest by text and then by content.
+    """
+    by_id = near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
+    surplus = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = rows.join(stored_side(surplus.select("doc_id"), "surplus-ids"), "doc_id", "left_anti")
+    repeated = rows.join(stored_side(surplus.where("kept").select("doc_id"), "repeated-ids"), "doc_id", "left_semi")
+    best_first = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.col("row").cast("string").desc())
+    best = repeated.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1)
+    return single.select("row.*").union(best.select("row.*"))
+
+
+def _groups(docs: DataFrame, shingle_words: int, similarity: Fraction, bands: int, band_bins: int) -> DataFrame:
     sketches = materialize(_sketches(docs, shingle_words, bands, band_bins), "sketches")
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     copies = materialize(_copy_links(linkable), "copies")
@@ -63,21 +82,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One row of each group of ``near_duplicates``, with all its columns.
-
-    It is that with the least id; where several rows have that id, the greatest by text and then by content.
-    """
-    by_id = near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
-    surplus = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    single = rows.join(stored_side(surplus.select("doc_id"), "surplus-ids"), "doc_id", "left_anti")
-    repeated = rows.join(stored_side(surplus.where("kept").select("doc_id"), "repeated-ids"), "doc_id", "left_semi")
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.col("row").cast("string").desc())
-    best = repeated.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1)
-    return single.select("row.*").union(best.select("row.*"))
-
-
 def _sketches(docs: DataFrame, shingle_words: int, bands: int, band_bins: int) -> DataFrame:
     def sketch(texts: pa.Array) -> dict[str, object]:
         sets = shingle_sets(texts, shingle_words)
