@@ -121,9 +121,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     return without_rows(docs, benchmark_matches(docs, benchmark, **options))
 
 
-def template_word(term: Column) -> Column:
-    """A term's placeholder, or else the term in lower case."""
-    word, initial = F.lower(term), F.ascii(term)
+def template_word(term: Column, word: Column) -> Column:
+    """A term's placeholder, or else ``word``, which is the term in lower case."""
+    initial = F.ascii(term)
     first_word = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
     return (
         F.when(initial.between(ord("0"), ord("9")) | first_word.isin(NUMBER_WORDS), NUMBER)
@@ -135,18 +135,28 @@ def template_word(term: Column) -> Column:
 
 def _readings(rows: DataFrame) -> DataFrame:
     """Two rows for each ``text``, with the ``codes`` of its ``verbatim`` words and of the template of its ``terms``."""
-    words, terms = (F.regexp_extract_all(whole_text(), F.lit(pattern), 0) for pattern in (WORD, TERM))
+
+    def lines_of(text: Column) -> Column:
+        return F.array_remove(F.split(text, "\n"), "")
+
+    # Lower-casing all terms as the lines of one text costs far less than doing so one by one.
+    split = (
+        rows.withColumn("written", F.regexp_extract_all(whole_text(), F.lit(TERM), 0))
+        .withColumn("folded", F.lower(F.array_join("written", "\n")))
+        .withColumn("terms", lines_of(F.col("folded")))
+    )
+    words = lines_of(reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit("\n")), " -", F.col("folded")))
     as_worded = F.struct(
         F.lit(True).alias("verbatim"),
-        F.transform(words, lambda word: F.xxhash64(F.lower(word))).alias("codes"),
+        F.transform(words, lambda word: F.xxhash64(word)).alias("codes"),
         F.array().cast("array<string>").alias("terms"),
     )
     as_template = F.struct(
         F.lit(False).alias("verbatim"),
-        F.transform("split", lambda term: F.xxhash64(template_word(term))).alias("codes"),
-        F.col("split").alias("terms"),
+        F.zip_with("written", "terms", lambda term, word: F.xxhash64(template_word(term, word))).alias("codes"),
+        "terms",
     )
-    return rows.withColumn("split", terms).select(*rows.drop("text").columns, F.inline(F.array(as_worded, as_template)))
+    return split.select(*rows.drop("text").columns, F.inline(F.array(as_worded, as_template)))
 
 
 def _windows(readings: DataFrame, *lists: str) -> DataFrame:
@@ -203,11 +213,10 @@ def _possibly_indexed(windows: DataFrame, index: DataFrame, filter_rows: int) ->
 
 def _matched_words(hits: DataFrame) -> DataFrame:
     """The place in its item of each matched ``word``. Windows at one offset from the item must agree on their slots."""
-    folded = hits.withColumns({name: F.transform(name, F.lower) for name in ("item_terms", "terms")})
     filled = F.arrays_zip("slot_types", "item_terms", "terms")
     slots = F.filter(filled, lambda slot: _is_any(slot["slot_types"], NAME, UNIT))
     offset = (F.col("place") - F.col("item_place")).alias("offset")
-    passages = folded.groupBy(*ROW_KEY, *ITEM_KEY, "verbatim", offset).agg(
+    passages = hits.groupBy(*ROW_KEY, *ITEM_KEY, "verbatim", offset).agg(
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
         F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
     )
