@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.samples import line, lines_frame, rows_of
 from tillmere.columns import ORDER_COUNTS
 from tillmere.models import forecast, propensity, queries, recommendations, ship_days
+from tillmere.operators.pairs import BLOCK_SIZE
 from tillmere.plans import gold
 from tillmere.sources import snapshot as snapshots
 from tillmere.sources.sql import DATED_SILVER
@@ -117,10 +118,8 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     sold, together, owned = Counter(), Counter(), defaultdict(set)
     for customer, basket in baskets:
         sold.update(basket)
+        together.update(itertools.permutations(basket, 2))
         owned[customer] |= basket
-    for _, basket in baskets:
-        rarest = max(basket, key=lambda product: (-sold[product], product))
-        together.update(pair for pair in itertools.permutations(basket, 2) if rarest in pair)
     rules = {pair: count / sold[pair[0]] for pair, count in together.items() if count >= max(2, sold[pair[0]] / 8)}
 
     def worst_last(own, product):
@@ -137,6 +136,19 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     assert rules and rows_of(recommended) == sorted(expected)
 
 
+@pytest.mark.parametrize("rare_products", [1, BLOCK_SIZE])
+def test_products_that_sell_together_make_a_rule_beside_rarer_ones(spark, rare_products):
+    baskets = [("regular", ["pen", "ink", *(f"R{order}-{at}" for at in range(rare_products))]) for order in range(3)]
+    baskets += [*[("regular", ["best seller"])] * 4, ("new", ["pen"])]
+    lines = [
+        line(order_id=f"O{number}", customer_id=customer, product_id=product, order_date="2024-01-01")
+        for number, (customer, basket) in enumerate(baskets)
+        for product in basket
+    ]
+    recommended = recommendations.recommend(recommendations.dated_purchases(lines_frame(spark, lines)), CUTOFF, count=1)
+    assert rows_of(recommended, "customer_id", "product_id") == [("new", "ink")]
+
+
 @pytest.mark.parametrize(
     "predict",
     [

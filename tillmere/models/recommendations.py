@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmere.functions.dates import Day, date_literal, iso_date
-from tillmere.operators.joins import with_group_totals
 from tillmere.operators.ranking import with_weight_before
-from tillmere.reports.products import order_contents
+from tillmere.reports.products import order_contents, pair_affinity
 from tillmere.sources.scratch import materialize
 
 # "Who orders A also orders B" is a rule if it holds for this share of A's orders, and for this many. Weaker ones are
@@ -81,23 +80,21 @@ def _chart(contents: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def _rules(contents: DataFrame, chart: DataFrame, min_confidence: float, min_orders: int) -> DataFrame:
-    """The ``confidence`` with which an order that holds a ``source`` product is seen to hold ``product_id``.
+    """The ``confidence`` with which an order that holds a ``source`` product also holds ``product_id``.
 
-    An order links its rarest product, which says most about it, with each of its others. So the work grows with the
-    order's lines rather than with their pairs.
+    Each pair is counted over all orders. The prefix filter behind ``pair_affinity`` spares only those pairs of large
+    orders that can't reach ``min_orders``.
     """
-    placed = contents.join(chart, F.col("item") == F.col("product_id")).select("basket", "position")
-    linked = with_group_totals(materialize(placed, "placed"), ["basket"], F.max("position").alias("rarest"))
-    pairs = linked.where(F.col("position") < F.col("rarest")).groupBy("position", "rarest").count()
     both_ways = [
-        F.struct(F.col(one).alias("from"), F.col(other).alias("position"))
-        for one, other in (("position", "rarest"), ("rarest", "position"))
+        F.struct(
+            F.col(f"product_{one}").alias("source"),
+            F.col(f"product_{other}").alias("product_id"),
+            (F.col("pair_orders") / F.col(f"orders_{one}")).alias("confidence"),
+        )
+        for one, other in ("ab", "ba")
     ]
-    directed = pairs.where(F.col("count") >= min_orders).select("count", F.inline(F.array(*both_ways)))
-    sources = chart.select(F.col("position").alias("from"), F.col("product_id").alias("source"), "orders")
-    confidence = (F.col("count") / F.col("orders")).alias("confidence")
-    rules = directed.join(sources, "from").select("source", "position", confidence)
-    return materialize(rules.where(F.col("confidence") >= min_confidence).join(chart, "position"), "rules")
+    rules = pair_affinity(contents, min_orders).select(F.inline(F.array(*both_ways)))
+    return materialize(rules.where(F.col("confidence") >= min_confidence).join(chart, "product_id"), "rules")
 
 
 def _leading_positions(customers: DataFrame, count: int) -> DataFrame:
