@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_IDS, by_id, documents, ids_of, no_documents, odd_documents, prose
-from tillmere.llm.classifier import STATISTICS, Classifier
+from tillmere.llm.classifier import CUE_VALUE, RIDGE, STATISTICS, Classifier, Features
 from tillmere.llm.frames import local_table
 from tillmere.llm.quality import filter_quality, fit_quality, score_quality, url_site
 from tillmere.llm.shrinkage import with_group_priors
@@ -30,6 +31,23 @@ def test_held_out_documents_are_judged_like_their_labels(spark):
     assert np.mean([rows[id]["keep"] == (quality[id] and not toxic[id]) for id in range(400, 600)]) > 0.97
 
 
+def test_a_rare_insult_is_learned_beside_hundreds_of_commoner_ones(spark):
+    common = [" ".join(f"nitwit{group}x{number}" for number in range(20)) for group in range(10)]
+    toxic = [*common * 12, *["dussel"] * 8]
+    harmless = [" ".join(f"kind{text}x{number}" for number in range(20)) for text in range(200)] + [""] * 200
+    texts = [f"{prose(number)} {ending}" for number, ending in enumerate([*toxic, *harmless])]
+    labels = local_table(spark, [(id, 1, int(id < len(toxic))) for id in range(len(texts))], LABELS)
+    classifier = fit_quality(documents(spark, texts), labels.drop("quality"))["toxic"]
+    odds = classifier.log_odds(Features.of(pa.array([f"{prose(1000)} dussel", f"{prose(1000)} gruben"])))
+    assert odds[0] > 0 > odds[1] and len(classifier.cue_words) > 200
+
+    # At the best fit, each word's errors just balance the shrinkage of its weight.
+    features = Features.of(pa.array(texts))
+    errors = (np.arange(len(texts)) < len(toxic)) - 1 / (1 + np.exp(-classifier.log_odds(features)))
+    pulls = [errors[features.owners[features.word_hashes[features.words] == cue]].sum() for cue in classifier.cue_words]
+    assert pulls == pytest.approx(RIDGE * classifier.cue_weights / CUE_VALUE**2, abs=1e-4)
+
+
 def test_a_doubtful_text_goes_with_its_site_and_a_clear_one_does_not(spark):
     by_length = Classifier(-12.0, np.eye(STATISTICS)[-2] * 4, np.empty(0, np.int64), np.empty(0), 0.0)
     bad, doubtful, good = prose(1, 3), prose(1, 19), prose(1, 400)

@@ -1,4 +1,4 @@
-"""Logistic regression on a text's statistics and on the words that tell its labels apart best."""
+"""Logistic regression on a text's statistics and on all words that tell its labels apart."""
 
 import string
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,14 @@ from tillmere.llm.words import ASCII_NON_ALPHANUMERIC, Words, offsets_of, run_st
 from tillmere.sources.scratch import materialize
 
 MAX_EXAMPLES = 10_000
-MAX_CUE_WORDS = 128
 # The G statistic that a word which says nothing about a label exceeds once in ten thousand times.
 MIN_CUE_EVIDENCE = 15.1
 RIDGE = 1.0
 # The value of a cue word that is present, in standard deviations of the statistics, which sets how it is shrunk.
 CUE_VALUE = 3.0
 NEWTON_STEPS = 50
+# The share of the gradient that a Newton step may leave to the next one.
+STEP_RESIDUAL = 0.1
 
 PROSE_MARKS = ".,;:?'\"()-"
 CHARACTER_CLASSES = (
@@ -75,6 +77,25 @@ class Features:
         return cls(statistics, words.distinct_hashes.view(np.int64), pairs & 0xFFFFFFFF, owners, words.counts)
 
 
+@dataclass(frozen=True)
+class Design:
+    """A matrix of ``dense`` columns and then one per cue word, which has ``CUE_VALUE`` at ``rows`` and ``cues``."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    cues: np.ndarray
+    cue_count: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a weight per column."""
+        on_dense, on_cues = np.split(weights, [self.dense.shape[1]])
+        return self.dense @ on_dense + CUE_VALUE * np.bincount(self.rows, on_cues[self.cues], len(self.dense))
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        """The product with a value per row."""
+        return np.append(values @ self.dense, CUE_VALUE * np.bincount(self.cues, values[self.rows], self.cue_count))
+
+
 def fit_classifiers(
     docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_examples: int = MAX_EXAMPLES
 ) -> dict[str, Classifier]:
@@ -89,8 +110,9 @@ def fit_classifiers(
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), *means)
     described = map_texts(texts.groupBy("text").agg(*means), _describe, "statistics array<double>, words array<long>")
-    examples = materialize(described, "examples")
-    return {name: _fit(examples.select(F.col(name).alias("label"), "statistics", "words").dropna()) for name in targets}
+    examples = materialize(described.withColumn("example", F.monotonically_increasing_id()), "examples")
+    columns = ["example", "statistics", "words"]
+    return {name: _fit(examples.select(F.col(name).alias("label"), *columns).dropna()) for name in targets}
 
 
 def _character_shares(texts: pa.Array) -> list[np.ndarray]:
@@ -132,52 +154,69 @@ def _describe(texts: pa.Array) -> dict[str, object]:
 def _fit(examples: DataFrame) -> Classifier:
     count, positives = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     prior = float(np.log((positives + 0.5) / (count - positives + 0.5)))
-    cues = _cue_words(examples, count, positives)
-    present = F.array_intersect("words", F.lit(cues.tolist()).cast("array<long>"))
-    rows = sorted(examples.select("label", "statistics", present).collect())
-
-    statistics = np.array([row[1] for row in rows]).reshape(count, STATISTICS)
+    words = examples.select("example", "label", F.explode("words").alias("word"))
+    present = words.join(stored_side(_cue_words(words, count, positives), "cues"), "word")
+    listed = present.groupBy("example").agg(F.sort_array(F.collect_list("word")).alias("cues"))
+    columns = ["label", "statistics", "cues"]
+    # A fixed order of the rows makes the weights the same however the examples are partitioned.
+    rows = examples.join(listed, "example", "left").select(columns).repartition(1).sortWithinPartitions(columns)
+    labels, statistics, cue_lists = (column.combine_chunks() for column in rows.toArrow().columns)
+    cues, places = np.unique(cue_lists.flatten().to_numpy(), return_inverse=True)
+
+    statistics = statistics.flatten().to_numpy().reshape(count, STATISTICS)
     centre = statistics.sum(axis=0) / max(count, 1)
     scale = np.sqrt(((statistics - centre) ** 2).sum(axis=0) / max(count, 1)) + 0.01
-    design = np.hstack([np.ones((count, 1)), (statistics - centre) / scale, np.zeros((count, len(cues)))])
-    for number, row in enumerate(rows):
-        design[number, 1 + STATISTICS + np.searchsorted(cues, row[2])] = CUE_VALUE
+    dense = np.hstack([np.ones((count, 1)), (statistics - centre) / scale])
+    design = Design(dense, pc.list_parent_indices(cue_lists).to_numpy(), places, len(cues))
 
-    weights = _ridge_logistic(design, np.array([row[0] for row in rows]), prior)
+    weights = _ridge_logistic(design, labels.to_numpy(), prior)
     on_statistics = weights[1 : 1 + STATISTICS] / scale
     intercept = prior + weights[0] - centre @ on_statistics
     return Classifier(intercept, on_statistics, cues, CUE_VALUE * weights[1 + STATISTICS :], prior)
 
 
-def _cue_words(examples: DataFrame, count: int, positives: float) -> np.ndarray:
-    """The sorted hashes of the words whose presence says most about the label, by the G test."""
+def _cue_words(words: DataFrame, count: int, positives: float) -> DataFrame:
+    """Every ``word`` whose presence says something about the label, by the G test."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
 
-    words = examples.select("label", F.explode("words").alias("word")).groupBy("word")
     hits, trials = F.sum("label"), F.count("*")
     apart = log_likelihood(hits, trials) + log_likelihood(positives - hits, count - trials)
-    evidence = words.agg((2 * (apart - log_likelihood(F.lit(positives), F.lit(max(count, 1))))).alias("evidence"))
-    best = evidence.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "word")
-    return np.array(sorted(row["word"] for row in best.take(MAX_CUE_WORDS)), np.int64)
+    evidence = 2 * (apart - log_likelihood(F.lit(positives), F.lit(max(count, 1))))
+    tested = words.groupBy("word").agg(evidence.alias("evidence"))
+    return tested.where(F.col("evidence") >= MIN_CUE_EVIDENCE).select("word")
 
 
-def _ridge_logistic(design: np.ndarray, labels: np.ndarray, offset: float) -> np.ndarray:
+def _ridge_logistic(design: Design, labels: np.ndarray, offset: float) -> np.ndarray:
     """The weights that fit best, by Newton's method with step halving."""
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = offset + design @ weights
+        log_odds = offset + design.times(weights)
         return np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(design.dense.shape[1] + design.cue_count)
     for _ in range(NEWTON_STEPS):
-        chances = np.exp(-np.logaddexp(0, -offset - design @ weights))
-        curvature = (design.T * chances * (1 - chances)) @ design + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (labels - chances) - RIDGE * weights)
+        chances = np.exp(-np.logaddexp(0, -offset - design.times(weights)))
+        gradient = design.transposed_times(labels - chances) - RIDGE * weights
+        step = _newton_step(design, chances * (1 - chances), gradient)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
         if np.abs(step).max() < 1e-6:
             break
     return weights
+
+
+def _newton_step(design: Design, variances: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Divide the gradient by the curvature with conjugate gradients, which need no matrix of words by words."""
+    step, residual, direction = np.zeros_like(gradient), gradient, gradient
+    remaining = gradient @ gradient
+    enough = STEP_RESIDUAL**2 * remaining
+    while remaining > enough:
+        curved = design.transposed_times(variances * design.times(direction)) + RIDGE * direction
+        length = remaining / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        previous, remaining = remaining, residual @ residual
+        direction = residual + remaining / previous * direction
+    return step
