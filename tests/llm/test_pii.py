@@ -86,6 +86,21 @@ def test_context_reveals_what_patterns_miss(tagger):
     ]
 
 
+# The people and the password are made up for this test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("my name is john smith", [("name", "john smith")]),
+        ("password: correcthorsebattery", [("secret", "correcthorsebattery")]),
+        ("ask Mr. Quolf today, so quolf said and zarnt left", [("name", "Quolf"), ("name", "quolf")]),
+        ("My name is سمير نجار.", [("name", "سمير نجار")]),
+        ("Name: 王小明\n", [("name", "王小明")]),
+    ],
+)
+def test_entities_need_neither_capitals_nor_digits(tagger, text, expected):
+    assert found_in(text, tagger) == expected
+
+
 def test_skip_edges_carry_a_label_across_a_document_and_no_further(tagger):
     bare = f"so Quolf said {prose(1, 5000)} and Zarnt said {prose(2, 5000)} then Quolf left"
     text = f"{bare} {prose(3, 5000)} ask Mr. Quolf today"

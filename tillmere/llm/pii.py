@@ -44,7 +44,7 @@ def fit_tagger(examples: Sequence[Example]) -> RandomField:
         for kind, *ends in spans:
             first, last = places.searchsorted([owner << 32 | len(text[:end].encode()) for end in ends])
             labels[first:last] = LABELS.index(kind)
-    return RandomField.fit(tokens.graph, labels, len(LABELS))
+    return RandomField.fit(tokens.graph, labels, len(LABELS), tokens.owners)
 
 
 def find_personal_data(docs: DataFrame, tagger: RandomField) -> DataFrame:

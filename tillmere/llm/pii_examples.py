@@ -17,6 +17,8 @@ from tillmere.llm.frames import whole_text
 
 EXAMPLES = 1500
 PASSAGE_CHARACTERS = 400
+# The share of the phrases, and of the repeats, that are typed without capitals.
+LOWER_CASE_SHARE = 0.25
 
 # Phrases that announce personal data, with a slot for each entity.
 ANNOUNCEMENTS = (
@@ -29,13 +31,19 @@ ANNOUNCEMENTS = (
     *("passport no. {account}", "card number {account}", "customer id: {account}"),
     *('token = "{secret}"', "api_key={secret}", "password: {secret}", "secret = '{secret}'", "Bearer {secret}"),
     *("API key: {secret}", "password is {secret}", "Address: {address},", "send it to {address}", "{address}"),
+    *("Password: {secret}\n", "new password: {secret}", "password={secret}", "passphrase: {secret}"),
 )
-# Phrases with capitals and numbers that are no personal data.
+# Phrases with capitals, numbers and unfamiliar words that are no personal data.
 LOOKALIKES = (
     *("in {number}", "page {number}", "Order {number}", "{number}", "Chapter {number}.", "{number} {number}"),
     *("Version {version}.", "on {date}", "commit {checksum}", "{checksum}", "{word} {word}", "the {word} License"),
     *("in {word}", "by {word}", "\n{word} {word}.\n", "{word} {version}", "Dear friends,", "Contact us", "at {word}"),
-    *("it is {word} {word}", "it is. {word}. {word}", "{stutter}"),
+    *("it is {word} {word}", "it is. {word}. {word}", "{stutter}", "{caseless}", "{phrase}", "{word} {phrase}."),
+)
+# Phrases in which ordinary words follow what might have announced personal data.
+FALSE_ALARMS = (
+    *("please contact us", "please contact the office", "contact me", "signed by the", "written by hand", "dear all,"),
+    *("my name is on the list", "password is required", "password is not", "the secret of", "a token of", "call me"),
 )
 # Common given names, family names and kinds of street.
 GIVEN_NAMES = """
@@ -44,6 +52,8 @@ GIVEN_NAMES = """
 """.split()
 FAMILY_NAMES = "Smith Johnson Williams Jones Garcia Davis Rodriguez Martinez Wilson Müller Schmidt Dubois".split()
 STREET_KINDS = "Street Avenue Road Lane Drive Boulevard".split()
+# Letters of scripts without case: Hebrew, Arabic, Devanagari, Thai, Han and Hangul.
+CASELESS_SCRIPTS = ((0x5D0, 0x5EA), (0x627, 0x63A), (0x915, 0x939), (0xE01, 0xE2E), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 
 
 class Span(NamedTuple):
@@ -75,10 +85,13 @@ def weakly_labelled(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0) ->
 def _example(passage: str, chance: random.Random) -> Example:
     # Words with digits might be personal data that would pass for ordinary text.
     parts = [[(None, word)] for word in passage.split(" ") if not re.search("[0-9@]", word)]
+    # Short texts, such as the fields of a form, hold little but the phrases.
+    if chance.random() < 0.1:
+        parts = []
     phrases = [*chance.choices(ANNOUNCEMENTS, k=chance.randrange(3)), *chance.choices(LOOKALIKES, k=2)]
-    for phrase in phrases:
-        filled = list(_filled(phrase, chance))
-        for inserted in [filled, *([repeat] for repeat in _repeats(filled, chance))]:
+    for phrase in [*phrases, *chance.choices(FALSE_ALARMS, k=chance.random() < 0.1)]:
+        filled = _typed(list(_filled(phrase, chance)), chance)
+        for inserted in [filled, *(_typed([repeat], chance) for repeat in _repeats(filled, chance))]:
             parts.insert(chance.randint(0, len(parts)), inserted)
 
     text, spans, shouted = "", [], chance.random() < 0.03
@@ -96,6 +109,10 @@ def _filled(phrase: str, chance: random.Random) -> Iterator[tuple[str | None, st
             yield slot, (ENTITIES | OTHER_VALUES)[slot](chance)
 
 
+def _typed(pieces: list[tuple[str | None, str]], chance: random.Random) -> list[tuple[str | None, str]]:
+    return [(slot, piece.lower()) for slot, piece in pieces] if chance.random() < LOWER_CASE_SHARE else pieces
+
+
 def _repeats(filled: list[tuple[str | None, str]], chance: random.Random) -> Iterator[tuple[str, str]]:
     for slot, value in filled:
         for _ in range(chance.choice([0, 0, 1, 1, 2]) if slot else 0):
@@ -107,8 +124,15 @@ def _word(chance: random.Random) -> str:
     return "".join(syllables).capitalize()
 
 
+def _caseless_words(chance: random.Random, count: int) -> list[str]:
+    script = chance.choice(CASELESS_SCRIPTS)
+    return ["".join(chr(chance.randint(*script)) for _ in range(chance.randint(2, 5))) for _ in range(count)]
+
+
 def _name(chance: random.Random) -> str:
     given, family = (chance.choice([chance.choice(names), _word(chance)]) for names in (GIVEN_NAMES, FAMILY_NAMES))
+    if chance.random() < 0.1:
+        given, family = _caseless_words(chance, 2)
     return chance.choice([f"{given} {family}", f"{given} {family}", family])
 
 
@@ -128,18 +152,26 @@ def _random_text(alphabets: list[str], lengths: list[int]) -> Callable[[random.R
     return draw
 
 
+def _secret(chance: random.Random) -> str:
+    if chance.random() < 0.3:
+        return chance.choice(["", "", "-", "_"]).join(_word(chance) for _ in range(chance.randint(1, 4))).lower()
+    return _random_text([string.hexdigits[:16], string.ascii_letters + string.digits], [8, 12, 20, 32, 40, 64])(chance)
+
+
 ENTITIES = {
     "name": _name,
     "local_phone": _digits(
         "###-###-####", "###-####", "(###) ###-####", "0## #### ####", "###.###.####", "0### #######"
     ),
     "account": _digits("###-##-####", "#########", "############", "################", "DE####################"),
-    "secret": _random_text([string.hexdigits[:16], string.ascii_letters + string.digits], [8, 12, 20, 32, 40, 64]),
+    "secret": _secret,
     "address": _address,
 }
 OTHER_VALUES = {
     "word": _word,
-    "stutter": lambda chance: chance.choice([" ", ", ", ". "]).join([_word(chance)] * chance.randint(2, 6)),
+    "phrase": lambda chance: " ".join(_word(chance) for _ in range(chance.randint(1, 5))).lower(),
+    "caseless": lambda chance: " ".join(_caseless_words(chance, chance.randint(1, 4))),
+    "stutter": lambda chance: chance.choice([" ", ", ", ". "]).join([_word(chance)] * chance.randint(2, 24)),
     "number": _digits(*("#" * length for length in (1, 2, 3, 4, 4, 5, 7, 9, 12, 16, 16))),
     "version": _digits("#.#", "#.##.#", "##.###.##.###"),
     "date": _digits("####-##-##", "##/##/####", "##.##.####", "####-####"),

@@ -1,8 +1,7 @@
 """The graph on which personal data is tagged.
 
-Plain lower-case words are never part of an entity. Their label being fixed, they need no nodes and only serve as
-context. Chain edges join adjacent nodes. Skip edges join the mentions of one *form* across a document: tokens that
-are equal but for case and inner punctuation.
+Every token is a node, whatever its case or script. Chain edges join adjacent nodes. Skip edges join the mentions of
+one *form* across a document: tokens that are equal but for case and inner punctuation.
 """
 
 import string
@@ -22,7 +21,10 @@ IS_ALPHANUMERIC = np.array([code > 127 or chr(code).isalnum() for code in range(
 SHAPE_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "-", ".", "@", "_/+")
 SHAPE_BITS = sum(np.isin(np.arange(256), list(each.encode())) << bit for bit, each in enumerate(SHAPE_CLASSES))
 HAS_DIGIT = 1
+IS_CAPITAL = 1
 LENGTH_CLASSES = (2, 3, 4, 5, 6, 8, 12, 16, 20, 32)
+LONG_WORD = 12
+COUNT_CLASSES = (2, 3, 4, 6)
 # A form's mentions hang together as a tree of this breadth, so that a few sweeps connect any number of them.
 SKIP_BREADTH = 16
 
@@ -41,16 +43,16 @@ class TokenGraph:
         """The graph of some texts. No edge or feature reaches from one into another."""
         data, offsets = text_bytes(texts)
         words = marked_words(data, offsets, _in_token(data, offsets))
-        shapes, is_plain = _shapes(words.distinct)
+        shapes = _shapes(words.distinct)
         forms = hash_texts(pc.replace_substring_regex(pc.utf8_lower(words.distinct), f"[{CONNECTORS}]", ""))
-        nodes = np.flatnonzero(~is_plain[words.codes])
-        owners, starts, ends = words.owners[nodes], words.byte_starts[nodes], words.byte_ends[nodes]
+        shapes, forms = shapes[words.codes], forms[words.codes]
+        owners, starts, ends = words.owners, words.byte_starts, words.byte_ends
 
-        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners) == 0))
+        adjacent = np.flatnonzero(np.diff(owners) == 0)
         is_tight = (starts[adjacent + 1] - ends[adjacent] == 1) & (data[ends[adjacent]] == SPACE)
         chains = [np.stack([first, first + 1]) for first in (adjacent[is_tight], adjacent[~is_tight])]
-        edges = [*chains, _skip_edges(forms[words.codes[nodes]], owners)]
-        graph = Graph(_features(words, nodes, forms, shapes, data, offsets), edges)
+        skips, usage = _mentions(forms, shapes, owners)
+        graph = Graph(_features(words, forms, shapes, usage, data, offsets), [*chains, skips])
         return cls(graph, owners, starts - offsets[owners], ends - offsets[owners])
 
 
@@ -64,34 +66,30 @@ def _in_token(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _shapes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each token's kinds of characters, initial and rough length, and whether it is a plain word."""
+def _shapes(tokens: pa.Array) -> np.ndarray:
+    """A number for each token's kinds of characters, initial and rough length."""
     data, offsets = text_bytes(tokens)
     kinds = np.bitwise_or.reduceat(SHAPE_BITS[data], offsets[:-1])
     is_capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(tokens, 0, 1)).to_numpy(zero_copy_only=False)
     has_digit = kinds & HAS_DIGIT > 0
-    # A number's length says what it is, whereas names come in all lengths.
-    lengths = np.where(has_digit, np.digitize(np.diff(offsets), LENGTH_CLASSES), np.diff(offsets) > 2)
-    return (kinds << 8 | lengths << 1 | is_capital).astype(np.uint64), ~(is_capital | has_digit)
+    # A number's length says what it is, whereas names come in all lengths short of a passphrase's.
+    word_lengths = np.where(pc.utf8_length(tokens).to_numpy() > LONG_WORD, 2, np.diff(offsets) > 2)
+    lengths = np.where(has_digit, np.digitize(np.diff(offsets), LENGTH_CLASSES), word_lengths)
+    return (kinds << 8 | lengths << 1 | is_capital).astype(np.uint64)
 
 
 def _features(
-    words: Words, nodes: np.ndarray, forms: np.ndarray, shapes: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    words: Words, forms: np.ndarray, shapes: np.ndarray, usage: np.ndarray, data: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
-    owners = words.owners[nodes]
-    first, last = words.offsets[owners], words.offsets[owners + 1] - 1
+    nodes, owners = np.arange(len(forms)), words.owners
+    earlier, later = nodes - words.offsets[owners], words.offsets[owners + 1] - 1 - nodes
+    byte_after = data.take(words.byte_ends, mode="clip") * (words.byte_ends < offsets[owners + 1])
 
     def beside(step: int, values: np.ndarray) -> np.ndarray:
-        places = np.clip(nodes + step, first, last)
-        return values[words.codes[places]] * (places == nodes + step)
+        return np.roll(values, -step) * (later >= step if step > 0 else earlier >= -step)
 
-    def byte_after(step: int) -> np.ndarray:
-        places = np.maximum(nodes + step, first)
-        ends = words.byte_ends[places]
-        return data.take(ends, mode="clip") * ((places == nodes + step) & (ends < offsets[owners + 1]))
-
-    shape, before, gap = beside(0, shapes), beside(-1, forms), byte_after(-1)
-    numeric, form, two_before, after = shape >> 8 & HAS_DIGIT, beside(0, forms), beside(-2, forms), beside(1, forms)
+    shape, before, gap = shapes, beside(-1, forms), beside(-1, byte_after)
+    numeric, form, two_before, after = shape >> 8 & HAS_DIGIT, forms, beside(-2, forms), beside(1, forms)
     conjunctions = [
         (form == before, form == after),
         (shape,),
@@ -103,9 +101,13 @@ def _features(
         (numeric, after),
         (numeric, beside(2, forms)),
         (shape, gap),
-        (shape, byte_after(0)),
+        (shape, byte_after),
         (shape, beside(-1, shapes), gap),
         (shape, beside(1, shapes)),
+        (shape, before),
+        (numeric, beside(-3, forms), two_before),
+        (shape, usage),
+        (shape, beside(-1, shapes), two_before),
     ]
     features = np.empty((len(conjunctions), len(nodes)), np.uint64)
     for kind, parts in enumerate(conjunctions):
@@ -115,11 +117,16 @@ def _features(
     return features
 
 
-def _skip_edges(forms: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _mentions(forms: np.ndarray, shapes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The skip edges, and for each token a number for how often and in which cases its text has its form."""
     mentions = mix(forms ^ owners.astype(np.uint64))
     together = np.argsort(mentions, kind="stable")
     starts = run_starts(mentions[together])
-    firsts = np.repeat(starts, np.diff(starts, append=len(mentions)))
+    counts, capitals = np.diff(starts, append=len(mentions)), np.add.reduceat(shapes[together] & IS_CAPITAL, starts)
+    usage, cases = np.empty(len(mentions), np.uint64), (capitals > 0) << 1 | (capitals < counts)
+    usage[together] = np.repeat(np.digitize(counts, COUNT_CLASSES) << 2 | cases, counts)
+
+    firsts = np.repeat(starts, counts)
     later = np.flatnonzero(np.arange(len(mentions)) > firsts)
     parents = firsts[later] + (later - firsts[later] - 1) // SKIP_BREADTH
-    return np.stack([together[parents], together[later]])
+    return np.stack([together[parents], together[later]]), usage

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillmere.llm.words import mix
+
 SWEEPS = 8
 MIN_FEATURE_COUNT = 3
 TRAINING_STEPS = 80
@@ -45,9 +47,13 @@ class RandomField:
         return _normalized(messages.beliefs)
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, label_count: int) -> "RandomField":
-        """The field under which the labels are likeliest, by Adam on the gradient that the beliefs approximate."""
-        hashes, counts = np.unique(graph.features, return_counts=True)
+    def fit(cls, graph: Graph, labels: np.ndarray, label_count: int, owners: np.ndarray) -> "RandomField":
+        """The field under which the labels are likeliest, by Adam on the gradient that the beliefs approximate.
+
+        ``owners`` gives each node's example. A feature counts once in each, so a repeated word isn't learned by heart.
+        """
+        _, firsts = np.unique(mix(graph.features) ^ owners.astype(np.uint64), return_index=True)
+        hashes, counts = np.unique(graph.features.ravel()[firsts], return_counts=True)
         features = pa.array(hashes[counts >= MIN_FEATURE_COUNT])
         columns, truth = _feature_columns(features, graph), np.eye(label_count, dtype=np.float32)[:, labels]
         weights = Ascent((label_count, len(features) + 1))
