@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import samples
 from tillmere.session import local_session
@@ -70,6 +70,26 @@ def plan_of(capsys: pytest.CaptureFixture[str]) -> Callable[..., str]:
     return explain
 
 
+@pytest.fixture
+def shuffles_of(plan_of: Callable[..., str]) -> Callable[[Callable[[], object]], int]:
+    """A function that runs a job and counts the shuffles in its writes of order lines, the displaced ones aside."""
+
+    def count(job: Callable[[], object]) -> int:
+        write, plans = DataFrameWriter.parquet, []
+
+        def noting(writer: DataFrameWriter, path: str) -> None:
+            if "product_name" in writer._df.columns and not path.endswith(".displaced"):
+                plans.append(plan_of(writer._df, "simple"))
+            write(writer, path)
+
+        with mock.patch.object(DataFrameWriter, "parquet", noting):
+            job()
+        assert plans
+        return sum(plan.count("Exchange hashpartitioning") for plan in plans)
+
+    return count
+
+
 @pytest.fixture
 def stop_at() -> Callable[..., AbstractContextManager[None]]:
     """A block whose job must stop at some call of a function, before that has any effect."""

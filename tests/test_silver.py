@@ -10,7 +10,7 @@ from tillmere.columns import LINE_KEY
 from tillmere.operators.checks import CheckFailed
 from tillmere.plans import silver
 from tillmere.sources import snapshot as snapshots
-from tillmere.sources.lines import bronze_table, read_bronze, read_silver, silver_table
+from tillmere.sources.lines import bronze_table, displaced_table, read_bronze, read_silver, silver_table
 from tillmere.sources.tables import Table
 
 EARLIER, LATER = datetime(2024, 3, 11), datetime(2024, 3, 18)
@@ -103,6 +103,28 @@ def test_loading_bronze_keeps_every_stored_key_once(spark, odd_snapshot, tmp_pat
     assert set(keys) == {*stored, *loaded} and len(keys) == len(set(keys))
 
 
+def test_a_merge_shuffles_its_lines_once(spark, paths, shuffles_of):
+    assert shuffles_of(lambda: silver.load_silver(spark, *paths)) == 1
+    assert versions(spark, paths[1]) == AFTER_BOTH
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 3, 100])
+def test_crowded_days_are_merged_like_the_others(spark, tmp_path, monkeypatch, crowded_rows):
+    monkeypatch.setattr("tillmere.plans.days.CROWDED_ROWS", crowded_rows)
+    table = silver_table(spark, str(tmp_path / "silver"))
+    stored = [line(row_id=1), line(row_id=2), *[line(row_id=3, order_date="2024-03-04")] * 2, line(order_id="O2")]
+    table.append(lines_frame(spark, stored))
+    new = [line(row_id=4), line(row_id=5), line(order_id="O2", sales=2.0), line(order_date="04/03/2024")]
+    silver.upsert_silver(lines_frame(spark, [*new, line(row_id=None, order_date="05/03/2024")]), table.path)
+    assert rows_of(table.read(), "order_date", "row_id", "sales", "merge_action") == [
+        (None, 1, 1, None),
+        (None, 5, 1, "updated"),
+        ("2024-03-04", 3, 1, None),
+        ("2024-03-05", None, 1, "inserted"),
+    ]
+    assert rows_of(displaced_table(table).read(), "order_id", "row_id") == [("O1", 1), ("O1", 2)]
+
+
 def test_a_day_that_only_gains_lines_keeps_its_files(spark, paths):
     files = data_files(paths[1])
     new = [line(order_id="O2", order_date="04/03/2024"), line(row_id=2, order_date="04/03/2024")]

@@ -2,6 +2,8 @@
 
 import json
 import logging
+import math
+import re
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -45,6 +47,13 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# A task that sorts or groups whole order lines holds some 400 bytes for each, up to twenty times its size in Parquet.
+ROWS_PER_TASK = 250_000
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 64 << 20,
+}
+
 
 def build_session(app_name: str = "tillmere", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -70,6 +79,22 @@ def write_options(spark: SparkSession) -> dict[str, str]:
     return json.loads(spark.conf.get(WRITE_OPTIONS, "{}"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for about ``ROWS_PER_TASK`` rows each, in whole waves over all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores))
+
+
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings that hold a task's input to ``TASK_BYTES``, or to the session's own sizes where these are smaller."""
+
+    def in_bytes(size: str) -> int:
+        number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", size.lower()).groups()
+        return int(number) << 10 * " kmgtp".index(unit)
+
+    return {name: str(min(most, in_bytes(spark.conf.get(name)))) for name, most in TASK_BYTES.items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""

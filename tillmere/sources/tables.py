@@ -8,7 +8,7 @@ import logging
 import secrets
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day, is_one_of
-from tillmere.session import EXECUTION_SETTINGS, settings, write_options
+from tillmere.session import EXECUTION_SETTINGS, settings, small_tasks, write_options
 from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
@@ -92,6 +92,10 @@ class Table:
         """A table of bookkeeping that is kept beside this one."""
         return Table(self.spark, self._location.beside(suffix).path, schema, layout)
 
+    def unshuffled(self) -> "Table":
+        """This table for writing rows that lie together by day already: each task stores the rows that it has."""
+        return replace(self, arrange=lambda rows: rows)
+
     def leftovers(self) -> list["Table"]:
         """The copies of rows that interrupted rewrites had staged."""
         staged = [Table(self.spark, attempt.staged_path, self.schema) for attempt in self.journal.interrupted()]
@@ -157,7 +161,8 @@ class Table:
             self._check_types(rows)
             rows = self._confined(rows, days)
         with self.journal.attempt() as attempt:
-            rows.write.options(**write_options(self.spark)).parquet(attempt.staged_path)
+            with settings(rows.sparkSession, small_tasks(rows.sparkSession)):
+                rows.write.options(**write_options(self.spark)).parquet(attempt.staged_path)
             attempt.declare(Intent("rewrite", change, days))
             written = self._overwrite(self.spark.read.schema(rows.schema).parquet(attempt.staged_path), days)
             self.journal.record(change, written)
@@ -252,8 +257,9 @@ class Table:
         rows = self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.layout.columns)
         day, seen = self.layout.stored_day(), Observation()
         rows = rows.observe(seen, F.collect_set(day).alias("days"), F.count_if(day.isNull()).alias("undated"))
-        least_size = rows.sparkSession.conf.get(LEAST_TASK_SIZE, LEAST_WRITE_SIZE)
-        with settings(rows.sparkSession, {**EXECUTION_SETTINGS, LEAST_TASK_SIZE: least_size}):
+        spark = rows.sparkSession
+        sizes = {**small_tasks(spark), LEAST_TASK_SIZE: spark.conf.get(LEAST_TASK_SIZE, LEAST_WRITE_SIZE)}
+        with settings(spark, EXECUTION_SETTINGS | sizes):
             rows.write.mode(mode).options(**options).partitionBy(*self.layout.columns).parquet(self.path)
         written = seen.get
         return {*written["days"], *([None] if written["undated"] else [])}
