@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_sql
 from tests.samples import data_files, line, lines_frame, rows_of
 from tillmere.columns import LINE_KEY
 from tillmere.operators.checks import CheckFailed
-from tillmere.plans import silver
+from tillmere.plans import queries, silver, sql
 from tillmere.sources import snapshot as snapshots
 from tillmere.sources.lines import bronze_table, displaced_table, read_bronze, read_silver, silver_table
 from tillmere.sources.tables import Table
@@ -125,6 +126,15 @@ def test_crowded_days_are_merged_like_the_others(spark, tmp_path, monkeypatch, c
     assert rows_of(displaced_table(table).read(), "order_id", "row_id") == [("O1", 1), ("O1", 2)]
 
 
+def test_an_upsert_of_a_snapshot_shuffles_once_to_store_and_once_to_merge(spark, odd_snapshot, shuffles_of):
+    assert shuffles_of(lambda: queries.silver_upsert(spark, odd_snapshot)) == 2
+
+
+def test_an_upsert_with_crowded_days_matches_its_sql(spark, odd_snapshot, monkeypatch):
+    monkeypatch.setattr("tillmere.plans.days.CROWDED_ROWS", 5)
+    assert_matches_sql(queries.silver_upsert(spark, odd_snapshot), odd_snapshot, sql.MERGED_SILVER)
+
+
 def test_a_day_that_only_gains_lines_keeps_its_files(spark, paths):
     files = data_files(paths[1])
     new = [line(order_id="O2", order_date="04/03/2024"), line(row_id=2, order_date="04/03/2024")]

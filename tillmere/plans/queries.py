@@ -109,7 +109,7 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     A merge only visits the days of its input, so silver is stored with one row per line to begin with.
     """
     table = silver_table(spark, scratch_path(spark, "silver"))
-    table.replace(silver.without_surplus(read_silver(spark, snapshot.silver_path(spark, folder))))
+    table.unshuffled().replace(silver.without_surplus(read_silver(spark, snapshot.silver_path(spark, folder))))
     run_at = silver.upsert_silver(read_bronze(spark, snapshot.bronze_path(spark, folder)), table.path)
     action = F.when(F.col("execution_datetime") == time_literal(run_at), F.col("merge_action")).otherwise("kept")
     return table.read().select(*SOURCE_COLUMNS, action.alias("merge_action"))

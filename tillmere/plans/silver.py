@@ -49,6 +49,13 @@ def newest_versions(lines: DataFrame, *totals: Column) -> DataFrame:
     return latest_per_key(lines, LINE_KEY, VERSION_ORDER, *totals)
 
 
+def newest_by_day(lines: DataFrame, parse: Callable[[str], Column]) -> DataFrame:
+    """``newest_versions`` with the dates that ``parse`` reads as ISO text, lying together by day for a write."""
+    days = LinesByDay.of(_with_iso_dates(lines, parse), order_day(), day_sizes(lines, parse("order_date")))
+    newest = latest_per_key(days.ordinary, SLOTTED_KEY, VERSION_ORDER).drop("_slot")
+    return newest.union(newest_versions(days.crowded).hint("rebalance", "order_date")) if days.crowded else newest
+
+
 def newest_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Some source columns of ``newest_versions``. Those later in the version order can't matter, so aren't read."""
     last = max((VERSION_ORDER.index(name) for name in names if name not in LINE_KEY), default=0)
@@ -57,8 +64,11 @@ def newest_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def without_surplus(silver: DataFrame, *totals: Column) -> DataFrame:
-    """Silver rows without repeats and outdated versions. Dates that aren't real ISO days become null first."""
-    return newest_versions(_with_iso_dates(silver, iso_date), *totals)
+    """Silver rows without repeats and outdated versions. Dates that aren't real ISO days become null first.
+
+    Without ``totals``, they lie together by day.
+    """
+    return newest_versions(_with_iso_dates(silver, iso_date), *totals) if totals else newest_by_day(silver, iso_date)
 
 
 def current_lines(silver: DataFrame) -> DataFrame:
