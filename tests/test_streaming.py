@@ -16,7 +16,7 @@ from tillmere.sources import snapshot as snapshots
 from tillmere.sources.journal import Journal
 from tillmere.sources.lines import read_bronze, silver_table
 from tillmere.sources.tables import Table
-from tillmere.streaming import customers, daily_sales, layers, monitors, sql
+from tillmere.streaming import customers, daily_sales, layers, monitors, queries, sql
 from tillmere.streaming.batches import run_available
 
 SILVER_JOB = layers.maintain_silver, lambda *place: silver_table(*place).read().select(*SOURCE_COLUMNS)
@@ -101,3 +101,7 @@ def test_landing_files_are_ingested_once_whatever_their_age_or_header(spark, tmp
         (1, None, "web/1/"),
         (2, "0.1", "web/2/"),
     ]
+
+
+def test_each_of_two_batches_is_shuffled_once_on_its_way_into_silver(spark, odd_snapshot, shuffles_of):
+    assert shuffles_of(lambda: queries.stream_silver_upsert(spark, odd_snapshot)) == 2

@@ -163,7 +163,7 @@ def merge_into_silver(
     table = silver_table(bronze.sparkSession, silver_path).recover()
     stamps = {"execution_datetime": time_literal(run_at), "merge_action": F.lit("inserted")}
     if table.is_new():
-        table.append(newest_versions(clean(bronze)).withColumns(stamps))
+        table.unshuffled().append(newest_by_day(bronze, source_date).withColumns(stamps))
         return
 
     sizes = day_sizes(bronze, source_date("order_date"))
