@@ -119,6 +119,12 @@ def test_a_large_day_is_written_by_several_tasks(spark, table):
     assert len(table.read([MONDAY]).inputFiles()) > 2
 
 
+def test_a_rewrite_brings_a_scattered_day_together(spark, table):
+    rows = spark.range(0, 60, numPartitions=6).select(F.col("id").alias("number"), F.lit(MONDAY).alias("day"))
+    table.rewrite(rows, [MONDAY])
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+
+
 def test_new_columns_are_merged_but_changed_types_refused(spark, table):
     rows = spark.createDataFrame([(4, MONDAY)], SCHEMA)
     table.append(rows.withColumn("note", F.lit("new")))

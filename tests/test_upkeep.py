@@ -112,3 +112,15 @@ def test_no_file_keeps_an_erased_value_even_after_stops(spark, tmp_path, stop_at
 
     files = data_files(tmp_path)
     assert erase_customers(requests, *paths).isEmpty() and untouched < files == data_files(tmp_path)
+
+
+def test_an_erasure_rewrites_its_days_without_shuffling_them(spark, tmp_path, shuffles_of):
+    paths = bronze_path, silver_path, gold_path = [str(tmp_path / name) for name in ("bronze", "silver", "gold")]
+    lines = [line(order_date="04/03/2024"), line(), line(order_id="O2", customer_id="C2")]
+    bronze_table(spark, bronze_path).append(lines_frame(spark, lines))
+    silver.build_silver(read_bronze(spark, bronze_path), silver_path)
+    gold.load_customers(spark, silver_path, gold_path)
+    requests = spark.createDataFrame([("C1",)], "customer_id string")
+    assert shuffles_of(lambda: erase_customers(requests, *paths)) == 0
+    for table in (bronze_table(spark, bronze_path), silver_table(spark, silver_path)):
+        assert rows_of(table.read(), "customer_name") == [(None,), (None,), ("Ann Lee",)]

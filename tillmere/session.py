@@ -51,6 +51,7 @@ LOCAL_DISK_SETTINGS = {
 ROWS_PER_TASK = 250_000
 TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 64 << 20,
 }
 

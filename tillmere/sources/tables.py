@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmere.functions.dates import Day, is_one_of
-from tillmere.session import EXECUTION_SETTINGS, settings, small_tasks, write_options
+from tillmere.session import EXECUTION_SETTINGS, ROWS_PER_TASK, settings, small_tasks, write_options
 from tillmere.sources.folders import VISIBLE_NAMES, Location, join_path
 from tillmere.sources.journal import Attempt, Intent, Journal
 from tillmere.sources.layouts import Layout
@@ -164,7 +164,9 @@ class Table:
             with settings(rows.sparkSession, small_tasks(rows.sparkSession)):
                 rows.write.options(**write_options(self.spark)).parquet(attempt.staged_path)
             attempt.declare(Intent("rewrite", change, days))
-            written = self._overwrite(self.spark.read.schema(rows.schema).parquet(attempt.staged_path), days)
+            staged = self.spark.read.schema(rows.schema).parquet(attempt.staged_path)
+            in_place = self.layout and not self.arrange and self._lies_by_day(staged, len(rows.inputFiles()))
+            written = (self.unshuffled() if in_place else self)._overwrite(staged, days)
             self.journal.record(change, written)
         return written
 
@@ -232,6 +234,12 @@ class Table:
         # A filter could be moved below the joins and filters that still drop such rows; this one stays on top.
         return rows.where(within | (F.spark_partition_id() < 0))
 
+    def _lies_by_day(self, staged: DataFrame, source_files: int) -> bool:
+        """Whether staged rows, written as they lie, make at most about one file a day more than they came from."""
+        pieces = staged.groupBy(self.layout.row_day().alias("day"), F.input_file_name()).count()
+        days = pieces.groupBy("day").agg((F.count("*") - 1 - F.sum("count") / ROWS_PER_TASK).alias("further_files"))
+        return bool(days.agg(F.sum("further_files") <= source_files).first()[0])
+
     def _overwrite(self, rows: DataFrame, days: Collection[Day] | None) -> set[Day]:
         replaced = self.partitions(days)
         written = self._write(rows, "overwrite", f"{REWRITTEN_PREFIX}{self.journal.next_serial(REWRITE)}")
