@@ -135,6 +135,12 @@ def test_an_upsert_with_crowded_days_matches_its_sql(spark, odd_snapshot, monkey
     assert_matches_sql(queries.silver_upsert(spark, odd_snapshot), odd_snapshot, sql.MERGED_SILVER)
 
 
+def test_building_silver_shuffles_its_lines_once(spark, paths, tmp_path, shuffles_of):
+    path = str(tmp_path / "built")
+    assert shuffles_of(lambda: silver.build_silver(read_bronze(spark, paths[0]), path)) == 1
+    assert versions(spark, path) == AFTER_BOTH and len(data_files(path)) == len(AFTER_BOTH)
+
+
 def test_a_day_that_only_gains_lines_keeps_its_files(spark, paths):
     files = data_files(paths[1])
     new = [line(order_id="O2", order_date="04/03/2024"), line(row_id=2, order_date="04/03/2024")]

@@ -29,7 +29,7 @@ from tillmere.operators.joins import compare_sets, join_nulls_equal
 from tillmere.operators.latest import latest_per_key
 from tillmere.plans.bronze import order_days
 from tillmere.plans.days import SLOTTED_KEY, LinesByDay, day_sizes, order_day
-from tillmere.session import logged, settings, small_tasks
+from tillmere.session import logged, settings, sized_for, small_tasks
 from tillmere.sources.catalog import register
 from tillmere.sources.lines import conform, displaced_table, read_bronze, read_silver, silver_table
 from tillmere.sources.scratch import materialize, materialized
@@ -77,8 +77,9 @@ def current_lines(silver: DataFrame) -> DataFrame:
 
 
 def silver_rows(bronze: DataFrame, run_at: datetime) -> DataFrame:
-    """What silver holds for these bronze rows."""
-    return newest_versions(clean(with_silver_lineage(bronze))).withColumn("execution_datetime", time_literal(run_at))
+    """What silver holds for these bronze rows, lying together by day."""
+    newest = newest_by_day(with_silver_lineage(bronze), source_date)
+    return newest.withColumn("execution_datetime", time_literal(run_at))
 
 
 def with_silver_lineage(bronze: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def build_silver(bronze: DataFrame, silver_path: str) -> None:
     table = silver_table(bronze.sparkSession, silver_path).recover()
     if not table.is_new():
         raise FileExistsError(f"{silver_path} isn't empty; merge into it instead")
-    table.replace(silver_rows(bronze, utc_now()))
+    table.unshuffled().replace(silver_rows(bronze, utc_now()))
 
 
 @logged("silver backfill")
@@ -121,7 +122,7 @@ def backfill_silver(
     bronze = read_bronze(spark, bronze_path, days)
     if not drop_missing and (missing := missing_keys(table.read(days), clean(bronze)).count()):
         raise checks.CheckFailed(f"the backfill would drop {missing} lines that bronze doesn't hold")
-    table.replace(silver_rows(bronze, utc_now()), days)
+    table.unshuffled().replace(silver_rows(bronze, utc_now()), days)
 
 
 def missing_keys(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -221,9 +222,13 @@ def withdraw_load(
     days = days_in(withdrawn, order_day())
     other_loads = read_bronze(spark, bronze_path, days).where(F.col("execution_datetime") != load)
     displaced = _displaced_lines(table, days).where(~F.col("loaded_at").eqNullSafe(load))
-    sources = displaced, silver_rows(other_loads, utc_now())
-    earlier_versions = [join_nulls_equal(rows, withdrawn, LINE_KEY, "left_semi") for rows in sources]
-    restored = materialize(_winners(*earlier_versions).drop("_is_stored"), "restored")
+    displaced, loaded = (
+        join_nulls_equal(rows, withdrawn, LINE_KEY, "left_semi")
+        for rows in (displaced, clean(with_silver_lineage(other_loads)))
+    )
+    earlier = _winners(displaced, newest_versions(loaded).withColumn("execution_datetime", time_literal(utc_now())))
+    with settings(spark, sized_for(other_loads)):
+        restored = materialize(earlier.drop("_is_stored").hint("rebalance", "order_date"), "restored")
     if days:
         kept = read_silver(spark, silver_path, days).where(~F.col("loaded_at").eqNullSafe(load))
         table.rewrite(kept.unionByName(restored, allowMissingColumns=True), days)

@@ -8,7 +8,7 @@ import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("tillmere")
 
@@ -96,6 +96,12 @@ def small_tasks(spark: SparkSession) -> dict[str, str]:
     return {name: str(min(most, in_bytes(spark.conf.get(name)))) for name, most in TASK_BYTES.items()}
 
 
+def sized_for(rows: DataFrame) -> dict[str, str]:
+    """``small_tasks``, with enough shuffle partitions for these rows. They are counted, so they should be stored."""
+    spark, name = rows.sparkSession, "spark.sql.shuffle.partitions"
+    return small_tasks(spark) | {name: str(max(int(spark.conf.get(name)), task_count(spark, rows.count())))}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""
