@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import line, write_snapshot
 from tillmere.quality import queries
+from tillmere.session import settings
 
 LOAD, NEXT_LOAD = datetime(2024, 10, 1), datetime(2024, 10, 8)
 MONDAY, SENT_MONDAY, ISO_MONDAY = date(2024, 3, 4), "04/03/2024", "2024-03-04"
@@ -226,3 +227,18 @@ CASES = {
 def test_audit_gives_the_worked_answer(spark, tmp_path, query):
     tables, expected = CASES[query]
     assert_same_rows(query(spark, write_snapshot(tmp_path, **tables)).collect(), expected)
+
+
+def test_more_rows_give_the_resend_report_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmere.session.ROWS_PER_TASK", 5)
+    folder, context = write_snapshot(tmp_path, bronze=[line(row_id=row) for row in range(200)]), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "resends")
+    try:
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            [load] = queries.delivery_resend_report(spark, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("resends") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= 40
+    assert load.new_rows == 200

@@ -7,7 +7,7 @@ from tillmere.columns import CRITICAL_COLUMNS, DATE_COLUMNS, LINEAGE_COLUMNS, SO
 from tillmere.functions.dates import SOURCE_DATE_SHAPE, lenient_reading, source_date
 from tillmere.functions.names import folder_of
 from tillmere.functions.numbers import total
-from tillmere.session import logged
+from tillmere.session import logged, settings, sized_for
 from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import Table
 
@@ -66,7 +66,7 @@ def resent_rows(bronze: DataFrame) -> DataFrame:
 
     Rows are compared in every source column. A repeat is a further copy of a new row within the same run. A load
     without new rows ``is_resend``, even if it came under another folder, which loading by folder can't notice. The
-    window sees one row per distinct row and load.
+    window sees one row per distinct row and load. As tasks hold whole rows, their number grows with bronze.
     """
     copies = bronze.groupBy(*SOURCE_COLUMNS, *LINEAGE_COLUMNS).count()
     in_order = Window.partitionBy(*SOURCE_COLUMNS).orderBy("execution_datetime", "file_path")
@@ -78,7 +78,9 @@ def resent_rows(bronze: DataFrame) -> DataFrame:
         total(F.when(F.col("is_known"), F.col("count"))).alias("known_rows"),
     )
     repeated = F.col("row_count") - F.col("new_rows") - F.col("known_rows")
-    return counts.withColumns({"repeated_rows": repeated, "is_resend": F.col("new_rows") == 0})
+    report = counts.withColumns({"repeated_rows": repeated, "is_resend": F.col("new_rows") == 0})
+    with settings(bronze.sparkSession, sized_for(bronze)):
+        return materialize(report, "resent")
 
 
 def load_volumes(bronze: DataFrame) -> DataFrame:
