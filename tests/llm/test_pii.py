@@ -1,5 +1,6 @@
 """Personal data is found by pattern and by context. Every person, number and secret here is made up."""
 
+import pickle
 import re
 from dataclasses import replace
 from itertools import product
@@ -11,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_IDS, by_id, documents, ids_of, no_documents, odd_documents, prose
+from tillmere.llm import skip_chain
 from tillmere.llm.pii import find_personal_data, find_spans, fit_tagger, redact
 from tillmere.llm.pii_examples import weakly_labelled
-from tillmere.llm.skip_chain import DEFAULT_LABEL_ODDS, Graph, RandomField
+from tillmere.llm.pii_tokens import TokenGraph
+from tillmere.llm.skip_chain import DEFAULT_LABEL_ODDS, SWEEPS, FeatureIndex, Graph, RandomField
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -110,6 +113,34 @@ def test_skip_edges_carry_a_label_across_a_document_and_no_further(tagger):
     assert len(found_in(text, linear_chain)) <= 1
 
 
+def test_settled_messages_are_spared_without_changing_the_beliefs(tagger, monkeypatch):
+    graph = TokenGraph.of(pa.array([f"{sentences(seed)} ask Mr. Quolf, so Quolf said" for seed in range(30)])).graph
+    normalized, sizes = skip_chain._normalized, []
+
+    def counting(values, **options):
+        sizes.append(values.shape[1])
+        return normalized(values, **options)
+
+    monkeypatch.setattr(skip_chain, "_normalized", counting)
+    beliefs = tagger.marginals(graph)
+    assert sum(sizes) < 0.6 * SWEEPS * sum(ends.size for ends in graph.edges)
+    monkeypatch.setattr(skip_chain, "SETTLED", -1)
+    assert beliefs == pytest.approx(tagger.marginals(graph), abs=1e-3)
+
+
+def test_a_shipped_tagger_finds_the_same_spans_in_graphs_of_any_size(tagger, monkeypatch):
+    texts = pa.array(["", *[f"{sentences(seed)} ask Mr. Quolf today" for seed in range(9)], ""])
+    _, whole = find_spans(texts, tagger)
+    monkeypatch.setattr("tillmere.llm.pii.GRAPH_BYTES", 700)
+    assert find_spans(texts, pickle.loads(pickle.dumps(tagger)))[1] == whole and all(whole[1:-1])
+
+
+def test_features_are_found_also_where_they_share_a_slot():
+    hashes = np.random.default_rng(0).integers(2**64, size=9000, dtype=np.uint64)
+    [columns] = FeatureIndex(pa.array(hashes[:4000])).columns(Graph(hashes[None], []))
+    assert columns.tolist() == [*range(4000), *[4000] * 5000]
+
+
 def test_held_out_examples_are_tagged(spark, tagger):
     examples = weakly_labelled(documents(spark, map(sentences, range(1000, 1300))), examples=300, seed=1)
     _, found = find_spans(pa.array([example.text for example in examples]), tagger)

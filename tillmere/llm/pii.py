@@ -8,6 +8,7 @@ addresses. Its skip edges carry a label from the mention that is announced to th
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tillmere.llm.frames import map_texts
 from tillmere.llm.pii_examples import ENTITIES, Example, Span
 from tillmere.llm.pii_tokens import TokenGraph
 from tillmere.llm.skip_chain import RandomField
+from tillmere.llm.words import run_starts, text_bytes
 
 LABELS = (None, *ENTITIES)
 # A match counts only with its group. Runs that lead to none are consumed whole, which keeps the search linear.
@@ -32,6 +34,8 @@ KINDS = (*PATTERNS, *ENTITIES)
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": "([0-9][ -]?){12}", "phone": r"\+[0-9]"}
 # What may stand between two tokens of one entity.
 INNER_GAPS = (b" ", b") ", b" (", b")", b"'")
+# Whole texts are tagged in graphs of about this many bytes, whose arrays stay in the processor's cache.
+GRAPH_BYTES = 256 << 10
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -106,11 +110,13 @@ def _in_order(spans: Iterable[Span]) -> list[Span]:
 
 def _tagged_tokens(texts: pa.Array, tagger: RandomField) -> dict[int, list[Span]]:
     """The tokens that are more likely personal data than not, by text, with their ranges in bytes."""
-    tokens, tagged = TokenGraph.of(texts), defaultdict(list)
-    chances = tagger.marginals(tokens.graph)
-    for node in np.flatnonzero(chances[0] < 0.5):
-        kind = LABELS[1 + chances[1:, node].argmax()]
-        tagged[int(tokens.owners[node])].append(Span(kind, tokens.byte_starts[node], tokens.byte_ends[node]))
+    tagged, starts = defaultdict(list), text_bytes(texts)[1][:-1]
+    for first, end in pairwise([*run_starts(starts // GRAPH_BYTES).tolist(), len(texts)]):
+        tokens = TokenGraph.of(texts[first:end])
+        chances = tagger.marginals(tokens.graph)
+        for node in np.flatnonzero(chances[0] < 0.5):
+            kind, row = LABELS[1 + chances[1:, node].argmax()], first + int(tokens.owners[node])
+            tagged[row].append(Span(kind, tokens.byte_starts[node], tokens.byte_ends[node]))
     return tagged
 
 

@@ -110,10 +110,16 @@ def _features(
         (shape, beside(-1, shapes), two_before),
     ]
     features = np.empty((len(conjunctions), len(nodes)), np.uint64)
-    for kind, parts in enumerate(conjunctions):
-        features[kind] = kind
-        for part in parts:
-            features[kind] = mix(features[kind]) ^ part
+    seeds = mix(np.arange(len(conjunctions), dtype=np.uint64))
+    for feature, seed, (first, *others) in zip(features, seeds, conjunctions):
+        if not others:
+            np.bitwise_xor(seed, first, out=feature)
+            continue
+        # The first of several parts is a flag or a shape, so its few possible values are mixed just once.
+        mixed = mix(seed ^ np.arange(int(first.max(initial=0)) + 1, dtype=np.uint64))
+        np.bitwise_xor(mixed.take(first.astype(np.intp)), others[0], out=feature)
+        for part in others[1:]:
+            np.bitwise_xor(mix(feature), part, out=feature)
     return features
 
 

@@ -6,14 +6,17 @@ McCallum (2004). Arrays hold one row per label and one column per node or edge.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillmere.llm.words import mix
 
 SWEEPS = 8
+# A message whose logarithms move by less than this has settled, and gives its receiver no reason to send anew.
+SETTLED = 1e-3
 MIN_FEATURE_COUNT = 3
 TRAINING_STEPS = 80
 LEARNING_RATE = 0.15
@@ -40,10 +43,9 @@ class RandomField:
 
     def marginals(self, graph: Graph, sweeps: int = SWEEPS) -> np.ndarray:
         """Each node's chance of each label. Evidence travels one edge per sweep."""
-        evidence = _evidence(self.weights, _feature_columns(self.features, graph))
+        evidence = _evidence(self.weights, self._index.columns(graph))
         messages = Messages(evidence, graph.edges)
-        for _ in range(sweeps):
-            messages.sweep(self.couplings)
+        messages.settle(self.couplings, sweeps)
         return _normalized(messages.beliefs)
 
     @classmethod
@@ -55,7 +57,7 @@ class RandomField:
         _, firsts = np.unique(mix(graph.features) ^ owners.astype(np.uint64), return_index=True)
         hashes, counts = np.unique(graph.features.ravel()[firsts], return_counts=True)
         features = pa.array(hashes[counts >= MIN_FEATURE_COUNT])
-        columns, truth = _feature_columns(features, graph), np.eye(label_count, dtype=np.float32)[:, labels]
+        columns, truth = FeatureIndex(features).columns(graph), np.eye(label_count, dtype=np.float32)[:, labels]
         weights = Ascent((label_count, len(features) + 1))
         couplings = Ascent((len(graph.edges), label_count, label_count))
         observed = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
@@ -72,6 +74,37 @@ class RandomField:
             weights.step(gradient)
         return cls(features, weights.values, couplings.values)
 
+    @cached_property
+    def _index(self) -> "FeatureIndex":
+        return FeatureIndex(self.features)
+
+
+class FeatureIndex:
+    """Finds the columns of known features in a table by their hash. Only those that share a slot are searched for."""
+
+    def __init__(self, features: pa.Array):
+        hashes = features.to_numpy().astype(np.uint64)
+        self._unknown, self._bits = len(hashes), len(hashes).bit_length() + 4
+        self._hashes, self._order = np.append(hashes, np.uint64(0)), np.append(np.argsort(hashes), self._unknown)
+        self._sorted, slots = np.sort(hashes), self._slots(hashes)
+        self._table = np.full(1 << self._bits, self._unknown, np.min_scalar_type(self._unknown + 1))
+        self._table[slots] = np.where(np.bincount(slots)[slots] > 1, self._unknown + 1, np.arange(len(hashes)))
+
+    def columns(self, graph: Graph) -> np.ndarray:
+        """The column of each of a graph's features."""
+        columns = np.empty(graph.features.shape, np.intp)
+        for found, hashes in zip(columns, graph.features.astype(np.uint64, copy=False)):
+            listed = self._table.take(self._slots(hashes))
+            found[:] = listed
+            np.maximum(listed, (self._hashes.take(found, mode="clip") != hashes) * self._unknown, out=found)
+            shared = np.flatnonzero(listed > self._unknown)
+            nearest = self._order[self._sorted.searchsorted(hashes[shared])]
+            found[shared] = np.where(self._hashes[nearest] == hashes[shared], nearest, self._unknown)
+        return columns
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._bits).view(np.int64)
+
 
 class Messages:
     """The logarithms of the messages that each end of each edge gets, and the ``beliefs`` that they add up to."""
@@ -89,10 +122,28 @@ class Messages:
         """Send all messages anew, one kind of edge and one direction after the other."""
         for kind, coupling in enumerate(np.exp(couplings)):
             for end, towards_end in ((1, coupling.T), (0, coupling)):
-                message = np.log(towards_end @ self._without_message(kind, 1 - end))
-                for belief, change in zip(self.beliefs, message - self._received[kind][end]):
-                    np.add.at(belief, self._edges[kind][end], change)
-                self._received[kind][end] = message
+                self._send(kind, end, towards_end)
+
+    def settle(self, couplings: np.ndarray, sweeps: int) -> None:
+        """Like so many sweeps, but after the first a message is sent only if one that it follows from has moved."""
+        # The moves among the messages that each node got, and how many of them each message that it sent allows for.
+        moves = np.zeros(self.beliefs.shape[1], np.intp)
+        known = [np.full(ends.shape, -2) for ends in self._edges]
+        for _, (kind, coupling) in product(range(sweeps), enumerate(np.exp(couplings))):
+            for end, towards_end in ((1, coupling.T), (0, coupling)):
+                news = moves.take(self._edges[kind][1 - end])
+                due = np.flatnonzero(news != known[kind][end])
+                known[kind][end] = news
+                if not len(due):
+                    continue
+                # Picking out most of the edges would cost more than sending along all of them.
+                due = None if 2 * len(due) > len(news) else due
+                change = self._send(kind, end, towards_end, due)
+                moved = np.flatnonzero(np.abs(change, out=change).max(axis=0) > SETTLED)
+                moved = moved if due is None else due[moved]
+                np.add.at(moves, self._edges[kind][end][moved], 1)
+                # A message has no part in the one that goes back along its edge.
+                known[kind][1 - end][moved] += 1
 
     def expected_pairs(self, couplings: np.ndarray) -> np.ndarray:
         """For each kind of edge, how many are expected to join each two labels."""
@@ -102,6 +153,21 @@ class Messages:
             expected.append(coupling * (first / (first * (coupling @ second)).sum(axis=0) @ second.T))
         return np.array(expected)
 
+    def _send(self, kind: int, end: int, towards_end: np.ndarray, chosen: np.ndarray | None = None) -> np.ndarray:
+        """Send to one end of the ``chosen`` edges of a kind, or of all, and return how their messages changed."""
+        ends, received = self._edges[kind], self._received[kind]
+        if chosen is not None:
+            ends, received = ends.take(chosen, axis=1), received.take(chosen, axis=2)
+        senders = self.beliefs.take(ends[1 - end], axis=1)
+        senders -= received[1 - end]
+        message = towards_end @ _normalized(senders, out=senders)
+        np.log(message, out=message)
+        change = np.subtract(message, received[end], out=senders)
+        for belief, own_change in zip(self.beliefs, change):
+            np.add.at(belief, ends[end], own_change)
+        self._received[kind][end][:, slice(None) if chosen is None else chosen] = message
+        return change
+
     def _without_message(self, kind: int, end: int) -> np.ndarray:
         return _normalized(self.beliefs.take(self._edges[kind][end], axis=1) - self._received[kind][end])
 
@@ -123,17 +189,22 @@ class Ascent:
         self.values += rate * self._mean / unbiased / (np.sqrt(self._square / unbiased) + 1e-3)
 
 
-def _feature_columns(features: pa.Array, graph: Graph) -> np.ndarray:
-    known = pc.index_in(pa.array(graph.features.ravel()), features).fill_null(len(features))
-    return known.to_numpy().astype(np.intp).reshape(graph.features.shape)
-
-
 def _evidence(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    evidence = sum(weights.take(kind, axis=1) for kind in columns)
+    # A feature's weights are fetched in one piece, which numpy does fastest for eight numbers. The type is named anew
+    # because ``np.add.at`` is many times slower with one that was unpickled.
+    labels, number_type = len(weights), weights.dtype.type
+    by_feature = np.zeros((weights.shape[1], max(labels, 8)), number_type)
+    by_feature[:, :labels] = weights.T
+    by_node = by_feature.take(columns[0], axis=0)
+    for kind in columns[1:]:
+        by_node += by_feature.take(kind, axis=0)
+    evidence = by_node.T[:labels].copy()
     evidence[0] += DEFAULT_LABEL_ODDS
     return evidence
 
 
-def _normalized(log_values: np.ndarray) -> np.ndarray:
-    values = np.exp(np.maximum(log_values - log_values.max(axis=0), -60))
-    return values / values.sum(axis=0)
+def _normalized(log_values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    values = np.subtract(log_values, log_values.max(axis=0), out=out)
+    np.exp(np.clip(values, -60, 0, out=values), out=values)
+    values /= values.sum(axis=0)
+    return values
